@@ -1,0 +1,38 @@
+"""Rating a measure green, amber or red."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+COLOURS = ["Green", "Amber", "Red"]
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The values that a measure must reach. Which way is better follows from green being the better one.
+
+    must_beat_green: reaching the green limit exactly is only amber.
+    """
+
+    green: float
+    amber: float
+    must_beat_green: bool = False
+
+    def level(self, value: Column) -> Column:
+        """0 for green, 1 for amber, 2 for red; null for a null value."""
+        sign = 1 if self.green > self.amber else -1
+        score, green, amber = value * sign, self.green * sign, self.amber * sign
+        is_green = score > green if self.must_beat_green else score >= green
+        return F.when(is_green, 0).when(score >= amber, 1).when(score < amber, 2)
+
+    def status(self, value: Column) -> Column:
+        """The colour of a value."""
+        return worst_status(self.level(value))
+
+
+def worst_status(*levels: Column) -> Column:
+    """The colour of the worst of several levels; null only if all are null."""
+    return F.get(F.lit(COLOURS), F.array_max(F.array(*levels)))
