@@ -13,7 +13,7 @@ from sparehouse.clean.branches import branches
 from sparehouse.functions.display import as_days, as_dollars, as_percent, as_turns
 from sparehouse.functions.numbers import ratio
 from sparehouse.kpis import inventory, sales, supply
-from sparehouse.kpis.ratings import Limits, worst_status
+from sparehouse.functions.ratings import Limits, worst_status
 from sparehouse.mart import facts
 from sparehouse.operators.frames import literal_frame, named, union_all
 from sparehouse.plans.project import Period, Project

@@ -12,7 +12,7 @@ from sparehouse.clean.planner_files import POLICY_KEY, inventory_policy
 from sparehouse.functions.dates import month_of_key
 from sparehouse.functions.numbers import ratio, share, total_amount, value_of
 from sparehouse.functions.text import or_else
-from sparehouse.kpis.ratings import Limits
+from sparehouse.functions.ratings import Limits
 from sparehouse.mart import facts, stock
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup

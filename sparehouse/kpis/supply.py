@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparehouse.clean.planner_files import supplier_exceptions
 from sparehouse.functions.dates import month_of_key
 from sparehouse.functions.numbers import ceil_div, ratio, share, total_amount
-from sparehouse.kpis.ratings import Limits, worst_status
+from sparehouse.functions.ratings import Limits, worst_status
 from sparehouse.mart import facts
 from sparehouse.operators.frames import named
 from sparehouse.operators.ordered import ranked_values, value_at

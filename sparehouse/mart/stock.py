@@ -150,7 +150,7 @@ def positions_on(day: date, events: DataFrame, items: DataFrame, known: Period,
     return _assessed(stocked.fillna(0, list(sums)), F.lit(day))
 
 
-@table(stock_events, stocked_items, stock_period, PROJECT)
+@table(stock_events, stocked_items, stock_period, PROJECT, keep=True)
 def current_positions(events: DataFrame, items: DataFrame, known: Period, project: Project) -> DataFrame:
     """Every stocked item's position on the report date."""
     return positions_on(project.report_date, events, items, known)

@@ -20,15 +20,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
-    """Compute a DataFrame once and continue from the written rows.
+def materialize(frame: DataFrame, label: str = "step", reader: SparkSession | None = None) -> DataFrame:
+    """Compute a DataFrame once and continue from the written rows, in its own session or that of `reader`.
 
     Parquet is used in place of `checkpoint()` because readers then skip the columns they do not need,
     and because Spark learns the real size of the result and broadcasts it only if it is small.
     """
     path = f"{scratch_path(frame.sparkSession, label)}/rows"
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparehouse.functions.ratings import Limits
 from sparehouse.operators.frames import named
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.quality.runs import Findings, latest_findings, passing_share
 
+SCORE_LIMITS = Limits(green=0.98, amber=0.95)
+HIGH_ISSUE_LIMITS = Limits(green=0, amber=10)
+
 MAX_EXAMPLES = 50
 # Examples are for reading on a screen. The issue register keeps each value whole.
 EXAMPLE_LENGTH = 400
@@ -30,6 +34,20 @@ def table_scores(findings: Findings) -> DataFrame:
     return complete.withColumn("dq_score", passing_share("records_with_issues", "records"))
 
 
+def system_scores(findings: Findings) -> DataFrame:
+    """The table scores added up per source system, and rated."""
+    systems = findings.rules.select("source", "source_system").distinct()
+    sums = [F.sum(count).alias(count) for count in ("records", "records_with_issues", "high_issues")]
+    totals = table_scores(findings).join(systems, "source").groupBy("source_system").agg(*sums)
+    score = passing_share("records_with_issues", "records")
+    ratings = named(
+        dq_score=score,
+        status=SCORE_LIMITS.status(score),
+        high_issue_status=HIGH_ISSUE_LIMITS.status(F.col("high_issues")),
+    )
+    return totals.select("*", *ratings)
+
+
 def failing_rules(findings: Findings) -> DataFrame:
     """The result and description of each rule that found something."""
     return findings.results.where("records_failed > 0").join(findings.rules.drop("source"), "rule_id")
@@ -40,6 +58,11 @@ def dq_table_scorecard(spark: SparkSession, project: Project | str) -> DataFrame
     return table_scores(latest_findings(Run(spark, project)))
 
 
+def dq_system_scorecard(spark: SparkSession, project: Project | str) -> DataFrame:
+    """Rate each source system green, amber or red on its score and on its open severe issues."""
+    return system_scores(latest_findings(Run(spark, project)))
+
+
 def dq_issue_matrix(spark: SparkSession, project: Project | str) -> DataFrame:
     """Count issues, and the rules behind them, by quality dimension and severity."""
     cells = failing_rules(latest_findings(Run(spark, project))).groupBy("dq_dimension", "severity")
