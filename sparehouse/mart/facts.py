@@ -189,21 +189,26 @@ def posting_fact(postings: DataFrame) -> DataFrame:
     )
 
 
+def _by_business_ids(fact: DataFrame) -> DataFrame:
+    """The same columns whether the fact was derived afresh or read from the mart, where it has surrogate keys."""
+    return fact.drop(*[name for name in fact.columns if name.endswith("_key") and not name.endswith("date_key")])
+
+
 def fact_sales_lines(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per sales line, with its fulfilment, its cost at the time and the value that was lost."""
-    return Run(spark, project).get(sales_fact)
+    return _by_business_ids(Run(spark, project).get(sales_fact))
 
 
 def fact_purchase_lines(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per purchase line, with open quantity, planned and actual lead time and lateness."""
-    return Run(spark, project).get(purchase_fact)
+    return _by_business_ids(Run(spark, project).get(purchase_fact))
 
 
 def fact_receipt_lines(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per delivery, with its value and the supplier's terms on that day."""
-    return Run(spark, project).get(receipt_fact)
+    return _by_business_ids(Run(spark, project).get(receipt_fact))
 
 
 def fact_inventory_transactions(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per stock posting, with its value and its part in the cost of goods sold."""
-    return Run(spark, project).get(posting_fact)
+    return _by_business_ids(Run(spark, project).get(posting_fact))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # The last closed trading day. No job asks the clock for it, so any run can be repeated.
 DEFAULT_REPORT_DATE = date(2026, 9, 30)
 
+LAYERS = ("raw", "quality", "clean", "mart")
+
 
 def month_start(day: date, months_later: int = 0) -> date:
     """The first day of the date's month, or of a month so many after (or before) it."""
@@ -59,8 +61,8 @@ class Project:
 
     raw_dir: the folder with one `<table>.parquet` per raw table.
     warehouse_dir: where jobs publish tables and logs. Without it each job gets an empty, throw-away one.
-    stored_layers: the layers ('raw', 'quality', 'clean', 'mart') to read from the warehouse as earlier
-        jobs left them. All others are derived afresh.
+    stored_layers: the `LAYERS` to read from the warehouse as earlier jobs left them. All others are
+        derived afresh.
     report_date: the day that stock positions, trailing periods and "this year" refer to.
     """
 
@@ -70,6 +72,8 @@ class Project:
     report_date: date = DEFAULT_REPORT_DATE
 
     def __post_init__(self) -> None:
+        if unknown := set(self.stored_layers) - set(LAYERS):
+            raise ValueError(f"{sorted(unknown)} are not among the layers {LAYERS}")
         if self.stored_layers and not self.warehouse_dir:
             raise ValueError("stored layers can only be read from a warehouse_dir")
 

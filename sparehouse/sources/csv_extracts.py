@@ -16,6 +16,8 @@ from sparehouse.functions.text import or_else
 from sparehouse.operators.frames import named, union_all
 from sparehouse.operators.joins import matched
 from sparehouse.operators.ordered import running_total, slices_by_rank
+from sparehouse.plans.project import Project
+from sparehouse.plans.run import Run
 from sparehouse.plans.scratch import materialize
 from sparehouse.plans.threads import map_concurrently
 from sparehouse.sources.filesystem import Location
@@ -64,7 +66,7 @@ def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     return numbered.select(*names, "_source_file", "_row_number"), files.select("_source_file", "rows_read")
 
 
-def load_csv_extracts(
+def land_exports(
     folder: str, warehouse: Warehouse, group: str | None = None, deliveries: Sequence[Delivery] = FOLDER_DELIVERIES
 ) -> DataFrame:
     """Land the exports at `<folder>/<dataset>/` side by side, and return the log entries of their files.
@@ -112,3 +114,8 @@ def _land_export(load: Load, delivery: Delivery, path: str) -> DataFrame:
             "missing_columns": F.lit(",".join(sorted(missing))),
         }
     )
+
+
+def load_csv_extracts(spark: SparkSession, project: Project | str, folder: str, group: str | None = None) -> DataFrame:
+    """Land the master data and ERP exports in a folder, or one of these groups, as the stored raw layer."""
+    return land_exports(folder, Run(spark, project).warehouse, group)

@@ -16,7 +16,7 @@ def run_sql(sql: str, raw_dir: str) -> pa.Table:
         for path in Path(raw_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
