@@ -25,11 +25,32 @@ STOCK_ITEM = ["branch_id", "part_id"]
 LEDGER_COLUMNS = [name for name in layouts.POSTINGS.readers if name != "part_number"]
 
 
+def resolve_stock_item(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
+    """Postings under their surviving branch and part."""
+    return resolve_part_or_number(resolve(rows, "branch_id", branch_ids), part_ids)
+
+
 @table(staging.postings, branch_survivors, part_survivors, keep=True)
-def resolved_postings(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
-    """Every posting that has an id, repeats included, under its surviving branch and part."""
-    typed = with_key(rows, ["txn_id"]).select("row_no", *layouts.POSTINGS.readers).drop("balance_after")
-    return resolve_part_or_number(resolve(typed, "branch_id", branch_ids), part_ids)
+def posting_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
+    """The first copy of each posting. The source's own balance is often wrong and is left behind."""
+    needed = rows.select("row_no", *layouts.POSTINGS.readers).drop("balance_after")
+    return resolve_stock_item(first_copies(needed, ["txn_id"]).drop("row_no"), branch_ids, part_ids)
+
+
+@table(posting_records, staging.postings, branch_survivors, part_survivors, keep=True)
+def sibling_branches(records: DataFrame, all_rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
+    """For the documents of postings without a branch: the branches at which each part was also posted.
+
+    There is one entry per branch. A posting may not take the branch from a later copy of itself, so an
+    entry names its posting if there is only one.
+    """
+    subject = ["part_id", "reference_id"]
+    narrow = all_rows.select("txn_id", "branch_id", "part_number", *subject)
+    related = found_in(narrow, records.where(lacks("branch_id")), "reference_id")
+    placed = resolve_stock_item(related, branch_ids, part_ids).groupBy(*subject, "branch_id")
+    ranges = with_key(placed.agg(*named(first_id=F.min("txn_id"), last_id=F.max("txn_id"))), ["branch_id", "first_id"])
+    entry = F.expr("struct(branch_id, if(first_id = last_id, first_id, NULL) AS only_txn_id)")
+    return ranges.groupBy(*subject).agg(F.collect_list(entry).alias("siblings"))
 
 
 def screen_postings(rows: DataFrame) -> DataFrame:
@@ -37,18 +58,17 @@ def screen_postings(rows: DataFrame) -> DataFrame:
     return screen(rows, F.col("txn_id"), {"CLEAN-05": lacks(*STOCK_ITEM, "qty")})
 
 
-@table(resolved_postings, sales_lines, receipt_lines, keep=True)
-def screened_postings(rows: DataFrame, sales: DataFrame, receipts: DataFrame) -> DataFrame:
+@table(posting_records, sales_lines, receipt_lines, sibling_branches)
+def screened_postings(records: DataFrame, sales: DataFrame, receipts: DataFrame, siblings: DataFrame) -> DataFrame:
     """One row per posting. A missing branch comes from the posted document, or else from a sibling posting."""
 
     def recover_branch(damaged: DataFrame) -> DataFrame:
         found = lookup(damaged, _document_branches(damaged, sales, receipts), ["reference_type", "reference_id"])
-        found = lookup(found, _sibling_branches(damaged, rows), ["part_id", "reference_id"])
+        found = lookup(found, siblings, ["part_id", "reference_id"])
         others = F.filter("siblings", lambda sibling: ~sibling["only_txn_id"].eqNullSafe(F.col("txn_id")))
         return found.withColumn("branch_id", F.coalesce("document_branch", F.array_min(others)["branch_id"]))
 
-    repaired = repair_where(rows, lacks("branch_id"), recover_branch)
-    return screen_postings(first_copies(repaired, ["txn_id"]).drop("row_no"))
+    return screen_postings(repair_where(records, lacks("branch_id"), recover_branch))
 
 
 def _document_branches(damaged: DataFrame, sales: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -59,19 +79,6 @@ def _document_branches(damaged: DataFrame, sales: DataFrame, receipts: DataFrame
     return found_in(documents, damaged, document).groupBy(*document).agg(F.min("branch_id").alias("document_branch"))
 
 
-def _sibling_branches(damaged: DataFrame, rows: DataFrame) -> DataFrame:
-    """The branches at which the part and document of a damaged posting were also posted, one entry each.
-
-    A posting may not take the branch from a later copy of itself, so an entry names its posting if
-    there is only one.
-    """
-    subject = ["part_id", "reference_id"]
-    placed = found_in(with_key(rows, ["branch_id"]).select(*subject, "branch_id", "txn_id"), damaged, subject)
-    only_txn_id = F.when(F.min("txn_id") == F.max("txn_id"), F.min("txn_id"))
-    by_branch = placed.groupBy(*subject, "branch_id").agg(only_txn_id.alias("only_txn_id"))
-    return by_branch.groupBy(*subject).agg(F.collect_list(F.struct("branch_id", "only_txn_id")).alias("siblings"))
-
-
 @table(screened_postings, stored_as="clean/clean_inventory_transactions")
 def postings(screened: DataFrame) -> DataFrame:
     """The usable postings, for steps that do not need the running balance."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sparehouse.clean.products import product_survivors
 from sparehouse.clean.suppliers import supplier_survivors
-from sparehouse.functions.names import canonical_part_number, part_number_key, standard_part_description
+from sparehouse.functions.names import PART_NUMBER, canonical_part_number, part_number_key, standard_part_description
 from sparehouse.functions.numbers import PRICE
-from sparehouse.functions.text import folded, is_yes, or_else
+from sparehouse.functions.text import folded, is_yes, matches, or_else
 from sparehouse.operators.duplicates import first_copies, most_frequent, with_lowest
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup, resolve
@@ -59,15 +59,17 @@ def part_survivors(linked: DataFrame) -> DataFrame:
 
 
 def surviving_numbers(crosswalk: DataFrame, name: str = "part_id") -> DataFrame:
-    """Each surviving part's `part_number`, with its id under the given name."""
-    return crosswalk.where("part_id = source_part_id").select("part_number", F.col("part_id").alias(name))
+    """Each well-formed `part_number` that a surviving part has, with that one part's id under the given name."""
+    numbered = crosswalk.where(F.expr("part_id = source_part_id") & matches(F.col("part_number"), PART_NUMBER))
+    return numbered.select("part_number", F.col("part_id").alias(name))
 
 
 def resolve_part_or_number(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Resolve `part_id`, falling back on `part_number` where the id is unknown, and drop the number."""
     by_id = resolve(rows, "part_id", crosswalk)
-    numbered = surviving_numbers(crosswalk, "numbered_part")
-    found = lookup(by_id, numbered, {"part_number": canonical_part_number("part_number")})
+    # Reformatting is costly, so rows that have their part keep their number, which also keeps them spread out.
+    number = F.when(F.isnull("part_id"), canonical_part_number("part_number")).otherwise(F.col("part_number"))
+    found = lookup(by_id, surviving_numbers(crosswalk, "numbered_part"), {"part_number": number})
     return found.withColumn("part_id", F.coalesce("part_id", "numbered_part")).drop("part_number", "numbered_part")
 
 
@@ -101,7 +103,7 @@ def parts(
         F.expr("max(if(attribute = 'part_category', value, NULL)) AS usual_category"),
         F.expr("max(if(attribute = 'criticality', value, NULL)) AS usual_criticality"),
     )
-    survivors = records.join(surviving_numbers(part_ids).select("part_id"), "part_id", "left_semi")
+    survivors = records.join(part_ids.where("part_id = source_part_id"), "part_id", "left_semi")
     survivors = survivors.join(_purchasing_habits(orders, part_ids, supplier_ids, project), "part_id", "left")
     survivors = resolve(survivors, "primary_supplier_id", supplier_ids, "supplier_id")
     survivors = resolve(survivors, "primary_product_id", product_ids, "product_id")

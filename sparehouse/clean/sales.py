@@ -10,7 +10,7 @@ from sparehouse.clean.parts import part_survivors, resolve_part_or_number
 from sparehouse.clean.quarantine import quarantine_of
 from sparehouse.functions.numbers import value_of
 from sparehouse.functions.text import record_key
-from sparehouse.operators.duplicates import first_copies, first_per_group, most_frequent, with_key
+from sparehouse.operators.duplicates import first_copies, first_per_group, most_frequent
 from sparehouse.operators.joins import found_in, lookup, resolve
 from sparehouse.operators.repairs import accepted, lacks, repair_where, screen
 from sparehouse.plans.project import Project
@@ -19,13 +19,26 @@ from sparehouse.plans.tables import table
 from sparehouse.sources import layouts, staging
 
 ORDER_LINE = list(layouts.SALES.key)
+LINE_COLUMNS = [name for name in layouts.SALES.readers if name not in ("part_number", "part_description")]
+
+
+def customer_names(sales: DataFrame) -> DataFrame:
+    """The spelling of its name that each customer has most often."""
+    return most_frequent(sales, ["customer_id"], "customer_name", "customer_name")
 
 
 @table(staging.sales, branch_survivors, part_survivors, keep=True)
-def resolved_sales(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
-    """Every sales row, repeats included, under its surviving branch and part."""
-    typed = rows.select("row_no", "loaded_at", *layouts.SALES.readers).drop("part_description", "extended_price_usd")
-    return resolve_part_or_number(resolve(typed, "branch_id", branch_ids), part_ids)
+def sales_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
+    """The first copy of each order line. A time after its own load and a price of zero count as missing."""
+    trusted = rows.withColumns(
+        {
+            "order_timestamp": F.expr("if(order_timestamp <= loaded_at, order_timestamp, NULL)"),
+            "unit_price_usd": F.expr("if(unit_price_usd != 0, unit_price_usd, NULL)"),
+        }
+    )
+    needed = trusted.select("row_no", "part_number", *LINE_COLUMNS).drop("customer_name", "extended_price_usd")
+    records = resolve_part_or_number(resolve(first_copies(needed, ORDER_LINE), "branch_id", branch_ids), part_ids)
+    return lookup(records, customer_names(rows), "customer_id").drop("row_no")
 
 
 @table(staging.demand, branch_survivors, part_survivors, keep=True)
@@ -37,64 +50,46 @@ def demand_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame)
     return resolve(resolve(single, "branch_id", branch_ids), "part_id", part_ids)
 
 
-def customer_names(sales: DataFrame) -> DataFrame:
-    """The spelling of its name that each customer has most often."""
-    return most_frequent(with_key(sales, ["customer_id"]), ["customer_id"], "customer_name", "customer_name")
+@table(staging.sales, part_survivors, keep=True)
+def list_prices(rows: DataFrame, part_ids: DataFrame) -> DataFrame:
+    """The highest price that any sales row gives for each part in each year."""
+    as_written = rows.groupBy("part_id", "part_number", F.year("order_timestamp").alias("year"))
+    prices = resolve_part_or_number(as_written.agg(F.max("unit_price_usd").alias("price")), part_ids)
+    return prices.where("price > 0").groupBy("part_id", "year").agg(F.max("price").alias("list_price"))
 
 
-@table(resolved_sales, demand_records, keep=True)
-def screened_sales(rows: DataFrame, demand: DataFrame) -> DataFrame:
-    """One repaired row per order line; lines still without time, branch, part or quantity are held back."""
-    trusted = with_key(rows, ORDER_LINE).withColumns(
-        {
-            "order_timestamp": F.expr("if(order_timestamp <= loaded_at, order_timestamp, NULL)"),
-            "unit_price_usd": F.expr("if(unit_price_usd != 0, unit_price_usd, NULL)"),
-        }
-    )
-    incomplete = lacks("order_timestamp", "branch_id", "part_id", "qty_ordered")
-    damaged = incomplete | F.expr("qty_ordered <= 0 OR unit_price_usd IS NULL")
-    repaired = repair_where(trusted, damaged, lambda lines: _repair_sales(lines, rows, demand))
-    lines = first_copies(repaired.drop("customer_name", "loaded_at"), ORDER_LINE)
-    complete = lookup(lines, customer_names(rows), "customer_id").select(
-        *ORDER_LINE,
-        "order_timestamp",
-        "branch_id",
-        "customer_id",
-        "customer_name",
-        "order_channel",
-        "equipment_serial",
-        "part_id",
-        "qty_ordered",
-        "unit_price_usd",
-        value_of("qty_ordered", "unit_price_usd").alias("extended_price_usd"),
-        "requested_date",
-        "qty_shipped",
-        "line_status",
-        "invoice_date",
-    )
-    return screen(complete, record_key(*ORDER_LINE), {"CLEAN-02": incomplete})
+@table(sales_records, staging.sales, branch_survivors, demand_records, list_prices)
+def screened_sales(
+    records: DataFrame, all_rows: DataFrame, branch_ids: DataFrame, demand: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """The order lines, with gaps filled from the rest of the order, the demand record and the list price.
 
+    Lines still without time, branch, part or quantity are held back.
+    """
 
-def _repair_sales(lines: DataFrame, all_rows: DataFrame, demand: DataFrame) -> DataFrame:
-    """Fill gaps from the order's other lines, from the demand record and from the part's price that year."""
-    same_orders = found_in(all_rows.select("sales_order_id", "branch_id"), lines.where(lacks("branch_id")), "sales_order_id")
-    order_branches = same_orders.groupBy("sales_order_id").agg(F.min("branch_id").alias("order_branch"))
-    served = F.struct("demand_date", "branch_id", "part_id", "qty_demanded").alias("demand")
-    related = lookup(lookup(lines, order_branches, "sales_order_id"), demand.select(*ORDER_LINE, served), ORDER_LINE)
-    quantity = F.col("qty_ordered")
-    filled = related.withColumns(
-        {
-            "order_timestamp": F.coalesce("order_timestamp", F.col("demand.demand_date").cast("timestamp_ntz")),
-            "branch_id": F.coalesce("branch_id", "order_branch", "demand.branch_id"),
-            "part_id": F.coalesce("part_id", "demand.part_id"),
-            "qty_ordered": F.coalesce(F.when(quantity > 0, quantity), "demand.qty_demanded", F.when(quantity < 0, -quantity)),
-        }
-    )
-    year = F.year("order_timestamp")
-    priced = all_rows.where("unit_price_usd > 0").groupBy("part_id", year.alias("year"))
-    prices = priced.agg(F.max("unit_price_usd").alias("list_price"))
-    with_prices = lookup(filled, prices, {"part_id": "part_id", "year": year})
-    return with_prices.withColumn("unit_price_usd", F.coalesce("unit_price_usd", "list_price"))
+    def repair(lines: DataFrame) -> DataFrame:
+        same_orders = found_in(all_rows, lines.where(lacks("branch_id")), "sales_order_id")
+        placed = resolve(same_orders.select("sales_order_id", "branch_id"), "branch_id", branch_ids)
+        order_branches = placed.groupBy("sales_order_id").agg(F.min("branch_id").alias("order_branch"))
+        served = F.struct("demand_date", "branch_id", "part_id", "qty_demanded").alias("demand")
+        related = lookup(lines, order_branches, "sales_order_id")
+        filled = lookup(related, demand.select(*ORDER_LINE, served), ORDER_LINE).withColumns(
+            {
+                "order_timestamp": F.coalesce("order_timestamp", F.col("demand.demand_date").cast("timestamp_ntz")),
+                "branch_id": F.coalesce("branch_id", "order_branch", "demand.branch_id"),
+                "part_id": F.coalesce("part_id", "demand.part_id"),
+                "qty_ordered": F.expr(
+                    "if(qty_ordered > 0, qty_ordered, coalesce(demand.qty_demanded, -nullif(qty_ordered, 0)))"
+                ),
+            }
+        )
+        priced = lookup(filled, prices, {"part_id": "part_id", "year": F.year("order_timestamp")})
+        return priced.withColumn("unit_price_usd", F.coalesce("unit_price_usd", "list_price"))
+
+    incomplete = lacks("order_timestamp", "branch_id", "part_id", "qty_ordered")
+    repaired = repair_where(records, incomplete | F.expr("qty_ordered <= 0 OR unit_price_usd IS NULL"), repair)
+    complete = repaired.withColumn("extended_price_usd", value_of("qty_ordered", "unit_price_usd"))
+    return screen(complete.select(LINE_COLUMNS), record_key(*ORDER_LINE), {"CLEAN-02": incomplete})
 
 
 @table(screened_sales, stored_as="clean/clean_sales_lines", key=ORDER_LINE)

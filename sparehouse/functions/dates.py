@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparehouse.functions.text import matches, or_else
+from sparehouse.functions.text import matches, or_else, using
 from sparehouse.vocabulary import UNKNOWN_KEY
 
 YEAR = "[12][0-9]{3}"
@@ -44,8 +44,16 @@ def leading_iso_date(text: Column) -> Column:
 
 
 def read_date(text: Column | str) -> Column:
-    """A date in any known form. Months and quarters mean their first day; anything else is null."""
-    typed = F.upper(F.trim(text))
+    """A date in any known form. Months and quarters mean their first day; anything else is null.
+
+    Nearly all dates are ISO. The other forms are tried inside a lambda, which keeps them out of Spark's
+    generated code; with them it grows too long for the JVM to compile.
+    """
+    typed = F.trim(text)
+    return F.coalesce(read_iso_date(typed), using(F.upper(typed), _date_in_any_form))
+
+
+def _date_in_any_form(typed: Column) -> Column:
     day = F.when(typed.rlike("^" + ISO_DAY), F.substring(typed, 1, 10).try_cast("date"))
     for shape, pattern in DATE_FORMS:
         day = day.when(matches(typed, shape), F.try_to_date(typed, pattern))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparehouse.clean.parts import parts
 from sparehouse.functions.dates import month_of_key
 from sparehouse.functions.numbers import ratio, share, total_amount, value_of
-from sparehouse.mart.facts import fulfilment
+from sparehouse.mart.facts import fulfilment, ordered_lines
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup
 from sparehouse.plans.project import Project
@@ -43,7 +43,7 @@ def service_measures(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return lines.groupBy(*by, "sales_order_id").agg(*per_order).groupBy(*by).agg(*measures)
 
 
-@table(fulfilment, parts)
+@table(ordered_lines, parts)
 def costed_sales(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The sales lines with their part's category and what the part costs today."""
     current = catalogue.selectExpr("part_id", "part_category", "unit_cost_usd AS current_cost")

@@ -87,8 +87,7 @@ def part_members(catalogue: DataFrame, policy: DataFrame, critical: DataFrame) -
 @table(sales.sales_lines, keep=True)
 def customer_members(lines: DataFrame) -> DataFrame:
     """The customers in a set of sales rows, each under the name that it has most often there."""
-    customers = with_key(lines, ["customer_id"]).select("customer_id").distinct()
-    return customers.join(sales.customer_names(lines), "customer_id", "left")
+    return with_key(sales.customer_names(lines), ["customer_id"])
 
 
 @table(external.economic_indicators, external.fuel_prices, keep=True)

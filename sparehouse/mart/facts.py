@@ -1,7 +1,7 @@
 """The four document facts, by business ids. The mart load adds surrogate keys to these same rows.
 
-The sales, purchase and receipt facts are built in two steps, so that a report which needs only the
-first does not wait for costs, machines or supplier versions.
+The sales, purchase and receipt facts are built in steps, so that a report which needs only the first
+does not wait for demand records, costs, machines or supplier versions.
 """
 
 from __future__ import annotations
@@ -27,27 +27,31 @@ from sparehouse.vocabulary import UNKNOWN_ID, UNKNOWN_LABEL
 POSTING_CATEGORIES = {name: category for name, (category, _) in POSTING_KINDS.items()}
 
 
-@table(sales.sales_lines, sales.demand_lines, stored_as="mart/fact_sales_lines")
-def fulfilment(lines: DataFrame, demand: DataFrame) -> DataFrame:
-    """Each sales line with how it was served and what that was worth."""
-    outcomes = ("qty_filled_from_stock", "qty_backordered", "qty_lost_sale")
-    waited = F.expr("if(qty_backordered > 0, datediff(last_fill_date, demand_date), NULL) AS backorder_days")
-    served = lines.join(demand.select(*ORDER_LINE, *outcomes, waited), ORDER_LINE, "left")
-    price = or_else("unit_price_usd", 0).cast(PRICE)
+@table(sales.sales_lines, stored_as="mart/fact_sales_lines")
+def ordered_lines(lines: DataFrame) -> DataFrame:
+    """Each sales line with what was ordered and shipped, and its value."""
+    price, shipped = or_else("unit_price_usd", 0).cast(PRICE), or_else("qty_shipped", 0)
     measures = named(
         order_date_key=date_key("order_timestamp"),
         requested_date_key=date_key("requested_date"),
         invoice_date_key=date_key("invoice_date"),
         customer_id=or_else("customer_id", UNKNOWN_ID),
-        **{quantity: or_else(quantity, 0) for quantity in (*outcomes, "qty_shipped")},
+        qty_shipped=shipped,
         unit_price_usd=price,
         extended_price_usd=or_else("extended_price_usd", 0).cast(AMOUNT),
-        shipped_value_usd=value_of(or_else("qty_shipped", 0), price),
-        lost_sale_value_usd=value_of(or_else("qty_lost_sale", 0), price),
-        is_filled_from_stock=F.expr("coalesce(qty_filled_from_stock = qty_ordered, false)"),
+        shipped_value_usd=value_of(shipped, price),
     )
-    unchanged = ("branch_id", "part_id", "equipment_serial", "qty_ordered", "backorder_days")
-    return served.select(*ORDER_LINE, *unchanged, *measures)
+    return lines.select(*ORDER_LINE, "branch_id", "part_id", "equipment_serial", "qty_ordered", *measures)
+
+
+@table(ordered_lines, sales.demand_lines, stored_as="mart/fact_sales_lines")
+def fulfilment(lines: DataFrame, demand: DataFrame) -> DataFrame:
+    """The sales lines with how each was served."""
+    outcomes = ["qty_filled_from_stock", "qty_backordered", "qty_lost_sale"]
+    waited = F.expr("if(qty_backordered > 0, datediff(last_fill_date, demand_date), NULL) AS backorder_days")
+    served = lines.join(demand.select(*ORDER_LINE, *outcomes, waited), ORDER_LINE, "left")
+    judged = served.withColumn("is_filled_from_stock", F.expr("qty_filled_from_stock <=> qty_ordered"))
+    return judged.fillna(0, outcomes).withColumn("lost_sale_value_usd", value_of("qty_lost_sale", "unit_price_usd"))
 
 
 @table(fulfilment, ledger.postings, parts.parts, equipment.known_machines, stored_as="mart/fact_sales_lines")

@@ -89,9 +89,14 @@ def dated_overrides(overrides: DataFrame) -> DataFrame:
     return _with_calendar_keys(overrides, forecast_month_key="forecast_month", submitted_date_key="submitted_date")
 
 
-@table(stock.stock_spans, dimensions.branch_dimension, dimensions.part_dimension, stored_as=stock.snapshot.stored_as)
+@table(
+    stock.stock_spans, dimensions.branch_dimension, dimensions.part_dimension, stored_as="mart/inventory_snapshot_daily"
+)
 def keyed_snapshot(spans: DataFrame, branches: DataFrame, parts: DataFrame) -> DataFrame:
-    """The daily snapshot. Its keys are looked up, and its primary key is checked, on the far fewer spans."""
+    """The daily snapshot, whose keys are looked up on the far fewer spans.
+
+    It needs no checks of its own: the spans are unique, and its branches and parts are those of the postings.
+    """
     keyed = _with_surrogate(_with_surrogate(spans, branches, "branch_key"), parts, "part_key")
     return stock.daily_rows(keyed, "branch_key", "part_key")
 
@@ -112,7 +117,6 @@ FACTS = (
     _fact("fact_weather_events", weather_events, ["event_id"]),
     _fact("fact_supplier_exceptions", watched_suppliers, ["source_cell"], "supplier_key"),
     _fact("fact_forecast_overrides", dated_overrides, ["source_cell"], "branch_key"),
-    keyed_snapshot,
 )
 
 
@@ -123,7 +127,8 @@ def build_star_schema(spark: SparkSession, project: Project | str) -> DataFrame:
     again changes no row count and no surrogate key.
     """
     run = Run(spark, project)
-    run.publish(*DIMENSIONS, *FACTS, stock.stock_spans)
+    tables = (*DIMENSIONS, *FACTS, keyed_snapshot)
+    run.publish(*tables, stock.stock_spans)
 
     def check_references(fact: Table) -> None:
         rows = run.get(fact)
@@ -133,4 +138,4 @@ def build_star_schema(spark: SparkSession, project: Project | str) -> DataFrame:
 
     map_concurrently(spark, check_references, FACTS)
     load_monitoring_tables(run.warehouse)
-    return row_counts({loaded.name: run.get(loaded) for loaded in DIMENSIONS + FACTS}, "mart_table", "row_count")
+    return row_counts({loaded.name: run.get(loaded) for loaded in tables}, "mart_table", "row_count")

@@ -91,6 +91,13 @@ def stock_events(postings: DataFrame, orders: DataFrame, receipts: DataFrame, sa
     return union_all([posted, shipped, ordered, received, sold]).withColumn("day", date_of_key("day_key"))
 
 
+@table(facts.posting_fact, facts.ordered_lines)
+def shelf_events(postings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Only the changes to stock on hand and demand, for reports that ignore what is awaited or owed."""
+    posted = _events(postings, "txn_date_key", on_hand="qty")
+    return posted.union(_events(sales, "order_date_key", demand="qty_ordered"))
+
+
 @table(facts.posting_fact)
 def stock_period(postings: DataFrame) -> Period:
     """The days for which stock is known: from the first dated posting to the last, within the calendar."""
@@ -226,9 +233,9 @@ def daily_rows(spans: DataFrame, *also: str) -> DataFrame:
     return dated.select(*SNAPSHOT_COLUMNS, *also)
 
 
-@table(stock_spans, stored_as="mart/inventory_snapshot_daily")
+@table(stock_spans, stored_as="stock/inventory_snapshot_daily")
 def snapshot(spans: DataFrame) -> DataFrame:
-    """One row per stocked item and day."""
+    """One row per stocked item and day, by business ids. The mart load stores it with surrogate keys."""
     return daily_rows(spans)
 
 
@@ -240,4 +247,4 @@ def inventory_daily_movements(spark: SparkSession, project: Project | str) -> Da
 
 def inventory_snapshot_daily(spark: SparkSession, project: Project | str) -> DataFrame:
     """Rebuild what every branch had, awaited and owed of every part on every day, with cover and excess."""
-    return Run(spark, project).publish(snapshot, stock_spans)[0]
+    return Run(spark, project).publish(snapshot)[0]

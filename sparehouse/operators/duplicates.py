@@ -36,14 +36,17 @@ def with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def first_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row that arrived first for each business key. Rows with a null in the key are left out."""
-    return first_per_group(with_key(rows, key), key, "row_no")
+    is_keyed = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+    # A filter on the key itself would be pushed below the parsing of its columns and repeat that work.
+    first = F.min_by(_other_columns(rows, key), F.expr(f"if({is_keyed}, row_no, NULL)"))
+    return _one_per_group(rows, key, first).where("row_no IS NOT NULL")
 
 
 def most_frequent(rows: DataFrame, by: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
-    """Each group's most frequent non-null `value`, as column `name`. Ties go to the lowest value."""
+    """Each group's most frequent non-null `value`, if any, as column `name`. Ties go to the lowest value."""
     uses = F.sum(weight) if weight else F.count("*")
-    counts = with_key(rows, [value]).groupBy(*by, value).agg(uses.alias("_uses"))
-    return counts.groupBy(*by).agg(F.min_by(value, F.struct(-F.col("_uses"), value)).alias(name))
+    counts = rows.groupBy(*by, value).agg(uses.alias("_uses"))
+    return counts.groupBy(*by).agg(F.min_by(value, F.struct(F.isnull(value), -F.col("_uses"), value)).alias(name))
 
 
 def with_lowest(rows: DataFrame, group: Column, value: Column | str, name: str) -> DataFrame:

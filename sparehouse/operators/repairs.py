@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparehouse.plans.scratch import materialize
+
 
 def lacks(*columns: str) -> Column:
     """Whether any of the columns is null."""
@@ -14,8 +16,12 @@ def lacks(*columns: str) -> Column:
 
 
 def repair_where(rows: DataFrame, damaged: Column, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pass only the damaged rows through `repair`, so that the sound majority skips its joins."""
-    return rows.where(~damaged.eqNullSafe(True)).union(repair(rows.where(damaged)).select(rows.columns))
+    """Pass only the damaged rows of a written table through `repair`.
+
+    The repaired rows are written next to it, so the sound majority is neither joined nor written again.
+    """
+    repaired = materialize(repair(rows.where(damaged)).select(rows.columns), "repaired")
+    return rows.where(~damaged.eqNullSafe(True)).union(repaired)
 
 
 def screen(rows: DataFrame, key: Column, reasons: Mapping[str, Column]) -> DataFrame:

@@ -72,17 +72,22 @@ class Run:
         return map_concurrently(self.spark, published, tables)
 
     def _build(self, table: Table) -> Any:
-        publishing = table in self._to_publish
         if table in self._given:
             rows = self._given[table]
-        elif table.layer in self.project.stored_layers and not publishing:
+        elif self._is_stored(table):
             return self.warehouse.read(table.stored_as)
         else:
             rows = table.build(*self.get_all(*table.inputs))
-        if publishing:
+        if table in self._to_publish:
             return self._store(table, rows)
         return materialize(rows, table.name) if table.keep else rows
 
+    def _is_stored(self, table: Table) -> bool:
+        """Whether to read the table from the warehouse: not if this very run is about to replace it there."""
+        with self._lock:
+            is_replaced = any(table.stored_as == other.stored_as for other in self._to_publish)
+        return table.layer in self.project.stored_layers and not is_replaced
+
     def _store(self, table: Table, rows: DataFrame) -> DataFrame:
         check = partial(assert_primary_key, key=table.key, name=table.stored_as) if table.key else None
         return self.warehouse.replace(table.stored_as, rows, check=check)

@@ -38,6 +38,33 @@ def _header_names(cells: Sequence[str]) -> Column:
     return column_names(F.array(*[or_else(cell, "") for cell in cells]))
 
 
+def _line_ends(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths of the files, by the characters that end their first line."""
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter=FILE_PATTERN).where("_metadata.file_block_start = 0")
+    lines = text.selectExpr("_metadata.file_path", "monotonically_increasing_id() AS line", "value")
+    files: dict[str, list[str]] = {}
+    for file, has_return in lines.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "line")).collect():
+        files.setdefault("\r\n" if has_return else "\n", []).append(file)
+    return files
+
+
+def _lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """All records, headers included, with their file and an id that rises by one within it.
+
+    Spark must be told how lines end. Left to find out, it also rewrites the line breaks inside values.
+    """
+    schema = ", ".join(f"`{name}` string" for name in names)
+    values = [f"nullif(`{name}`, '') AS `{name}`" for name in names]
+    groups = _line_ends(spark, path)
+
+    def read(line_end: str) -> DataFrame:
+        rows = spark.read.options(**CSV_OPTIONS, lineSep=line_end).schema(schema).csv(path)
+        own = rows.where(F.col("_metadata.file_path").isin(groups[line_end])) if len(groups) > 1 else rows
+        return own.selectExpr(*values, "_metadata.file_path AS _source_file", "monotonically_increasing_id() AS _line")
+
+    return union_all(map(read, groups))
+
+
 def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The records of a folder of CSV files as text, and each file's `rows_read`.
 
@@ -47,12 +74,7 @@ def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     """
     untitled = spark.read.options(**CSV_OPTIONS).csv(path)
     names = untitled.select(_header_names(untitled.columns)).first()[0]
-    titled = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"`{name}` string" for name in names)).csv(path)
-    lines = titled.selectExpr(
-        *[f"nullif(`{name}`, '') AS `{name}`" for name in names],
-        "_metadata.file_path AS _source_file",
-        "monotonically_increasing_id() AS _line",
-    )
+    lines = _lines(spark, path, names)
     counts = named(_header_line=F.min("_line"), rows_read=F.count("*") - 1)
     files = materialize(lines.groupBy("_source_file").agg(*counts), "csv-files")
     order = F.col("_source_file")

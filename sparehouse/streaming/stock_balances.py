@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.clean.branches import branch_survivors
-from sparehouse.clean.ledger import STOCK_ITEM, screen_postings
-from sparehouse.clean.parts import part_survivors, resolve_part_or_number
+from sparehouse.clean.ledger import STOCK_ITEM, resolve_stock_item, screen_postings
+from sparehouse.clean.parts import part_survivors
 from sparehouse.clean.quarantine import quarantine_rows
-from sparehouse.operators.joins import resolve
 from sparehouse.operators.repairs import accepted
 from sparehouse.plans.run import Run
 from sparehouse.plans.threads import concurrently
@@ -33,7 +32,7 @@ def update_stock_balances(run: Run, postings: Inbox) -> DataFrame:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         branch_ids, part_ids = run.get_all(branch_survivors, part_survivors)
-        screened = screen_postings(resolve_part_or_number(resolve(batch, "branch_id", branch_ids), part_ids))
+        screened = screen_postings(resolve_stock_item(batch, branch_ids, part_ids))
         changes = accepted(screened).selectExpr(
             *STOCK_ITEM, "qty AS on_hand_qty", "1 AS postings", "txn_id AS last_txn_id", "txn_timestamp AS last_posted_at"
         )
