@@ -34,7 +34,9 @@ def _one_value_per_date(elements: DataFrame, as_type: str) -> DataFrame:
     return first_per_group(readable, ["dataset", "date"], "position")
 
 
-@table(feeds.observations, keep=True, stored_as="clean/clean_economic_indicators", key=["series_id", "observation_date"])
+@table(
+    feeds.observations, keep=True, stored_as="clean/clean_economic_indicators", key=["series_id", "observation_date"]
+)
 def economic_indicators(observations: DataFrame) -> DataFrame:
     """One value per series and date, with the series' description."""
     return _one_value_per_date(observations, "decimal(18,4)").selectExpr(
@@ -42,7 +44,9 @@ def economic_indicators(observations: DataFrame) -> DataFrame:
     )
 
 
-@table(feeds.fuel_quotes, economic_indicators, keep=True, stored_as="clean/clean_fuel_prices", key=["region", "week_of"])
+@table(
+    feeds.fuel_quotes, economic_indicators, keep=True, stored_as="clean/clean_fuel_prices", key=["region", "week_of"]
+)
 def fuel_prices(quotes: DataFrame, indicators: DataFrame) -> DataFrame:
     """One diesel price per region and week. The economic feed stands in for a missing national series."""
     price = "decimal(18,3)"
@@ -93,10 +97,10 @@ def screened_alerts(alerts: DataFrame) -> DataFrame:
 @table(screened_alerts, stored_as="clean/clean_weather_alerts", key=["alert_id", "state_code"])
 def weather_alerts(screened: DataFrame) -> DataFrame:
     """One row per real alert and state, with times in UTC and text that is safe to open in a spreadsheet."""
-    texts = {"event": "event", "severity": "severity", "urgency": "urgency", "headline": "headline", "area_desc": "areaDesc"}
-    return accepted(screened).select(
+    texts = ("event", "severity", "urgency", "headline", "area_desc")
+    return accepted(screened).withColumnRenamed("areaDesc", "area_desc").select(
         *named(alert_id="id", state_code="dataset"),
-        *[without_formula(F.col(field)).alias(name) for name, field in texts.items()],
+        *[without_formula(F.col(name)).alias(name) for name in texts],
         *[read_utc_time(F.col(field)).alias(f"{field}_utc") for field in ("effective", "expires")],
     )
 

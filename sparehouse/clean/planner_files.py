@@ -143,7 +143,8 @@ def critical_parts(screened: DataFrame) -> DataFrame:
 def screened_overrides(entries: DataFrame, branch_ids: DataFrame) -> DataFrame:
     """The overrides with their branch; resubmitted, branchless and implausible ones are held back."""
     named_branch = read_id(F.substring_index("raw_branch", ";#", 1))
-    placed = resolve(sheets.with_first_submission(entries).withColumn("branch_id", named_branch), "branch_id", branch_ids)
+    compared = sheets.with_first_submission(entries)
+    placed = resolve(compared.withColumn("branch_id", named_branch), "branch_id", branch_ids)
     reasons = {
         "S-FO-03": F.isnotnull("first_submission"),
         "S-FO-01": lacks("branch_id"),
@@ -155,7 +156,8 @@ def screened_overrides(entries: DataFrame, branch_ids: DataFrame) -> DataFrame:
 @table(screened_overrides, keep=True, stored_as="clean/clean_forecast_overrides", key=["source_cell"])
 def forecast_overrides(screened: DataFrame) -> DataFrame:
     """The usable overrides. The list shows only a submitter's login, so the name comes from its approvers."""
-    people = screened.groupBy(login_of_name("approved_by").alias("login")).agg(F.min("approved_by").alias("submitted_by"))
+    logins = screened.groupBy(login_of_name("approved_by").alias("login"))
+    people = logins.agg(F.min("approved_by").alias("submitted_by"))
     dated = accepted(screened).withColumn("submitted_date", read_date("raw_created"))
     month = F.coalesce(read_date("raw_month"), next_named_month(F.col("raw_month"), F.col("submitted_date")))
     return lookup(dated, people, {"login": login_of_claim("raw_login")}).select(

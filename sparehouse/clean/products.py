@@ -98,7 +98,8 @@ def product_survivors(records: DataFrame) -> DataFrame:
 )
 def categories(records: DataFrame, models: DataFrame, family_ids: DataFrame) -> DataFrame:
     """One record per category name. Its models outvote its own link to a family, which is often wrong."""
-    votes = resolve(resolve(models, "product_category_id", category_survivors(records)), "product_family_id", family_ids)
+    voters = resolve(models, "product_category_id", category_survivors(records))
+    votes = resolve(voters, "product_family_id", family_ids)
     elected = most_frequent(votes, ["product_category_id"], "product_family_id", "models_family")
     merged = named(
         product_category_name=F.min_by("product_category_name", "product_category_id"),

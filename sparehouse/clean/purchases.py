@@ -49,7 +49,8 @@ def purchase_lines(
     firms: DataFrame,
 ) -> DataFrame:
     """One row per order line. The source's own received quantity and status are not trusted."""
-    arrived = receipts.groupBy(*PURCHASE_LINE).agg(*named(arrived=F.sum("qty_received"), arrived_on=F.max("receipt_date")))
+    totals = named(arrived=F.sum("qty_received"), arrived_on=F.max("receipt_date"))
+    arrived = receipts.groupBy(*PURCHASE_LINE).agg(*totals)
     lines = first_copies(rows, PURCHASE_LINE).join(arrived, PURCHASE_LINE, "left")
     for column, crosswalk in (("branch_id", branch_ids), ("supplier_id", supplier_ids), ("part_id", part_ids)):
         lines = resolve(lines, column, crosswalk)
@@ -68,7 +69,7 @@ def purchase_lines(
     usual_promise = F.date_add("po_date", F.when(is_overnight, 1).otherwise(F.col("lead_time_days")))
     lines = lookup(lines, firms.select("supplier_id", "supplier_type", "lead_time_days"), "supplier_id").withColumns(
         {
-            "promised_date": F.when(F.expr("promised_date >= po_date"), F.col("promised_date")).otherwise(usual_promise),
+            "promised_date": F.coalesce(F.expr("if(promised_date >= po_date, promised_date, NULL)"), usual_promise),
             "line_value_usd": value_of("qty_ordered", "unit_cost_usd"),
             "line_status": delivery_status(F.expr("qty_received >= qty_ordered")),
         }

@@ -115,9 +115,8 @@ def screened_demand(records: DataFrame, sales: DataFrame) -> DataFrame:
         )
 
     incomplete = lacks("branch_id", "part_id", "demand_date", "qty_demanded")
-    filled = F.expr(
-        "if(qty_filled_from_stock > qty_demanded, qty_demanded - qty_backordered - qty_lost_sale, qty_filled_from_stock)"
-    )
+    remainder = F.expr("qty_demanded - qty_backordered - qty_lost_sale")
+    filled = F.when(F.expr("qty_filled_from_stock > qty_demanded"), remainder).otherwise(F.col("qty_filled_from_stock"))
     reconciled = repair_where(records, incomplete, repair).withColumn("qty_filled_from_stock", filled)
     return screen(reconciled, F.col("demand_id"), {"CLEAN-03": incomplete})
 

@@ -14,12 +14,15 @@ PACKAGES = ("sources", "quality", "clean", "mart", "kpis", "planning", "streamin
 Job = Callable[..., DataFrame]
 
 
+def _is_job(member: object) -> bool:
+    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "project"]
+
+
 def all_jobs() -> dict[str, Job]:
     """The library's public functions whose first parameters are `spark` and `project`, by name."""
-    jobs = {}
+    jobs: dict[str, Job] = {}
     for package in (import_module(f"sparehouse.{name}") for name in PACKAGES):
         for module in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "project"]:
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(import_module(module.name), _is_job))
     return jobs

@@ -11,8 +11,8 @@ from sparehouse.clean.ledger import STOCK_ITEM
 from sparehouse.clean.planner_files import POLICY_KEY, inventory_policy
 from sparehouse.functions.dates import month_of_key
 from sparehouse.functions.numbers import ratio, share, total_amount, value_of
-from sparehouse.functions.text import or_else
 from sparehouse.functions.ratings import Limits
+from sparehouse.functions.text import or_else
 from sparehouse.mart import facts, stock
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup
@@ -31,8 +31,8 @@ COUNT_ACCURACY_LIMITS = Limits(green=0.97, amber=0.93)
 def stock_over_period(run: Run, period: Period) -> DataFrame:
     """Each item's stock at the end of the period, its cost of goods in it, and its month-end stock.
 
-    No month end is built for the last. A posting is part of the stock at every month end from its day
-    on, so it is weighted by the number of those.
+    The month ends are not built one by one. A posting is part of the stock at every month end from its
+    day on, so it is weighted by the number of those.
     """
     events, items, known, postings = run.get_all(
         stock.shelf_events, stock.stocked_items, stock.stock_period, facts.posting_fact
@@ -41,7 +41,9 @@ def stock_over_period(run: Run, period: Period) -> DataFrame:
     weight = " + ".join(["0", *(f"int(day_key <= {key_of(day)})" for day in month_ends)])
     month_end_qty = F.expr(f"sum(on_hand * ({weight}))")
     positions = stock.positions_on(period.last, events, items, known, month_end_qty=month_end_qty)
-    on_shelf = positions.drop("on_order_qty", "in_transit_qty", "backorder_qty", "position_qty", "is_below_reorder_point")
+    on_shelf = positions.drop(
+        "on_order_qty", "in_transit_qty", "backorder_qty", "position_qty", "is_below_reorder_point"
+    )
     sold = postings.where(period.holds_key("txn_date_key")).groupBy(*STOCK_ITEM)
     costs = sold.agg(F.sum("cogs_value_usd").alias("cogs"))
     return on_shelf.join(costs, STOCK_ITEM, "left").withColumn("month_ends", F.lit(len(month_ends)))

@@ -119,7 +119,8 @@ def lead_time_percentiles(spark: SparkSession, project: Project | str) -> DataFr
     """
     closed = Run(spark, project).get(facts.purchase_fact).where("actual_lead_time_days IS NOT NULL")
     groups = F.explode(F.array("supplier_id", F.lit(ALL_SUPPLIERS)))
-    counts = closed.select(*named(supplier_id=groups, days="actual_lead_time_days")).groupBy("supplier_id", "days").count()
+    lead_times = closed.select(*named(supplier_id=groups, days="actual_lead_time_days"))
+    counts = lead_times.groupBy("supplier_id", "days").count()
     percentiles = {f"p{p}_days": value_at("days", ceil_div(F.col("group_size") * p, 100)) for p in PERCENTILES}
     ranked = ranked_values(counts, ["supplier_id"], "days", "count")
     return ranked.groupBy("supplier_id").agg(*named(closed_lines=F.sum("count"), **percentiles))

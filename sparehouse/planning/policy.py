@@ -55,12 +55,14 @@ MIN_ACTIVE_WEEKS = 3
 @table(parts.parts)
 def default_policies(catalogue: DataFrame) -> DataFrame:
     """The default policy of every part that has a category and a criticality."""
-    handling = {
-        setting: or_else(mapped("part_category", {c: kind[index] for c, kind in CATEGORY_HANDLING.items()}), usual)
-        for index, (setting, usual) in enumerate(ORDINARY._asdict().items())
-    }
-    level = F.least(mapped("criticality", BASE_SERVICE_LEVELS) + handling.pop("service_bonus"), F.lit(MAX_SERVICE_LEVEL))
-    settings = named(service_level_target=level.cast(SERVICE_LEVEL), **handling)
+
+    def by_category(setting: str) -> Column:
+        special = {category: getattr(handling, setting) for category, handling in CATEGORY_HANDLING.items()}
+        return or_else(mapped("part_category", special), getattr(ORDINARY, setting))
+
+    level = mapped("criticality", BASE_SERVICE_LEVELS) + by_category("service_bonus")
+    days = {name: by_category(name) for name in ("review_cycle_days", "min_days_of_supply", "max_days_of_supply")}
+    settings = named(service_level_target=F.least(level, F.lit(MAX_SERVICE_LEVEL)).cast(SERVICE_LEVEL), **days)
     return with_key(catalogue, POLICY_KEY).select("part_id", *POLICY_KEY, "unit_cost_usd", *settings)
 
 

@@ -24,7 +24,8 @@ def replenishment_orders(spark: SparkSession, project: Project | str) -> DataFra
     """For each item at or below its reorder point, propose the fewest whole lots that lift it above."""
     low = Run(spark, project).get(current_positions).where("is_below_reorder_point")
     bands = [F.when(F.col("unit_cost_usd") < limit, days) for limit, days in LOT_DAYS_BELOW_COST.items()]
-    lot = F.greatest(ceil_div(F.col("demand_90d") * F.coalesce(*bands, F.lit(LOT_DAYS_OTHERWISE)), RECENT_DAYS), F.lit(1))
+    cover = F.coalesce(*bands, F.lit(LOT_DAYS_OTHERWISE))
+    lot = F.greatest(ceil_div(F.col("demand_90d") * cover, RECENT_DAYS), F.lit(1))
     quantity = (floor_div(F.expr("reorder_point_qty - position_qty"), F.col("lot_qty")) + 1) * F.col("lot_qty")
     proposal = named(
         order_qty=quantity,

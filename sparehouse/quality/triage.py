@@ -72,7 +72,8 @@ def prioritized(findings: Findings, impact: DataFrame) -> DataFrame:
     weighed = rules.withColumn("at_stake_usd", (F.col("impact_usd") * weight).try_cast(AMOUNT))
     order = Window.orderBy(or_else("at_stake_usd", 0).desc(), weight.desc(), F.desc("records_failed"), "rule_id")
     is_routine = (F.col("action") == FIX) & (F.col("severity") == LOW)
-    urgency = F.when(F.col("priority") <= TOP_PRIORITIES, "fix first").when(is_routine, "can wait").otherwise("fix next")
+    is_top = F.col("priority") <= TOP_PRIORITIES
+    urgency = F.when(is_top, "fix first").when(is_routine, "can wait").otherwise("fix next")
     return weighed.withColumn("priority", F.row_number().over(order)).select(
         "priority",
         urgency.alias("urgency"),

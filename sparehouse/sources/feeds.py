@@ -167,5 +167,6 @@ def latest_alerts(files: DataFrame) -> DataFrame:
     """Each alert and state as the latest poll that had it described it."""
     features = _items(files, F.from_json("text", f"properties struct<{_text_fields(*ALERT_FIELDS)}>"))
     alerts = features.select("dataset", "retrieved_at", "file_path", "position", "item.properties.*")
-    latest = last_per_group(alerts.where("id != ''"), ["id", "dataset"], "retrieved_at", "file_path", -F.col("position"))
+    recency = ("retrieved_at", "file_path", -F.col("position"))
+    latest = last_per_group(alerts.where("id != ''"), ["id", "dataset"], *recency)
     return latest.withColumn("is_test", or_else(F.upper("event").contains("TEST"), False))

@@ -41,6 +41,7 @@ def update_weekly_fill_rate(run: Run, demand: Inbox) -> DataFrame:
         weeks.accumulate(changes, batch_id, **dict.fromkeys(counts, F.sum))
 
     quantities = ("qty_demanded", "qty_filled_from_stock", "qty_lost_sale")
-    rows = demand.stream(run.spark, layouts.DEMAND).select("row_no", *ORDER_LINE, "branch_id", "demand_date", *quantities)
-    catch_up(first_arrivals(rows, ORDER_LINE), run.warehouse, WEEKS, apply)
+    rows = demand.stream(run.spark, layouts.DEMAND)
+    needed = rows.select("row_no", *ORDER_LINE, "branch_id", "demand_date", *quantities)
+    catch_up(first_arrivals(needed, ORDER_LINE), run.warehouse, WEEKS, apply)
     return weeks.rows().withColumn("line_fill_rate", ratio("filled_lines", "demand_lines")).drop("filled_lines")

@@ -9,6 +9,7 @@ from sparehouse.clean.branches import branch_survivors
 from sparehouse.clean.ledger import STOCK_ITEM, resolve_stock_item, screen_postings
 from sparehouse.clean.parts import part_survivors
 from sparehouse.clean.quarantine import quarantine_rows
+from sparehouse.operators.frames import named
 from sparehouse.operators.repairs import accepted
 from sparehouse.plans.run import Run
 from sparehouse.plans.threads import concurrently
@@ -33,9 +34,8 @@ def update_stock_balances(run: Run, postings: Inbox) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         branch_ids, part_ids = run.get_all(branch_survivors, part_survivors)
         screened = screen_postings(resolve_stock_item(batch, branch_ids, part_ids))
-        changes = accepted(screened).selectExpr(
-            *STOCK_ITEM, "qty AS on_hand_qty", "1 AS postings", "txn_id AS last_txn_id", "txn_timestamp AS last_posted_at"
-        )
+        effect = named(on_hand_qty="qty", postings=F.lit(1), last_txn_id="txn_id", last_posted_at="txn_timestamp")
+        changes = accepted(screened).select(*STOCK_ITEM, *effect)
         merge = {"on_hand_qty": F.sum, "postings": F.sum, "last_txn_id": F.max, "last_posted_at": F.max}
         concurrently(
             run.spark,

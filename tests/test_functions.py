@@ -111,7 +111,8 @@ def test_a_bare_month_is_the_next_one_of_that_name(spark):
 def test_display_rounds_half_away_from_zero(spark):
     assert apply(spark, display.as_percent, [0.8125, 0.0015, -0.00001], "double") == ["81.3%", "0.2%", "0.0%"]
     assert apply(spark, display.as_turns, [2.345], "double") == ["2.35x"]
-    assert apply(spark, display.as_dollars, [12_350_000.0, 999_500.0, -1_500.0], "double") == ["$12.4M", "$1000K", "$-2K"]
+    amounts = [12_350_000.0, 999_500.0, -1_500.0]
+    assert apply(spark, display.as_dollars, amounts, "double") == ["$12.4M", "$1000K", "$-2K"]
 
 
 def test_limits_work_in_both_directions(spark):
@@ -134,8 +135,8 @@ def test_csv_text_round_trip(spark):
     table.append(['"' * 100_000, "x" * 100_000, *"y" * 5_000])
     content = io.StringIO()
     csv.writer(content).writerows(table)
-    [parsed] = apply(spark, lambda file: F.transform(csv_text.csv_records(file), csv_text.csv_fields), [content.getvalue()])
-    assert parsed == table
+    [records] = apply(spark, csv_text.csv_records, [content.getvalue()])
+    assert apply(spark, csv_text.csv_fields, records) == table
 
 
 def test_a_record_cut_inside_quotes_is_recognised(spark):

@@ -25,8 +25,8 @@ NOTES = [Delivery("erp", "notes", "export them")]
 
 
 def landed(day, content, feed="extract", dataset="cycle_counts", name=None):
-    path = f"{feed}/{dataset}/{name or day}"
-    return {"file_path": path, "feed": feed, "dataset": dataset, "retrieved_at": datetime(2026, 9, day), "content": content}
+    path, retrieved_at = f"{feed}/{dataset}/{name or day}", datetime(2026, 9, day)
+    return {"file_path": path, "feed": feed, "dataset": dataset, "retrieved_at": retrieved_at, "content": content}
 
 
 def write_csv(path, rows, line_end="\n", opener=open):
@@ -80,7 +80,8 @@ def test_an_unknown_group_is_refused(spark):
 
 
 def test_exports_keep_every_value_and_their_order(warehouse, tmp_path):
-    values = [" padded ", "007", "NA", "null", '"', '""', 'a"b,c', "x\ny", "x\r\ny", "x\ry", "\\", "#", "ü😀", "z" * 70_000]
+    values = [" padded ", "007", "NA", "null", '"', '""', 'a"b,c', "\\", "#", "ü😀"]
+    values += ["x\ny", "x\r\ny", "x\ry", "z" * 70_000]
     parts = [[[value, str(part)] for value in values] + [[None, None]] for part in range(3)]
     header = [["Free Text", "Part #"]]
     write_csv(tmp_path / "notes" / "a.csv", header + parts[0])

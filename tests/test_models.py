@@ -80,7 +80,13 @@ def test_scenarios_start_from_the_risk_reports_and_move_the_right_way(spark, dat
 
     changes = totals[["required_stock_usd_change", "expected_service_level_change", "revenue_at_risk_usd_change"]]
     directions = {name: [(value > 0) - (value < 0) for value in row.tolist()] for name, row in changes.iterrows()}
-    assert directions == {"Baseline": [0] * 3, "Same": [0] * 3, "Busy": [1, -1, 1], "Slow": [1, -1, 1], "Keen": [1, 1, -1]}
+    assert directions == {
+        "Baseline": [0, 0, 0],
+        "Same": [0, 0, 0],
+        "Busy": [1, -1, 1],
+        "Slow": [1, -1, 1],
+        "Keen": [1, 1, -1],
+    }
 
 
 def test_the_kpi_report_covers_any_period(spark, data_dir):

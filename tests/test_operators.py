@@ -98,7 +98,8 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_big_to_broadcast(spark, j
         "spark.sql.shuffle.partitions": "40",
     }.items():
         session.conf.set(setting, value)
-    rows = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "md5(string(id)) AS load")
+    numbers = session.range(60_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "md5(string(id)) AS load")
     regrouped = join(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("load"), F.expr("max(hash(*))"))
     regrouped.toArrow()
     assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()

@@ -67,7 +67,8 @@ def test_broken_rules_stop_no_others_and_stopped_runs_are_ignored(spark, warehou
 
 def test_examples_can_be_narrowed_down(spark, checked):
     shown = dq_rule_examples(spark, checked, source_system="ERP", severity="Low", examples=1).collect()
-    assert shown and {row.rule_id for row in shown} <= {"E-SO-04", "E-SO-07", "E-SO-11", "E-GR-06", "E-IT-04", "E-IT-05"}
+    low_erp_rules = {"E-SO-04", "E-SO-07", "E-SO-11", "E-GR-06", "E-IT-04", "E-IT-05"}
+    assert shown and {row.rule_id for row in shown} <= low_erp_rules
     assert sorted(row.rule_rank for row in shown) == list(range(1, len(shown) + 1))
     for wrong in ({"examples": 51}, {"rule_id": "Z-ZZ-01"}):
         with pytest.raises(ValueError):
@@ -100,8 +101,8 @@ def test_the_profile_counts_exactly_and_estimates_closely(spark, data_dir):
         path = data_dir / "sf0.1" / f"{row.source_table}.parquet"
         values = pq.read_table(path, columns=[row.column_name])[0].to_pylist()
         filled = [value for value in values if value]
-        padded = sum(value != value.strip(" ") for value in filled)
-        assert (row.row_count, row.missing_values, row.padded_values) == (len(values), len(values) - len(filled), padded)
+        assert (row.row_count, row.missing_values) == (len(values), len(values) - len(filled))
+        assert row.padded_values == sum(value != value.strip(" ") for value in filled)
         assert row.distinct_estimate == pytest.approx(len(set(filled)), rel=0.03, abs=2)
 
 
