@@ -18,6 +18,7 @@ from sparehouse.clean import (
     sales,
     suppliers,
 )
+from sparehouse.clean.quarantine import REGISTER, quarantine_rows
 from sparehouse.operators.frames import row_counts, union_all
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
@@ -56,25 +57,26 @@ CROSSWALKS = (
     parts.part_survivors,
 )
 
-QUARANTINES = (
-    products.family_quarantine,
-    equipment.equipment_quarantine,
-    sales.sales_quarantine,
-    sales.demand_quarantine,
-    receipts.receipt_quarantine,
-    ledger.ledger_quarantine,
-    planner_files.target_quarantine,
-    planner_files.exception_quarantine,
-    planner_files.critical_part_quarantine,
-    planner_files.override_quarantine,
-    external.alert_quarantine,
-)
+# The clean tables that hold records back, each with the table in which that is decided.
+SCREENINGS = {
+    products.families: products.screened_families,
+    equipment.equipment: equipment.screened_machines,
+    sales.sales_lines: sales.screened_sales,
+    sales.demand_lines: sales.screened_demand,
+    receipts.receipt_lines: receipts.screened_receipts,
+    ledger.ledger: ledger.screened_postings,
+    planner_files.stock_targets: planner_files.screened_targets,
+    planner_files.supplier_exceptions: planner_files.screened_exceptions,
+    planner_files.critical_parts: planner_files.screened_critical_parts,
+    planner_files.forecast_overrides: planner_files.screened_overrides,
+    external.weather_alerts: external.screened_alerts,
+}
 
 
-@table(*QUARANTINES, stored_as="clean/quarantine")
-def quarantine(*held_back: DataFrame) -> DataFrame:
+@table(*SCREENINGS.values(), stored_as=REGISTER)
+def quarantine(*screened: DataFrame) -> DataFrame:
     """Everything that any clean table held back."""
-    return union_all(held_back)
+    return union_all(quarantine_rows(rows, clean.name) for clean, rows in zip(SCREENINGS, screened, strict=True))
 
 
 def quarantine_register(spark: SparkSession, project: Project | str) -> DataFrame:
@@ -88,7 +90,7 @@ def build_clean_layer(spark: SparkSession, project: Project | str) -> DataFrame:
     A table whose key repeats is not published and fails the job, so a finished run reports no repeats.
     """
     run = Run(spark, project)
-    run.publish(*CLEAN_TABLES, *CROSSWALKS, suppliers.supplier_loads, *QUARANTINES, quarantine)
+    run.publish(*CLEAN_TABLES, *CROSSWALKS, suppliers.supplier_loads, quarantine)
     sizes = row_counts({clean.name: run.get(clean) for clean in CLEAN_TABLES}, "clean_table", "clean_rows")
     held_back = run.get(quarantine).groupBy("clean_table").agg(F.count("*").alias("quarantined_rows"))
     report = sizes.join(held_back, "clean_table", "left").fillna({"quarantined_rows": 0})

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from sparehouse.functions.text import mapped
 from sparehouse.operators.repairs import held_back
-from sparehouse.plans.tables import Table
+from sparehouse.plans.tables import WAREHOUSE, Table
+from sparehouse.sources.warehouse import Warehouse
+
+REGISTER = "clean/quarantine"
 
 REASONS = {
     "M-PF-02": "The product family has no id",
@@ -37,7 +40,10 @@ def quarantine_rows(screened: DataFrame, clean_table: str) -> DataFrame:
 
 
 def quarantine_of(clean: Table, screened: Table) -> Table:
-    """The table of what was kept out of `clean`; it is published next to it."""
-    return Table(
-        lambda rows: quarantine_rows(rows, clean.name), (screened,), stored_as=f"{clean.stored_as}_quarantine"
-    )
+    """The register after rebuilding only `clean`: its held-back rows are replaced and those of other tables stay."""
+
+    def updated_register(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+        own, stored = quarantine_rows(rows, clean.name), warehouse.read_if_present(REGISTER)
+        return own if stored is None else stored.where(F.col("clean_table") != clean.name).union(own)
+
+    return Table(updated_register, (screened, WAREHOUSE), stored_as=REGISTER)

@@ -118,7 +118,7 @@ def screened_demand(records: DataFrame, sales: DataFrame) -> DataFrame:
     remainder = F.expr("qty_demanded - qty_backordered - qty_lost_sale")
     filled = F.when(F.expr("qty_filled_from_stock > qty_demanded"), remainder).otherwise(F.col("qty_filled_from_stock"))
     reconciled = repair_where(records, incomplete, repair).withColumn("qty_filled_from_stock", filled)
-    return screen(reconciled, F.col("demand_id"), {"CLEAN-03": incomplete})
+    return screen(reconciled.select(*layouts.DEMAND.readers), F.col("demand_id"), {"CLEAN-03": incomplete})
 
 
 @table(screened_demand, stored_as="clean/clean_demand_lines", key=["demand_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,8 +43,12 @@ def matches(text: Column, pattern: str) -> Column:
 
 def mapped(value: Column | str, mapping: Mapping) -> Column:
     """The entry of a fixed mapping for the value; null if it has none."""
-    entries = F.create_map(*[F.lit(item) for entry in mapping.items() for item in entry])
-    return F.try_element_at(entries, value)
+    return F.try_element_at(_literal_map(*[item for entry in mapping.items() for item in entry]), value)
+
+
+@lru_cache(typed=True)
+def _literal_map(*keys_and_values: object) -> Column:
+    return F.create_map(*map(F.lit, keys_and_values))
 
 
 def _by_spelling(codes: CodeList) -> dict[str, str]:

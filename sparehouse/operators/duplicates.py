@@ -21,7 +21,7 @@ def last_per_group(rows: DataFrame, by: Sequence[str], *order: Column | str) ->
 
 
 def _other_columns(rows: DataFrame, by: Sequence[str]) -> Column:
-    return F.struct(*[name for name in rows.columns if name not in by])
+    return F.expr(f"struct({', '.join(f'`{name}`' for name in rows.columns if name not in by)})")
 
 
 def _one_per_group(rows: DataFrame, by: Sequence[str], choice: Column) -> DataFrame:

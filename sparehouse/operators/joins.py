@@ -46,7 +46,7 @@ def resolve(rows: DataFrame, column: str, crosswalk: DataFrame, entity_id: str |
     """
     entity_id = entity_id or column
     survivors = crosswalk.selectExpr(f"source_{entity_id} AS _source", f"{entity_id} AS _survivor")
-    return lookup(rows, survivors, {"_source": column}).withColumn(column, F.col("_survivor")).drop("_survivor")
+    return lookup(rows, survivors, {"_source": column}).drop(column).withColumnRenamed("_survivor", column)
 
 
 def _pairs(on: On) -> Mapping[str, Column | str]:
@@ -56,19 +56,19 @@ def _pairs(on: On) -> Mapping[str, Column | str]:
 
 
 def _join(rows: DataFrame, table: DataFrame, on: On, how: str, where: Column | None = None) -> DataFrame:
-    pairs = _pairs(on)
-    theirs = {name: f"_their_{name}" for name in pairs}
-    conditions = [_splittable(own) == _splittable(theirs[name]) for name, own in pairs.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
-
-
-def _splittable(key: Column | str) -> Column:
-    """The key's own value, as an expression that no other step is partitioned by.
+    """Join on `greatest(key, NULL)`: the key's own value, but an expression that nothing is partitioned by.
 
     Spark splits a hot key only if the join reads both sides straight from shuffles of its own. It
-    would not if it shared a shuffle with the aggregation that built the lookup table, or with one
+    would not if it shared a shuffle with the aggregation that built the other table, or with one
     that follows the join.
     """
-    return F.greatest(key, F.lit(None))
+    pairs = _pairs(on)
+    theirs = {name: f"_their_{name}" for name in pairs}
+    conditions = [] if where is None else [where]
+    for name, own in pairs.items():
+        if isinstance(own, str):
+            conditions.append(F.expr(f"greatest({own}, NULL) = greatest({theirs[name]}, NULL)"))
+        else:
+            conditions.append(F.greatest(own, F.lit(None)) == F.expr(f"greatest({theirs[name]}, NULL)"))
+    joined = rows.join(table.withColumnsRenamed(theirs), conditions, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())

@@ -20,7 +20,7 @@ def repair_where(rows: DataFrame, damaged: Column, repair: Callable[[DataFrame],
 
     The repaired rows are written next to it, so the sound majority is neither joined nor written again.
     """
-    repaired = materialize(repair(rows.where(damaged)).select(rows.columns), "repaired")
+    repaired = materialize(repair(rows.where(damaged)).selectExpr(*rows.columns), "repaired")
     return rows.where(~damaged.eqNullSafe(True)).union(repaired)
 
 

@@ -58,7 +58,10 @@ class Run:
 
     def get_all(self, *wanted: Table | Setting) -> list[Any]:
         """Several tables, built side by side."""
-        return map_concurrently(self.spark, self.get, wanted)
+        with self._lock:
+            unstarted = [table for table in wanted if isinstance(table, Table) and table not in self._results]
+        map_concurrently(self.spark, self.get, unstarted)
+        return [self.get(table) for table in wanted]
 
     def publish(self, *tables: Table) -> list[DataFrame]:
         """Replace these tables in the warehouse. Steps that need one of them read the published rows."""
