@@ -43,7 +43,7 @@ def known_machines(screened: DataFrame, product_ids: DataFrame) -> DataFrame:
     return resolve(accepted(screened), "product_id", product_ids).where("product_id IS NOT NULL")
 
 
-@table(known_machines, products, branch_survivors, stored_as="clean/clean_equipment", key=["equipment_id"])
+@table(known_machines, products, branch_survivors, keep=True, stored_as="clean/clean_equipment", key=["equipment_id"])
 def equipment(machines: DataFrame, models: DataFrame, branch_ids: DataFrame) -> DataFrame:
     """The machines with their home branch. Model name and category come from the product master."""
     homed = resolve(machines, "home_branch_id", branch_ids, "branch_id")

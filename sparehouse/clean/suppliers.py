@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from sparehouse.functions.names import name_key
 from sparehouse.functions.text import folded, is_standard, is_yes, or_else
-from sparehouse.operators.duplicates import first_known, id_list, last_per_group, most_frequent, with_key, with_lowest
+from sparehouse.operators.duplicates import (
+    first_known,
+    id_list,
+    last_per_group,
+    most_frequent,
+    same_or_alone,
+    with_key,
+    with_lowest,
+)
 from sparehouse.operators.frames import named
-from sparehouse.operators.joins import matched
+from sparehouse.operators.joins import lookup, matched
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import table
@@ -24,34 +32,40 @@ def _latest_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return last_per_group(with_key(rows, ["supplier_id"]), ["supplier_id", *per], "loaded_at", -F.col("row_no"))
 
 
-def _with_survivor(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Ids with the same name key in the same city are one firm, and the lowest of them survives."""
+def _with_firm(rows: DataFrame) -> DataFrame:
+    """Add `firm`, which ids share if they have the same name key in the same city. An id without a name is its own."""
     keyed = rows.withColumn("name_key", name_key("supplier_name"))
-    firm = F.when(F.isnotnull("name_key"), F.struct(*per, "name_key", folded("city")))
-    return with_lowest(keyed, firm, "supplier_id", "survivor_id")
+    return keyed.withColumn("firm", F.struct(same_or_alone(F.col("name_key"), "supplier_id"), folded("city")))
+
+
+def _with_survivor(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Add the lowest id of the same firm."""
+    return with_lowest(rows, F.struct(*per, "firm"), "supplier_id", "survivor_id").drop("firm")
 
 
 @table(staging.suppliers, keep=True)
 def current_suppliers(rows: DataFrame) -> DataFrame:
     """The current row of every supplier id, with the id that survives it."""
-    return _with_survivor(_latest_rows(rows))
-
+    return _with_survivor(_with_firm(_latest_rows(rows)))
 
-@table(staging.suppliers)
-def load_days(rows: DataFrame) -> DataFrame:
-    """The days on which a supplier extract arrived."""
-    return rows.select(F.to_date("loaded_at").alias("load_day")).distinct()
 
+@table(staging.suppliers, keep=True)
+def suppliers_over_time(rows: DataFrame) -> DataFrame:
+    """What `current_suppliers` held from each `load_day` to just before `next_load_day`, which is null at the end.
 
-@table(staging.suppliers, load_days, keep=True)
-def suppliers_by_load_day(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """What `current_suppliers` held on each load day. All days are worked out together, not in a loop."""
-    arrivals = _latest_rows(rows.withColumn("arrived", F.to_date("loaded_at")), per=["arrived"])
+    All days are worked out together, not in a loop. A row is repeated only for the days on which a
+    load touched its own firm, so frequent small loads do not multiply the whole master.
+    """
+    arrivals = _with_firm(_latest_rows(rows.withColumn("arrived", F.to_date("loaded_at")), per=["arrived"]))
     replaced = F.lead("arrived").over(Window.partitionBy("supplier_id").orderBy("arrived"))
-    spans = arrivals.withColumns({"replaced": replaced, "days": days.agg(F.collect_list("load_day")).scalar()})
-    while_current = F.expr("filter(days, day -> day >= arrived AND (replaced IS NULL OR day < replaced))")
-    current = spans.withColumn("load_day", F.explode(while_current)).drop("arrived", "replaced", "days")
-    return _with_survivor(current, per=["load_day"])
+    stays = arrivals.withColumn("replaced", replaced)
+    days = F.expr("sort_array(array_union(collect_set(arrived), collect_set(replaced))) AS days")
+    periods = """inline(filter(
+        transform(days, (day, i) -> struct(day AS load_day, get(days, i + 1) AS next_load_day)),
+        period -> period.load_day >= arrived AND (replaced IS NULL OR period.load_day < replaced)
+    ))"""
+    current = lookup(stays, stays.groupBy("firm").agg(days), "firm").selectExpr("*", periods)
+    return _with_survivor(current.drop("arrived", "replaced", "days"), per=["load_day"])
 
 
 @table(current_suppliers, stored_as="clean/supplier_crosswalk", key=["source_supplier_id"])
@@ -118,13 +132,13 @@ def suppliers(current: DataFrame, promises: DataFrame) -> DataFrame:
 
 
 @table(
-    suppliers_by_load_day,
+    suppliers_over_time,
     promised_lead_times,
     stored_as="clean/supplier_loads",
     key=["load_day", "supplier_id"],
 )
 def supplier_loads(by_day: DataFrame, promises: DataFrame) -> DataFrame:
-    """One record per firm and load day, as it would have been built then. The mart makes its history of these."""
+    """Each firm's record after every load that touched it. The mart makes its history of these."""
     return _golden_records(by_day, promises, per=["load_day"]).drop("source_supplier_ids")
 
 

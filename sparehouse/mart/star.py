@@ -18,7 +18,6 @@ from sparehouse.operators.joins import lookup
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import Table, table
-from sparehouse.plans.threads import map_concurrently
 from sparehouse.vocabulary import UNKNOWN_KEY
 
 SUPPLIER_VERSION = {"supplier_id": "supplier_id", "valid_from": "supplier_valid_from"}
@@ -51,8 +50,12 @@ def _fact(name: str, source: Table, key: Sequence[str], *surrogates: str) -> Tab
             rows = _with_surrogate(rows, dimension, surrogate)
         return rows
 
+    def check(written: DataFrame, _source: DataFrame, *members: DataFrame) -> None:
+        keys = {surrogate: rows.select(surrogate) for surrogate, rows in zip(surrogates, members, strict=True)}
+        assert_foreign_keys(written, keys, name)
+
     parents = [DIMENSION_OF[surrogate][0] for surrogate in surrogates]
-    return Table(load, (source, *parents), stored_as=f"mart/{name}", key=key)
+    return Table(load, (source, *parents), stored_as=f"mart/{name}", key=key, check=check if surrogates else None)
 
 
 def _with_calendar_keys(rows: DataFrame, **dates: str) -> DataFrame:
@@ -123,19 +126,11 @@ FACTS = (
 def build_star_schema(spark: SparkSession, project: Project | str) -> DataFrame:
     """Upsert the dimensions, replace the facts and the daily snapshot, and report each table's size.
 
-    The job fails on a repeated key or a surrogate key that points nowhere. Loading the same input
-    again changes no row count and no surrogate key.
+    A table with a repeated key, or a surrogate key that points nowhere, is not published and fails the
+    job. Loading the same input again changes no row count and no surrogate key.
     """
     run = Run(spark, project)
     tables = (*DIMENSIONS, *FACTS, keyed_snapshot)
     run.publish(*tables, stock.stock_spans)
-
-    def check_references(fact: Table) -> None:
-        rows = run.get(fact)
-        parents = {name: run.get(DIMENSION_OF[name][0]).select(name) for name in rows.columns if name in DIMENSION_OF}
-        if parents:
-            assert_foreign_keys(rows, parents, fact.stored_as)
-
-    map_concurrently(spark, check_references, FACTS)
     load_monitoring_tables(run.warehouse)
     return row_counts({loaded.name: run.get(loaded) for loaded in tables}, "mart_table", "row_count")

@@ -34,10 +34,7 @@ def named(**columns: Column | str) -> list[Column]:
 
 def row_counts(tables: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
     """One row per table, with its name in the column `label` and its number of rows in `count`."""
-    spark = next(iter(tables.values())).sparkSession
-    every_table = literal_frame(spark, [(name, 0) for name in tables], f"{label} string, {count} int")
-    rows = [table.select(F.lit(name).alias(label), F.lit(1).alias(count)) for name, table in tables.items()]
-    return union_all([every_table, *rows]).groupBy(label).agg(F.sum(count).alias(count))
+    return union_all(rows.selectExpr(f"'{name}' AS {label}", f"count(*) AS {count}") for name, rows in tables.items())
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:

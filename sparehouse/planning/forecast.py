@@ -16,7 +16,7 @@ from sparehouse.operators.joins import lookup
 from sparehouse.plans.project import Project, month_start
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import PROJECT, table
-from sparehouse.sources.warehouse import Warehouse, table_name
+from sparehouse.sources.warehouse import Warehouse
 from sparehouse.vocabulary import UNKNOWN_LABEL
 
 AVERAGED_MONTHS = 12
@@ -28,6 +28,7 @@ OVERRIDE_SCOPES = {
     "Product Family": "product_family_name",
 }
 
+FORECAST_FACT = "mart/fact_forecast"
 FORECAST_SCHEMA = (
     "forecast_month date, branch_id string, part_id string, statistical_qty double, override_pct decimal(6,2), "
     "final_qty double, forecast_version string, model_name string"
@@ -37,8 +38,7 @@ FORECAST_SCHEMA = (
 def publish_forecast(warehouse: Warehouse, rows: DataFrame, model_name: str, version: str) -> DataFrame:
     """Store one version of one model's forecast. It replaces that version and leaves all others."""
     labelled = rows.withColumns({"forecast_version": F.lit(version), "model_name": F.lit(model_name)})
-    name = f"mart/fact_forecast/{table_name(model_name)}/{table_name(version.replace('-', '_'))}"
-    return warehouse.replace(name, conformed(labelled, FORECAST_SCHEMA))
+    return warehouse.replace_part(FORECAST_FACT, conformed(labelled, FORECAST_SCHEMA), f"{model_name}-{version}")
 
 
 @table(sales.demand_lines, keep=True)

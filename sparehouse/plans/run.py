@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import Future
-from functools import partial
 from threading import RLock
 from typing import Any
 
@@ -92,5 +91,10 @@ class Run:
         return table.layer in self.project.stored_layers and not is_replaced
 
     def _store(self, table: Table, rows: DataFrame) -> DataFrame:
-        check = partial(assert_primary_key, key=table.key, name=table.stored_as) if table.key else None
+        def check(written: DataFrame) -> None:
+            if table.key:
+                assert_primary_key(written, table.key, table.stored_as)
+            if table.check:
+                table.check(written, *self.get_all(*table.inputs))
+
         return self.warehouse.replace(table.stored_as, rows, check=check)

@@ -14,6 +14,7 @@ class Table:
     keep: several steps read the result, so a run writes it out once instead of recomputing it.
     stored_as: the warehouse table, like 'clean/clean_parts', that holds these columns once published.
     key: the columns that identify a row; they are checked before the table is published.
+    check: a further test before publishing. It gets the written rows and the inputs, and raises.
     """
 
     build: Callable[..., Any]
@@ -21,6 +22,7 @@ class Table:
     keep: bool = False
     stored_as: str | None = None
     key: Sequence[str] = ()
+    check: Callable[..., None] | None = None
 
     def __call__(self, *inputs: Any) -> Any:
         return self.build(*inputs)

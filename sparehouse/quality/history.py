@@ -7,38 +7,47 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparehouse.clean.suppliers import load_days, suppliers_by_load_day
-from sparehouse.operators.frames import named
+from sparehouse.clean.suppliers import suppliers_over_time
+from sparehouse.operators.frames import named, union_all
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.quality.master_rules import SUPPLIERS
 from sparehouse.quality.rules import find_issues
+from sparehouse.sources import staging
 
 HISTORY = "quality/supplier_history"
+LIFETIME = ("load_day", "next_load_day")
 
 
 def dq_run_history(spark: SparkSession, project: Project | str) -> DataFrame:
     """Apply the supplier rules to the master as it stood after each load, and show the trend.
 
-    Load days that the stored history lacks are checked, all in one pass, and appended to it. Earlier
-    runs keep the figures that they had.
+    Load days that the stored history lacks are appended to it. Earlier runs keep the figures that they had.
     """
     run = Run(spark, project)
-    days, rows = run.get_all(load_days, suppliers_by_load_day)
+    loaded, rows = run.get_all(staging.suppliers, suppliers_over_time)
+    issues = find_issues(replace(SUPPLIERS, locators=LIFETIME), SUPPLIERS.active_rules, rows, run.get)
+    runs = _counts_by_day(loaded.select(F.to_date("loaded_at").alias("load_day")).distinct(), rows, issues)
     stored = run.warehouse.read_if_present(HISTORY)
-    if stored is not None:
-        days = days.join(stored, "load_day", "left_anti")
-        rows = rows.join(days, "load_day", "left_semi")
-
-    rules = SUPPLIERS.active_rules
-    issues = find_issues(replace(SUPPLIERS, locators=["load_day"]), rules, rows, run.get)
-    failed = issues.groupBy("load_day", "rule_id").agg(F.count("*").alias("records_failed"))
-    sizes = days.join(rows.groupBy("load_day").agg(F.count("*").alias("records_evaluated")), "load_day", "left")
-    every_rule = sizes.withColumn("rule_id", F.explode(F.lit([rule.id for rule in rules])))
-    run.warehouse.append(HISTORY, every_rule.join(failed, ["load_day", "rule_id"], "left").fillna(0))
+    run.warehouse.append(HISTORY, runs if stored is None else runs.join(stored, "load_day", "left_anti"))
     return _trend(run.warehouse.read(HISTORY))
 
 
+def _counts_by_day(days: DataFrame, rows: DataFrame, issues: DataFrame) -> DataFrame:
+    """A record or issue is checked once. It adds one on the day it appears and takes one away when it goes."""
+
+    def steps(things: DataFrame, count: str, *by: str) -> DataFrame:
+        changes = things.selectExpr(*by, "stack(2, load_day, 1, next_load_day, -1) AS (load_day, step)")
+        return changes.where("load_day IS NOT NULL").groupBy("load_day", *by).agg(F.sum("step").alias(count))
+
+    every_rule = F.explode(F.lit([rule.id for rule in SUPPLIERS.active_rules]))
+    evaluated = union_all([days, steps(rows, "records_evaluated")]).withColumn("rule_id", every_rule)
+    changes = union_all([evaluated, steps(issues, "records_failed", "rule_id")]).fillna(0)
+    so_far = Window.partitionBy("rule_id").orderBy("load_day")
+    totals = {count: F.sum(count).over(so_far) for count in ("records_evaluated", "records_failed")}
+    return changes.withColumns(totals).distinct()
+
+
 def _trend(history: DataFrame) -> DataFrame:
     """The history has one row per load day and rule, so these windows are small."""
     previous = F.lag("records_failed").over(Window.partitionBy("rule_id").orderBy("load_day"))

@@ -58,6 +58,10 @@ class Warehouse:
         """Add `rows` to the table and return them as written."""
         return self._write(name, rows, "append", tag, None)
 
+    def replace_part(self, name: str, rows: DataFrame, tag: str) -> DataFrame:
+        """Put `rows` in place of those that were written with `tag`, leaving all others; return them."""
+        return self._write(name, rows, "part", tag, None)
+
     def read(self, name: str, tag: str | None = None) -> DataFrame:
         """The table's rows, or only those written with `tag`."""
         rows = self.read_if_present(name, tag)
@@ -94,8 +98,9 @@ class Warehouse:
         return written
 
     def _current(self, name: str) -> list[_Commit]:
-        """The last replacing write and all appends after it."""
+        """The last replacement of the whole table and the writes after it, but for parts that were replaced."""
         markers = Location(self.spark, f"{self.root}/{name}/_commits").names()
         commits = [_Commit(*marker.split(".")) for marker in markers if marker[0].isdigit()]
         start = max((index for index, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return commits[start:]
+        latest_parts = {commit.tag: commit for commit in commits if commit.mode == "part"}
+        return [commit for commit in commits[start:] if commit >= latest_parts.get(commit.tag, commit)]

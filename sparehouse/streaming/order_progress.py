@@ -7,6 +7,8 @@ afresh the lines that it touches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,18 @@ SCHEMA = (
 )
 
 
+def _entries_for(journal: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The journal's rows for some keys. Document numbers rise over time, so their range skips old files."""
+    lowest, highest = wanted.agg(F.min(key[0]), F.max(key[0])).first()
+    return found_in(journal.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest))), wanted, key)
+
+
 def line_progress(journal: DataFrame, touched: DataFrame) -> DataFrame:
     """The state, by the whole journal, of those lines in `touched` whose order has arrived."""
-    entries = materialize(found_in(journal, touched, PURCHASE_LINE), "touched-lines")
+    entries = materialize(_entries_for(journal, touched, PURCHASE_LINE), "touched-lines")
     receipts = entries.where("NOT is_order")
     # A later copy of a receipt may name another order line, so first copies are sought in the whole journal.
-    copies = found_in(journal.where("NOT is_order"), receipts, RECEIPT_LINE)
+    copies = _entries_for(journal.where("NOT is_order"), receipts, RECEIPT_LINE)
     first_rows = copies.groupBy(*RECEIPT_LINE).agg(F.min("row_no").alias("row_no"))
     counted = found_in(with_first_posting(receipts).where("NOT is_posted_again"), first_rows, "row_no")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,7 +42,7 @@ def raw_folder(folder: Path, **tables: list[dict]) -> str:
 
 
 def damaged_copy(source: Path, folder: Path, seed: int, rate: float = 0.03) -> str:
-    """A raw folder's tables in shuffled order, with some cells spoiled and some rows sent again."""
+    """A raw folder's tables in shuffled order, with cells spoiled, rows sent again and stray supplier loads."""
     chance = random.Random(seed)
     tables = {name: pq.read_table(source / f"{name}.parquet").to_pylist() for name in SCHEMAS}
     for name, rows in tables.items():
@@ -54,6 +54,8 @@ def damaged_copy(source: Path, folder: Path, seed: int, rate: float = 0.03) -> s
                 if isinstance(value, str) and column not in STRUCTURAL and chance.random() < rate:
                     row[column] = _spoiled(chance, column, value, chance.choice(rows)[column])
         chance.shuffle(rows)
+    for row in tables["supplier_master"][::4]:
+        row["loaded_at"] -= timedelta(days=chance.randrange(400))
     return raw_folder(folder, **tables)
 
 

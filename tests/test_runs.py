@@ -33,6 +33,12 @@ def test_appends_count_from_the_last_replacement_on(spark, warehouse):
     assert (warehouse.read("demo/log").count(), warehouse.read("demo/log", "new").count()) == (3, 2)
 
 
+def test_replacing_a_part_leaves_the_other_parts(spark, warehouse):
+    for tag, size in (("march", 100), ("april", 1), ("march", 2)):
+        warehouse.replace_part("demo/versions", spark.range(size), tag)
+    assert warehouse.read("demo/versions").count() == 3
+
+
 def test_names_from_the_data_cannot_leave_their_folder_or_collide():
     names = [table_name(label) for label in ("../../etc", "a b", "A B", "a_b", "", "*")]
     assert len(set(names)) == len(names)
