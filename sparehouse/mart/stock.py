@@ -88,7 +88,14 @@ def stock_events(postings: DataFrame, orders: DataFrame, receipts: DataFrame, sa
     ordered = _events(orders, "po_date_key", on_order="qty_ordered")
     received = _events(receipts, "receipt_date_key", on_order="-qty_received")
     sold = _events(sales, "order_date_key", backorder="qty_backordered", demand="qty_ordered")
-    return union_all([posted, shipped, ordered, received, sold]).withColumn("day", date_of_key("day_key"))
+    return union_all([posted, shipped, ordered, received, sold])
+
+
+@table(stock_events)
+def daily_movements(events: DataFrame) -> DataFrame:
+    """The events summed per item and `day`. From here on the calendar bounds an item's rows, however busy it is."""
+    sums = events.groupBy(*STOCK_ITEM, "day_key").agg(*[F.sum(name).alias(name) for name in MOVEMENTS])
+    return sums.withColumn("day", date_of_key("day_key"))
 
 
 @table(facts.posting_fact, facts.ordered_lines)
@@ -163,13 +170,18 @@ def current_positions(events: DataFrame, items: DataFrame, known: Period, projec
     return positions_on(project.report_date, events, items, known)
 
 
+def _spread_by_item(rows: DataFrame) -> DataFrame:
+    """The items spread over all tasks. Spark would use few for so few rows, not knowing that they are to unfold."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *STOCK_ITEM)
+
+
 def _change(day: str, **amounts: str) -> str:
     """SQL for one change on a day; whatever is not named stays the same."""
     fields = [f"{amounts.get(name, '0L')} AS {name}" for name in (*RUNNING_TOTALS, "demand")]
     return f"struct({day} AS first_day, {', '.join(fields)})"
 
 
-def _daily_changes(events: DataFrame, items: DataFrame, known: Period) -> DataFrame:
+def _daily_changes(movements: DataFrame, items: DataFrame, known: Period) -> DataFrame:
     """One row per item and day on which a span starts, with the change in each running total.
 
     A trailing sum is a running total from which each demand is taken out again when it leaves the
@@ -178,31 +190,24 @@ def _daily_changes(events: DataFrame, items: DataFrame, known: Period) -> DataFr
     on_the_day = _change("day", **{name: name for name in MOVEMENTS}, **dict.fromkeys(DEMAND_WINDOWS, "demand"))
     expiries = ", ".join(_change(f"day + {length}", **{name: "-demand"}) for name, length in DEMAND_WINDOWS.items())
     effects = f"inline(if(demand = 0, array({on_the_day}), array({on_the_day}, {expiries})))"
-    moved = events.where(known.holds_key("day_key")).selectExpr(*STOCK_ITEM, effects)
+    moved = movements.where(known.holds_key("day_key")).selectExpr(*STOCK_ITEM, effects)
     start = f"DATE '{known.first}'"
     openings = f"inline(array({_change(start)}, {_change(f'greatest(effective_date, {start})')}))"
     changes = moved.union(items.selectExpr(*STOCK_ITEM, openings)).where(F.col("first_day") <= known.last)
     sums = named(**{name: F.sum(name) for name in RUNNING_TOTALS}, demand_qty=F.sum("demand"))
-    return changes.groupBy(*STOCK_ITEM, "first_day").agg(*sums)
+    return _spread_by_item(changes).groupBy(*STOCK_ITEM, "first_day").agg(*sums)
 
 
-@table(
-    stock_events,
-    stocked_items,
-    stock_period,
-    stored_as="mart/inventory_spans",
-    key=[*STOCK_ITEM, "first_day"],
-)
-def stock_spans(events: DataFrame, items: DataFrame, known: Period) -> DataFrame:
+@table(daily_movements, stocked_items, stock_period, stored_as="mart/inventory_spans", key=[*STOCK_ITEM, "first_day"])
+def stock_spans(movements: DataFrame, items: DataFrame, known: Period) -> DataFrame:
     """Each item's position from `first_day` to `last_day`, for every stretch in which it stays the same.
 
     `demand_qty` is that of the first day; the other days of a span have none.
     """
-    # An item has at most one change per day, so the calendar bounds this window however busy the item is.
     in_order = Window.partitionBy(*STOCK_ITEM).orderBy("first_day")
     totals = {name: F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) for name in RUNNING_TOTALS}
     last_day = or_else(F.date_sub(F.lead("first_day").over(in_order), 1), known.last)
-    spans = _daily_changes(events, items, known).withColumns({**totals, "last_day": last_day})
+    spans = _daily_changes(movements, items, known).withColumns({**totals, "last_day": last_day})
     return _assessed(spans.join(items, STOCK_ITEM), F.col("first_day"))
 
 
@@ -221,11 +226,10 @@ def by_month(spans: DataFrame) -> DataFrame:
 def daily_rows(spans: DataFrame, *also: str) -> DataFrame:
     """One snapshot row per day of each span, with the columns `also` carried along.
 
-    The spans are spread evenly over the tasks and ordered by month before they are unfolded. Written
-    files then hold the months in separate row groups and pages, which readers of other dates skip.
+    The spans are ordered by month before they are unfolded. Written files then hold the months in
+    separate row groups and pages, which readers of other dates skip.
     """
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = by_month(spans.repartition(tasks, *STOCK_ITEM)).sortWithinPartitions("month")
+    spread = by_month(_spread_by_item(spans)).sortWithinPartitions("month")
     days = spread.withColumn("elapsed", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))))
     dated = days.withColumns(
         {"snapshot_date": F.date_add("first_day", "elapsed"), "demand_qty": F.expr("if(elapsed = 0, demand_qty, 0)")}
@@ -241,8 +245,9 @@ def snapshot(spans: DataFrame) -> DataFrame:
 
 def inventory_daily_movements(spark: SparkSession, project: Project | str) -> DataFrame:
     """Sum postings, orders, receipts, transfers and sales into one change per branch, part and day."""
-    days = Run(spark, project).get(stock_events).groupBy(*STOCK_ITEM, F.col("day").alias("movement_date"))
-    return days.agg(*[F.sum(name).alias(f"{name}_change") for name in BALANCES], F.sum("demand").alias("demand_qty"))
+    changes = [f"{name} AS {name}_change" for name in BALANCES]
+    movements = Run(spark, project).get(daily_movements)
+    return movements.selectExpr(*STOCK_ITEM, "day AS movement_date", *changes, "demand AS demand_qty")
 
 
 def inventory_snapshot_daily(spark: SparkSession, project: Project | str) -> DataFrame:

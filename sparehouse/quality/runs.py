@@ -110,6 +110,11 @@ def quality_runs(warehouse: Warehouse) -> DataFrame:
     return last_per_group(warehouse.read(RUN_LOG), ["run_id"], "finished_at")
 
 
+def dq_run_log(spark: SparkSession, project: Project | str) -> DataFrame:
+    """List the quality runs in the project's warehouse with their status and totals, oldest first."""
+    return quality_runs(Run(spark, project).warehouse).orderBy("run_id")
+
+
 def stored_findings(warehouse: Warehouse) -> Findings:
     """The findings of the latest finished run."""
     run_id = warehouse.read(RUN_LOG).where("status != 'running'").agg(F.max("run_id")).first()[0]

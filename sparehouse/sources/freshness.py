@@ -12,6 +12,7 @@ from sparehouse.plans.run import Run
 from sparehouse.plans.tables import PROJECT, table
 from sparehouse.sources import feeds, raw
 from sparehouse.sources.delivered_files import ARRIVAL, file_outcomes, inspect_files, table_layouts
+from sparehouse.sources.load_log import latest_loads
 
 RAW_TABLES = {layout.name: extract for layout, extract in raw.EXTRACTS.items()} | {"planner_sheets": raw.planner_sheets}
 
@@ -56,3 +57,8 @@ def freshness(extracts: DataFrame, fetches: DataFrame, tables: DataFrame, projec
 def data_freshness(spark: SparkSession, project: Project | str) -> DataFrame:
     """Show when each dataset last arrived intact, and whether that is too long ago."""
     return Run(spark, project).get(freshness)
+
+
+def latest_load_outcomes(spark: SparkSession, project: Project | str) -> DataFrame:
+    """Show the last entry that the project's warehouse has logged for each dataset."""
+    return latest_loads(Run(spark, project).warehouse).orderBy("dataset")
