@@ -40,7 +40,7 @@ KPIS = (
     Kpi("SVC-02", "order_fill_rate", as_percent, Limits(0.88, 0.82)),
     Kpi("SVC-03", "unit_fill_rate", as_percent, Limits(0.95, 0.92)),
     Kpi("SVC-04", "lost_sales_usd", as_dollars, Limits(0.01, 0.02, must_beat_green=True), "ordered_usd"),
-    Kpi("SVC-05", "backorder_age_days", as_days, Limits(3, 7)),
+    Kpi("SVC-05", "backorder_age_days", as_days, sales.BACKORDER_AGE_LIMITS),
     Kpi("SVC-06", "stockout_rate", as_percent, Limits(0.01, 0.03)),
     Kpi("INV-01", "inventory_value_usd", as_dollars),
     Kpi("INV-02", "turns_ending", as_turns),

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparehouse.clean.parts import parts
+from sparehouse.clean.sales import ORDER_LINE, demand_lines, sales_lines
 from sparehouse.functions.dates import month_of_key
 from sparehouse.functions.numbers import ratio, share, total_amount, value_of
+from sparehouse.functions.ratings import Limits
 from sparehouse.mart.facts import fulfilment, ordered_lines
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup
@@ -18,6 +20,8 @@ from sparehouse.plans.run import Run
 from sparehouse.plans.tables import table
 from sparehouse.vocabulary import UNKNOWN_LABEL
 
+BACKORDER_AGE_LIMITS = Limits(green=3, amber=7)
+
 
 def service_measures(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fill rates by line, order and unit, the value of lost sales, and how long filled backorders waited."""
@@ -66,6 +70,29 @@ def service_kpis_monthly(spark: SparkSession, project: Project | str) -> DataFra
     return service_measures(lines, ["branch_id", "month"]).drop("ordered_usd")
 
 
+def open_backorder_aging(spark: SparkSession, project: Project | str) -> DataFrame:
+    """Per branch, the backorders that customers are still waiting for, aged up to the report date.
+
+    The backorder age KPI counts only those that were filled, so it does not show the longest waits.
+    """
+    run = Run(spark, project)
+    demand, sales = run.get_all(demand_lines, sales_lines)
+    owed = F.expr("qty_backordered - coalesce(qty_backorder_filled, 0)")
+    age = F.datediff(F.lit(run.project.report_date), "demand_date")
+    waiting = demand.where((owed > 0) & (age >= 0))
+    priced = lookup(waiting, sales.select(*ORDER_LINE, "customer_id", "unit_price_usd"), ORDER_LINE)
+    measures = named(
+        open_lines=F.count("*"),
+        waiting_customers=F.count_distinct("customer_id"),
+        open_qty=F.sum(owed),
+        open_value_usd=total_amount(value_of(owed, "unit_price_usd")),
+        avg_age_days=F.avg(age),
+        oldest_days=F.max(age),
+        status=BACKORDER_AGE_LIMITS.status(F.avg(age)),
+    )
+    return priced.groupBy("branch_id").agg(*measures)
+
+
 def revenue_margin_monthly(spark: SparkSession, project: Project | str) -> DataFrame:
     """What each branch earned on each part category, month by month."""
     lines = Run(spark, project).get(costed_sales).withColumn("month", month_of_key("order_date_key"))

@@ -47,6 +47,7 @@ COST_OF_GOODS_CATEGORIES = ("Issue", "Return")
 REPLENISHING_TYPES = ("Goods Receipt", "Transfer In")
 
 UNCLASSIFIED = dict.fromkeys(POLICY_KEY, UNKNOWN_LABEL)
+UNKNOWN_CUSTOMER = {"customer_id": UNKNOWN_ID, "customer_name": UNKNOWN_LABEL}
 
 
 def _overwriting(name: str, source: Table, surrogate: str, key: Mapping[str, str], **unknown: object) -> Table:
@@ -54,7 +55,8 @@ def _overwriting(name: str, source: Table, surrogate: str, key: Mapping[str, str
     stored_as = f"mart/{name}"
 
     def load(members: DataFrame, warehouse: Warehouse) -> DataFrame:
-        return upsert(warehouse.read_if_present(stored_as), members, list(key), surrogate, {**key, **unknown})
+        stored = warehouse.read_if_present(stored_as)
+        return upsert(stored, members, list(key), surrogate, {**key, **unknown}).drop("last_action")
 
     return Table(load, (source, WAREHOUSE), stored_as=stored_as, key=[surrogate])
 
@@ -122,7 +124,7 @@ part_dimension = _overwriting(
     **UNCLASSIFIED,
 )
 customer_dimension = _overwriting(
-    "dim_customer", customer_members, "customer_key", {"customer_id": UNKNOWN_ID}, customer_name=UNKNOWN_LABEL
+    "dim_customer", customer_members, "customer_key", {"customer_id": UNKNOWN_ID}, **UNKNOWN_CUSTOMER
 )
 equipment_dimension = _overwriting("dim_equipment", equipment.equipment, "equipment_key", {"equipment_id": UNKNOWN_ID})
 indicator_dimension = _overwriting(
@@ -163,9 +165,12 @@ def posting_type_dimension(spark: SparkSession) -> DataFrame:
 
 
 def upsert_customers(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load the customers of one typed sales extract into the stored dimension, without a full mart load."""
+    """Load the customers of one typed sales extract into the stored dimension; return it with what changed."""
     members = materialize(customer_members(extract), "customers")
-    return warehouse.replace(customer_dimension.stored_as, customer_dimension(members, warehouse))
+    stored = warehouse.read_if_present(customer_dimension.stored_as)
+    loaded = upsert(stored, members, ["customer_id"], "customer_key", UNKNOWN_CUSTOMER)
+    warehouse.replace(customer_dimension.stored_as, loaded.drop("last_action"))
+    return loaded
 
 
 def dim_part(spark: SparkSession, project: Project | str) -> DataFrame:

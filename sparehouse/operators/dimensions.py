@@ -31,7 +31,7 @@ def upsert(
 
     Members keep their `surrogate` key for good, and new ones are numbered on in the order of their
     business `key`. `last_action` says what this load did to each. `unknown` holds the values of the
-    Unknown member, which no source row can overwrite.
+    Unknown member, which no source row can overwrite. A column that the source has gained is added.
     """
     attributes = [name for name in source.columns if name not in key]
     business_key = F.struct(*key)
@@ -40,7 +40,8 @@ def upsert(
         members = number_rows(arriving, [], business_key, surrogate).withColumn("last_action", F.lit("inserted"))
     else:
         values = F.struct(*attributes)
-        known = stored.where(F.col(surrogate) != UNKNOWN_KEY).select(*key, surrogate, values.alias("old"))
+        widened = stored.unionByName(source.limit(0), allowMissingColumns=True)
+        known = widened.where(F.col(surrogate) != UNKNOWN_KEY).select(*key, surrogate, values.alias("old"))
         both = known.join(arriving.select(*key, values.alias("new")), list(key), "full")
         action = (
             F.when(F.isnull("old"), "inserted")

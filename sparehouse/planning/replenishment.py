@@ -75,6 +75,23 @@ def transfer_moves(spark: SparkSession, project: Project | str) -> DataFrame:
     return Run(spark, project).publish(moves)[0]
 
 
+def excess_stock_actions(spark: SparkSession, project: Project | str) -> DataFrame:
+    """For each item with too much stock: what other branches can take, and what to do about the rest."""
+    positions, transfers = Run(spark, project).get_all(current_positions, moves)
+    sent = transfers.groupBy(F.col("donor_branch_id").alias("branch_id"), "part_id")
+    given = sent.agg(F.sum("move_qty").alias("transfer_qty"))
+    items = positions.where("excess_qty > 0").join(given, STOCK_ITEM, "left").fillna({"transfer_qty": 0})
+    surplus = F.col("excess_qty") - F.col("transfer_qty")
+    action = (
+        F.when(surplus == 0, "transfer")
+        .when(F.col("on_order_qty") > 0, "cancel open orders")
+        .when(F.col("is_non_moving"), "return or write off")
+        .otherwise("sell down")
+    )
+    advice = named(surplus_qty=surplus, surplus_value_usd=value_of(surplus, or_else("unit_cost_usd", 0)), action=action)
+    return items.select(*STOCK_ITEM, "excess_qty", "on_order_qty", "transfer_qty", *advice)
+
+
 def transfer_opportunities(spark: SparkSession, project: Project | str) -> DataFrame:
     """Per part, how much excess could cover needs elsewhere and what that is worth. The moves are published."""
     run = Run(spark, project)

@@ -25,10 +25,14 @@ from sparehouse.sources.warehouse import Warehouse
 SHEET_ROW = ("workbook", "sheet_name", "excel_row")
 
 
-def _log_landed(load: Load, sizes: Mapping[str, int]) -> None:
-    rows = [("workbook", dataset, "ok", size, size) for dataset, size in sizes.items()]
-    schema = "source_group string, dataset string, status string, rows_read bigint, rows_loaded bigint"
-    load.log(literal_frame(load.warehouse.spark, rows, schema).coalesce(1))
+def _land_all(warehouse: Warehouse, tables: Mapping[str, tuple[DataFrame, int]]) -> None:
+    """Land several datasets, given their records and how many were read, and log the load."""
+    load = Load(warehouse)
+    sizes = [("workbook", dataset, rows_read) for dataset, (_, rows_read) in tables.items()]
+    entries = literal_frame(warehouse.spark, sizes, "source_group string, dataset string, rows_read bigint").coalesce(1)
+    load.log(entries.selectExpr("*", "'running' AS status"))
+    map_concurrently(warehouse.spark, lambda dataset: load.land(dataset, *tables[dataset]), tables)
+    load.log(entries.selectExpr("*", "'ok' AS status", "rows_read AS rows_loaded"))
 
 
 def land_grids(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -48,15 +52,10 @@ def land_grids(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
     numbered = number_rows(filled, ["workbook"], F.struct("sheet_name", "excel_row"), "record_number")
     grid = materialize(numbered.select(*SHEET_ROW, "record_number", "row_fill_color", *CELLS), "grid")
 
-    load = Load(warehouse)
     records = grid.withColumnsRenamed({"workbook": "_source_file", "record_number": "_row_number"})
-    sizes = dict(filled.groupBy("workbook").count().collect())
-
-    def land(workbook: str) -> None:
-        load.land(f"{workbook}_grid", records.where(F.col("_source_file") == workbook), sizes[workbook])
-
-    map_concurrently(warehouse.spark, land, sizes)
-    _log_landed(load, {f"{workbook}_grid": size for workbook, size in sizes.items()})
+    workbooks = filled.groupBy("workbook").count().collect()
+    tables = {f"{name}_grid": (records.where(F.col("_source_file") == name), size) for name, size in workbooks}
+    _land_all(warehouse, tables)
     return grid
 
 
@@ -83,9 +82,7 @@ def promote_list_headers(
     names = sorted(places, key=lambda name: (places[name], name))
     columns = [f"get(values, int(array_position(names, '{name}')) - 1) AS `{name}`" for name in names]
     table = records.selectExpr(*columns, "sheet_name AS _source_file", "record_number AS _row_number")
-    load, size = Load(run.warehouse), records.count()
-    load.land(workbook, table, size)
-    _log_landed(load, {workbook: size})
+    _land_all(run.warehouse, {workbook: (table, records.count())})
 
     cells = f"inline(arrays_zip(sequence(1, {len(CELLS)}), names, values)) AS (column_number, column_name, value)"
     return records.selectExpr("sheet_name", "record_number", cells)

@@ -92,7 +92,7 @@ class Warehouse:
         written = self.spark.read.schema(rows.schema).parquet(path)
         if check:
             check(written)
-        number = max((int(commit.number) for commit in self._current(name)), default=0) + 1
+        number = Location(self.spark, f"{self.root}/{name}/_commits").size() + 1
         marker = ".".join(_Commit(f"{number:08d}", mode, tag, folder))
         Location(self.spark, f"{self.root}/{name}/_commits/{marker}").create_file()
         return written

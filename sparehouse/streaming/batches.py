@@ -36,8 +36,8 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's first row, passed on once, in the batch that brings it.
 
     `dropDuplicates` would keep any copy within a batch and send all copies of a key to one task. This
-    aggregation keeps the lowest `row_no` and combines on the map side. There is no watermark, because
-    a repeat counts as one however late it comes.
+    aggregation keeps the lowest `row_no` and combines on the map side; a key is new as long as all
+    its copies carry one batch's time. There is no watermark, because a repeat can come however late.
     """
     stamped = with_key(stream, key).withColumn("_batch_time", F.current_timestamp())
     sightings = named(

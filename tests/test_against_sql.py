@@ -42,6 +42,15 @@ def built(spark, data_dir, tmp_path_factory) -> Project:
     return with_all_layers(spark, raw_dir, tmp_path_factory.mktemp("warehouse"))
 
 
+@pytest.mark.parametrize("other", ["(1, 0.5), (1, 0.5)", "(2, 0.5)", "(1, 0.5001)", "(1, NULL)", "(NULL, 0.5)"])
+def test_the_comparison_notices_a_difference(spark, tmp_path, other):
+    result = spark.sql("SELECT 1 AS id, 0.5D AS share")
+    sql = "SELECT id::INT AS id, share::DOUBLE AS share FROM (VALUES {}) AS t (id, share)"
+    assert_same_rows(result, run_sql(sql.format("(1, 0.5)"), tmp_path))
+    with pytest.raises(AssertionError):
+        assert_same_rows(result, run_sql(sql.format(other), tmp_path))
+
+
 @pytest.mark.parametrize("table", CLEAN_TABLES, ids=lambda table: table.name)
 def test_stored_clean_table(spark, built, table):
     stored = Warehouse(spark, built.warehouse_dir).read(table.stored_as)

@@ -16,8 +16,9 @@ from sparehouse.operators.frames import literal_frame
 from sparehouse.sources import staging
 from sparehouse.sources.csv_extracts import land_exports, load_csv_extracts
 from sparehouse.sources.delivered_files import load_raw_files, raw_tables_after_loads, read_landing_folder
+from sparehouse.sources.freshness import latest_load_outcomes
 from sparehouse.sources.grids import land_grids, promote_list_headers
-from sparehouse.sources.load_log import LOAD_LOG, file_columns, latest_loads, load_history
+from sparehouse.sources.load_log import LOAD_LOG, file_columns, load_history
 from sparehouse.sources.registry import Delivery
 from tests.raw_data import raw_folder
 
@@ -55,7 +56,7 @@ def test_drift_and_failures_are_logged_and_count_across_runs(spark, warehouse, t
     assert load("third", landed(4, None))[0][0] == "failed"
     assert records_of(warehouse.read("raw/cycle_counts")) == [["007", None, ' x,"y"\n']]
 
-    latest = dict(latest_loads(warehouse).select("dataset", "status").collect())
+    latest = dict(latest_load_outcomes(spark, Project("unused", warehouse.root)).select("dataset", "status").collect())
     assert latest == {"cycle_counts": "failed", "meter_readings": "skipped", "price_lists": "skipped"}
     assert warehouse.read(LOAD_LOG).where("status = 'running'").count() == 4
     assert load_history(warehouse).where("status = 'running'").isEmpty()

@@ -17,7 +17,7 @@ from sparehouse.quality.history import HISTORY, dq_run_history
 from sparehouse.quality.impact import dq_business_impact
 from sparehouse.quality.master_rules import BRANCHES
 from sparehouse.quality.profile import raw_column_profile
-from sparehouse.quality.runs import REGISTER, check_sources, quality_runs, run_quality_checks, stored_findings
+from sparehouse.quality.runs import REGISTER, check_sources, dq_run_log, run_quality_checks, stored_findings
 from sparehouse.quality.scorecards import dq_rule_examples
 from sparehouse.quality.triage import quality_triage_report
 from tests.raw_data import raw_folder
@@ -60,7 +60,8 @@ def test_broken_rules_stop_no_others_and_stopped_runs_are_ignored(spark, warehou
     with pytest.raises(KeyboardInterrupt):
         run(replace(sound, check=SetCheck(interrupted)))
 
-    assert dict(quality_runs(warehouse).select("run_id", "status").collect()) == {1: "failed", 2: "ok", 3: "running"}
+    statuses = dict(dq_run_log(spark, project).select("run_id", "status").collect())
+    assert statuses == {1: "failed", 2: "ok", 3: "running"}
     assert warehouse.read(REGISTER).count() == 3
     assert [(row.record_key, row.related_key) for row in stored_findings(warehouse).issues.collect()] == [("B2", "B1")]
 

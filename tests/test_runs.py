@@ -75,7 +75,7 @@ def test_loading_the_mart_again_changes_no_row_and_no_key(spark, data_dir, wareh
 
     def load():
         build_star_schema(spark, project)
-        tables = {each.name: warehouse.read(each.stored_as).drop("last_action") for each in DIMENSIONS + FACTS}
+        tables = {each.name: warehouse.read(each.stored_as) for each in DIMENSIONS + FACTS}
         return {name: sorted(map(str, rows.collect())) for name, rows in tables.items()}
 
     assert load() == load()
