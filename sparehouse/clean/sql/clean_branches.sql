@@ -1,5 +1,6 @@
 SELECT branch_id,
-       array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all(lower(trimmed(place)), '[^ .-]+|[ .-]')], '') AS branch_name,
+       array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all(lower(trimmed(place)), '[^ .-]+|[ .-]')], '')
+           AS branch_name,
        coalesce(
            (SELECT arg_min(region, branch_id) FROM branch_records AS m WHERE m.survivor = own.branch_id),
            (SELECT if(count(DISTINCT region) = 1, min(region), NULL) FROM branch_records AS m

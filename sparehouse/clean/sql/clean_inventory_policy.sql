@@ -14,6 +14,7 @@ FROM (
                 ELSE trimmed(category) END AS part_category, criticality,
            round(max(fraction) FILTER (fraction BETWEEN 0.5 AND 1), 3)::DECIMAL(4, 3) AS service_level_target,
            max(read_days_or_weeks(review)) AS review_cycle_days,
-           max(read_days_or_weeks(shortest)) AS min_days_of_supply, max(read_days_or_weeks(longest)) AS max_days_of_supply
+           max(read_days_or_weeks(shortest)) AS min_days_of_supply,
+           max(read_days_or_weeks(longest)) AS max_days_of_supply
     FROM levels WHERE trimmed(category) IS NOT NULL GROUP BY ALL
 )

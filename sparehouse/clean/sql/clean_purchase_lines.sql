@@ -1,9 +1,11 @@
 WITH lines AS (
     SELECT o.* REPLACE (
         b.survivor AS branch_id, x.part_id AS part_id, coalesce(s.supplier_id, p.primary_supplier_id) AS supplier_id,
-        if(qty_ordered > 0, qty_ordered, round((line_value_usd * 100) / nullif(o.unit_cost_usd * 100, 0))::BIGINT) AS qty_ordered,
+        if(qty_ordered > 0, qty_ordered, round((line_value_usd * 100) / nullif(o.unit_cost_usd * 100, 0))::BIGINT)
+            AS qty_ordered,
         coalesce(r.arrived, 0)::BIGINT AS qty_received, r.arrived_on AS last_receipt_date)
-    FROM (SELECT DISTINCT ON (po_number, po_line) * FROM typed_purchases WHERE line_key IS NOT NULL ORDER BY row_no) AS o
+    FROM (SELECT DISTINCT ON (po_number, po_line) * FROM typed_purchases WHERE line_key IS NOT NULL ORDER BY row_no)
+        AS o
     LEFT JOIN branch_survivors AS b ON b.source_id = o.branch_id
     LEFT JOIN supplier_crosswalk AS s ON s.source_supplier_id = o.supplier_id
     LEFT JOIN part_crosswalk AS x ON x.source_part_id = o.part_id

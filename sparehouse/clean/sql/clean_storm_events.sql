@@ -10,7 +10,8 @@ WITH cells AS (
     ) USING first(value)
 )
 SELECT read_int(e.event_id) AS event_id, read_int(e.episode_id) AS episode_id, read_state(e.state) AS state_code,
-       array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all(lower(cz_name), '\pL+|\PL')], '') AS county_or_zone,
+       array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all(lower(cz_name), '\pL+|\PL')], '')
+           AS county_or_zone,
        CASE cz_type WHEN 'C' THEN 'County' WHEN 'Z' THEN 'Forecast Zone' WHEN 'M' THEN 'Marine' END AS zone_type,
        e.event_type AS event_type,
        read_storm_time(begin_date_time) AS begin_datetime, read_storm_time(end_date_time) AS end_datetime,

@@ -3,7 +3,8 @@ SELECT 'clean_product_families' AS clean_table, '(missing)' AS record_key, 'M-PF
 FROM typed_hierarchy WHERE record_type = 'family' AND family_id IS NULL
 UNION ALL SELECT 'clean_product_families', family_id, 'CLEAN-01' FROM family_records WHERE code IS NULL
 UNION ALL SELECT 'clean_equipment', equipment_id, 'M-EQ-07'
-          FROM (SELECT DISTINCT ON (equipment_id) * FROM typed_equipment ORDER BY row_no) WHERE first_holder < equipment_id
+          FROM (SELECT DISTINCT ON (equipment_id) * FROM typed_equipment ORDER BY row_no)
+          WHERE first_holder < equipment_id
 UNION ALL SELECT 'clean_sales_lines', sales_order_id || '-' || so_line, 'CLEAN-02' FROM repaired_sales WHERE is_held
 UNION ALL SELECT 'clean_demand_lines', demand_id, 'CLEAN-03' FROM repaired_demand WHERE is_held
 UNION ALL SELECT 'clean_receipt_lines', line_key, held_for FROM repaired_receipts WHERE held_for IS NOT NULL

@@ -16,7 +16,8 @@ WITH resolved AS (
 ), priced AS (
     SELECT *, coalesce(nullif(unit_price_usd, 0), (
         SELECT max(unit_price_usd) FROM resolved AS o
-        WHERE o.unit_price_usd > 0 AND o.part_id = s.part_id AND year(o.order_timestamp) = year(s.order_timestamp))) AS price
+        WHERE o.unit_price_usd > 0 AND o.part_id = s.part_id AND year(o.order_timestamp) = year(s.order_timestamp)))
+            AS price
     FROM filled AS s
 )
 SELECT sales_order_id, so_line, order_timestamp, branch_id, customer_id,

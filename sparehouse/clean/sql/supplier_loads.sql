@@ -10,7 +10,8 @@ WITH firms AS (
     SELECT load_day, survivor, promised_date - po_date AS promised_days
     FROM suppliers_by_load_day JOIN typed_purchases USING (supplier_id)
     WHERE order_type = 'Stock' AND promised_date >= po_date
-    GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY load_day, survivor ORDER BY count(*) DESC, promised_days) = 1
+    GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY load_day, survivor
+        ORDER BY count(*) DESC, promised_days) = 1
 )
 SELECT load_day, is_latest, supplier_id, trimmed(raw.supplier_name) AS supplier_name,
        coalesce(standard_tier, tier) AS supplier_tier, raw.supplier_type, raw.city, state_code,

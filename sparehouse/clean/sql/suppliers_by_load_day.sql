@@ -1,4 +1,5 @@
-SELECT *, if(name_key IS NULL, supplier_id, min(supplier_id) OVER (PARTITION BY load_day, name_key, city_key)) AS survivor,
+SELECT *, if(name_key IS NULL, supplier_id, min(supplier_id) OVER (PARTITION BY load_day, name_key, city_key))
+    AS survivor,
        load_day = max(load_day) OVER () AS is_latest
 FROM (
     SELECT DISTINCT ON (load_day, supplier_id) *

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from sparehouse.jobs import Job, all_jobs
 from sparehouse.planning.scenarios import Scenario
 from sparehouse.plans.project import DEFAULT_REPORT_DATE, LAYERS, Period, Project
-from sparehouse.plans.scratch import materialize
 from sparehouse.session import build_session
 
 
@@ -44,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--raw", required=True, help="the folder of raw tables")
     common.add_argument("--warehouse", help="where tables and logs are published (default: thrown away)")
     common.add_argument("--stored", nargs="+", default=[], choices=LAYERS, help="layers to read from the warehouse")
-    common.add_argument("--report-date", type=date.fromisoformat, default=DEFAULT_REPORT_DATE)
+    common.add_argument("--report-date", type=date.fromisoformat, default=DEFAULT_REPORT_DATE, help="YYYY-MM-DD")
     common.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
 
     parser = argparse.ArgumentParser(prog="sparehouse", description="Run one of the library's jobs.")
@@ -73,6 +72,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(given.output)
         result = spark.read.parquet(given.output)
     else:
-        result = materialize(result, "result")
-        result.show(40, truncate=60)
+        result.cache().show(40, truncate=60)
     return int(_reports_failure(result))

@@ -12,7 +12,8 @@ SELECT branch_id, part_category, count(*) AS stocked_parts, avg(is_stockout::INT
        sum(on_hand_value_usd)::DECIMAL(28, 2) AS inventory_value_usd,
        sum(if(max_qty IS NULL, 0, excess_value_usd))::DECIMAL(28, 2) AS excess_value_usd,
        sum(if(is_non_moving, on_hand_value_usd, 0))::DOUBLE / nullif(inventory_value_usd, 0) AS non_moving_share,
-       coalesce(max(cogs), 0)::DECIMAL(28, 2) AS cogs_usd, cogs_usd::DOUBLE / nullif(inventory_value_usd, 0) AS turns_ending,
+       coalesce(max(cogs), 0)::DECIMAL(28, 2) AS cogs_usd,
+       cogs_usd::DOUBLE / nullif(inventory_value_usd, 0) AS turns_ending,
        cogs_usd::DOUBLE / nullif(max(average_value), 0) AS turns_average
 FROM stock LEFT JOIN month_ends USING (branch_id, part_category) LEFT JOIN sold USING (branch_id, part_category)
 WHERE snapshot_date = '2026-09-30' GROUP BY branch_id, part_category

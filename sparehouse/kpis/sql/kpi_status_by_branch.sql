@@ -13,7 +13,8 @@ WITH limits (kpi_id, green, amber, divisor) AS (VALUES
 )
 SELECT branch_id, kpi_id, value,
        CASE WHEN value IS NULL THEN NULL
-            WHEN green > amber THEN CASE WHEN value >= green THEN 'Green' WHEN value >= amber THEN 'Amber' ELSE 'Red' END
+            WHEN green > amber THEN CASE WHEN value >= green THEN 'Green' WHEN value >= amber THEN 'Amber'
+                ELSE 'Red' END
             WHEN value < green OR (value = green AND kpi_id NOT IN ('SVC-04', 'INV-04', 'INV-05')) THEN 'Green'
             WHEN value <= amber THEN 'Amber' ELSE 'Red' END AS status
 FROM rated

@@ -18,6 +18,7 @@ UNION ALL SELECT 'fact_receipt_lines', count(*) FROM fact_receipt_lines
 UNION ALL SELECT 'fact_inventory_transactions', count(*) FROM fact_inventory_transactions
 UNION ALL SELECT 'inventory_snapshot_daily', count(*) FROM inventory_snapshot_daily
 UNION ALL SELECT 'fact_economic_indicators', count(*) FROM series WHERE year(observation_date) BETWEEN 2018 AND 2027
-UNION ALL SELECT 'fact_weather_events', count(*) FROM clean_storm_events WHERE year(begin_datetime) BETWEEN 2018 AND 2027
+UNION ALL SELECT 'fact_weather_events', count(*) FROM clean_storm_events
+    WHERE year(begin_datetime) BETWEEN 2018 AND 2027
 UNION ALL SELECT 'fact_supplier_exceptions', count(*) FROM clean_supplier_exceptions
 UNION ALL SELECT 'fact_forecast_overrides', count(*) FROM clean_forecast_overrides

@@ -15,5 +15,6 @@ WITH days AS (
     SELECT -1, DATE '1900-01-01', 0, DATE '1900-01-01', false, false, false, 'Unknown', 'Unknown', 'Unknown', false
 )
 SELECT *, (SELECT count(*) FROM clean_sales_lines
-           WHERE if(year(order_timestamp) BETWEEN 2018 AND 2027, date_key(order_timestamp), -1) = days.date_key) AS sales_lines
+           WHERE if(year(order_timestamp) BETWEEN 2018 AND 2027, date_key(order_timestamp), -1) = days.date_key)
+               AS sales_lines
 FROM days

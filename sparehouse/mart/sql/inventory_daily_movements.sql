@@ -9,7 +9,8 @@ WITH postings AS (
               FROM postings AS arrived JOIN postings AS sent USING (reference_id, part_id)
               WHERE arrived.txn_type = 'Transfer In' AND sent.txn_type = 'Transfer Out'
     UNION ALL SELECT branch_id, part_id, order_date_key, 'owed', qty_backordered FROM fact_sales_lines
-    UNION ALL SELECT branch_id, part_id, txn_date_key, 'owed', qty FROM postings WHERE txn_type = 'Goods Issue - Backorder'
+    UNION ALL SELECT branch_id, part_id, txn_date_key, 'owed', qty FROM postings
+        WHERE txn_type = 'Goods Issue - Backorder'
     UNION ALL SELECT branch_id, part_id, order_date_key, 'demand', qty_ordered FROM fact_sales_lines
 )
 SELECT branch_id, part_id, date_of_key(day_key) AS movement_date,

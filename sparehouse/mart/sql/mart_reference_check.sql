@@ -1,5 +1,6 @@
 WITH listed (fact_table, column_name, cell_values) AS (
-    SELECT 'fact_sales_lines', unnest(['order_date_key', 'requested_date_key', 'invoice_date_key', 'branch_id', 'part_id']),
+    SELECT 'fact_sales_lines', unnest(['order_date_key', 'requested_date_key', 'invoice_date_key', 'branch_id',
+        'part_id']),
            unnest([list(order_date_key::VARCHAR), list(requested_date_key::VARCHAR), list(invoice_date_key::VARCHAR),
                    list(branch_id), list(part_id)])
     FROM fact_sales_lines

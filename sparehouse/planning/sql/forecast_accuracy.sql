@@ -10,7 +10,8 @@ WITH actuals AS (
     SELECT month, branch_id, part_category, sum(actual)::BIGINT AS actual_qty, sum(adjusted) AS forecast_qty,
            sum(abs(actual - adjusted)) / nullif(actual_qty, 0) AS wmape,
            sum(abs(actual - unaided)) / nullif(actual_qty, 0) AS statistical_wmape,
-           (forecast_qty - actual_qty) / nullif(actual_qty, 0) AS bias, statistical_wmape - wmape AS override_value_added,
+           (forecast_qty - actual_qty) / nullif(actual_qty, 0) AS bias,
+           statistical_wmape - wmape AS override_value_added,
            count(override_pct) AS overridden_cells
     FROM cells JOIN dim_part USING (part_id) GROUP BY 1, 2, 3
 )

@@ -1,6 +1,7 @@
 WITH averaged AS (
     SELECT forecast_month, branch_id, part_id, sum(qty_demanded) / 12 AS statistical_qty
-    FROM (SELECT unnest(generate_series(DATE '2025-10-01', DATE '2026-10-01', INTERVAL 1 MONTH))::DATE AS forecast_month)
+    FROM (SELECT unnest(generate_series(DATE '2025-10-01', DATE '2026-10-01', INTERVAL 1 MONTH))::DATE
+        AS forecast_month)
     JOIN clean_demand_lines ON demand_date >= forecast_month - INTERVAL 12 MONTH AND demand_date < forecast_month
     GROUP BY ALL
 ), overridden AS (

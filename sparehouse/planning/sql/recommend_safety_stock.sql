@@ -2,7 +2,8 @@ WITH weekly AS (
     SELECT branch_id, part_id, date_trunc('week', demand_date) AS week, sum(qty_demanded)::BIGINT AS qty
     FROM clean_demand_lines WHERE demand_date >= '2025-10-01' GROUP BY ALL
 ), grid AS (
-    SELECT *, unnest((SELECT list(DISTINCT week) FROM weekly)) AS week FROM (SELECT DISTINCT branch_id, part_id FROM weekly)
+    SELECT *, unnest((SELECT list(DISTINCT week) FROM weekly)) AS week
+    FROM (SELECT DISTINCT branch_id, part_id FROM weekly)
 ), moments AS (
     SELECT branch_id, part_id, sum(qty)::BIGINT AS total, avg(coalesce(qty, 0)) AS mean_weekly,
            stddev_pop(coalesce(qty, 0)) AS sd_weekly

@@ -1,7 +1,8 @@
 WITH sold AS (
     SELECT * FROM fact_sales_lines JOIN dim_part USING (part_id) WHERE order_date_key BETWEEN 20251001 AND 20260930
 ), prices AS (
-    SELECT part_id, sum(extended_price_usd)::DOUBLE / nullif(sum(qty_ordered), 0) AS avg_price_usd FROM sold GROUP BY ALL
+    SELECT part_id, sum(extended_price_usd)::DOUBLE / nullif(sum(qty_ordered), 0) AS avg_price_usd FROM sold
+    GROUP BY ALL
 ), rates AS (
     SELECT criticality, sum(qty_lost_sale) / nullif(sum(qty_lost_sale + qty_backordered), 0) AS lost_sale_rate
     FROM sold GROUP BY ALL

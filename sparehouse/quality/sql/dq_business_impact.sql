@@ -5,7 +5,8 @@ WITH touched (source, record_key, row_no, amount, branch_id, is_other) AS (
     UNION SELECT 'M-PT', part_id, row_no, NULL, NULL, true FROM typed_purchases
     UNION SELECT 'M-BR', branch_id, row_no, extended_price_usd, NULL, false FROM typed_sales
     UNION SELECT 'M-EQ', equipment_id, s.row_no, NULL, NULL, false
-          FROM typed_sales AS s JOIN typed_equipment AS e ON read_id(s.raw.equipment_serial) = read_id(e.raw.serial_number)
+          FROM typed_sales AS s JOIN typed_equipment
+              AS e ON read_id(s.raw.equipment_serial) = read_id(e.raw.serial_number)
     UNION SELECT 'M-PR', product_id, row_no, NULL, NULL, false FROM typed_parts
     UNION SELECT 'E-SO', line_key, row_no, extended_price_usd, NULL, false FROM typed_sales
     UNION SELECT 'E-PO', line_key, row_no, line_value_usd, NULL, false FROM typed_purchases

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT *, nullif(rtrim(raw.home_branch_id, ' '), '') IN (SELECT rtrim(branch_id, ' ') FROM branch_master) AS has_branch
+    SELECT *, nullif(rtrim(raw.home_branch_id, ' '), '') IN (SELECT rtrim(branch_id, ' ') FROM branch_master)
+        AS has_branch
     FROM typed_equipment
 )
 SELECT rule_id, row_no, coalesce(equipment_id, '(missing)') AS record_key, related::VARCHAR AS related_key,

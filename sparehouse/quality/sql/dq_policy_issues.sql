@@ -4,7 +4,8 @@ WITH cells AS (
     FROM (SELECT *, list_value(*COLUMNS('^c[0-9]+$')) AS row_cells FROM sheet_rows), unnest(range(1, 14)) AS numbers (n)
     WHERE workbook = 'inventory_policy' AND excel_row BETWEEN 6 AND 17
 )
-SELECT rule_id, row_no, printf('c%02d', n) AS cell, source_cell AS record_key, coalesce(value, '(missing)') AS failed_value
+SELECT rule_id, row_no, printf('c%02d', n) AS cell, source_cell AS record_key,
+       coalesce(value, '(missing)') AS failed_value
 FROM cells, LATERAL (VALUES
     ('B-IP-01', n = 1 AND is_category IS NOT TRUE),
     ('B-IP-02', n > 1 AND read_number(value) IS NULL),

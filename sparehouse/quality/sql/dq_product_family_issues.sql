@@ -3,7 +3,8 @@ WITH families AS (
     FROM typed_hierarchy WHERE record_type = 'family'
 ), compared AS (
     SELECT *, (SELECT min(family_id) FROM families AS o
-               WHERE o.squashed = f.squashed OR (length(f.squashed) >= 5 AND starts_with(o.squashed, f.squashed))) AS lowest
+               WHERE o.squashed = f.squashed OR (length(f.squashed) >= 5 AND starts_with(o.squashed, f.squashed)))
+                   AS lowest
     FROM families AS f
 )
 SELECT rule_id, row_no, coalesce(family_id, '(missing)') AS record_key, related::VARCHAR AS related_key,

@@ -2,7 +2,8 @@ WITH compared AS (
     SELECT *, read_number(raw.unit_price_usd) AS price, part_id IN (SELECT part_id FROM typed_parts) AS has_part,
            row_no = min(row_no) OVER (PARTITION BY sales_order_id, so_line)
                AND count(*) OVER (PARTITION BY sales_order_id, so_line) > 1 AS is_resent,
-           (SELECT coalesce(o.raw.customer_name, '') AS spelling FROM typed_sales AS o WHERE o.customer_id = s.customer_id
+           (SELECT coalesce(o.raw.customer_name, '') AS spelling FROM typed_sales AS o
+               WHERE o.customer_id = s.customer_id
             GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS usual_name
     FROM typed_sales AS s
 )

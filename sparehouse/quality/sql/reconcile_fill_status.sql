@@ -1,7 +1,9 @@
 SELECT sales_order_id, so_line, fill_status,
-       ['Filled', 'Lost Sale', 'Backorder Filled', 'Backorder Open', 'Partial - Balance Lost'][outcome] AS derived_fill_status,
+       ['Filled', 'Lost Sale', 'Backorder Filled', 'Backorder Open', 'Partial - Balance Lost'][outcome]
+           AS derived_fill_status,
        line_status,
-       ['Invoiced', 'Cancelled', 'Invoiced', 'Backordered', 'Invoiced - Balance Cancelled'][outcome] AS derived_line_status,
+       ['Invoiced', 'Cancelled', 'Invoiced', 'Backordered', 'Invoiced - Balance Cancelled'][outcome]
+           AS derived_line_status,
        CASE WHEN outcome IN (1, 3) THEN coalesce(last_fill_date, order_timestamp::DATE)
             WHEN outcome = 5 THEN order_timestamp::DATE END AS derived_invoice_date
 FROM (

@@ -8,7 +8,8 @@ WITH sources (source, dimensions, severities) AS (VALUES
     ('B-CP', 'VVSVSU', 'HMLLMM'), ('S-FO', 'CVUV', 'HHHH'), ('X-EI', 'VC', 'ML'), ('X-WA', 'V', 'L'), ('X-SE', 'V', 'L')
 )
 SELECT printf('%s-%02d', source, n) AS rule_id, source,
-       MAP {'C': 'Completeness', 'V': 'Validity', 'S': 'Consistency', 'U': 'Uniqueness', 'I': 'Integrity'}[dimensions[n]]
+       MAP {'C': 'Completeness', 'V': 'Validity', 'S': 'Consistency', 'U': 'Uniqueness',
+       'I': 'Integrity'}[dimensions[n]]
            AS dq_dimension,
        MAP {'H': 'High', 'M': 'Medium', 'L': 'Low'}[severities[n]] AS severity
 FROM sources, unnest(generate_series(1, length(dimensions))) AS numbers (n)

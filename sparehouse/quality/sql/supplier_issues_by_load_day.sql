@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT *, supplier_id IN (SELECT supplier_id FROM typed_parts UNION SELECT supplier_id FROM typed_purchases) AS is_used
+    SELECT *, supplier_id IN (SELECT supplier_id FROM typed_parts UNION SELECT supplier_id FROM typed_purchases)
+        AS is_used
     FROM suppliers_by_load_day
 )
 SELECT rule_id, load_day, is_latest, row_no, supplier_id AS record_key, related::VARCHAR AS related_key,

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT feed, dataset, file_path, retrieved_at, status FROM feed_files
-    UNION ALL SELECT feed, l.dataset, file_path, retrieved_at, status FROM load_raw_files JOIN landed_files AS l USING (file_path)
+    UNION ALL SELECT feed, l.dataset, file_path, retrieved_at, status FROM load_raw_files
+        JOIN landed_files AS l USING (file_path)
     UNION ALL SELECT 'table', 'branch_master', '', loaded_at, 'ok' FROM branch_master
     UNION ALL SELECT 'table', 'product_hierarchy', '', loaded_at, 'ok' FROM product_hierarchy
     UNION ALL SELECT 'table', 'supplier_master', '', loaded_at, 'ok' FROM supplier_master

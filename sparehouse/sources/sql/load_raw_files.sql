@@ -1,7 +1,8 @@
 WITH compared AS (
     SELECT file_path, dataset, content, is_sound, len(records) - 1 AS size,
            (SELECT list(name) FROM extract_columns AS c WHERE c.file_path = f.file_path) AS own,
-           (SELECT list(DISTINCT name) FROM extract_columns AS c WHERE c.dataset = f.dataset AND c.turn < f.turn) AS earlier
+           (SELECT list(DISTINCT name) FROM extract_columns AS c WHERE c.dataset = f.dataset AND c.turn < f.turn)
+               AS earlier
     FROM extract_files AS f
 ), drift AS (
     SELECT *, list_sort([n FOR n IN own IF NOT list_contains(coalesce(earlier, own), n)]) AS added,

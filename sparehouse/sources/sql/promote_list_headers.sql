@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT sheet_name, excel_row, row_no, value, place::INT AS place, list_count(row_cells) > 0 AS is_filled
-    FROM (SELECT *, list_value(*COLUMNS('^c[0-9]+$')) AS row_cells FROM sheet_rows WHERE workbook = 'forecast_overrides'),
+    FROM (SELECT *, list_value(*COLUMNS('^c[0-9]+$')) AS row_cells FROM sheet_rows
+        WHERE workbook = 'forecast_overrides'),
          unnest(row_cells) WITH ORDINALITY AS listed (value, place)
 ), headers AS (
     SELECT sheet_name, place, column_identifier(title) AS base,
