@@ -13,7 +13,7 @@ from sparehouse.functions.text import or_else, record_key
 from sparehouse.operators.duplicates import first_copies, with_key, with_lowest
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import found_in, lookup, resolve
-from sparehouse.operators.ordered import running_total, slices_by_value
+from sparehouse.operators.ordered import running_total, slices_by_rank
 from sparehouse.operators.repairs import accepted, lacks, repair_where, screen
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
@@ -73,7 +73,8 @@ def orphan_matches(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     levels = materialize(by_quantity.agg(*named(lines=F.count("line"), line=F.max("line"))), "order-quantities")
 
     downwards = -F.col("qty_received")
-    fitting = running_total(levels.drop("line"), arrival, downwards, "lines", "candidates", slices_by_value(downwards))
+    slices = slices_by_rank(levels, downwards)
+    fitting = running_total(levels.drop("line"), arrival, downwards, "lines", "candidates", slices)
     largest = levels.where("lines > 0").groupBy(*arrival).agg(F.max_by("line", "qty_received").alias("line"))
     answers = lookup(orphans, lookup(fitting, largest, arrival), [*arrival, "qty_received"])
     only_line = F.when(F.col("candidates") == 1, F.col("line"))

@@ -15,6 +15,7 @@ UNION ALL SELECT 'clean_safety_stock_targets', source_cell, if(part_id IS NULL,
 UNION ALL SELECT 'clean_supplier_exceptions', source_cell, 'B-SX-02' FROM sheet_rows
           WHERE workbook = 'supplier_exceptions' AND excel_row >= 4 AND (c02 LIKE '%/%' OR c02 ILIKE '% and %')
 UNION ALL SELECT 'clean_critical_parts', source_cell, 'CLEAN-07'
-          FROM critical_part_entries ANTI JOIN surviving_numbers ON canonical_number = canonical_part_number(first_number)
+          FROM critical_part_entries
+          ANTI JOIN surviving_numbers ON canonical_number = canonical_part_number(first_number)
 UNION ALL SELECT 'clean_forecast_overrides', source_cell, held_for FROM placed_overrides WHERE held_for IS NOT NULL
 UNION ALL SELECT 'clean_weather_alerts', id, 'X-WA-01' FROM latest_alerts WHERE is_test

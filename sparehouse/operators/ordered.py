@@ -43,11 +43,6 @@ def slices_by_rank(rows: DataFrame, order: Column, rows_per_slice: int = ROWS_PE
     return F.aggregate(F.lit(strides), F.lit(0), binary_search)
 
 
-def slices_by_value(position: Column, width: int = ROWS_PER_SLICE) -> Column:
-    """A slice number for whole numbers that do not repeat within a group; this needs no sample."""
-    return F.floor(position / width)
-
-
 def running_total(
     rows: DataFrame, by: Sequence[str], order: Column, amount: Column | str, name: str, slices: Column | None
 ) -> DataFrame:
@@ -66,10 +61,13 @@ def number_rows(
 def carry_down(
     rows: DataFrame, by: Sequence[str], position: str, column: str, name: str, width: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Add the nearest non-null value of `column` at or before this row's `position` in its group."""
+    """Add the nearest non-null value of `column` at or before this row's `position` in its group.
+
+    Positions are whole numbers that do not repeat in a group, so slices of a fixed width need no sample.
+    """
     order = F.col(position)
     placed = F.when(F.isnotnull(column), F.struct(position, column))
-    filled = _accumulate(rows, by, order, slices_by_value(order, width), placed, name, F.max, F.greatest)
+    filled = _accumulate(rows, by, order, F.floor(order / width), placed, name, F.max, F.greatest)
     return filled.withColumn(name, F.col(name)[column])
 
 
