@@ -16,7 +16,7 @@ from sparehouse.functions.dates import next_named_month, read_date
 from sparehouse.functions.names import canonical_part_number, login_of_claim, login_of_name, name_key
 from sparehouse.functions.numbers import read_days_or_weeks, read_service_level
 from sparehouse.functions.text import folded, or_else, read_code, read_id, read_name, trimmed
-from sparehouse.operators.duplicates import first_per_group, with_key
+from sparehouse.operators.duplicates import first_copies, first_per_group, with_key
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup, resolve
 from sparehouse.operators.repairs import accepted, lacks, screen
@@ -96,7 +96,8 @@ def screened_exceptions(entries: DataFrame) -> DataFrame:
 def supplier_exceptions(screened: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The exceptions, each with the firm that goes by the typed name under any of its ids."""
     firms = crosswalk.groupBy("name_key").agg(F.min_by("supplier_id", "source_supplier_id").alias("supplier_id"))
-    found = lookup(accepted(screened), firms, {"name_key": name_key("raw_supplier")})
+    entries = first_copies(accepted(screened), ["source_cell"])
+    found = lookup(entries, firms, {"name_key": name_key("raw_supplier")})
     names = crosswalk.select("source_supplier_id", "source_supplier_name")
     return lookup(found, names, {"source_supplier_id": "supplier_id"}).select(
         "source_cell",
@@ -158,7 +159,7 @@ def forecast_overrides(screened: DataFrame) -> DataFrame:
     """The usable overrides. The list shows only a submitter's login, so the name comes from its approvers."""
     logins = screened.groupBy(login_of_name("approved_by").alias("login"))
     people = logins.agg(F.min("approved_by").alias("submitted_by"))
-    dated = accepted(screened).withColumn("submitted_date", read_date("raw_created"))
+    dated = first_copies(accepted(screened), ["source_cell"]).withColumn("submitted_date", read_date("raw_created"))
     month = F.coalesce(read_date("raw_month"), next_named_month(F.col("raw_month"), F.col("submitted_date")))
     return lookup(dated, people, {"login": login_of_claim("raw_login")}).select(
         "source_cell",

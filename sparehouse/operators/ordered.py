@@ -63,11 +63,11 @@ def carry_down(
 ) -> DataFrame:
     """Add the nearest non-null value of `column` at or before this row's `position` in its group.
 
-    Positions are whole numbers that do not repeat in a group, so slices of a fixed width need no sample.
+    Positions are whole numbers that seldom repeat in a group, so slices of a fixed width need no sample.
     """
-    order = F.col(position)
+    order, slices = F.struct(position, F.isnull(column), column), F.floor(F.col(position) / width)
     placed = F.when(F.isnotnull(column), F.struct(position, column))
-    filled = _accumulate(rows, by, order, F.floor(order / width), placed, name, F.max, F.greatest)
+    filled = _accumulate(rows, by, order, slices, placed, name, F.max, F.greatest)
     return filled.withColumn(name, F.col(name)[column])
 
 

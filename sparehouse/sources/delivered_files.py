@@ -20,15 +20,16 @@ from sparehouse.plans.run import Run
 from sparehouse.plans.scratch import materialize
 from sparehouse.plans.threads import map_concurrently
 from sparehouse.sources import raw
-from sparehouse.sources.load_log import LOAD_LOG, Load
+from sparehouse.sources.load_log import LOAD_LOG, Load, raw_table
 from sparehouse.sources.registry import LANDED_DELIVERIES, Delivery, in_group
 
 # Files are loaded in this order.
 ARRIVAL = ("retrieved_at", "file_path")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at `<folder>/<feed>/<dataset>/<name>` in the form of the `landed_files` table."""
+def collect_received_files(spark: SparkSession, project: Project | str, folder: str) -> DataFrame:
+    """Add the new files at `<folder>/<feed>/<dataset>/` to the stored table of landed files, and list them."""
+    warehouse, table = Run(spark, project).warehouse, raw_table("landed_files")
     files = spark.read.format("binaryFile").load(f"{folder}/*/*/*")
     place = F.substring_index("path", "/", -3)
     columns = named(
@@ -38,7 +39,9 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         retrieved_at=F.col("modificationTime").cast("timestamp_ntz"),
         content=F.make_valid_utf8(F.col("content").cast("string")),
     )
-    return files.select(*columns)
+    received, stored = files.select(*columns), warehouse.read_if_present(table)
+    new = received if stored is None else received.join(stored, "file_path", "left_anti")
+    return warehouse.append(table, new).drop("content")
 
 
 def _header_names() -> Column:

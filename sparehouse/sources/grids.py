@@ -54,8 +54,8 @@ def land_grids(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     records = grid.withColumnsRenamed({"workbook": "_source_file", "record_number": "_row_number"})
     workbooks = filled.groupBy("workbook").count().collect()
-    tables = {f"{name}_grid": (records.where(F.col("_source_file") == name), size) for name, size in workbooks}
-    _land_all(warehouse, tables)
+    source = F.col("_source_file")
+    _land_all(warehouse, {raw.grid_dataset(name): (records.where(source == name), size) for name, size in workbooks})
     return grid
 
 
@@ -67,7 +67,7 @@ def promote_list_headers(
     All sheets go into one raw table that has the columns of them all, with the sheet as the source file.
     """
     run = Run(spark, project)
-    rows = run.get(raw.planner_sheets).where(F.col("workbook") == workbook)
+    rows = run.get(raw.workbook_grid(workbook))
     titles = F.array(*[or_else(present(cell), f"column_{number}") for number, cell in enumerate(CELLS, start=1)])
     header_rows = rows.where("excel_row = 1").select("sheet_name", "row_no", column_names(titles).alias("names"))
     headers = first_per_group(header_rows, ["sheet_name"], "row_no").drop("row_no")

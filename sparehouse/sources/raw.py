@@ -1,32 +1,54 @@
-"""The raw layer: every extract as it arrived, all text."""
+"""The raw layer: every extract as it arrived, all text.
+
+A table comes from the project's raw folder, unless the raw layer is stored and a load job has landed it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparehouse.operators.frames import conformed
 from sparehouse.plans.project import Project
 from sparehouse.plans.tables import PROJECT, SPARK, Table
 from sparehouse.sources import layouts
+from sparehouse.sources.load_log import raw_table
 from sparehouse.sources.warehouse import Warehouse
 
 ARRIVAL_COLUMNS = {"_row_number": "row_no", "_loaded_at": "loaded_at"}
 
 
-def _raw_table(name: str, schema: str) -> Table:
-    """A table from the raw folder or, if the raw layer is stored, as the load jobs last landed it."""
+def _as_landed(spark: SparkSession, project: Project, dataset: str, schema: str) -> DataFrame | None:
+    if "raw" not in project.stored_layers:
+        return None
+    landed = Warehouse(spark, project.warehouse_dir).read_if_present(raw_table(dataset))
+    return None if landed is None else conformed(landed.withColumnsRenamed(ARRIVAL_COLUMNS), schema)
+
 
+def _extract(name: str, schema: str) -> Table:
     def read(spark: SparkSession, project: Project) -> DataFrame:
-        if "raw" in project.stored_layers:
-            landed = Warehouse(spark, project.warehouse_dir).read_if_present(f"raw/{name}")
-            if landed is not None:
-                return conformed(landed.withColumnsRenamed(ARRIVAL_COLUMNS), schema)
-        return spark.read.schema(schema).parquet(f"{project.raw_dir}/{name}.parquet")
+        landed = _as_landed(spark, project, name, schema)
+        return spark.read.schema(schema).parquet(f"{project.raw_dir}/{name}.parquet") if landed is None else landed
 
     return Table(read, (SPARK, PROJECT))
 
 
-EXTRACTS = {layout: _raw_table(layout.name, layout.schema) for layout in layouts.MASTERS + layouts.DOCUMENTS}
+EXTRACTS = {layout: _extract(layout.name, layout.schema) for layout in layouts.MASTERS + layouts.DOCUMENTS}
+
+planner_sheets = _extract("planner_sheets", layouts.SHEETS_SCHEMA)
+landed_files = _extract("landed_files", layouts.LANDED_FILES_SCHEMA)
+
+
+def grid_dataset(workbook: str) -> str:
+    """The dataset as which a workbook's cells are landed."""
+    return f"{workbook}_grid"
 
-planner_sheets = _raw_table("planner_sheets", layouts.SHEETS_SCHEMA)
-landed_files = _raw_table("landed_files", layouts.LANDED_FILES_SCHEMA)
+
+def workbook_grid(workbook: str) -> Table:
+    """The sheet rows of one workbook."""
+
+    def read(spark: SparkSession, project: Project) -> DataFrame:
+        landed = _as_landed(spark, project, grid_dataset(workbook), layouts.SHEETS_SCHEMA)
+        return planner_sheets(spark, project).where(F.col("workbook") == workbook) if landed is None else landed
+
+    return Table(read, (SPARK, PROJECT))

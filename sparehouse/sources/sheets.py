@@ -27,13 +27,12 @@ MAX_ADJUSTMENT_PCT = 100
 def _workbook(name: str, **cells: str) -> Table:
     """All rows of a workbook, with the cells under the given names and `source_cell` like 'East!12'."""
 
-    def rows(sheets: DataFrame) -> DataFrame:
+    def rows(grid: DataFrame) -> DataFrame:
         source_cell = F.concat_ws("!", "sheet_name", "excel_row").alias("source_cell")
         values = [present(cell).alias(meaning) for meaning, cell in cells.items()]
-        own = sheets.where(F.col("workbook") == name)
-        return own.select("row_no", "sheet_name", "excel_row", "row_fill_color", source_cell, *values)
+        return grid.select("row_no", "sheet_name", "excel_row", "row_fill_color", source_cell, *values)
 
-    return Table(rows, (raw.planner_sheets,))
+    return Table(rows, (raw.workbook_grid(name),))
 
 
 # Only the final edition of the safety stock workbook counts; earlier drafts are never read.

@@ -12,10 +12,11 @@ import pytest
 
 from sparehouse import Project, Run
 from sparehouse.clean.external import FETCH_LOG, ingest_external_feeds
+from sparehouse.clean.planner_files import clean_inventory_policy
 from sparehouse.operators.frames import literal_frame
 from sparehouse.sources import staging
 from sparehouse.sources.csv_extracts import land_exports, load_csv_extracts
-from sparehouse.sources.delivered_files import load_raw_files, raw_tables_after_loads, read_landing_folder
+from sparehouse.sources.delivered_files import collect_received_files, load_raw_files, raw_tables_after_loads
 from sparehouse.sources.freshness import latest_load_outcomes
 from sparehouse.sources.grids import land_grids, promote_list_headers
 from sparehouse.sources.load_log import LOAD_LOG, file_columns, load_history
@@ -23,6 +24,7 @@ from sparehouse.sources.registry import Delivery
 from tests.raw_data import raw_folder
 
 NOTES = [Delivery("erp", "notes", "export them")]
+CELL_SCHEMA = "workbook string, sheet_name string, excel_row bigint, column_number int, value string, fill_color string"
 
 
 def landed(day, content, feed="extract", dataset="cycle_counts", name=None):
@@ -116,10 +118,22 @@ def test_landed_exports_become_the_raw_layer(spark, warehouse, tmp_path):
     assert (branch.row_no, branch.branch_id, branch.region) == (1, "B1", None)
 
 
-def test_a_landing_folder_reads_like_the_table_of_files(spark, tmp_path):
-    write_csv(tmp_path / "extract" / "price_lists" / "one.csv", [["ü"]])
-    [file] = read_landing_folder(spark, str(tmp_path)).drop("retrieved_at").collect()
-    assert tuple(file) == ("extract/price_lists/one.csv", "extract", "price_lists", "ü\n")
+def test_received_files_are_collected_once_and_can_then_be_loaded(spark, warehouse, tmp_path):
+    project, inbox = Project("unused", warehouse.root, stored_layers=("raw",)), tmp_path / "inbox"
+    for name in ("1.csv", "2.csv"):
+        write_csv(inbox / "extract" / "price_lists" / name, [["Name"], [f"ü {name}"]])
+        [new] = collect_received_files(spark, project, str(inbox)).collect()
+        assert new.file_path == f"extract/price_lists/{name}"
+    assert load_raw_files(spark, project).count() == 2
+    assert records_of(warehouse.read("raw/price_lists")) == [["ü 2.csv"]]
+
+
+def test_a_landed_workbook_feeds_the_clean_layer(spark, warehouse):
+    cells = [("inventory_policy", "Policy", 6, number, value, None) for number, value in ((1, "WS"), (3, "2 wks"))]
+    land_grids(literal_frame(spark, cells, CELL_SCHEMA), warehouse)
+    policy = clean_inventory_policy(spark, Project("unused", warehouse.root, stored_layers=("raw",)))
+    [high] = policy.where("criticality = 'High'").collect()
+    assert (high.part_category, high.review_cycle_days) == ("Wear Steel", 14)
 
 
 def test_cells_in_any_order_become_sheet_rows(spark, warehouse):
@@ -129,8 +143,7 @@ def test_cells_in_any_order_become_sheet_rows(spark, warehouse):
         ("plan", "Z", 7, 15, " x", None),
         ("plan", "b", 2, 1, None, "FF9999"),
     ]
-    schema = "workbook string, sheet_name string, excel_row bigint, column_number int, value string, fill_color string"
-    grid = land_grids(literal_frame(spark, cells, schema), warehouse)
+    grid = land_grids(literal_frame(spark, cells, CELL_SCHEMA), warehouse)
     shown = grid.orderBy("record_number").select("record_number", "sheet_name", "row_fill_color", "c03", "c15")
     assert list(map(tuple, shown.collect())) == [(1, "Z", None, None, " x"), (2, "b", "FF9999", "=SUM(A1)", None)]
     assert warehouse.read("raw/plan_grid").count() == 2

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from sparehouse import Run
-from sparehouse.clean import layer, ledger, parts, purchases, receipts, sales, suppliers
+from sparehouse.clean import layer, ledger, parts, planner_files, purchases, receipts, sales, suppliers
 from tests.raw_data import raw_folder
 
 
@@ -85,6 +85,13 @@ def dealer(spark, tmp_path_factory):
             part_id="P2",
             txn_timestamp="5-Mar-26",
         ),
+        "planner_sheets": records(
+            "excel_row c02 c09",
+            (4, "TORVANIC DIST CENTER", "Done"),
+            (4, "TORVANIC DIST CENTER", "Open"),
+            workbook="supplier_exceptions",
+            sheet_name="Watch",
+        ),
     }
     run = Run(spark, raw_folder(tmp_path_factory.mktemp("dealer"), **tables))
     return lambda table, columns: sorted(map(tuple, run.get(table).select(columns.split()).collect()))
@@ -94,6 +101,10 @@ def test_one_firm_under_two_names_is_merged_but_its_namesake_is_not(dealer):
     assert dealer(suppliers.suppliers, "source_supplier_ids lead_time_days") == [("S1, S2", 9), ("S3", 4)]
 
 
+def test_a_sheet_row_that_was_sent_twice_counts_once(dealer):
+    assert dealer(planner_files.supplier_exceptions, "source_cell supplier_id status") == [("Watch!4", "S1", "Closed")]
+
+
 def test_a_copy_of_a_superseded_part_and_a_cycle_both_find_their_survivor(dealer):
     survivors = dict(dealer(parts.part_survivors, "source_part_id part_id"))
     assert survivors == {"P1": "P1", "P2": "P1", "P3": "P1", "P4": "P4", "P5": "P4"}
