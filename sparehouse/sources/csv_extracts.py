@@ -1,14 +1,14 @@
 """Landing large CSV exports as raw tables, with every value and the order of the rows intact.
 
 An export is a folder of files with the same header, in the order of their names. Values may contain
-line breaks, so a file cannot be split: an export is read by as many tasks as it has files.
+line breaks, so Spark's CSV reader takes one task per file. Files too large for that are read in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparehouse.functions.csv_text import column_names
@@ -20,6 +20,7 @@ from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.scratch import materialize
 from sparehouse.plans.threads import map_concurrently
+from sparehouse.sources.csv_blocks import records_of_lines
 from sparehouse.sources.filesystem import Location
 from sparehouse.sources.load_log import Load, file_columns
 from sparehouse.sources.registry import FOLDER_DELIVERIES, Delivery, in_group
@@ -30,47 +31,64 @@ FILE_PATTERN = "*.{csv,csv.gz}"
 # Standard CSV: quotes are doubled, nothing is trimmed, and only an empty field is null.
 CSV_OPTIONS = {"multiLine": "true", "escape": '"', "mode": "PERMISSIVE", "pathGlobFilter": FILE_PATTERN}
 
-# Spark holds a file in memory to hash it. Larger files are identified by their path and time alone.
-MAX_FINGERPRINTED_BYTES = 512 * 1024**2
+# Up to this size one task reads a file and hashes it. A larger one is identified by its path and time alone.
+MAX_WHOLE_FILE_BYTES = 512 * 1024**2
 
 
 def _header_names(cells: Sequence[str]) -> Column:
     return column_names(F.array(*[or_else(cell, "") for cell in cells]))
 
 
-def _line_ends(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The paths of the files, by the characters that end their first line."""
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=FILE_PATTERN).where("_metadata.file_block_start = 0")
-    lines = text.selectExpr("_metadata.file_path", "monotonically_increasing_id() AS line", "value")
-    files: dict[str, list[str]] = {}
-    for file, has_return in lines.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "line")).collect():
-        files.setdefault("\r\n" if has_return else "\n", []).append(file)
-    return files
+def _text_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter=FILE_PATTERN).where(chosen)
+    place = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start AS block")
+    return text.selectExpr(*place, "monotonically_increasing_id() AS line", "value")
 
 
-def _lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """All records, headers included, with their file and an id that rises by one within it.
+def _list_files(spark: SparkSession, path: str) -> set[Row]:
+    """Each file's path and size, and the characters that end its first line."""
+    first_blocks = _text_lines(spark, path, F.expr("_metadata.file_block_start = 0"))
+    line_end = F.min_by(F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n"), "line")
+    return set(first_blocks.groupBy("file_path", "file_size").agg(line_end.alias("line_end")).collect())
 
-    Spark must be told how lines end. Left to find out, it also rewrites the line breaks inside values.
-    """
+
+def _read_whole(spark: SparkSession, path: str, chosen: Column, schema: str, line_end: str) -> DataFrame:
+    """Spark is told how lines end. Left to find out, it would also rewrite the line breaks inside values."""
+    rows = spark.read.options(**CSV_OPTIONS, lineSep=line_end).schema(schema).csv(path).where(chosen)
+    return rows.selectExpr("*", "_metadata.file_path AS _source_file", "monotonically_increasing_id() AS _line")
+
+
+def _read_in_blocks(spark: SparkSession, path: str, chosen: Column, schema: str) -> DataFrame | None:
+    records = records_of_lines(_text_lines(spark, path, chosen))
+    if records is None:
+        return None
+    parsed = records.withColumn("fields", F.from_csv("record", schema, CSV_OPTIONS))
+    return parsed.selectExpr("fields.*", "file_path AS _source_file", "number AS _line")
+
+
+def _lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """All records, headers included, with their file and an id that rises by one within it."""
     schema = ", ".join(f"`{name}` string" for name in names)
-    values = [f"nullif(`{name}`, '') AS `{name}`" for name in names]
-    groups = _line_ends(spark, path)
+    files = _list_files(spark, path)
 
-    def read(line_end: str) -> DataFrame:
-        rows = spark.read.options(**CSV_OPTIONS, lineSep=line_end).schema(schema).csv(path)
-        own = rows.where(F.col("_metadata.file_path").isin(groups[line_end])) if len(groups) > 1 else rows
-        return own.selectExpr(*values, "_metadata.file_path AS _source_file", "monotonically_increasing_id() AS _line")
+    def among(some: set[Row]) -> Column:
+        return F.lit(True) if some == files else F.col("_metadata.file_path").isin([file.file_path for file in some])
 
-    return union_all(map(read, groups))
+    large = {file for file in files if file.file_size > MAX_WHOLE_FILE_BYTES and file.file_path.endswith(".csv")}
+    split = _read_in_blocks(spark, path, among(large), schema) if large else None
+    parts, remaining = ([], files) if split is None else ([split], files - large)
+    for line_end in {file.line_end for file in remaining}:
+        alike = {file for file in remaining if file.line_end == line_end}
+        parts.append(_read_whole(spark, path, among(alike), schema, line_end))
+    values = [f"nullif(`{name}`, '') AS `{name}`" for name in names]
+    return union_all(parts).selectExpr(*values, "_source_file", "_line")
 
 
 def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The records of a folder of CSV files as text, and each file's `rows_read`.
 
     Records have `_source_file` and a gapless `_row_number`; short ones are padded and long ones cut.
-    One task reads a whole file in order, so the ids that Spark gives its rows are consecutive. A first
-    pass notes where each file's ids start, and the rows are then numbered without being sorted.
+    A first pass notes where each file's ids start, and the rows are then numbered without being sorted.
     """
     untitled = spark.read.options(**CSV_OPTIONS).csv(path)
     names = untitled.select(_header_names(untitled.columns)).first()[0]
@@ -124,7 +142,7 @@ def _land_export(load: Load, delivery: Delivery, path: str) -> DataFrame:
 
     names = file_columns(records)
     added, missing = (set(names) - earlier, earlier - set(names)) if earlier else ((), ())
-    is_small = F.col("length") <= MAX_FINGERPRINTED_BYTES
+    is_small = F.col("length") <= MAX_WHOLE_FILE_BYTES
     hashed = files.where(is_small).select(*described, F.sha2("content", 256).alias("file_sha256"))
     entries = union_all([hashed, files.where(~is_small).select(*described)])
     return entries.join(counts, F.expr("file_path = _source_file"), "left").withColumns(

@@ -6,6 +6,7 @@ import csv
 import gzip
 import hashlib
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -14,8 +15,8 @@ from sparehouse import Project, Run
 from sparehouse.clean.external import FETCH_LOG, ingest_external_feeds
 from sparehouse.clean.planner_files import clean_inventory_policy
 from sparehouse.operators.frames import literal_frame
-from sparehouse.sources import staging
-from sparehouse.sources.csv_extracts import land_exports, load_csv_extracts
+from sparehouse.sources import csv_extracts, staging
+from sparehouse.sources.csv_extracts import land_exports, load_csv_extracts, read_text_csv
 from sparehouse.sources.delivered_files import collect_received_files, load_raw_files, raw_tables_after_loads
 from sparehouse.sources.freshness import latest_load_outcomes
 from sparehouse.sources.grids import land_grids, promote_list_headers
@@ -101,6 +102,27 @@ def test_exports_keep_every_value_and_their_order(warehouse, tmp_path):
     assert entries[0].file_sha256 == hashlib.sha256((tmp_path / "notes" / "a.csv").read_bytes()).hexdigest()
 
 
+@pytest.mark.parametrize("has_stray_quote", [False, True])
+def test_large_files_are_read_in_blocks_if_their_quoting_is_regular(spark, tmp_path, monkeypatch, has_stray_quote):
+    chance = random.Random(6)
+    rows = [["".join(chance.choices('a ,"\n\r\\ü#', k=chance.randrange(9))) or None for _ in "xyz"] for _ in range(900)]
+    rows[5][1] = "a value that spans several blocks\n\n" * 100
+    for name, part, line_end in (("a", rows[:400], "\n"), ("b", rows[400:402], "\n"), ("c", rows[402:], "\r\n")):
+        write_csv(tmp_path / f"{name}.csv", [["x", "y", "z"], [], *part], line_end)
+    if has_stray_quote:
+        rows.append(['5" hose', None, None])
+        with open(tmp_path / "c.csv", "a", newline="") as file:
+            file.write('5" hose\r\n')
+
+    monkeypatch.setattr(csv_extracts, "MAX_WHOLE_FILE_BYTES", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    records, _ = read_text_csv(session, str(tmp_path))
+    assert records_of(records) == rows
+    assert sorted(row._row_number for row in records.collect()) == list(range(1, len(rows) + 1))
+    assert any("csv-lines" in file for file in records.inputFiles()) != has_stray_quote
+
+
 def test_an_export_with_mixed_headers_fails_and_leaves_the_table(warehouse, tmp_path):
     write_csv(tmp_path / "notes" / "a.csv", [["x", "y"], ["1", "2"]])
     land_exports(str(tmp_path), warehouse, deliveries=NOTES)
