@@ -11,7 +11,6 @@ from sparehouse.functions.numbers import read_damage, read_int, read_number
 from sparehouse.functions.text import capitalized, mapped, or_else, read_state, without_formula
 from sparehouse.operators.duplicates import first_per_group, with_key
 from sparehouse.operators.frames import named
-from sparehouse.operators.joins import not_found_in
 from sparehouse.operators.repairs import accepted, screen
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
@@ -54,7 +53,8 @@ def fuel_prices(quotes: DataFrame, indicators: DataFrame) -> DataFrame:
     national = indicators.where(F.col("series_id") == NATIONAL_DIESEL_SERIES).select(
         F.lit(NATIONAL_REGION).alias("region"), "observation_date", F.col("value").cast(price), F.lit("indicator")
     )
-    prices = regional.union(not_found_in(national, regional.where(F.col("region") == NATIONAL_REGION), "region"))
+    national_quotes = regional.where(F.col("region") == NATIONAL_REGION).agg(F.count("*")).scalar()
+    prices = regional.union(national.where(national_quotes == 0))
     area = F.translate(F.upper(F.substring_index("region", " (", 1)), " ", "_")
     described = named(week_of="date", series_id=F.concat(F.lit("DIESEL_"), area), price_usd_per_gal="value")
     return prices.select("region", *described, "source")
