@@ -39,16 +39,20 @@ OBSERVATION = ["is_fuel", "reported_as", "observation_date"]
 
 def _with_surrogate(rows: DataFrame, dimension: DataFrame, surrogate: str) -> DataFrame:
     _, match = DIMENSION_OF[surrogate]
-    return lookup(rows, dimension.select(*match, surrogate), match).fillna({surrogate: UNKNOWN_KEY})
+    members = dimension.where(f"{surrogate} != {UNKNOWN_KEY}").select(*match, surrogate)
+    return lookup(rows, members, match).fillna({surrogate: UNKNOWN_KEY})
 
 
 def _fact(name: str, source: Table, key: Sequence[str], *surrogates: str) -> Table:
-    """A stored fact: the source's rows and the given surrogate keys."""
+    """A stored fact: the source's rows and the given surrogate keys.
+
+    Each file is ordered by the fact's first date key, so that a report on one period skips the others.
+    """
 
     def load(rows: DataFrame, *members: DataFrame) -> DataFrame:
         for surrogate, dimension in zip(surrogates, members, strict=True):
             rows = _with_surrogate(rows, dimension, surrogate)
-        return rows
+        return rows.sortWithinPartitions(next(column for column in rows.columns if column.endswith("date_key")))
 
     def check(written: DataFrame, _source: DataFrame, *members: DataFrame) -> None:
         keys = {surrogate: rows.select(surrogate) for surrogate, rows in zip(surrogates, members, strict=True)}
