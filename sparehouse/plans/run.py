@@ -14,6 +14,7 @@ from sparehouse.plans.project import Project
 from sparehouse.plans.scratch import materialize, scratch_path
 from sparehouse.plans.tables import Setting, Table
 from sparehouse.plans.threads import map_concurrently
+from sparehouse.session import apply_defaults
 from sparehouse.sources.warehouse import Warehouse
 
 
@@ -26,6 +27,7 @@ class Run:
     def __init__(
         self, spark: SparkSession, project: Project | str, given: Mapping[Table, DataFrame] | None = None
     ) -> None:
+        apply_defaults(spark)
         self.spark = spark
         self.project = project if isinstance(project, Project) else Project(str(project))
         self._given = given or {}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -12,10 +14,13 @@ from sparehouse.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes a DataFrame to shared storage and returns the written rows.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """The path for a new folder of our own on shared storage. It is removed when the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/sparehouse-{label}-{uuid4().hex}"
+    path = _new_path(spark, label)
     Location(spark, path).create_temporary_folder()
     return path
 
@@ -26,9 +31,27 @@ def materialize(frame: DataFrame, label: str = "step", reader: SparkSession | No
     Parquet is used in place of `checkpoint()` because readers then skip the columns they do not need,
     and because Spark learns the real size of the result and broadcasts it only if it is small.
     """
-    path = f"{scratch_path(frame.sparkSession, label)}/rows"
+    return _written(frame, f"{scratch_path(frame.sparkSession, label)}/rows", reader or frame.sparkSession)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Like `materialize`, for tables that only the `with` block needs. Their space is freed when it ends."""
+    folder = _new_path(spark, label)
+    remove = Location(spark, folder).create_temporary_folder()
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid4().hex}", spark)
+    finally:
+        remove()
+
+
+def _written(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     frame.write.parquet(path)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/sparehouse-{label}-{uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What the jobs rely on in any session, also one that the caller built.
+JOB_DEFAULTS = {
+    # Split a hot join key over many tasks even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key over many tasks even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A layer build compiles several hundred small stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every expression doubles the time to build a plan.
@@ -23,3 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("sparehouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> None:
+    """Give a session the settings that jobs rely on, and `more`. Whatever its owner has set stays as it is."""
+    for name, value in {**JOB_DEFAULTS, **(more or {})}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -30,20 +30,28 @@ class Location:
         """Whether the path, taken as a glob, matches anything."""
         return bool(self._files.globStatus(self._path))
 
-    def create_file(self, text: str = "") -> None:
+    def total_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def create_file(self, content: str | bytes = "") -> None:
         """Write a small new file. It is an error if the file exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application ends. It is an error if it exists."""
+    def create_temporary_folder(self) -> Callable[[], bool]:
+        """Make a new folder that is removed when the application ends. It is an error if it exists.
+
+        Returns a function that removes it sooner. Nothing but a folder made here can be removed.
+        """
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        return lambda: self._files.delete(self._path, True)
 
     def _entries(self) -> Sequence:
         return self._files.listStatus(self._path) if self.exists() else []
