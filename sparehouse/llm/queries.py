@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from sparehouse.llm.decontamination import benchmark_overlap
 from sparehouse.llm.documents import words
 from sparehouse.llm.language_id import identify_languages, train_identifier
+from sparehouse.llm.language_model import score_documents
+from sparehouse.llm.language_model_training import train_language_model
 from sparehouse.llm.line_dedup import remove_repeated_lines
+from sparehouse.llm.personal_data import find_personal_data
+from sparehouse.llm.personal_data_kinds import BASE_KINDS
 from sparehouse.llm.quality_rules import RULES, clean_lines, with_text_statistics
 from sparehouse.llm.simhash import near_duplicate_groups
 from sparehouse.llm.substring_dedup import remove_repeated_passages
 from sparehouse.llm.tokenization import Tokenizer, decode_documents, encode_documents, id_sequences
+from sparehouse.llm.toxicity import score_toxicity, train_toxicity_model
 from sparehouse.sources.filesystem import Location
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SMALL_BYTES_PER_CORE = 2 << 20
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,6 +76,23 @@ def simhash_report(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability and perplexity under a model that has not seen the held-out tenth."""
+    docs, held_out = read_documents(spark, folder), _held_out(folds=10, fold=0)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.shared.tokens).cast("long").alias("train_tokens")
+    scored = score_documents(docs, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a network that has not seen the labels of the held-out third."""
+    docs = read_documents(spark, folder).select("doc_id", "text", _held_out(folds=3, fold=1))
+    model = train_toxicity_model(docs.where("NOT held_out"), read_table(spark, folder, "labels"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
 def tokenization_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     return encoded_with_digests(read_documents(spark, folder)).drop("token_ids")
@@ -89,6 +112,24 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the base spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_documents(spark, folder).select("doc_id", "text"))
+    return found.withColumn("base", F.filter("personal_data", lambda span: span.is_base)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
+
+
 def decontamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """The words and benchmark items that each document shares in 10-word windows, and the items it comes near."""
     docs = read_documents(spark, folder).select("doc_id", "text")
