@@ -16,6 +16,8 @@ WORD = f"[^{WHITE_SPACE}]+"
 DOCUMENT = ["id_key", "text_key"]
 LAST_ID = 2**63 - 1
 
+MAX_BROADCAST_BYTES = 16 << 20
+
 # Takes a struct column and returns new columns by name.
 Derive = Callable[[Column], Mapping[str, Column]]
 
@@ -58,12 +60,24 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if measuring all its rows shows that it is small; else its join is shuffled.
+
+    The other side is a corpus or its index, whose shuffle costs far more than Spark's usual threshold assumes.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Derive) -> DataFrame:
-    """Add columns that are derived from each document's row of `findings`, which is null if it has none."""
+    """Add columns that are derived from each document's row of `findings`, which is null if it has none.
+
+    `findings` is read twice, so it should be a written table.
+    """
     keyed, names = _with_key(docs)
     found = _unused_name()
     packed = findings.select(*DOCUMENT, F.struct(*findings.drop(*DOCUMENT).columns).alias(found))
-    joined = keyed.join(packed.toDF(*names, found), names, "left")
+    joined = keyed.join(broadcast_if_small(packed).toDF(*names, found), names, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(*names, found)
 
 
@@ -76,7 +90,7 @@ def one_row_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in `unwanted`."""
     keyed, names = _with_key(docs)
-    return keyed.join(unwanted.select(DOCUMENT).toDF(*names), names, "left_anti").drop(*names)
+    return keyed.join(broadcast_if_small(unwanted.select(DOCUMENT)).toDF(*names), names, "left_anti").drop(*names)
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from sparehouse.llm.label_model import estimate_accuracies, fit_logistic, poster
 from sparehouse.llm.personal_data_kinds import COUNTER_CUES, DETECTORS, KINDS, Detector
 from sparehouse.llm.runtime import prepare
 from sparehouse.operators.frames import named
-from sparehouse.plans.scratch import materialize
+from sparehouse.plans.scratch import Keep, materialize, working_tables
 
 CONTEXT_CHARS = 40
 # What a candidate is taken to be worth if no labeler has anything to say about it.
@@ -62,7 +62,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     span = F.struct("start", _kind_number().alias("order"), "kind", "end", "is_base", "probability")
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda found: found.dropFields("order"))
-    listed = _accepted_spans(docs, threshold).groupBy(DOCUMENT).agg(spans.alias("spans"))
+    with working_tables(docs.sparkSession, "candidates") as keep:
+        listed = materialize(_accepted_spans(docs, threshold, keep).groupBy(DOCUMENT).agg(spans.alias("spans")))
     return with_findings(docs, listed, lambda found: {"personal_data": spans_or_none(found["spans"])})
 
 
@@ -73,7 +74,8 @@ def redact_personal_data(docs: DataFrame, mark: str = "[REDACTED]", threshold: f
         gaps = F.transform(between_spans(F.split("text", ""), found["spans"]), lambda gap: F.array_join(gap, ""))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(gaps, mark))}
 
-    return with_findings(docs, merge_spans(_accepted_spans(docs, threshold)), redacted)
+    with working_tables(docs.sparkSession, "candidates") as keep:
+        return with_findings(docs, materialize(merge_spans(_accepted_spans(docs, threshold, keep))), redacted)
 
 
 def voted_candidates(docs: DataFrame) -> DataFrame:
@@ -117,9 +119,9 @@ def train_span_classifier(candidates: DataFrame) -> SpanClassifier:
     return SpanClassifier(dict(zip(LABELERS, accuracies.tolist(), strict=True)), weights)
 
 
-def _accepted_spans(docs: DataFrame, threshold: float) -> DataFrame:
+def _accepted_spans(docs: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     prepare(docs.sparkSession)
-    candidates = materialize(voted_candidates(docs), "candidates")
+    candidates = keep(voted_candidates(docs))
     scored = candidates.withColumn("probability", train_span_classifier(candidates).probability())
     document, is_base = Window.partitionBy(DOCUMENT), F.col("is_base")
     base_end_so_far = F.max(F.when(is_base, F.col("end"))).over(document.orderBy("start"))

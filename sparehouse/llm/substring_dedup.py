@@ -21,6 +21,7 @@ from sparehouse.llm.documents import (
     WHITE_SPACE,
     WORD,
     between_spans,
+    broadcast_if_small,
     covered,
     keyed_texts,
     let,
@@ -72,7 +73,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, block_passages: int = 4
         passages = keep(_passages(texts, min_words, anchor_words=max(1, min_words // 3)))
         shared = keep(matched(passages, _anchors_of_several_documents(passages), "anchor"))
         originals = keep(_originals(shared))
-        to_parse = keep(_with_text(_with_rivals(originals), texts))
+        to_parse = keep(_with_text(_with_rivals(originals), texts, keep))
         is_crowded = F.col("variants") > block_passages
         parsed = _parse(to_parse.where(~is_crowded), min_words, block_passages)
         parts = parsed.unionByName(_copied_windows(to_parse.where(is_crowded), min_words, keep))
@@ -132,17 +133,18 @@ def _with_rivals(originals: DataFrame) -> DataFrame:
     return matched(originals, variants.where("variants > 1"), "anchor")
 
 
-def _with_text(passages: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_text(passages: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
     """The passages with their words, for which each document is split once."""
     fields = [*CONTENT, "variants", "start", "length"]
-    wanted = passages.groupBy(DOCUMENT).agg(F.collect_list(F.struct(fields)).alias("wanted"))
+    wanted = keep(passages.groupBy(DOCUMENT).agg(F.collect_list(F.struct(fields)).alias("wanted")))
+    needed = texts.join(broadcast_if_small(wanted.select(DOCUMENT)), DOCUMENT).dropDuplicates(DOCUMENT)
 
     def filled(passage: Column, text_words: Column) -> Column:
         text = F.array_join(F.slice(text_words, passage["start"] + 1, passage["length"]), " ")
         return passage.withField("text", text)
 
     cut = let(words(F.col("text")), lambda found: F.transform("wanted", lambda passage: filled(passage, found)))
-    return texts.dropDuplicates(DOCUMENT).join(wanted, DOCUMENT).select(*DOCUMENT, F.inline(cut))
+    return needed.join(wanted, DOCUMENT).select(*DOCUMENT, F.inline(cut))
 
 
 def _parse(passages: DataFrame, min_words: int, block_passages: int) -> DataFrame:
