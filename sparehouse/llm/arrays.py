@@ -92,6 +92,13 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return spaced.buffers()[2][: offsets[-1]].to_pybytes(), offsets
 
 
+def joined_runs(values: pa.LargeBinaryArray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """Each stretch of consecutive values as one value, without copying them."""
+    _, starts, data = values.buffers()
+    bounds = np.frombuffer(starts, np.int64)[values.offset + offsets]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), data])
+
+
 def code_points(text: str) -> np.ndarray:
     """A text as an array of numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

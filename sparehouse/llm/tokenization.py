@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from sparehouse.llm.arrays import offsets_of
 from sparehouse.llm.runtime import over_texts, prepare_workers
-from sparehouse.llm.transducer import MergeTransducer, StreamingDecoder, pack_ids, spellings_of
+from sparehouse.llm.transducer import MergeTransducer, StreamingDecoder, spellings_of
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PIECES = 150_000
-REMEMBERED_PIECE_CHARS = 32
 DECODE_STEP = 8192
 
 
@@ -45,10 +43,16 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split, ids_of = regex.compile(self.pattern).findall, self._pieces.__getitem__
-        encoded = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
-        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64)) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), "<i4"))
+        split = partial(regex.compile(self.pattern).findall, concurrent=False)
+        by_text = [pa.array(split(text), pa.large_binary()) for text in texts.to_pylist()]
+        pieces = pa.chunked_array(by_text, pa.large_binary()).combine_chunks().dictionary_encode()
+        # Rank files promise that a piece which is a token is encoded as that token, even if no merges lead to it.
+        tokens, packed_ids = self._whole_tokens
+        whole = packed_ids.take(pc.index_in(pieces.dictionary, tokens))
+        encoded = pc.coalesce(whole, self._transducer.encode_all(pieces.dictionary)).take(pieces.indices)
+        offsets = offsets_of(pc.binary_length(encoded).to_numpy())[offsets_of(list(map(len, by_text)))] // 4
+        ids = np.frombuffer(encoded.buffers()[2], "<i4", offsets[-1])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each sequence of ids, which is fed to the decoder a stretch at a time."""
@@ -63,32 +67,19 @@ class Tokenizer:
         return StreamingDecoder(self._spellings)
 
     @cached_property
-    def _pieces(self) -> _Pieces:
-        return _Pieces(self.ranks)
+    def _transducer(self) -> MergeTransducer:
+        return MergeTransducer(self.ranks)
+
+    @cached_property
+    def _whole_tokens(self) -> tuple[pa.Array, pa.Array]:
+        packed_ids = [rank.to_bytes(4, "little") for rank in self.ranks.values()]
+        return pa.array(list(self.ranks), pa.large_binary()), pa.array(packed_ids, pa.large_binary())
 
     @cached_property
     def _spellings(self) -> pa.Array:
         return spellings_of(self.ranks)
 
 
-class _Pieces(dict):
-    """The packed ids of a piece. Recent short pieces are remembered, since most words recur."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
-        self._transducer = MergeTransducer(ranks)
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        # Rank files promise that a piece which is a token is encoded as that token, even if no merges lead to it.
-        ids = pack_ids((self._ranks[data],)) if data in self._ranks else self._transducer.encode(data)
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= REMEMBERED_PIECE_CHARS:
-            self[piece] = ids
-        return ids
-
-
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids`; none for a null or empty text. Text that looks like a special token is ordinary text."""
     prepare_workers(docs.sparkSession)

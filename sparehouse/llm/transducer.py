@@ -12,63 +12,115 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from sparehouse.llm.arrays import GOLDEN_RATIO, chunks, joined_bytes, joined_runs
 
 NO_MERGE = 1 << 62
+# The input symbol after a piece's last byte, on which everything that is held back is emitted.
+END_OF_PIECE = 256
+SYMBOLS = 257
+START = 0
 
+# Pieces up to this length are read side by side, so many bytes of them at a time, through a table of recent moves.
+LOCKSTEP_LENGTH = 48
+LOCKSTEP_BYTES = 1 << 18
 
-class State(dict):
-    """The bytes read but not yet emitted. As a dictionary: the next state and the output for each byte met so far."""
 
-    __slots__ = ("guesses", "pending", "tokens")
+class State(NamedTuple):
+    """The bytes that were read but not yet emitted, and what is known about them."""
 
-    def __init__(self, pending: bytes, guesses: tuple[tuple[int, tuple[int, ...]], ...], tokens: tuple[int, ...]):
-        self.pending = pending
-        # Where in `pending` the token being read may have begun, each with the tokens before that place.
-        self.guesses = guesses
-        # The encoding of `pending`, should the input end here.
-        self.tokens = tokens
+    pending: bytes = b""
+    # Where in `pending` the token being read may have begun, each with the tokens before that place.
+    guesses: tuple[tuple[int, tuple[int, ...]], ...] = ()
+    # The encoding of `pending`, should the input end here.
+    tokens: tuple[int, ...] = ()
 
 
 class MergeTransducer:
     """Encodes bytes as merging neighbours would, lowest rank first and leftmost first among equals.
 
-    Memory is bounded by `max_transitions`: beyond that number, what was built is forgotten and built again on demand.
+    States and outputs are numbered, and a *move* packs the next state and the output into one number. Memory is
+    bounded by `max_moves`: beyond that number, what was built is forgotten and built again on demand.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 300_000) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:length] for token in ranks for length in range(1, len(token))}
-        self._may_follow = lru_cache(max_transitions // 4)(self._stay_apart)
-        self._packed = lru_cache(max_transitions // 8)(pack_ids)
-        self._max_transitions = max_transitions
-        self._transitions = 0
-        self._start = State(b"", (), ())
-        self._states = {b"": self._start}
+        self._may_follow = lru_cache(max_moves // 8)(self._stay_apart)
+        self._max_moves = max_moves
+        self._forget()
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of a piece's tokens, as little-endian 32-bit numbers."""
-        state, output = self._start, []
-        for byte in piece:
-            state, emitted = state.get(byte) or self._add_transition(state, byte)
-            output.append(emitted)
-        output.append(self._packed(state.tokens))
-        return b"".join(output)
+        state, output = START, bytearray()
+        for symbol in chain(piece, [END_OF_PIECE]):
+            if len(self._moves) >= self._max_moves:
+                current = self._states[state]
+                self._forget()
+                state = self._number_of(current)
+            state, emitted = divmod(self._move(state * SYMBOLS + symbol), 1 << 32)
+            output += self._outputs[emitted]
+        return bytes(output)
+
+    def encode_all(self, pieces: pa.Array) -> pa.Array:
+        """What `encode` gives for each of many pieces."""
+        is_long = pc.greater(pc.binary_length(pieces), LOCKSTEP_LENGTH)
+        short = pc.if_else(is_long, pa.scalar(b"", pieces.type), pieces)
+        parts = [self._encode_in_lockstep(short[rows]) for rows in chunks(short, LOCKSTEP_BYTES)]
+        long = pa.array(map(self.encode, pieces.filter(is_long).to_pylist()), pa.large_binary())
+        return pc.replace_with_mask(pa.concat_arrays([long[:0], *parts]), is_long, long)
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
-        return max(map(len, self._states))
+        return max(map(len, self._state_numbers))
 
-    def _add_transition(self, state: State, byte: int) -> tuple[State, bytes]:
-        if self._transitions >= self._max_transitions:
+    def _encode_in_lockstep(self, pieces: pa.Array) -> pa.Array:
+        if len(self._moves) >= self._max_moves:
             self._forget()
+        data, offsets = joined_bytes(pieces)
+        symbols = np.frombuffer(data, np.uint8).astype(np.int64)
+        symbols[offsets[1:] - 1] = END_OF_PIECE
+        places, states, emitted = offsets[:-1], np.full(len(pieces), START), np.empty(len(symbols), np.int64)
+        while len(places):
+            read = symbols[places]
+            moves = self._moves_at(states * SYMBOLS + read)
+            emitted[places] = moves & 0xFFFFFFFF
+            places, states = places[read != END_OF_PIECE] + 1, moves[read != END_OF_PIECE] >> 32
+        return joined_runs(pa.array(self._outputs, pa.large_binary()).take(emitted), offsets)
+
+    def _moves_at(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.view(np.uint64) * GOLDEN_RATIO >> np.uint64(33)).view(np.int64) * len(self._recent) >> 31
+        found = self._recent.take(slots, axis=0)
+        missing = np.flatnonzero(found[:, 0] != keys)
+        distinct, first, numbers = np.unique(keys[missing], return_index=True, return_inverse=True)
+        fetched = np.column_stack([distinct, np.fromiter(map(self._move, distinct.tolist()), np.int64)])
+        self._recent[slots[missing[first]]] = fetched
+        found[missing] = fetched[numbers]
+        return found[:, 1]
+
+    def _move(self, key: int) -> int:
+        """The move of the state and symbol in `key`, which is worked out if it was never made before."""
+        if (move := self._moves.get(key)) is None:
+            state, symbol = self._states[key // SYMBOLS], key % SYMBOLS
+            target, tokens = (State(), state.tokens) if symbol == END_OF_PIECE else self._successor(state, symbol)
+            output = self._output_numbers.setdefault(tokens, len(self._outputs))
+            if output == len(self._outputs):
+                self._outputs.append(struct.pack(f"<{len(tokens)}I", *tokens))
+            move = self._moves[key] = (self._number_of(target) << 32) + output
+        return move
+
+    def _successor(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+        """Advance every guess by one byte, and take out the tokens on which all that survive agree."""
         pending = state.pending + bytes([byte])
         guesses, tokens = [], ()
         for begin, before in (*state.guesses, (len(state.pending), state.tokens)):
@@ -83,13 +135,15 @@ class MergeTransducer:
             while before[:agreed] != tokens[:agreed]:
                 agreed -= 1
         emitted = sum(len(self._spellings[token]) for token in tokens[:agreed])
-        rest = pending[emitted:]
-        if rest not in self._states:
-            shifted = tuple((begin - emitted, before[agreed:]) for begin, before in guesses)
-            self._states[rest] = State(rest, shifted, tokens[agreed:])
-        self._transitions += 1
-        state[byte] = self._states[rest], self._packed(tokens[:agreed])
-        return state[byte]
+        shifted = tuple((begin - emitted, before[agreed:]) for begin, before in guesses)
+        return State(pending[emitted:], shifted, tokens[agreed:]), tokens[:agreed]
+
+    def _number_of(self, state: State) -> int:
+        """Nothing before a certain end of a token matters, so the pending bytes alone identify a state."""
+        number = self._state_numbers.setdefault(state.pending, len(self._states))
+        if number == len(self._states):
+            self._states.append(state)
+        return number
 
     def _stay_apart(self, *tokens: int) -> bool:
         """Whether the merges, applied to the bytes of one or two tokens, end in just these tokens."""
@@ -104,14 +158,10 @@ class MergeTransducer:
         return parts == expected
 
     def _forget(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._states, self._transitions = {b"": self._start}, 0
-
-
-def pack_ids(ids: tuple[int, ...]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+        self._states, self._state_numbers = [State()], {b"": START}
+        self._outputs, self._output_numbers = [b""], {(): 0}
+        self._moves: dict[int, int] = {}
+        self._recent = np.full((4 * self._max_moves, 2), -1)
 
 
 # Well-formed UTF-8 (RFC 3629): the range of a first byte, and the ranges of the bytes that must follow it.

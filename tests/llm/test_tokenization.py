@@ -46,7 +46,7 @@ def test_any_order_of_merges_is_followed(tokens, text):
 
 def test_lookahead_and_memory_stay_bounded_on_one_endless_word(tokenizer, library):
     word = "".join(random.Random(6).choices("etaoinsh", k=20_000)) + "a" * 5000
-    for transducer in (MergeTransducer(tokenizer.ranks), MergeTransducer(tokenizer.ranks, max_transitions=50)):
+    for transducer in (MergeTransducer(tokenizer.ranks), MergeTransducer(tokenizer.ranks, max_moves=50)):
         ids = [token for (token,) in struct.iter_unpack("<I", transducer.encode(word.encode()))]
         assert ids == library.encode_ordinary(word)
         assert transducer.lookahead < 32
