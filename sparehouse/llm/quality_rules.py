@@ -6,7 +6,7 @@ Everything here is an expression over one row, so cleaning needs no shuffle and
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from sparehouse.operators.frames import named
 
 SYMBOL = "[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？।؟]"""
-SHOUTING = "[!?]{2,}"
+# A symbol, or a run of exclamation and question marks.
+NOISE = "[#*$%&|<>!?](?:(?<![!?])|[!?]++)"
 MENU_SEPARATOR = r"\s[|»›•·>]\s"
 
 # Whole lines that are links of a web site's menu.
@@ -70,9 +71,9 @@ class LineRules:
 
     def failed_rule(self, line: Column) -> Column:
         """The first of `RULES` that a line fails. Null if it fails none, or is blank."""
-        is_menu = line.rlike(rf"(?iu)^\W*+{_any_of(self.menu_labels)}\W*+$")
-        has_phrase = line.rlike(f"(?iu){_any_of(self.boilerplate_phrases)}")
-        is_noisy = _is_dense(line, f"{SYMBOL}|{SHOUTING}", self.max_marks_per_word)
+        is_menu = line.rlike(rf"^\W*+(?iu){_any_of(self.menu_labels)}\W*+$")
+        has_phrase = F.concat(F.lit(" "), line).rlike(rf"\W(?iu){_any_of(self.boilerplate_phrases)}")
+        is_noisy = _is_dense(line, NOISE, self.max_marks_per_word)
         return (
             F.when(~line.rlike(WORD), F.lit(None).cast("string"))
             .when(is_menu | _is_dense(line, MENU_SEPARATOR, self.max_separators_per_word), "navigation")
@@ -137,22 +138,34 @@ def with_text_statistics(docs: DataFrame, min_words: int = 50, max_repeated_perc
 
 
 def _repeated_words(text_words: Column, width: int) -> Column:
-    """The number of words in windows that occur more than once. Sorting puts equal windows side by side."""
-    count = F.size(text_words) - width + 1
+    """The number of words in windows that occur more than once.
+
+    Sorting puts equal windows side by side. It is done on numbers first, a hash with the start in its low half,
+    so that only the few windows whose hashes tie have to be sorted by their words.
+    """
+    low_half = 2**32 - 1
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*[text_words[start + step] for step in range(width)]), 32) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(low_half).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(text_words, start + 1, width)).alias("phrase"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(text_words) - width), hashed)
+    suspects = _ties(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _ties(F.transform(suspects, spelled), lambda window: window["phrase"])
+    covered = F.flatten(F.transform(repeated["start"], lambda start: F.sequence(start, start + width - 1)))
+    return F.when(F.size(text_words) > width, F.size(F.array_distinct(covered))).otherwise(0)
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(text_words, start, width))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def positions(start: Column) -> Column:
-        return F.sequence(start, start + width - 1)
+def _ties(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too. The key must be what the items sort by first."""
 
-    def covered(ordered: Column) -> Column:
-        ties = F.filter(F.sequence(F.lit(1), count - 1), lambda at: ordered[at]["phrase"] == ordered[at - 1]["phrase"])
-        both = F.transform(ties, lambda at: F.concat(*[positions(ordered[at - back]["start"]) for back in (0, 1)]))
-        return F.size(F.array_distinct(F.flatten(both)))
+    def tied(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*[key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-    return F.when(count > 1, let(F.sort_array(F.transform(F.sequence(F.lit(1), count), window)), covered)).otherwise(0)
+    return let(F.sort_array(items), tied)
 
 
 def _lines(text: Column) -> Column:
