@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.llm.documents import (
     DOCUMENT,
+    broadcast_if_small,
     covered,
     keyed_texts,
     let,
-    lower_ascii,
     merge_spans,
     spans_or_none,
     with_findings,
@@ -22,12 +24,10 @@ from sparehouse.operators.frames import union_all
 from sparehouse.operators.joins import matched
 from sparehouse.plans.scratch import Keep, materialize, working_tables
 
-# Lower-case ASCII letters, digits, and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A term is a run of ASCII letters, digits and anything beyond ASCII. Java matches listed characters faster than ranges.
+TERM = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # Indexed after each document's last word, so that its position is the document's length. No term is empty.
 END_MARK = ""
-# The tables that may be broadcast have at most five numbers in a row.
-MAX_BROADCAST_ROWS = 500_000
 # Postings meet by stretches of this many positions, which bounds the work for a word that fills its document.
 STRETCH = 64
 
@@ -42,7 +42,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
     """
     with working_tables(docs.sparkSession, "index") as keep:
         windows, postings, matches = _search(docs, benchmark, window, slop, keep)
-        lengths = postings.where(F.col("term") == F.xxhash64(F.lit(END_MARK)))
+        lengths = postings.where(F.col("term") == _term(F.lit(END_MARK)))
         lengths = lengths.groupBy(DOCUMENT).agg(F.max("position").cast("long").alias("n_words"))
         hits = merge_spans(matches.where("distance = 0").withColumn("end", F.col("start") + F.col("length")))
         items = _items(matches, windows)
@@ -68,9 +68,9 @@ def postings_of(docs: DataFrame) -> DataFrame:
 
     Stored once, it serves `find_phrases` for any number of benchmarks.
     """
-    terms = F.posexplode(F.array_append(_terms(), END_MARK)).alias("position", "word")
+    terms = F.posexplode(F.array_append(words(F.col("text"), TERM), END_MARK)).alias("position", "word")
     exploded = keyed_texts(docs).select(*DOCUMENT, terms)
-    return exploded.select(*DOCUMENT, "position", F.xxhash64("word").alias("term"))
+    return exploded.select(*DOCUMENT, "position", _term(F.col("word")).alias("term"))
 
 
 def windows_of(benchmark: DataFrame, window: int) -> DataFrame:
@@ -82,7 +82,7 @@ def windows_of(benchmark: DataFrame, window: int) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - window + 1, F.lit(1)))
         return F.when(F.size(terms) > 0, F.transform(starts, lambda start: F.slice(terms, start, window)))
 
-    cut = F.explode(let(F.transform(_terms(), lambda word: F.xxhash64(word)), slices)).alias("terms")
+    cut = F.explode(let(F.transform(words(F.col("text"), TERM), _term), slices)).alias("terms")
     return benchmark.select(F.col("item_id").cast("string"), cut).withColumn("phrase", F.xxhash64("terms")).distinct()
 
 
@@ -97,18 +97,13 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0, keep: K
     if slop < 0:
         raise ValueError("slop must not be negative")
     prepare(postings.sparkSession)
-    terms = keep(_terms_by_rarity(phrases, postings))
-    is_small = terms.count() <= MAX_BROADCAST_ROWS
-
-    def ranked(condition: str) -> DataFrame:
-        return F.broadcast(terms.where(condition)) if is_small else terms.where(condition)
-
-    starts = matched(postings, ranked("rarity = 1"), "term").selectExpr(
+    terms = broadcast_if_small(keep(_terms_by_rarity(phrases, postings)))
+    starts = matched(postings, terms.where("rarity = 1"), "term").selectExpr(
         *DOCUMENT, "phrase", "length", "position - offset AS start", "0 AS distance"
     )
-    pairs = keep(_intersect(starts, postings, ranked("rarity = 2"), F.lit(1), slop))
-    remaining = postings.join(_broadcast_if_small(pairs.select("id_key").distinct()), "id_key", "left_semi")
-    longer = _intersect(pairs, remaining, ranked("rarity > 2"), F.col("length") - 2, slop)
+    pairs = keep(_intersect(starts, postings, terms.where("rarity = 2"), F.lit(1), slop))
+    remaining = postings.join(broadcast_if_small(keep(pairs.select("id_key").distinct())), "id_key", "left_semi")
+    longer = _intersect(pairs, remaining, terms.where("rarity > 2"), F.col("length") - 2, slop)
     return union_all([starts.where("length = 1").distinct(), pairs.where("length = 2"), longer])
 
 
@@ -118,9 +113,9 @@ def _search(
     """The windows, postings and matches. An index that serves one benchmark needs only the lists of its terms."""
     prepare(docs.sparkSession)
     windows = keep(windows_of(benchmark, window))
-    end = docs.sparkSession.range(1).select(F.xxhash64(F.lit(END_MARK)).alias("term"))
+    end = docs.sparkSession.range(1).select(_term(F.lit(END_MARK)).alias("term"))
     vocabulary = keep(windows.select(F.explode("terms").alias("term")).union(end).distinct())
-    postings = keep(postings_of(docs).join(_broadcast_if_small(vocabulary), "term"))
+    postings = keep(postings_of(docs).join(broadcast_if_small(vocabulary), "term"))
     return windows, postings, keep(find_phrases(postings, windows, slop, keep))
 
 
@@ -169,10 +164,7 @@ def _items(matches: DataFrame, windows: DataFrame) -> DataFrame:
     return found.groupBy(DOCUMENT).agg(F.sort_array(exact).alias("item_ids"), F.sort_array(near).alias("near_item_ids"))
 
 
-def _terms() -> Column:
-    return words(lower_ascii(F.col("text")), TERM)
-
-
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table marked for broadcast if counting shows that it is small; otherwise its join is shuffled."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def _term(word: Column) -> Column:
+    """The hash of a word with A to Z in lower case. Only the few words with such a letter are rewritten."""
+    lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.xxhash64(F.when(word.rlike("[A-Z]"), lowered).otherwise(word))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Mapping
 from uuid import uuid4
 
@@ -38,11 +37,6 @@ def words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A to Z in lower case and all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once, even where `body` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -133,4 +127,4 @@ def _with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _unused_name() -> str:
-    return f"_{uuid4().hex[:12].translate(str.maketrans(string.digits, 'ghijklmnop'))}"
+    return f"_{uuid4().hex}"

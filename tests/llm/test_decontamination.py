@@ -5,8 +5,8 @@ import re
 
 import pytest
 
-from sparehouse.llm import decontamination
 from sparehouse.llm.decontamination import benchmark_overlap, drop_contaminated, find_phrases, postings_of, windows_of
+from sparehouse.llm.documents import MAX_BROADCAST_BYTES
 from sparehouse.operators.frames import literal_frame
 from sparehouse.plans.scratch import materialize
 from tests.llm.corpus import (
@@ -46,9 +46,9 @@ def overlap_by_brute_force(documents, items):
         yield doc_id, len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
-@pytest.mark.parametrize("broadcast_rows", [decontamination.MAX_BROADCAST_ROWS, 0])
-def test_overlap_matches_brute_force_with_and_without_broadcasts(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [MAX_BROADCAST_BYTES, -1])
+def test_overlap_matches_brute_force_with_and_without_broadcasts(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("sparehouse.llm.documents.MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(10)
     passages = [random_words(rng, rng.randrange(8, 40), 300) for _ in range(14)]
     items = [(number, " ".join(words)) for number, words in enumerate(passages)]
