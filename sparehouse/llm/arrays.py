@@ -15,6 +15,7 @@ CHUNK_BYTES = 2 << 20
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
@@ -135,14 +136,22 @@ class Words:
         return encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        distinct, numbers = self.dictionary()
-        return hash_each(distinct)[numbers]
-
-    def hash_runs(self, firsts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of every word. All words are read side by side, eight bytes at a time, but for long ones."""
+        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        starts, lengths = self.word_offsets[:-1], np.diff(self.word_offsets) - 1
+        hashes = mix(eights[starts] & FIRST_BYTES.take(lengths, mode="clip"), lengths.view(np.uint64))
+        longer = np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            more = eights[starts[longer] + done] & FIRST_BYTES.take(lengths[longer] - done, mode="clip")
+            hashes[longer] = mix(hashes[longer], more)
+            longer = longer[lengths[longer] > done + 8]
+        hashes[longer] = self.hash_runs(longer, 1)
+        return hashes ^ (hashes >> np.uint64(32))
+
+    def hash_runs(self, firsts: np.ndarray, lengths: np.ndarray | int, seed: int = 0) -> np.ndarray:
         """The XXH64 of each run of words, joined by single spaces."""
-        data = self.data
-        bounds = zip(self.word_offsets[firsts].tolist(), (self.word_offsets[firsts + lengths] - 1).tolist(), strict=True)
+        data, starts, ends = self.data, self.word_offsets[firsts], self.word_offsets[firsts + lengths] - 1
+        bounds = zip(starts.tolist(), ends.tolist(), strict=True)
         return np.array([xxh64_intdigest(data[start:end], seed) for start, end in bounds], np.uint64)
 
 

@@ -23,7 +23,9 @@ class Topic(IntEnum):
     """What a parcel holds, in the order in which a shard reads them."""
 
     PAIRS = auto()
+    REPEATED_PAIRS = auto()
     PAIR_TABLES = auto()
+    FIXED_SUMS = auto()
     WORD_SUMS = auto()
     WEIGHTS = auto()
     WORD_SAMPLE = auto()
@@ -60,6 +62,14 @@ class Layout:
         keys = np.where(ranks >= 0, ranks, hashes)
         return np.roll(keys, 1), keys, counts
 
+    def counted_pairs_of(self, texts: pa.Array) -> list[np.ndarray]:
+        """The contexts, words and counts of the texts' pairs. Only pairs of frequent words are worth adding up here."""
+        contexts, words, _ = self.pairs_of(texts)
+        is_rare, size = (contexts | words) < 0, max(1, len(self.frequent))
+        codes, counts = np.unique((words * size + contexts)[~is_rare], return_counts=True)
+        rare = contexts[is_rare], words[is_rare], np.ones(np.count_nonzero(is_rare), np.int64)
+        return [np.concatenate(parts) for parts in zip((codes % size, codes // size, counts), rare, strict=True)]
+
     def word_shards(self, words: np.ndarray) -> np.ndarray:
         """Where the figures of each word are kept."""
         return words % self.shards
@@ -74,6 +84,22 @@ class Layout:
         return pd.Index(self.frequent)
 
 
+class KeyIndex:
+    """Places for keys: a frequent word's is its rank, some rare words come next, and all others share the last."""
+
+    def __init__(self, layout: Layout, keys: np.ndarray) -> None:
+        self._rare = pd.Index(pd.unique(keys[keys < 0]))
+        self._first_rare = len(layout.frequent)
+        self.size = self._first_rare + len(self._rare) + 1
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key."""
+        places, rare = keys.copy(), np.flatnonzero(keys < 0)
+        found = self._rare.get_indexer(keys[rare])
+        places[rare] = np.where(found < 0, self.size - 1, self._first_rare + found)
+        return places
+
+
 class PairCounts(NamedTuple):
     """Distinct pairs in a fixed order. `contexts` and `words` are places in the sorted `keys`."""
 
@@ -89,6 +115,14 @@ class PairCounts(NamedTuple):
         pairs, numbers = np.unique(places[len(words) :] * len(keys) + places[: len(words)], return_inverse=True)
         return cls(keys, pairs % len(keys), pairs // len(keys), np.bincount(numbers, counts).astype(np.int64))
 
+    def repeated(self) -> PairCounts:
+        """The pairs that occur more than once, in the same order. The others have only one possible seating."""
+        contexts, words, counts = (column[self.counts > 1] for column in self[1:])
+        is_used = np.zeros(len(self.keys), bool)
+        is_used[contexts] = is_used[words] = True
+        places = np.cumsum(is_used) - 1
+        return PairCounts(self.keys[is_used], places[contexts], places[words], counts)
+
     def spelled_out(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The two keys and the count of each pair."""
         return self.keys[self.contexts], self.keys[self.words], self.counts

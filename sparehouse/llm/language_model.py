@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.llm.arrays import chunks, run_offsets, segment_sums
-from sparehouse.llm.bigrams import Layout, Topic
+from sparehouse.llm.bigrams import KeyIndex, Layout, Topic
 from sparehouse.llm.parcels import (
     PARCELS,
     Inbox,
@@ -95,10 +96,9 @@ class Predictor:
     def __init__(self, shared: SharedPart, parcels: Iterable[Parcel] = ()) -> None:
         contexts, root, samples = shared.contexts, shared.root, len(shared.root_tables)
         known = Seatings.merged([shared.frequent, *(parcel.columns for parcel in parcels)], samples)
-        # An unknown word or pair is found at place -1, so every table ends in a row of zeros.
-        counts = np.append(known.counts, 0)
-        context_tables, root_customers, root_tables = (np.pad(matrix, ((0, 1), (0, 0))) for matrix in known[6:])
-        self._words = pd.Index(known.words)
+        self._words = KeyIndex(shared.layout, known.words)
+        counts, context_tables, root_customers, root_tables = map(partial(self._by_place, known.words), known[5:])
+        self._is_known = (counts > 0).astype(np.int64)
         self._base = np.log10((counts + BASE_SMOOTHING) / (shared.tokens + BASE_SMOOTHING * (shared.vocabulary + 1)))
         self._all_weights = contexts.strength + counts
         self._new_table = contexts.new_table_weight(context_tables)
@@ -106,9 +106,10 @@ class Predictor:
         seen = root.old_table_weight(root_customers, root_tables)
         self._parent = (seen + unseen) / (root.strength + shared.root_customers)
 
-        self._paired = pd.Index(np.concatenate([known.pair_contexts, known.pair_words])).unique()
+        self._paired = KeyIndex(shared.layout, np.concatenate([known.pair_contexts, known.pair_words]))
         self._pairs = pd.Index(self._pair_codes(known.pair_contexts, known.pair_words))
         mean_tables = known.pair_tables_of_all_samples / samples
+        # A pair that is not here is found at place -1.
         self._old_table = np.append(contexts.old_table_weight(known.pair_customers, mean_tables), 0)
 
     def old_table_weights(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -117,17 +118,22 @@ class Predictor:
 
     def word_figures(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each word is known, its smoothed unigram score, and its parent probability in each sample."""
-        places = self._words.get_indexer(words)
-        return (places >= 0).astype(np.int64), self._base[places], self._parent.take(places, axis=0)
+        places = self._words.places(words)
+        return self._is_known[places], self._base[places], self._parent.take(places, axis=0)
 
     def scores(self, contexts: np.ndarray, old_table: np.ndarray, parent: np.ndarray) -> np.ndarray:
         """The log10 of the mean predictive probability: a customer joins a table, or opens one and asks the parent."""
-        places = self._words.get_indexer(contexts)
-        new_table = np.einsum("ts,ts->t", self._new_table.take(places, axis=0), parent) / parent.shape[1]
+        places = self._words.places(contexts)
+        new_table = (self._new_table.take(places, axis=0) * parent) @ np.full(parent.shape[1], 1 / parent.shape[1])
         return np.log10((old_table + new_table) / self._all_weights[places])
 
+    def _by_place(self, words: np.ndarray, figures: np.ndarray) -> np.ndarray:
+        placed = np.zeros((self._words.size, *figures.shape[1:]))
+        placed[self._words.places(words)] = figures
+        return placed
+
     def _pair_codes(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return (self._paired.get_indexer(contexts) + 1) * (len(self._paired) + 1) + self._paired.get_indexer(words) + 1
+        return self._paired.places(contexts) * self._paired.size + self._paired.places(words)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:

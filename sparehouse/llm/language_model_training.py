@@ -9,7 +9,7 @@ Random numbers are drawn from the seed, sweep and shard, so a task that is run a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,13 +21,25 @@ from pyspark.sql import functions as F
 from sparehouse.llm.arrays import chunks
 from sparehouse.llm.bigrams import Layout, PairCounts, Topic, tokens_of
 from sparehouse.llm.language_model import BLOCK_BYTES, LanguageModel, Seatings, SharedPart
-from sparehouse.llm.parcels import PARCELS, Inbox, Parcel, about, concatenated, deal, exchange, pack, to_batches, unpack
+from sparehouse.llm.parcels import (
+    PARCELS,
+    Inbox,
+    Parcel,
+    about,
+    concatenated,
+    deal,
+    exchange,
+    pack,
+    per_shard,
+    to_batches,
+    unpack,
+)
 from sparehouse.llm.runtime import prepare_workers
 from sparehouse.llm.seating import PitmanYor
 from sparehouse.operators.frames import union_all
 from sparehouse.plans.scratch import Keep, materialize, working_tables
 
-PAIRS_BEFORE_MERGING = 1_000_000
+ROWS_BEFORE_CONDENSING = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -76,15 +88,19 @@ def train_language_model(docs: DataFrame, training: Training | None = None) -> L
     prepare_workers(docs.sparkSession)
     texts = docs.select("text")
     with working_tables(docs.sparkSession, "seating") as keep:
-        words = keep(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+        words = keep(_count_words(texts))
         tokens, vocabulary = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         often = max(training.min_frequent_count, tokens * training.frequent_share)
         frequent = words.where(F.col("n") >= often).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
         layout = Layout(frequent["word"].to_numpy(), max(4, math.ceil(tokens / training.tokens_per_shard)))
 
         pairs = keep(_count_pairs(texts, layout))
-        samples, totals = zip(*_run_chain(pairs, _Sweep(training, layout.shards, vocabulary, 0), keep), strict=True)
-        model = materialize(exchange(union_all([pairs, *samples]), layout.shards, partial(_assemble, often)), "model")
+        fixed = keep(exchange(pairs.where(about(Topic.FIXED_SUMS)), layout.shards, _merge_fixed_sums))
+        first_sweep = _Sweep(training, layout.shards, vocabulary, 0)
+        chain = _run_chain(pairs.where(about(Topic.REPEATED_PAIRS)), fixed, first_sweep, keep)
+        samples, totals = zip(*chain, strict=True)
+        parts = union_all([pairs.where(about(Topic.PAIRS)), fixed, *samples])
+        model = materialize(exchange(parts, layout.shards, partial(_assemble, often)), "model")
 
     parts = model.where(about(Topic.FREQUENT_MODEL)).select("payload").collect()
     seatings = Seatings.merged((unpack(part.payload) for part in parts), training.samples)
@@ -92,44 +108,74 @@ def train_language_model(docs: DataFrame, training: Training | None = None) -> L
     return LanguageModel(shared, model.where(about(Topic.RARE_WORDS, Topic.RARE_PAIRS)))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in _blocks(batches):
-        words, counts = np.unique(tokens_of(texts)[0], return_counts=True)
-        yield pa.record_batch({"word": words, "n": counts})
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each distinct `word` with its count `n`."""
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+        for block in _blocks(batches):
+            words, counts = np.unique(tokens_of(block)[0], return_counts=True)
+            yield from deal(words % shards, Topic.WORD_SUMS, 0, words, counts)
+
+    def merge(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(_sum_by_word(*_gathered(inbox.take(Topic.WORD_SUMS), _sum_by_word, 2)), ["word", "n"])
+
+    counted = texts.mapInArrow(lambda batches: to_batches(count(batches)), PARCELS)
+    return per_shard(counted, shards, merge, "word long, n long")
 
 
 def _count_pairs(texts: DataFrame, layout: Layout) -> DataFrame:
-    """One parcel per shard with its `PairCounts`. Each block counts its own pairs before they are shuffled."""
+    """Each shard's pairs, the repeated ones once more, and for each word the sums that no sweep changes."""
     shared = texts.sparkSession.sparkContext.broadcast(layout)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
         for block in _blocks(batches):
-            contexts, words, counts = PairCounts.of(*shared.value.pairs_of(block)[:2]).spelled_out()
+            contexts, words, counts = shared.value.counted_pairs_of(block)
             yield from deal(shared.value.pair_shards(contexts, words), Topic.PAIRS, 0, contexts, words, counts)
 
     def merge(inbox: Inbox) -> Iterator[Parcel]:
-        tables, unmerged = [], 0
-        for parcel in inbox.take(Topic.PAIRS):
-            if unmerged >= PAIRS_BEFORE_MERGING:
-                tables, unmerged = [PairCounts.of(*concatenated(tables, 3)).spelled_out()], 0
-            tables.append(parcel.columns)
-            unmerged += len(tables[-1][0])
-        yield Parcel(inbox.shard, Topic.PAIRS, 0, pack(*PairCounts.of(*concatenated(tables, 3))))
+        pairs = PairCounts.of(*_gathered(inbox.take(Topic.PAIRS), lambda *some: PairCounts.of(*some).spelled_out(), 3))
+        yield Parcel(inbox.shard, Topic.PAIRS, 0, pack(*pairs))
+        yield Parcel(inbox.shard, Topic.REPEATED_PAIRS, 0, pack(*pairs.repeated()))
+        lone_tables = (pairs.sum_by(places, pairs.counts == 1) for places in (pairs.contexts, pairs.words))
+        sums = pairs.keys, pairs.sum_by(pairs.words, pairs.counts), *lone_tables
+        yield from deal(shared.value.word_shards(pairs.keys), Topic.FIXED_SUMS, 0, *sums)
 
     return exchange(texts.mapInArrow(lambda batches: to_batches(count(batches)), PARCELS), layout.shards, merge)
 
 
+def _merge_fixed_sums(inbox: Inbox) -> Iterator[Parcel]:
+    sums = _sum_by_word(*_gathered(inbox.take(Topic.FIXED_SUMS), _sum_by_word, 4))
+    yield Parcel(inbox.shard, Topic.FIXED_SUMS, 0, pack(*sums))
+
+
+def _gathered(parcels: Iterable[Parcel], condense: Callable[..., Iterable[np.ndarray]], width: int) -> list[np.ndarray]:
+    """The columns of all parcels. They are condensed on the way, so a key that every sender has takes no room."""
+    tables, waiting = [], 0
+    for parcel in parcels:
+        if waiting >= ROWS_BEFORE_CONDENSING:
+            tables, waiting = [condense(*concatenated(tables, width))], 0
+        tables.append(parcel.columns)
+        waiting += len(tables[-1][0])
+    return concatenated(tables, width)
+
+
+def _sum_by_word(keys: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+    words, places = np.unique(keys, return_inverse=True)
+    return [words, *(np.bincount(places, figure).astype(np.int64) for figure in figures)]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (batch["text"][rows] for batch in batches for rows in chunks(batch["text"], BLOCK_BYTES))
 
 
-def _run_chain(pairs: DataFrame, sweep: _Sweep, keep: Keep) -> Iterator[tuple[DataFrame, list[int]]]:
+def _run_chain(pairs: DataFrame, fixed: DataFrame, sweep: _Sweep, keep: Keep) -> Iterator[tuple[DataFrame, list[int]]]:
     """The parcels of each sample, with the root's customers and tables in it. Sweep 0 makes the first seating."""
     inputs, training, summed = pairs, sweep.training, (Topic.ROOT_CUSTOMERS, Topic.ROOT_TABLES)
     sums = [F.sum(F.when(about(topic), F.col("total"))).alias(topic.name) for topic in summed]
     while sweep.number <= training.burn_in + training.samples:
         seated, root = exchange(inputs, sweep.shards, partial(_seat_contexts, sweep)), Observation()
-        state = keep(exchange(seated, sweep.shards, partial(_seat_root, sweep)).observe(root, *sums))
+        state = keep(exchange(seated.union(fixed), sweep.shards, partial(_seat_root, sweep)).observe(root, *sums))
         totals = [root.get[topic.name] or 0 for topic in summed]
         if sweep.is_sample:
             yield state.where(about(Topic.PAIR_TABLES, Topic.WORD_SAMPLE)), totals
@@ -138,9 +184,9 @@ def _run_chain(pairs: DataFrame, sweep: _Sweep, keep: Keep) -> Iterator[tuple[Da
 
 
 def _seat_contexts(sweep: _Sweep, inbox: Inbox) -> Iterator[Parcel]:
-    """Draw the tables of this shard's pairs, and tell each word's shard what they add up to."""
+    """Draw the tables of this shard's repeated pairs, and tell each word's shard what they add up to."""
     contexts, root = sweep.training.contexts, sweep.training.root
-    pairs = PairCounts(*next(inbox.take(Topic.PAIRS)).columns)
+    pairs = PairCounts(*next(inbox.take(Topic.REPEATED_PAIRS)).columns)
     homes = pairs.keys % sweep.shards
     if sweep.number == 0:
         tables = np.round(pairs.counts**contexts.discount).astype(np.int64)
@@ -154,26 +200,25 @@ def _seat_contexts(sweep: _Sweep, inbox: Inbox) -> Iterator[Parcel]:
         tables = contexts.draw_tables(pairs.counts, rates[pairs.contexts] * parent[pairs.words], rng)
     if sweep.is_sample:
         yield Parcel(inbox.shard, Topic.PAIR_TABLES, sweep.number, pack(tables))
-    counts, context_tables = pairs.sum_by(pairs.words, pairs.counts), pairs.sum_by(pairs.contexts, tables)
-    root_customers = pairs.sum_by(pairs.words, tables)
-    yield from deal(homes, Topic.WORD_SUMS, inbox.shard, pairs.keys, counts, context_tables, root_customers)
+    sums = (pairs.sum_by(places, tables) for places in (pairs.contexts, pairs.words))
+    yield from deal(homes, Topic.WORD_SUMS, inbox.shard, pairs.keys, *sums)
 
 
 def _seat_root(sweep: _Sweep, inbox: Inbox) -> Iterator[Parcel]:
     """Seat this shard's words in the parent, and draw each word's opening rate as a context and weight as a dish."""
     contexts, root, rng = sweep.training.contexts, sweep.training.root, sweep.rng(Topic.WEIGHTS, inbox.shard)
     yield from inbox.take(Topic.PAIR_TABLES)
+    words, counts, *lone_tables = concatenated((parcel.columns for parcel in inbox.take(Topic.FIXED_SUMS)), 4)
     reports = [(parcel.sender, parcel.columns) for parcel in inbox.take(Topic.WORD_SUMS)]
-    senders, keys, *figures = concatenated(([np.full(len(sums[0]), sender), *sums] for sender, sums in reports), 5)
-    words, places = np.unique(keys, return_inverse=True)
-    counts, context_tables, customers = (np.bincount(places, figure).astype(np.int64) for figure in figures)
+    senders, keys, *drawn = concatenated(([np.full(len(sums[0]), sender), *sums] for sender, sums in reports), 4)
+    places = np.searchsorted(words, keys)
+    context_tables, customers = np.add(lone_tables, np.int64([np.bincount(places, sums, len(words)) for sums in drawn]))
 
     tables = root.draw_tables(customers, np.full(len(words), sweep.unseen_weight), rng)
     yield Parcel(inbox.shard, Topic.ROOT_CUSTOMERS, 0, total=int(customers.sum()))
     yield Parcel(inbox.shard, Topic.ROOT_TABLES, 0, total=int(tables.sum()))
     if sweep.is_sample:
-        sample = pack(words, counts, context_tables, customers, tables)
-        yield Parcel(inbox.shard, Topic.WORD_SAMPLE, sweep.number, sample)
+        yield Parcel(inbox.shard, Topic.WORD_SAMPLE, sweep.number, pack(context_tables, customers, tables))
 
     rates = contexts.draw_opening_rates(context_tables, rng)
     weights = rng.standard_gamma(root.old_table_weight(customers, tables))
@@ -185,10 +230,12 @@ def _seat_root(sweep: _Sweep, inbox: Inbox) -> Iterator[Parcel]:
 def _assemble(often: float, inbox: Inbox) -> Iterator[Parcel]:
     """Join a shard's samples, and part its frequent words and pairs from the rest."""
     pairs = PairCounts(*concatenated((parcel.columns for parcel in inbox.take(Topic.PAIRS)), 4))
-    tables = sum((parcel.columns[0] for parcel in inbox.take(Topic.PAIR_TABLES)), np.zeros_like(pairs.counts))
+    drawn = sum(parcel.columns[0] for parcel in inbox.take(Topic.PAIR_TABLES))
+    words, counts, *_ = concatenated((parcel.columns for parcel in inbox.take(Topic.FIXED_SUMS)), 4)
     samples = [parcel.columns for parcel in inbox.take(Topic.WORD_SAMPLE)]
-    words, counts, *matrices = np.stack(samples, axis=2)
-    seatings = Seatings(*pairs.spelled_out(), tables, words[:, 0], counts[:, 0], *matrices)
+    tables = np.full(len(pairs.counts), len(samples))
+    tables[pairs.counts > 1] = drawn
+    seatings = Seatings(*pairs.spelled_out(), tables, words, counts, *np.stack(samples, axis=2))
     frequent_pairs, frequent_words = pairs.counts >= often, seatings.words >= 0
     yield Parcel(inbox.shard, Topic.FREQUENT_MODEL, 0, seatings.packed(frequent_pairs, frequent_words))
     yield Parcel(inbox.shard, Topic.RARE_WORDS, 0, seatings.packed(np.zeros_like(frequent_pairs), ~frequent_words))

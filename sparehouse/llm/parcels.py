@@ -64,7 +64,7 @@ def pack(*columns: np.ndarray) -> bytes:
             kind, narrow, wide = b"f", column.astype("<f8"), np.zeros(0, "<i8")
         else:
             column = column.astype("<i8", copy=False)
-            kind, narrow, wide = b"i", np.maximum(column, -1) + 1, column[column < 0]
+            kind, narrow, wide = b"u", np.maximum(column, -1) + 1, column[column < 0]
         width = 8 if kind == b"f" else (int(narrow.view("<u8").max(initial=0)).bit_length() + 7) // 8
         planes = _CODEC.compress(narrow.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), asbytes=True)
         packed += [_HEADER.pack(kind, width, len(narrow), len(wide), len(planes)), planes, wide.tobytes()]
@@ -78,12 +78,13 @@ def unpack(payload: bytes) -> list[np.ndarray]:
         kind, width, length, wide, size = _HEADER.unpack_from(payload, at)
         at += _HEADER.size
         planes = np.frombuffer(_CODEC.decompress(payload[at : at + size], width * length), np.uint8)
-        narrow = np.zeros((length, 8), np.uint8)
+        narrow = np.zeros((length, 1 << max(width - 1, 0).bit_length()), np.uint8)
         for byte, plane in enumerate(planes.reshape(width, length)):
             narrow[:, byte] = plane
-        column = narrow.ravel().view("<f8" if kind == b"f" else "<i8")
-        if kind == b"i":
-            column -= 1
+        column = narrow.ravel().view(f"<{kind.decode()}{narrow.shape[1]}")
+        if kind == b"u":
+            column = np.subtract(column, 1, dtype=np.int64, casting="unsafe")
+        if wide:
             column[column < 0] = np.frombuffer(payload, "<i8", wide, at + size)
         columns.append(column)
         at += size + 8 * wide
@@ -93,9 +94,9 @@ def unpack(payload: bytes) -> list[np.ndarray]:
 def deal(shards: np.ndarray, topic: int, sender: int, *columns: np.ndarray) -> Iterator[Parcel]:
     """One parcel for each shard, with the rows that go there in their present order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, end in pairwise(run_offsets(shards[order])):
-        rows = order[start:end]
-        yield Parcel(int(shards[rows[0]]), topic, sender, pack(*(column[rows] for column in columns)))
+    shards, *columns = (column[order] for column in (shards, *columns))
+    for start, end in pairwise(run_offsets(shards).tolist()):
+        yield Parcel(int(shards[start]), topic, sender, pack(*(column[start:end] for column in columns)))
 
 
 def concatenated(tables: Iterable[Iterable[np.ndarray]], width: int) -> list[np.ndarray]:
