@@ -7,12 +7,12 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparehouse.functions.text import using
 from sparehouse.llm.documents import (
     DOCUMENT,
     broadcast_if_small,
     covered,
     keyed_texts,
-    let,
     merge_spans,
     spans_or_none,
     with_findings,
@@ -82,7 +82,7 @@ def windows_of(benchmark: DataFrame, window: int) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - window + 1, F.lit(1)))
         return F.when(F.size(terms) > 0, F.transform(starts, lambda start: F.slice(terms, start, window)))
 
-    cut = F.explode(let(F.transform(words(F.col("text"), TERM), _term), slices)).alias("terms")
+    cut = F.explode(using(F.transform(words(F.col("text"), TERM), _term), slices)).alias("terms")
     return benchmark.select(F.col("item_id").cast("string"), cut).withColumn("phrase", F.xxhash64("terms")).distinct()
 
 

@@ -8,6 +8,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparehouse.functions.text import using
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE_SPACE}]+"
 
@@ -37,11 +39,6 @@ def words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, even where `body` uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
@@ -118,7 +115,7 @@ def between_spans(items: Column, spans: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(array))
         return F.zip_with(starts, ends, lambda start, end: F.slice(array, start + 1, end - start))
 
-    return let(items, gaps)
+    return using(items, gaps)
 
 
 def _with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparehouse.functions.text import using
 from sparehouse.llm.documents import (
     DOCUMENT,
     between_spans,
     covered,
     keyed_texts,
-    let,
     merge_spans,
     spans_or_none,
     with_findings,
@@ -74,4 +74,4 @@ def _windows(text: Column, size: int) -> Column:
         slices = F.transform(lines, lambda _, first: F.slice(lines, first + 1, size))
         return F.transform(F.filter(slices, lambda members: F.size(members) == size), described)
 
-    return let(F.filter(F.transform(F.split(text, "\n"), numbered), lambda line: line["line"] != ""), windows)
+    return using(F.filter(F.transform(F.split(text, "\n"), numbered), lambda line: line["line"] != ""), windows)

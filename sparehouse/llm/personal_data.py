@@ -15,11 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparehouse.functions.text import using
 from sparehouse.llm.documents import (
     DOCUMENT,
     between_spans,
     keyed_texts,
-    let,
     merge_spans,
     spans_or_none,
     with_findings,
@@ -148,9 +148,9 @@ def _matches(docs: DataFrame) -> DataFrame:
 
         def located(values: Column) -> Column:
             gaps = F.when(F.size(values) > 0, F.split(text, detector.pattern))
-            return let(gaps, lambda bound: with_gaps(values, bound))
+            return using(gaps, lambda bound: with_gaps(values, bound))
 
-        return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), located)
+        return using(F.regexp_extract_all(text, F.lit(detector.pattern), 0), located)
 
     by_hint: dict[str, list[Column]] = {}
     for number, detector in enumerate(DETECTORS):

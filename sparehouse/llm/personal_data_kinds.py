@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparehouse.llm.documents import let, total
+from sparehouse.functions.text import using
+from sparehouse.llm.documents import total
 
 # Gazetteers. Each is a list of alternatives for a pattern.
 MAIL_PROVIDERS = "aol|gmail|gmx|hotmail|icloud|orange|outlook|proton|protonmail|yahoo"
@@ -61,7 +62,7 @@ def _passes_luhn(value: Column) -> Column:
         checksum = total(F.transform(F.split(F.reverse(digits), ""), weighted))
         return F.when(F.length(digits).between(14, 19), checksum % 10 == 0).otherwise(False)
 
-    return let(_digits(value), passes)
+    return using(_digits(value), passes)
 
 
 def _passes_mod_97(value: Column) -> Column:

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.llm.documents import WORD, let, total, with_fields, words
+from sparehouse.functions.text import using
+from sparehouse.llm.documents import WORD, total, with_fields, words
 from sparehouse.operators.frames import named
 
 SYMBOL = "[#*$%&|<>]"
@@ -108,7 +109,7 @@ def clean_lines(docs: DataFrame, rules: LineRules | None = None) -> DataFrame:
             (lost / F.greatest(characters(lines), F.lit(1))).alias("lost_share"),
         )
 
-    cleaned = with_fields(docs, let(F.transform(_lines(F.col("text")), judged), outcome))
+    cleaned = with_fields(docs, using(F.transform(_lines(F.col("text")), judged), outcome))
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     return cleaned.withColumn("kept", has_words & (F.col("lost_share") <= rules.max_lost_share))
 
@@ -127,13 +128,13 @@ def with_text_statistics(docs: DataFrame, min_words: int = 50, max_repeated_perc
             "n_words": F.size(text_words),
             "word_chars": F.length(F.concat_ws("", text_words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(filled_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+            "n_dup_lines": using(filled_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             "n_repeat_words": _repeated_words(text_words, 3),
         }
         return F.struct(*named(**{name: count.cast("long") for name, count in counts.items()}))
 
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
-    counted = with_fields(docs, let(words(text), statistics))
+    counted = with_fields(docs, using(words(text), statistics))
     return counted.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
 
 
@@ -165,7 +166,7 @@ def _ties(items: Column, key: Callable[[Column], Column]) -> Column:
     def tied(ordered: Column) -> Column:
         return F.filter(ordered, lambda item, at: key(item).isin(*[key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-    return let(F.sort_array(items), tied)
+    return using(F.sort_array(items), tied)
 
 
 def _lines(text: Column) -> Column:
@@ -175,7 +176,7 @@ def _lines(text: Column) -> Column:
 def _is_dense(line: Column, pattern: str, max_per_word: float) -> Column:
     """Whether a pattern occurs repeatedly, and more often than the line's words allow."""
     allowed = max_per_word * F.regexp_count(line, F.lit(WORD))
-    return let(F.regexp_count(line, F.lit(pattern)), lambda count: (count > 1) & (count > allowed))
+    return using(F.regexp_count(line, F.lit(pattern)), lambda count: (count > 1) & (count > allowed))
 
 
 def _any_of(phrases: Iterable[str]) -> str:

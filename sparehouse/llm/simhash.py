@@ -115,7 +115,7 @@ def _tiles(distinct: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
     spreads the fingerprints.
     """
     buckets = F.transform(F.lit(masks), lambda mask: F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)))
-    placed = distinct.select("fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(buckets).alias("bucket"))
+    placed = distinct.withColumn("ones", F.bit_count("fingerprint")).withColumn("bucket", F.explode(buckets))
     bucket = Window.partitionBy("bucket")
     histogram = (
         placed.groupBy("bucket", "ones")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.llm.arrays import Words, chunks, expand, mix, run_offsets, sliding, whole_groups
+from sparehouse.functions.text import using
 from sparehouse.llm.documents import (
     DOCUMENT,
     WHITE_SPACE,
@@ -24,7 +25,6 @@ from sparehouse.llm.documents import (
     broadcast_if_small,
     covered,
     keyed_texts,
-    let,
     merge_spans,
     spans_or_none,
     with_findings,
@@ -143,7 +143,7 @@ def _with_text(passages: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
         text = F.array_join(F.slice(text_words, passage["start"] + 1, passage["length"]), " ")
         return passage.withField("text", text)
 
-    cut = let(words(F.col("text")), lambda found: F.transform("wanted", lambda passage: filled(passage, found)))
+    cut = using(words(F.col("text")), lambda found: F.transform("wanted", lambda passage: filled(passage, found)))
     return needed.join(wanted, DOCUMENT).select(*DOCUMENT, F.inline(cut))
 
 

@@ -45,11 +45,13 @@ def assert_matches_brute_force(spark, documents, window, **options):
         (doc_id, [word for at, word in enumerate(split_words(text)) if at not in removed], len(removed))
         for (doc_id, text), removed in zip(documents, removed_by_brute_force(documents, window), strict=True)
     ]
-    assert in_order((row.doc_id, split_words(row.text), row.n_removed) for row in result.collect()) == in_order(expected)
+    found = [(row.doc_id, split_words(row.text), row.n_removed) for row in result.collect()]
+    assert in_order(found) == in_order(expected)
 
 
 def block_of(*passages):
-    return ReferenceBlock(Words.of(pa.array([text for _, text in passages])), np.array([owner for owner, _ in passages]))
+    owners, texts = zip(*passages, strict=True)
+    return ReferenceBlock(Words.of(pa.array(texts)), np.array(owners))
 
 
 def test_the_parse_is_greedy_and_uses_only_earlier_documents():
