@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparehouse.vocabulary import UNKNOWN_KEY
+
 # The last closed trading day. No job asks the clock for it, so any run can be repeated.
 DEFAULT_REPORT_DATE = date(2026, 9, 30)
 
@@ -25,6 +27,11 @@ def key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def month_column(date_key: str) -> str:
+    """The name of the YYYYMM column by which a stored table is partitioned, given that of its date key."""
+    return date_key.replace("date_key", "month_key")
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of days with both ends included. It is empty if `last` comes before `first`."""
@@ -44,6 +51,13 @@ class Period:
         """Whether a date key column lies in the period, as a filter that reaches the table scan."""
         return F.col(column).between(key_of(self.first), key_of(self.last))
 
+    def rows_of(self, rows: DataFrame, date_key: str) -> DataFrame:
+        """The rows whose date key lies in the period. Of a table stored by month, other months are not opened."""
+        if (month := month_column(date_key)) in rows.columns:
+            is_touched = F.col(month).between(key_of(self.first) // 100, key_of(self.last) // 100)
+            rows = rows.where(is_touched | (F.col(month) == UNKNOWN_KEY))
+        return rows.where(self.holds_key(date_key))
+
     def month_starts(self) -> list[date]:
         """The first day of every month that the period touches."""
         months = (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
@@ -82,6 +96,11 @@ class Project:
         """The trailing twelve months."""
         return Period.trailing_year(self.report_date)
 
+    @property
+    def looks_back(self) -> bool:
+        """Whether the report is about a day before the last closed one, so that later documents must be ignored."""
+        return self.report_date < DEFAULT_REPORT_DATE
+
     @property
     def report_time(self) -> datetime:
         """When the report on that day is read: at noon of the next."""

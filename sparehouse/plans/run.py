@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import Future
+from dataclasses import replace
 from threading import RLock
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparehouse.operators.constraints import assert_primary_key
 from sparehouse.plans.project import Project
 from sparehouse.plans.scratch import materialize, scratch_path
-from sparehouse.plans.tables import Setting, Table
+from sparehouse.plans.tables import RUN, Setting, Table
 from sparehouse.plans.threads import map_concurrently
 from sparehouse.session import apply_defaults
 from sparehouse.sources.warehouse import Warehouse
@@ -43,10 +44,20 @@ class Run:
             self._warehouse_dir = self._warehouse_dir or scratch_path(self.spark, "warehouse")
         return Warehouse(self.spark, self._warehouse_dir)
 
+    @property
+    def project_with_warehouse(self) -> Project:
+        """The project, naming this run's warehouse even if that is a throw-away one, so that other jobs can use it."""
+        return replace(self.project, warehouse_dir=self.warehouse.root)
+
+    def reading(self, layer: str, *shared: Table) -> Run:
+        """A further run that reads a layer as this one has published it, and takes over the `shared` tables."""
+        project = replace(self.project_with_warehouse, stored_layers=(*self.project.stored_layers, layer))
+        return Run(self.spark, project, dict(zip(shared, self.get_all(*shared), strict=True)))
+
     def get(self, wanted: Table | Setting) -> Any:
         """The table's rows. The first caller builds them and all others wait for that result."""
         if isinstance(wanted, Setting):
-            return getattr(self, wanted.name)
+            return self if wanted is RUN else getattr(self, wanted.name)
         mine: Future = Future()
         with self._lock:
             result = self._results.setdefault(wanted, mine)
@@ -99,4 +110,4 @@ class Run:
             if table.check:
                 table.check(written, *self.get_all(*table.inputs))
 
-        return self.warehouse.replace(table.stored_as, rows, check=check)
+        return self.warehouse.replace(table.stored_as, rows, check=check, partition_by=table.partition_by)

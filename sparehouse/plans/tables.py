@@ -15,6 +15,7 @@ class Table:
     stored_as: the warehouse table, like 'clean/clean_parts', that holds these columns once published.
     key: the columns that identify a row; they are checked before the table is published.
     check: a further test before publishing. It gets the written rows and the inputs, and raises.
+    partition_by: the column whose values each get a folder of their own when the table is published.
     """
 
     build: Callable[..., Any]
@@ -23,6 +24,7 @@ class Table:
     stored_as: str | None = None
     key: Sequence[str] = ()
     check: Callable[..., None] | None = None
+    partition_by: str | None = None
 
     def __call__(self, *inputs: Any) -> Any:
         return self.build(*inputs)
@@ -48,10 +50,16 @@ class Setting:
 SPARK = Setting("spark")
 PROJECT = Setting("project")
 WAREHOUSE = Setting("warehouse")
+# For a table that needs one of its inputs only now and then, and asks for it itself.
+RUN = Setting("run")
 
 
 def table(
-    *inputs: Table | Setting, keep: bool = False, stored_as: str | None = None, key: Sequence[str] = ()
+    *inputs: Table | Setting,
+    keep: bool = False,
+    stored_as: str | None = None,
+    key: Sequence[str] = (),
+    partition_by: str | None = None,
 ) -> Callable[[Callable[..., Any]], Table]:
     """Declare the decorated function as a table whose arguments are `inputs`, in order."""
-    return lambda build: Table(build, inputs, keep, stored_as, key)
+    return lambda build: Table(build, inputs, keep, stored_as, key, partition_by=partition_by)

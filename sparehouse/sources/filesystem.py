@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,7 @@ class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,12 +20,12 @@ class Location:
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
-
-    def size(self) -> int:
-        """The number of entries in this folder, which is much quicker to learn than their names."""
-        return len(self._entries())
+        """The sorted names in this folder; none if it does not exist. They are fetched in one piece."""
+        if not self.exists():
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def has_matches(self) -> bool:
         """Whether the path, taken as a glob, matches anything."""
@@ -52,6 +53,3 @@ class Location:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
         return lambda: self._files.delete(self._path, True)
-
-    def _entries(self) -> Sequence:
-        return self._files.listStatus(self._path) if self.exists() else []

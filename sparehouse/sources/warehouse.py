@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -50,17 +51,19 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def replace(self, name: str, rows: DataFrame, tag: str = "", check: Check | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, tag: str = "", check: Check | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Make `rows` the table's content, unless `check` raises on the written rows; return those."""
-        return self._write(name, rows, "replace", tag, check)
+        return self._write(name, rows, "replace", tag, check, partition_by)
 
     def append(self, name: str, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add `rows` to the table and return them as written."""
-        return self._write(name, rows, "append", tag, None)
+        return self._write(name, rows, "append", tag)
 
     def replace_part(self, name: str, rows: DataFrame, tag: str) -> DataFrame:
         """Put `rows` in place of those that were written with `tag`, leaving all others; return them."""
-        return self._write(name, rows, "part", tag, None)
+        return self._write(name, rows, "part", tag)
 
     def read(self, name: str, tag: str | None = None) -> DataFrame:
         """The table's rows, or only those written with `tag`."""
@@ -71,10 +74,18 @@ class Warehouse:
 
     def read_if_present(self, name: str, tag: str | None = None) -> DataFrame | None:
         """Like `read`, but None if nothing was published."""
-        commits = [commit for commit in self._current(name) if tag in (None, commit.tag)]
-        folders = [f"{self.root}/{name}/{commit.folder}" for commit in commits]
+        folders = self.folders(name, tag)
         return self.spark.read.parquet(*folders) if folders else None
 
+    def folders(self, name: str, tag: str | None = None) -> list[str]:
+        """The folders that hold the table's rows, or only those written with `tag`."""
+        return [f"{self.root}/{name}/{commit.folder}" for commit in self._current(name) if tag in (None, commit.tag)]
+
+    def write_report(self, name: str, markdown: str) -> None:
+        """Add a document to the `reports` folder, under a name that ends in the time of writing."""
+        path = f"{self.root}/reports/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.md"
+        Location(self.spark, path).create_file(markdown)
+
     def tags(self, name: str) -> list[str]:
         """The tags of the writes that make up the table, oldest first; none if there is no such table."""
         return [commit.tag for commit in self._current(name)]
@@ -85,14 +96,19 @@ class Warehouse:
         folders = Location(self.spark, f"{self.root}/{name}").names()
         return [f"{self.root}/{name}/{folder}" for folder in folders if folder not in in_use]
 
-    def _write(self, name: str, rows: DataFrame, mode: str, tag: str, check: Check | None) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, mode: str, tag: str, check: Check | None = None, partition: str | None = None
+    ) -> DataFrame:
         folder = uuid4().hex
         path = f"{self.root}/{name}/{folder}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition)
+        if partition and not Location(self.spark, f"{path}/{partition}=*").has_matches():
+            # Without rows there is no partition, and so no file to tell readers the columns.
+            rows.limit(0).write.parquet(path, mode="append")
         written = self.spark.read.schema(rows.schema).parquet(path)
         if check:
             check(written)
-        number = Location(self.spark, f"{self.root}/{name}/_commits").size() + 1
+        number = len(Location(self.spark, f"{self.root}/{name}/_commits").names()) + 1
         marker = ".".join(_Commit(f"{number:08d}", mode, tag, folder))
         Location(self.spark, f"{self.root}/{name}/_commits/{marker}").create_file()
         return written
