@@ -139,7 +139,9 @@ def ingest_external_feeds(spark: SparkSession, project: Project | str) -> DataFr
     def refresh(target: Table) -> None:
         rows = run.get(target)
         may_be_empty = target in (weather_alerts, alert_quarantine)
-        if may_be_empty or not run.warehouse.tags(target.stored_as) or not rows.isEmpty():
+        # The national price that is borrowed from the economic feed is no sign of life from the fuel feed.
+        own_rows = rows.where("source = 'fuel'") if target is fuel_prices else rows
+        if may_be_empty or not run.warehouse.tags(target.stored_as) or not own_rows.isEmpty():
             run.warehouse.replace(target.stored_as, rows)
 
     map_concurrently(spark, refresh, [economic_indicators, fuel_prices, storm_events, weather_alerts, alert_quarantine])

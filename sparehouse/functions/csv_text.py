@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from sparehouse.functions.text import matches, using
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = f'(?:"{_INSIDE_QUOTES}"?+)?+'
+_FIELD = f"{_QUOTED}[^,]*+"
+_RECORD = rf"(?=[^\r\n]){_QUOTED}[^,\r\n]*+(?:,{_QUOTED}[^,\r\n]*+)*+"
 
 
 def csv_records(content: Column | str) -> Column:
@@ -29,7 +30,7 @@ def after_header(records: Column) -> Column:
 def csv_fields(record: Column | str) -> Column:
     """The fields of one record, with quoting undone."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, _unquoted)
+    return F.when(F.contains(record, F.lit('"')), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:

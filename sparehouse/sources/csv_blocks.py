@@ -1,39 +1,109 @@
-"""Cutting a very large CSV file into records with many tasks, although its values may hold line breaks.
+"""Cutting CSV files of any size into records with many tasks, although values may hold line breaks.
 
-The file is read as lines, block by block. A line continues a record if an odd number of quotes comes
-before it in the file, which is a running total like any other.
+Files are read as lines, block by block. Whether a line starts inside a quoted value depends on all lines before it,
+but there are only two possibilities. So each slice of a file is worked out for both, which the columns here hold as
+arrays of two: first for a start outside quotes, then for a start inside. A summary with one row per slice then
+settles which of the two is true.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparehouse.functions.csv_text import ends_inside_quotes
-from sparehouse.operators.ordered import running_total
-from sparehouse.plans.scratch import materialize
+from sparehouse.functions.text import or_else
+from sparehouse.operators.frames import named
+from sparehouse.operators.joins import matched
+from sparehouse.plans.scratch import Keep
 
+FILE_PATTERN = "*.{csv,csv.gz}"
 
-def records_of_lines(lines: DataFrame) -> DataFrame | None:
-    """From lines (`file_path`, `block`, `line`, `value`) to each `record` and its `number` in its file.
+SLICE = ["file_path", "block", "part"]
+LINES_PER_SLICE = 1_000_000
 
-    It is None if a quote stands in the middle of an unquoted value, because counting quotes then misleads.
-    """
 
-    def so_far(rows: DataFrame, amount: str, name: str) -> DataFrame:
-        totals = running_total(rows, ["file_path"], F.col("line"), F.expr(amount), name, slices=F.col("block"))
-        return materialize(totals, "csv-lines")
+def read_lines(spark: SparkSession, path: str, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The lines of a folder's files, which are read once, and the slices that they were cut into.
+
+    A line has `file_path`, `line_number`, `value`, `starts_inside`, `ends_inside` and its record's `number` in the
+    file. A slice has `file_path`, the `records` that start in it, and whether it `ends_file_inside` quotes.
+    """
+    lines = keep(_lines_for_both_starts(spark, path))
+    slices = keep(_settled_slices(lines))
+    placed = matched(lines, slices, SLICE).selectExpr(
+        "file_path",
+        "lines_before + place AS line_number",
+        "value",
+        "starts[start] AS starts_inside",
+        "ends[int(starts[start])] AS ends_inside",
+        "records_before + numbers[start] AS number",
+    )
+    return placed, slices
 
-    counted = so_far(lines.withColumn("quotes", F.regexp_count("value", F.lit('"'))), "quotes", "all_quotes")
-    states = ("(all_quotes - quotes) % 2 = 1 AS starts_inside", "all_quotes % 2 = 1 AS ends_inside")
-    placed = counted.selectExpr(*lines.columns, *states).where(r"starts_inside OR value NOT IN ('', '\r')")
-    from_opening_quote = F.expr("""if(starts_inside, '"' || value, value)""")
-    if not placed.where(ends_inside_quotes(from_opening_quote) != F.col("ends_inside")).isEmpty():
-        return None
 
-    numbered = so_far(placed, "int(NOT starts_inside)", "number")
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """Each `record` with its `file_path` and `number`. Lines may end in LF or CRLF, and empty ones are skipped."""
     is_piece = F.expr("starts_inside OR ends_inside")
-    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n")
-    whole = numbered.where(~is_piece).select("file_path", "number", "value")
-    records = whole.union(numbered.where(is_piece).groupBy("file_path", "number").agg(rejoined))
-    return records.select("file_path", "number", F.regexp_replace("value", r"\r\z", "").alias("record"))
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "value")))["value"], "\n")
+    whole = lines.where(~is_piece & _is_filled()).select("file_path", "number", "value")
+    records = whole.union(lines.where(is_piece).groupBy("file_path", "number").agg(rejoined))
+    record = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return records.select("file_path", "number", record.alias("record"))
+
+
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """Each file's `file_sha256`: a digest of the hashes of its numbered lines, so that no task needs the whole file."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_number", "value")) for half in (0, 1)]
+    return lines.groupBy("file_path").agg(F.sha2(F.concat_ws(",", F.count("*"), *halves), 256).alias("file_sha256"))
+
+
+def _is_filled() -> Column:
+    return ~F.col("value").isin("", "\r")
+
+
+def _before(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_starts(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """From how each row `ends` for either start of its own, to how it `starts` for either start of its group.
+
+    A row keeps the state, flips it, or ends the same way whatever came before, as one with a stray quote does.
+    """
+    flipped = rows.withColumn("flipped", F.expr("count_if(ends[0] AND NOT ends[1])").over(_before(order)) % 2 == 1)
+    reset = F.last(F.expr("if(ends[0] = ends[1], ends[0] != flipped, NULL)"), ignorenulls=True).over(_before(order))
+    starts = F.array(*[or_else("reset", inside) != F.col("flipped") for inside in (False, True)])
+    return flipped.withColumn("reset", reset).withColumn("starts", starts).drop("flipped", "reset")
+
+
+def _lines_for_both_starts(spark: SparkSession, path: str) -> DataFrame:
+    value = F.col("value")
+    quoted = F.array(ends_inside_quotes(value), ends_inside_quotes(F.concat(F.lit('"'), value)))
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter=FILE_PATTERN).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line", "value"
+    )
+    sliced = text.withColumn("part", F.expr(f"line DIV {LINES_PER_SLICE}"))
+    order = Window.partitionBy(SLICE).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    ends = F.when(value.contains('"'), quoted).otherwise(F.lit([False, True]))
+    numbers = [F.count_if(~F.col("starts")[start] & _is_filled()).over(order) for start in (0, 1)]
+    counted = {"place": F.row_number().over(order), "numbers": F.array(*numbers)}
+    return _with_starts(sliced.withColumn("ends", ends), order).withColumns(counted).drop("line")
+
+
+def _settled_slices(lines: DataFrame) -> DataFrame:
+    summary = named(
+        ends=F.array(*[F.expr(f"max_by(ends[int(starts[{start}])], place)") for start in (0, 1)]),
+        counts=F.expr("array(max(numbers[0]), max(numbers[1]))"),
+        lines=F.count("*"),
+    )
+    order = Window.partitionBy("file_path").orderBy("block", "part")
+    slices = _with_starts(lines.groupBy(SLICE).agg(*summary), order).withColumn("start", F.expr("int(starts[0])"))
+    records = F.expr("counts[start]")
+    settled = named(
+        records=records,
+        records_before=or_else(F.sum(records).over(_before(order)), 0),
+        lines_before=or_else(F.sum("lines").over(_before(order)), 0),
+        ends_file_inside=F.expr("ends[start]") & F.lead("block").over(order).isNull(),
+    )
+    return slices.select(*SLICE, "start", *settled)

@@ -1,109 +1,76 @@
 """Landing large CSV exports as raw tables, with every value and the order of the rows intact.
 
-An export is a folder of files with the same header, in the order of their names. Values may contain
-line breaks, so Spark's CSV reader takes one task per file. Files too large for that are read in blocks.
+An export is a folder of files with the same header, in the order of their names. Files of every size are
+parsed by the same rules, and by many tasks unless they are gzipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparehouse.functions.csv_text import column_names
+from sparehouse.functions.csv_text import column_names, csv_fields, csv_records
 from sparehouse.functions.text import or_else
+from sparehouse.operators.constraints import ConstraintViolation, assert_none
 from sparehouse.operators.frames import named, union_all
 from sparehouse.operators.joins import matched
 from sparehouse.operators.ordered import running_total, slices_by_rank
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
-from sparehouse.plans.scratch import materialize
-from sparehouse.plans.threads import map_concurrently
-from sparehouse.sources.csv_blocks import records_of_lines
+from sparehouse.plans.scratch import Keep, materialize, working_tables
+from sparehouse.plans.threads import concurrently, map_concurrently
+from sparehouse.sources.csv_blocks import FILE_PATTERN, fingerprints, read_lines, records_of_lines
 from sparehouse.sources.filesystem import Location
 from sparehouse.sources.load_log import Load, file_columns
 from sparehouse.sources.registry import FOLDER_DELIVERIES, Delivery, in_group
 from sparehouse.sources.warehouse import Warehouse
 
-FILE_PATTERN = "*.{csv,csv.gz}"
 
-# Standard CSV: quotes are doubled, nothing is trimmed, and only an empty field is null.
-CSV_OPTIONS = {"multiLine": "true", "escape": '"', "mode": "PERMISSIVE", "pathGlobFilter": FILE_PATTERN}
+def read_text_csv(spark: SparkSession, path: str, keep: Keep = materialize) -> tuple[DataFrame, DataFrame]:
+    """The records of a folder of CSV files as text, and each file's `rows_read`, `source_headers` and fingerprint.
 
-# Up to this size one task reads a file and hashes it. A larger one is identified by its path and time alone.
-MAX_WHOLE_FILE_BYTES = 512 * 1024**2
-
-
-def _header_names(cells: Sequence[str]) -> Column:
-    return column_names(F.array(*[or_else(cell, "") for cell in cells]))
-
-
-def _text_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=FILE_PATTERN).where(chosen)
-    place = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start AS block")
-    return text.selectExpr(*place, "monotonically_increasing_id() AS line", "value")
-
-
-def _list_files(spark: SparkSession, path: str) -> set[Row]:
-    """Each file's path and size, and the characters that end its first line."""
-    first_blocks = _text_lines(spark, path, F.expr("_metadata.file_block_start = 0"))
-    line_end = F.min_by(F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n"), "line")
-    return set(first_blocks.groupBy("file_path", "file_size").agg(line_end.alias("line_end")).collect())
-
-
-def _read_whole(spark: SparkSession, path: str, chosen: Column, schema: str, line_end: str) -> DataFrame:
-    """Spark is told how lines end. Left to find out, it would also rewrite the line breaks inside values."""
-    rows = spark.read.options(**CSV_OPTIONS, lineSep=line_end).schema(schema).csv(path).where(chosen)
-    return rows.selectExpr("*", "_metadata.file_path AS _source_file", "monotonically_increasing_id() AS _line")
-
-
-def _read_in_blocks(spark: SparkSession, path: str, chosen: Column, schema: str) -> DataFrame | None:
-    records = records_of_lines(_text_lines(spark, path, chosen))
-    if records is None:
-        return None
-    parsed = records.withColumn("fields", F.from_csv("record", schema, CSV_OPTIONS))
-    return parsed.selectExpr("fields.*", "file_path AS _source_file", "number AS _line")
-
-
-def _lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """All records, headers included, with their file and an id that rises by one within it."""
-    schema = ", ".join(f"`{name}` string" for name in names)
-    files = _list_files(spark, path)
-
-    def among(some: set[Row]) -> Column:
-        return F.lit(True) if some == files else F.col("_metadata.file_path").isin([file.file_path for file in some])
+    Records have `_source_file` and a gapless `_row_number`; short ones are padded and long ones cut. It is an
+    error if a file ends inside quotes or if the headers differ.
+    """
+    lines, slices = read_lines(spark, path, keep)
+    records = records_of_lines(lines)
+    files = keep(_describe_files(lines, slices, records.where("number = 1")))
+    order = F.col("file_path")
+    names, by_rank, _ = concurrently(
+        spark,
+        lambda: _common_names(files),
+        lambda: slices_by_rank(files, order),
+        lambda: assert_none(files.where("problem IS NOT NULL").select("file_path", "problem"), "a file is damaged"),
+    )
+    ends = running_total(files, [], order, "rows_read", "last_row", by_rank)
+    starts = ends.selectExpr("file_path", "last_row - rows_read AS rows_before")
+    split = matched(records.where("number > 1"), starts, "file_path").withColumn("fields", csv_fields("record"))
+    values = [f"nullif(get(fields, {place}), '') AS `{name}`" for place, name in enumerate(names)]
+    return split.selectExpr(*values, "file_path AS _source_file", "rows_before + number - 1 AS _row_number"), files
 
-    large = {file for file in files if file.file_size > MAX_WHOLE_FILE_BYTES and file.file_path.endswith(".csv")}
-    split = _read_in_blocks(spark, path, among(large), schema) if large else None
-    parts, remaining = ([], files) if split is None else ([split], files - large)
-    for line_end in {file.line_end for file in remaining}:
-        alike = {file for file in remaining if file.line_end == line_end}
-        parts.append(_read_whole(spark, path, among(alike), schema, line_end))
-    values = [f"nullif(`{name}`, '') AS `{name}`" for name in names]
-    return union_all(parts).selectExpr(*values, "_source_file", "_line")
 
+def _describe_files(lines: DataFrame, slices: DataFrame, headers: DataFrame) -> DataFrame:
+    header = F.max("record")
+    problem = F.when(F.bool_or("ends_file_inside"), "it ends inside quotes").when(
+        F.array_size(csv_records(header)) > 1, "its lines end in neither LF nor CRLF"
+    )
+    findings = named(
+        rows_read=F.greatest(F.sum("records") - 1, F.lit(0)),
+        source_headers=csv_fields(header),
+        file_sha256=F.max("file_sha256"),
+        problem=problem,
+    )
+    return union_all([slices, headers, fingerprints(lines)]).groupBy("file_path").agg(*findings)
 
-def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The records of a folder of CSV files as text, and each file's `rows_read`.
 
-    Records have `_source_file` and a gapless `_row_number`; short ones are padded and long ones cut.
-    A first pass notes where each file's ids start, and the rows are then numbered without being sorted.
-    """
-    untitled = spark.read.options(**CSV_OPTIONS).csv(path)
-    names = untitled.select(_header_names(untitled.columns)).first()[0]
-    lines = _lines(spark, path, names)
-    counts = named(_header_line=F.min("_line"), rows_read=F.count("*") - 1)
-    files = materialize(lines.groupBy("_source_file").agg(*counts), "csv-files")
-    order = F.col("_source_file")
-    ends = running_total(files, [], order, "rows_read", "last_row", slices_by_rank(files, order))
-    starts = ends.selectExpr("_source_file", "_header_line", "last_row - rows_read AS _rows_before")
-
-    other_header = F.raise_error(F.concat(F.lit("the files have different headers, such as "), "_source_file"))
-    is_record = F.when(F.expr("_line != _header_line"), True).when(_header_names(names) == F.lit(names), False)
-    records = matched(lines, starts, "_source_file").where(is_record.otherwise(other_header))
-    numbered = records.withColumn("_row_number", F.expr("_rows_before + _line - _header_line"))
-    return numbered.select(*names, "_source_file", "_row_number"), files.select("_source_file", "rows_read")
+def _common_names(files: DataFrame) -> list[str]:
+    names = column_names(F.col("source_headers"))
+    lowest, highest = files.agg(F.min(names), F.max(names)).first()
+    if lowest is None or lowest != highest:
+        raise ConstraintViolation(f"the files need one header, but have {lowest} and {highest}")
+    return lowest
 
 
 def land_exports(
@@ -117,13 +84,15 @@ def land_exports(
 
     def load_export(delivery: Delivery) -> DataFrame:
         path = f"{folder}/{delivery.dataset}"
-        has_files = Location(warehouse.spark, f"{path}/{FILE_PATTERN}").has_matches()
-        return load.log(_land_export(load, delivery, path) if has_files else load.skipped([delivery]))
+        if not Location(warehouse.spark, f"{path}/{FILE_PATTERN}").has_matches():
+            return load.log(load.skipped([delivery]))
+        with working_tables(warehouse.spark, "csv") as keep:
+            return load.log(_land_export(load, delivery, path, keep))
 
     return union_all(map_concurrently(warehouse.spark, load_export, in_group(deliveries, group)))
 
 
-def _land_export(load: Load, delivery: Delivery, path: str) -> DataFrame:
+def _land_export(load: Load, delivery: Delivery, path: str, keep: Keep) -> DataFrame:
     spark = load.warehouse.spark
     described = named(
         source_group=F.lit(delivery.group),
@@ -135,20 +104,18 @@ def _land_export(load: Load, delivery: Delivery, path: str) -> DataFrame:
     started = load.log(files.select(*described, F.lit("running").alias("status")))
     try:
         earlier = set(load.stored_columns(delivery.dataset))
-        records, counts = read_text_csv(spark, path)
-        load.land(delivery.dataset, records, counts.agg(F.sum("rows_read")).first()[0])
+        records, parsed = read_text_csv(spark, path, keep)
+        load.land(delivery.dataset, records, parsed.agg(F.sum("rows_read")).first()[0])
     except Exception as error:
         return started.withColumns({"status": F.lit("failed"), "note": F.lit(str(error))})
 
     names = file_columns(records)
     added, missing = (set(names) - earlier, earlier - set(names)) if earlier else ((), ())
-    is_small = F.col("length") <= MAX_WHOLE_FILE_BYTES
-    hashed = files.where(is_small).select(*described, F.sha2("content", 256).alias("file_sha256"))
-    entries = union_all([hashed, files.where(~is_small).select(*described)])
-    return entries.join(counts, F.expr("file_path = _source_file"), "left").withColumns(
+    entries = started.select("source_group", "dataset", "file_path", "retrieved_at")
+    return entries.join(parsed, "file_path", "left").withColumns(
         {
             "status": F.lit("warning" if added or missing else "ok"),
-            "rows_loaded": F.col("rows_read"),
+            **dict.fromkeys(("rows_read", "rows_loaded"), or_else("rows_read", 0)),
             "columns": F.lit(names),
             "added_columns": F.lit(",".join(sorted(added))),
             "missing_columns": F.lit(",".join(sorted(missing))),

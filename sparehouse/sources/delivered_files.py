@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparehouse.functions.csv_text import after_header, column_names, csv_fields, csv_records, ends_inside_quotes
 from sparehouse.functions.text import mapped, present, using
+from sparehouse.operators.duplicates import last_per_group
 from sparehouse.operators.frames import named, union_all
 from sparehouse.operators.joins import lookup
 from sparehouse.plans.project import Project
@@ -60,11 +61,26 @@ def inspect_files(files: DataFrame) -> DataFrame:
     findings = named(
         file_sha256=F.sha2("content", 256),
         columns=F.when(is_sound, F.array_distinct(_header_names())),
+        source_headers=F.when(is_sound, csv_fields(F.get("records", 0))),
         rows_read=F.when(is_sound, F.array_size("records").cast("bigint") - 1),
     )
     return split.withColumn("note", problem).select("feed", "dataset", *ARRIVAL, "note", *findings)
 
 
+def inspect_new_files(files: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Like `inspect_files`, but what the load log says about a file that was sound is not worked out again."""
+    if log is None:
+        return inspect_files(files)
+    findings = ("file_sha256", "columns", "source_headers", "rows_read")
+    sound = log.where("status IN ('ok', 'warning')").select(*ARRIVAL, *findings, "logged_at")
+    logged = last_per_group(sound, ARRIVAL, "logged_at").drop("logged_at")
+    known = files.select("feed", "dataset", *ARRIVAL).join(logged, list(ARRIVAL))
+    # The earliest new arrival is a filter that reaches the scan, so the contents of old files are not even read.
+    since = files.join(logged, list(ARRIVAL), "left_anti").agg(F.min("retrieved_at").cast("string")).first()[0]
+    recent = files.where(F.col("retrieved_at") >= F.lit(since).cast("timestamp_ntz"))
+    return union_all([inspect_files(recent.join(logged, list(ARRIVAL), "left_anti")), known])
+
+
 def table_layouts(files: DataFrame) -> DataFrame:
     """Per dataset: its last sound file, and as `known` each column with the first file that had it."""
     cells = files.select("dataset", F.struct(*ARRIVAL).alias("arrival"), F.posexplode("columns").alias("place", "name"))
@@ -141,7 +157,7 @@ def load_raw_files(
     files = run.get(raw.landed_files).where(F.col("feed") == group)
     load.log(files.selectExpr("feed AS source_group", "dataset", *ARRIVAL, "'running' AS status"))
 
-    inspected = materialize(inspect_files(files).withColumnRenamed("feed", "source_group"), "files")
+    inspected = materialize(inspect_new_files(files, history).withColumnRenamed("feed", "source_group"), "files")
     seen = inspected if history is None else union_all([inspected, history.where(F.col("source_group") == group)])
     layouts = materialize(table_layouts(seen), "layouts")
 

@@ -51,14 +51,16 @@ def _text_fields(*names: str) -> str:
 def _json_files(files: DataFrame, feed: str, fields: str) -> DataFrame:
     """A feed's files with their parsed `body`, which is null unless the whole text is valid JSON.
 
-    Spark keeps what it has parsed before an error and ignores text after the first value. The content
-    is therefore put in front of a closing field, which is reached only if all before it is well formed.
+    Spark keeps what it has parsed before an error and ignores text after the first value. The content is
+    therefore put in a list before a seal, which comes second only if the content is one well-formed value.
+    The seal is the content's own hash, so the content cannot forge it.
     """
-    wrapped = F.concat(F.lit('{"body": '), "content", F.lit(', "complete": true}'))
+    seal = F.xxhash64("content").cast("string")
+    wrapped = F.concat(F.lit("["), "content", F.lit(', {"seal": "'), seal, F.lit('"}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    document = F.from_json(wrapped, f"body struct<{fields}>, complete boolean", strict)
-    parsed = files.where(F.col("feed") == feed).select(*FILE_COLUMNS, document.alias("document"))
-    return parsed.selectExpr(*FILE_COLUMNS, "if(document.complete, document.body, NULL) AS body")
+    values = F.from_json(wrapped, f"array<struct<{fields}, seal string>>", strict)
+    parsed = files.where(F.col("feed") == feed).select(*FILE_COLUMNS, *named(parsed=values, seal=seal))
+    return parsed.selectExpr(*FILE_COLUMNS, "if(get(parsed, 1).seal = seal, parsed[0], NULL) AS body")
 
 
 def _items(files: DataFrame, parse: Column) -> DataFrame:
@@ -71,7 +73,7 @@ def _items(files: DataFrame, parse: Column) -> DataFrame:
 def indicator_files(files: DataFrame) -> DataFrame:
     """The economic series received, with their descriptions."""
     parsed = _json_files(files, "indicator", f"{_text_fields(*SERIES_FIELDS)}, observations array<string>")
-    return parsed.select(*FILE_COLUMNS, "body.*").withColumnRenamed("observations", "items")
+    return parsed.select(*FILE_COLUMNS, "body.*").drop("seal").withColumnRenamed("observations", "items")
 
 
 @table(raw.landed_files, keep=True)

@@ -9,10 +9,11 @@ from sparehouse.functions.text import mapped, or_else
 from sparehouse.operators.frames import named, union_all
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
-from sparehouse.plans.tables import PROJECT, table
+from sparehouse.plans.tables import PROJECT, WAREHOUSE, table
 from sparehouse.sources import feeds, raw
-from sparehouse.sources.delivered_files import ARRIVAL, file_outcomes, inspect_files, table_layouts
-from sparehouse.sources.load_log import latest_loads
+from sparehouse.sources.delivered_files import ARRIVAL, file_outcomes, inspect_new_files, table_layouts
+from sparehouse.sources.load_log import LOAD_LOG
+from sparehouse.sources.warehouse import Warehouse
 
 RAW_TABLES = {layout.name: extract for layout, extract in raw.EXTRACTS.items()} | {"planner_sheets": raw.planner_sheets}
 
@@ -23,10 +24,10 @@ DAILY = 24
 OVERDUE_INTERVALS = 2
 
 
-@table(raw.landed_files, keep=True)
-def extract_files(files: DataFrame) -> DataFrame:
+@table(raw.landed_files, WAREHOUSE, keep=True)
+def extract_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The CSV files from the branch systems, checked but not loaded."""
-    return inspect_files(files.where("feed = 'extract'"))
+    return inspect_new_files(files.where("feed = 'extract'"), warehouse.read_if_present(LOAD_LOG))
 
 
 @table(*RAW_TABLES.values())
@@ -57,8 +58,3 @@ def freshness(extracts: DataFrame, fetches: DataFrame, tables: DataFrame, projec
 def data_freshness(spark: SparkSession, project: Project | str) -> DataFrame:
     """Show when each dataset last arrived intact, and whether that is too long ago."""
     return Run(spark, project).get(freshness)
-
-
-def latest_load_outcomes(spark: SparkSession, project: Project | str) -> DataFrame:
-    """Show the last entry that the project's warehouse has logged for each dataset."""
-    return latest_loads(Run(spark, project).warehouse).orderBy("dataset")

@@ -19,8 +19,9 @@ LOAD_LOG = "audit/load_log"
 LOG_SCHEMA = (
     "load_id string, source_group string, dataset string, file_path string, retrieved_at timestamp_ntz, "
     "file_sha256 string, status string, rows_read bigint, rows_loaded bigint, columns array<string>, "
-    "added_columns string, missing_columns string, note string, logged_at timestamp_ntz"
+    "source_headers array<string>, added_columns string, missing_columns string, note string, logged_at timestamp_ntz"
 )
+LOAD_STATUSES = ("running", "ok", "warning", "failed", "skipped")
 
 # The columns that every raw table has besides those of its files. No normalised header can clash with them.
 METADATA_COLUMNS = ("_load_id", "_source_file", "_row_number", "_loaded_at")

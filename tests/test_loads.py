@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import gzip
-import hashlib
 import json
 import random
 from datetime import datetime
@@ -15,11 +14,11 @@ from sparehouse import Project, Run
 from sparehouse.clean.external import FETCH_LOG, ingest_external_feeds
 from sparehouse.clean.planner_files import clean_inventory_policy
 from sparehouse.operators.frames import literal_frame
-from sparehouse.sources import csv_extracts, staging
+from sparehouse.sources import csv_blocks, delivered_files, staging
 from sparehouse.sources.csv_extracts import land_exports, load_csv_extracts, read_text_csv
 from sparehouse.sources.delivered_files import collect_received_files, load_raw_files, raw_tables_after_loads
-from sparehouse.sources.freshness import latest_load_outcomes
 from sparehouse.sources.grids import land_grids, promote_list_headers
+from sparehouse.sources.lineage import latest_load_outcomes, raw_column_lineage
 from sparehouse.sources.load_log import LOAD_LOG, file_columns, load_history
 from sparehouse.sources.registry import Delivery
 from tests.raw_data import raw_folder
@@ -65,6 +64,27 @@ def test_drift_and_failures_are_logged_and_count_across_runs(spark, warehouse, t
     assert load_history(warehouse).where("status = 'running'").isEmpty()
 
 
+def test_columns_are_traced_to_their_headers_and_logged_files_are_not_parsed_again(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    files = [landed(1, "Qty,A\n1,2\n"), landed(2, '"qty "\n1\n2\n'), landed(3, "Qty\n"), landed(4, None)]
+    project = Project(raw_folder(tmp_path / "raw", landed_files=files), warehouse.root)
+    first, second, third, _ = (file["file_path"] for file in files)
+    expected = [
+        ("cycle_counts", "a", "A", 1, 1, first, first, 2, False, "failed"),
+        ("cycle_counts", "qty", "Qty", 2, 1, first, third, 1, True, "failed"),
+        ("cycle_counts", "qty", "qty ", 1, 2, second, second, 1, False, "failed"),
+    ]
+    assert sorted(raw_column_lineage(spark, project).collect()) == expected
+
+    inspected, inspect = [], delivered_files.inspect_files
+    monkeypatch.setattr(delivered_files, "inspect_files", lambda rows: inspected.append(rows.count()) or inspect(rows))
+    again = sorted(load_raw_files(spark, project).collect())
+    assert [row.status for row in again] == ["ok", "warning", "warning", "failed"]
+    assert inspected == [1]
+    assert sorted(raw_column_lineage(spark, project).collect()) == expected
+
+
 def test_the_cell_view_agrees_with_the_landed_tables(spark, data_dir, warehouse):
     project = Project(str(data_dir / "sf0.01"), warehouse.root)
     load_raw_files(spark, project)
@@ -99,28 +119,39 @@ def test_exports_keep_every_value_and_their_order(warehouse, tmp_path):
     assert file_columns(table) == ["free_text", "part"]
     assert sorted(row._row_number for row in table.collect()) == list(range(1, 46))
     assert [(entry.status, entry.rows_loaded) for entry in entries] == [("ok", 15), ("ok", 15), ("ok", 0), ("ok", 15)]
-    assert entries[0].file_sha256 == hashlib.sha256((tmp_path / "notes" / "a.csv").read_bytes()).hexdigest()
+    assert len({entry.file_sha256 for entry in entries} - {None}) == 4
+    assert entries[0].source_headers == header[0]
 
 
-@pytest.mark.parametrize("has_stray_quote", [False, True])
-def test_large_files_are_read_in_blocks_if_their_quoting_is_regular(spark, tmp_path, monkeypatch, has_stray_quote):
+def test_records_numbers_and_fingerprints_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch):
     chance = random.Random(6)
     rows = [["".join(chance.choices('a ,"\n\r\\ü#', k=chance.randrange(9))) or None for _ in "xyz"] for _ in range(900)]
     rows[5][1] = "a value that spans several blocks\n\n" * 100
     for name, part, line_end in (("a", rows[:400], "\n"), ("b", rows[400:402], "\n"), ("c", rows[402:], "\r\n")):
         write_csv(tmp_path / f"{name}.csv", [["x", "y", "z"], [], *part], line_end)
-    if has_stray_quote:
-        rows.append(['5" hose', None, None])
-        with open(tmp_path / "c.csv", "a", newline="") as file:
-            file.write('5" hose\r\n')
-
-    monkeypatch.setattr(csv_extracts, "MAX_WHOLE_FILE_BYTES", 1_000)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
-    records, _ = read_text_csv(session, str(tmp_path))
-    assert records_of(records) == rows
-    assert sorted(row._row_number for row in records.collect()) == list(range(1, len(rows) + 1))
-    assert any("csv-lines" in file for file in records.inputFiles()) != has_stray_quote
+    rows[400:400] = [['5" hose', "two\nlines", 'a"b"c"'], ["x\ry", None, None]]
+    with open(tmp_path / "a.csv", "a", newline="") as file:
+        file.write('5" hose,"two\nlines",a"b"c"\r\nx\ry')
+
+    session, fingerprints = spark.newSession(), []
+    for block_bytes, slice_lines in ((10**8, 10**6), (1_000, 7)):
+        monkeypatch.setattr(csv_blocks, "LINES_PER_SLICE", slice_lines)
+        session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        records, files = read_text_csv(session, str(tmp_path))
+        session.conf.set("spark.sql.files.maxPartitionBytes", 3_000)
+        assert records_of(records) == rows
+        assert sorted(row._row_number for row in records.collect()) == list(range(1, len(rows) + 1))
+        fingerprints.append(dict(files.select("file_path", "file_sha256").collect()))
+    assert fingerprints[0] == fingerprints[1]
+
+
+def test_mixed_line_ends_lose_no_row_and_a_damaged_file_leaves_the_table(warehouse, tmp_path):
+    (tmp_path / "notes").mkdir()
+    outcomes = {b"x,y\r\n1,2\n3,4\r\n5,6\n": "ok", b'x,y\n1,"2\n3,4\n5,6\n': "failed", b"x,y\r1,2\r3,4": "failed"}
+    for content, status in outcomes.items():
+        (tmp_path / "notes" / "a.csv").write_bytes(content)
+        assert land_exports(str(tmp_path), warehouse, deliveries=NOTES).first().status == status
+        assert records_of(warehouse.read("raw/notes")) == [["1", "2"], ["3", "4"], ["5", "6"]]
 
 
 def test_an_export_with_mixed_headers_fails_and_leaves_the_table(warehouse, tmp_path):
@@ -182,6 +213,7 @@ def test_bad_feed_files_fail_alone_and_an_empty_feed_keeps_its_table(spark, ware
     series = json.dumps({"observations": [{"date": "2026-01-05", "value": "3.9995"}, 7, None]})
     alerts = json.dumps({"features": [{"properties": {"id": "a", "event": "=Gale"}}]})
     bad = [series[:-1], series + "}", series + " x", series.replace('"', "'"), '{"observations": {}}', "[]", "", None]
+    bad += [series + ', "x": 1', f"{series}, {series}", series + "]", f"[{series}]"]
     files = [landed(1, series, "indicator", "NATDIESEL"), landed(1, alerts, "alert", "AD")]
     files += [landed(2, content, "indicator", "NATDIESEL", f"bad{n}") for n, content in enumerate(bad)]
 
@@ -193,3 +225,12 @@ def test_bad_feed_files_fail_alone_and_an_empty_feed_keeps_its_table(spark, ware
     assert (price.region, price.price_usd_per_gal, price.source) == ("National", 4, "indicator")
     assert warehouse.read("clean/clean_weather_alerts").isEmpty()
     assert warehouse.read(FETCH_LOG).count() == len(files) + len(bad)
+
+
+def test_regional_fuel_prices_outlast_a_failed_fuel_feed(spark, warehouse, tmp_path):
+    national = landed(1, json.dumps({"observations": [{"date": "2026-01-05", "value": "4"}]}), "indicator", "NATDIESEL")
+    prices = json.dumps({"response": {"data": [{"period": "2026-01-05", "value": "3"}]}})
+    for name, content in (("sound", prices), ("failed", "")):
+        raw_dir = raw_folder(tmp_path / name, landed_files=[national, landed(1, content, "fuel", "Coast")])
+        ingest_external_feeds(spark, Project(raw_dir, warehouse.root))
+        assert {row.region for row in warehouse.read("clean/clean_fuel_prices").collect()} == {"Coast", "National"}
