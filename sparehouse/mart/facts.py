@@ -26,6 +26,13 @@ from sparehouse.vocabulary import UNKNOWN_ID, UNKNOWN_LABEL
 
 POSTING_CATEGORIES = {name: category for name, (category, _) in POSTING_KINDS.items()}
 
+# Columns that the stored facts hold for analysts to filter on, and that the `fact_*` jobs leave out.
+DEMAND_DETAILS = ("demand_id", "fill_status", "qty_backorder_filled", "last_fill_date")
+SALES_DETAILS = ("order_channel", "line_status", *DEMAND_DETAILS)
+PURCHASE_DETAILS = ("unit_cost_usd",)
+RECEIPT_DETAILS = ("rejection_reason",)
+POSTING_DETAILS = ("txn_timestamp", "reference_type", "balance_after")
+
 
 @table(sales.sales_lines, stored_as="mart/fact_sales_lines")
 def ordered_lines(lines: DataFrame) -> DataFrame:
@@ -41,7 +48,8 @@ def ordered_lines(lines: DataFrame) -> DataFrame:
         extended_price_usd=or_else("extended_price_usd", 0).cast(AMOUNT),
         shipped_value_usd=value_of(shipped, price),
     )
-    return lines.select(*ORDER_LINE, "branch_id", "part_id", "equipment_serial", "qty_ordered", *measures)
+    described = ("branch_id", "part_id", "equipment_serial", "order_channel", "line_status")
+    return lines.select(*ORDER_LINE, *described, "qty_ordered", *measures)
 
 
 @table(ordered_lines, sales.demand_lines, stored_as="mart/fact_sales_lines")
@@ -49,7 +57,7 @@ def fulfilment(lines: DataFrame, demand: DataFrame) -> DataFrame:
     """The sales lines with how each was served."""
     outcomes = ["qty_filled_from_stock", "qty_backordered", "qty_lost_sale"]
     waited = F.expr("if(qty_backordered > 0, datediff(last_fill_date, demand_date), NULL) AS backorder_days")
-    served = lines.join(demand.select(*ORDER_LINE, *outcomes, waited), ORDER_LINE, "left")
+    served = lines.join(demand.select(*ORDER_LINE, *outcomes, *DEMAND_DETAILS, waited), ORDER_LINE, "left")
     judged = served.withColumn("is_filled_from_stock", F.expr("qty_filled_from_stock <=> qty_ordered"))
     return judged.fillna(0, outcomes).withColumn("lost_sale_value_usd", value_of("qty_lost_sale", "unit_price_usd"))
 
@@ -85,6 +93,7 @@ def sales_fact(lines: DataFrame, postings: DataFrame, catalogue: DataFrame, mach
         "lost_sale_value_usd",
         "backorder_days",
         "is_filled_from_stock",
+        *SALES_DETAILS,
     )
 
 
@@ -115,7 +124,7 @@ def order_progress(lines: DataFrame) -> DataFrame:
         days_late=days_late,
         is_on_time=F.when(is_closed & F.isnotnull("promised_date"), or_else(days_late <= 0, False)),
     )
-    return lines.select(*PURCHASE_LINE, "supplier_id", "line_status", "qty_received", *measures)
+    return lines.select(*PURCHASE_LINE, "supplier_id", "line_status", "qty_received", *PURCHASE_DETAILS, *measures)
 
 
 @table(order_progress, supplier_versions, stored_as="mart/fact_purchase_lines")
@@ -140,6 +149,7 @@ def purchase_fact(lines: DataFrame, versions: DataFrame) -> DataFrame:
         "actual_lead_time_days",
         "days_late",
         "is_on_time",
+        *PURCHASE_DETAILS,
     )
 
 
@@ -169,12 +179,23 @@ def receipt_fact(lines: DataFrame, versions: DataFrame) -> DataFrame:
         "qty_rejected",
         "unit_cost_usd",
         "received_value_usd",
+        *RECEIPT_DETAILS,
     )
 
 
 @table(ledger.postings, stored_as="mart/fact_inventory_transactions")
 def posting_fact(postings: DataFrame) -> DataFrame:
     """Each stock posting with its signed value. Issues add to the cost of goods sold and returns reduce it."""
+    return _valued(postings)
+
+
+@table(ledger.ledger, stored_as="mart/fact_inventory_transactions")
+def detailed_posting_fact(postings: DataFrame) -> DataFrame:
+    """The same with its details, for which the running balances have to be worked out."""
+    return _valued(postings, *POSTING_DETAILS)
+
+
+def _valued(postings: DataFrame, *details: str) -> DataFrame:
     category = or_else(mapped("txn_type", POSTING_CATEGORIES), UNKNOWN_LABEL)
     cost = or_else("unit_cost_usd", 0).cast(PRICE)
     sold = F.when(category.isin(*COST_OF_GOODS_CATEGORIES), -F.col("qty")).otherwise(0)
@@ -190,6 +211,7 @@ def posting_fact(postings: DataFrame) -> DataFrame:
         value_of("qty", cost).alias("value_usd"),
         value_of(sold, cost).alias("cogs_value_usd"),
         "reference_id",
+        *details,
     )
 
 
@@ -200,19 +222,19 @@ def _by_business_ids(fact: DataFrame) -> DataFrame:
 
 def fact_sales_lines(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per sales line, with its fulfilment, its cost at the time and the value that was lost."""
-    return _by_business_ids(Run(spark, project).get(sales_fact))
+    return _by_business_ids(Run(spark, project).get(sales_fact)).drop(*SALES_DETAILS)
 
 
 def fact_purchase_lines(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per purchase line, with open quantity, planned and actual lead time and lateness."""
-    return _by_business_ids(Run(spark, project).get(purchase_fact))
+    return _by_business_ids(Run(spark, project).get(purchase_fact)).drop(*PURCHASE_DETAILS)
 
 
 def fact_receipt_lines(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per delivery, with its value and the supplier's terms on that day."""
-    return _by_business_ids(Run(spark, project).get(receipt_fact))
+    return _by_business_ids(Run(spark, project).get(receipt_fact)).drop(*RECEIPT_DETAILS)
 
 
 def fact_inventory_transactions(spark: SparkSession, project: Project | str) -> DataFrame:
     """One row per stock posting, with its value and its part in the cost of goods sold."""
-    return _by_business_ids(Run(spark, project).get(posting_fact))
+    return _by_business_ids(Run(spark, project).get(posting_fact)).drop(*POSTING_DETAILS)

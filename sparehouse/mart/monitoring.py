@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparehouse.mart.calendar import calendar_key
+from sparehouse.operators.constraints import assert_holds
 from sparehouse.operators.dimensions import upsert
 from sparehouse.quality.catalogue import CATALOGUE
 from sparehouse.quality.runs import RESULTS, quality_runs
-from sparehouse.sources.load_log import LOAD_LOG, load_history
+from sparehouse.sources.load_log import LOAD_LOG, LOAD_STATUSES, load_history
 from sparehouse.sources.warehouse import Warehouse
 from sparehouse.vocabulary import UNKNOWN_ID, UNKNOWN_KEY, UNKNOWN_LABEL
 
@@ -28,7 +30,9 @@ def load_monitoring_tables(warehouse: Warehouse) -> None:
         if warehouse.tags(RESULTS):
             warehouse.replace(RESULT_FACT, _rule_results(warehouse, rules))
     if warehouse.tags(LOAD_LOG):
-        warehouse.replace(LOAD_FACT, load_history(warehouse).withColumn("load_date_key", calendar_key("logged_at")))
+        loads = load_history(warehouse).withColumn("load_date_key", calendar_key("logged_at"))
+        has_known_status = F.col("status").isin(*LOAD_STATUSES)
+        warehouse.replace(LOAD_FACT, loads, check=lambda written: assert_holds(written, has_known_status, LOAD_FACT))
 
 
 def _rule_results(warehouse: Warehouse, rules: DataFrame) -> DataFrame:

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparehouse.clean import external, planner_files
+from sparehouse.clean import external, parts, planner_files
 from sparehouse.clean.receipts import PURCHASE_LINE, RECEIPT_LINE
 from sparehouse.clean.sales import ORDER_LINE
+from sparehouse.functions.dates import date_key
 from sparehouse.mart import dimensions, facts, stock
-from sparehouse.mart.calendar import CALENDAR, calendar_key, date_dimension
+from sparehouse.mart.calendar import CALENDAR, date_dimension
 from sparehouse.mart.monitoring import load_monitoring_tables
-from sparehouse.operators.constraints import assert_foreign_keys
+from sparehouse.operators.constraints import assert_foreign_keys, assert_holds
 from sparehouse.operators.frames import row_counts
 from sparehouse.operators.joins import lookup
-from sparehouse.plans.project import Project
+from sparehouse.plans.project import Project, month_column
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import Table, table
+from sparehouse.plans.threads import concurrently
 from sparehouse.vocabulary import UNKNOWN_KEY
 
 SUPPLIER_VERSION = {"supplier_id": "supplier_id", "valid_from": "supplier_valid_from"}
@@ -43,27 +46,48 @@ def _with_surrogate(rows: DataFrame, dimension: DataFrame, surrogate: str) -> Da
     return lookup(rows, members, match).fillna({surrogate: UNKNOWN_KEY})
 
 
-def _fact(name: str, source: Table, key: Sequence[str], *surrogates: str) -> Table:
-    """A stored fact: the source's rows and the given surrogate keys.
+def _in_calendar(column: str) -> Column:
+    return F.when(CALENDAR.holds_key(column), F.col(column)).otherwise(UNKNOWN_KEY)
 
-    Each file is ordered by the fact's first date key, so that a report on one period skips the others.
+
+def _fact(
+    name: str,
+    source: Table,
+    key: Sequence[str],
+    surrogates: Sequence[str] = (),
+    by_month_of: str | None = None,
+    holds: str | None = None,
+) -> Table:
+    """A stored fact: the source's rows, the given surrogate keys, and a calendar key beside each date key.
+
+    A date key keeps its value even outside the calendar, while its calendar key is then that of the Unknown day.
+    `by_month_of` names the date key to partition by, and `holds` a condition that every row must meet.
     """
 
-    def load(rows: DataFrame, *members: DataFrame) -> DataFrame:
+    def load(rows: DataFrame, _days: DataFrame, *members: DataFrame) -> DataFrame:
         for surrogate, dimension in zip(surrogates, members, strict=True):
             rows = _with_surrogate(rows, dimension, surrogate)
-        return rows.sortWithinPartitions(next(column for column in rows.columns if column.endswith("date_key")))
-
-    def check(written: DataFrame, _source: DataFrame, *members: DataFrame) -> None:
+        date_keys = [column for column in rows.columns if column.endswith("date_key")]
+        rows = rows.withColumns({day.replace("date_key", "calendar_key"): _in_calendar(day) for day in date_keys})
+        if not by_month_of:
+            return rows.sortWithinPartitions(date_keys[0])
+        rows = rows.withColumn(month, F.floor(_in_calendar(by_month_of) / 100).cast("int"))
+        return rows.hint("rebalance", month).sortWithinPartitions(month, by_month_of)
+
+    def check(written: DataFrame, _source: DataFrame, days: DataFrame, *members: DataFrame) -> None:
         keys = {surrogate: rows.select(surrogate) for surrogate, rows in zip(surrogates, members, strict=True)}
+        keys |= {column: days.select("date_key") for column in written.columns if column.endswith("calendar_key")}
         assert_foreign_keys(written, keys, name)
+        if holds:
+            assert_holds(written, F.expr(holds), name)
 
-    parents = [DIMENSION_OF[surrogate][0] for surrogate in surrogates]
-    return Table(load, (source, *parents), stored_as=f"mart/{name}", key=key, check=check if surrogates else None)
+    month = by_month_of and month_column(by_month_of)
+    inputs = (source, date_dimension, *(DIMENSION_OF[surrogate][0] for surrogate in surrogates))
+    return Table(load, inputs, stored_as=f"mart/{name}", key=key, check=check, partition_by=month)
 
 
-def _with_calendar_keys(rows: DataFrame, **dates: str) -> DataFrame:
-    return rows.withColumns({key: calendar_key(day) for key, day in dates.items()})
+def _with_date_keys(rows: DataFrame, **dates: str) -> DataFrame:
+    return rows.withColumns({key: date_key(day) for key, day in dates.items()})
 
 
 @table(external.economic_indicators, external.fuel_prices)
@@ -72,13 +96,13 @@ def indicator_values(indicators: DataFrame, fuel: DataFrame) -> DataFrame:
     observed = indicators.selectExpr("false", "series_id", "observation_date", "series_id", "value")
     quoted = fuel.selectExpr("true", "region", "week_of", "series_id", "price_usd_per_gal")
     values = observed.toDF(*OBSERVATION, "series_id", "value").union(quoted)
-    return _with_calendar_keys(values, date_key="observation_date").where(CALENDAR.holds_key("date_key"))
+    return _with_date_keys(values, date_key="observation_date").where(CALENDAR.holds_key("date_key"))
 
 
 @table(external.storm_events)
 def weather_events(storms: DataFrame) -> DataFrame:
     """The storms that began within the calendar."""
-    dated = _with_calendar_keys(storms, begin_date_key="begin_datetime", end_date_key="end_datetime")
+    dated = _with_date_keys(storms, begin_date_key="begin_datetime", end_date_key="end_datetime")
     return dated.where(CALENDAR.holds_key("begin_date_key"))
 
 
@@ -87,25 +111,31 @@ def watched_suppliers(exceptions: DataFrame, versions: DataFrame) -> DataFrame:
     """The supplier exceptions, each tied to its supplier's current version."""
     current = versions.where("is_current").selectExpr("supplier_id", "valid_from AS supplier_valid_from")
     tied = lookup(exceptions, current, "supplier_id")
-    return _with_calendar_keys(tied, start_date_key="start_date", resolution_date_key="expected_resolution")
+    return _with_date_keys(tied, start_date_key="start_date", resolution_date_key="expected_resolution")
 
 
 @table(planner_files.forecast_overrides)
 def dated_overrides(overrides: DataFrame) -> DataFrame:
     """The forecast overrides with their date keys."""
-    return _with_calendar_keys(overrides, forecast_month_key="forecast_month", submitted_date_key="submitted_date")
+    return _with_date_keys(overrides, forecast_date_key="forecast_month", submitted_date_key="submitted_date")
 
 
 @table(
-    stock.stock_spans, dimensions.branch_dimension, dimensions.part_dimension, stored_as="mart/inventory_snapshot_daily"
+    stock.stock_spans,
+    dimensions.branch_dimension,
+    dimensions.part_dimension,
+    stored_as="mart/inventory_snapshot_daily",
+    partition_by=stock.SNAPSHOT_MONTH,
 )
 def keyed_snapshot(spans: DataFrame, branches: DataFrame, parts: DataFrame) -> DataFrame:
     """The daily snapshot, whose keys are looked up on the far fewer spans.
 
-    It needs no checks of its own: the spans are unique, and its branches and parts are those of the postings.
+    It needs no checks of its own: the spans are unique and lie within the calendar, and its branches and
+    parts are those of the postings.
     """
     keyed = _with_surrogate(_with_surrogate(spans, branches, "branch_key"), parts, "part_key")
-    return stock.daily_rows(keyed, "branch_key", "part_key")
+    days = stock.daily_rows(keyed, "branch_key", "part_key").withColumn("is_excess", F.col("excess_qty") > 0)
+    return days.withColumns(dict.fromkeys(("snapshot_date_key", "snapshot_calendar_key"), date_key("snapshot_date")))
 
 
 DIMENSIONS = (
@@ -115,26 +145,66 @@ DIMENSIONS = (
     *(dimension for dimension, _ in DIMENSION_OF.values()),
 )
 
+STOCK_KEYS = ("branch_key", "part_key")
+
+SALES_FACT = _fact(
+    "fact_sales_lines",
+    facts.sales_fact,
+    ORDER_LINE,
+    [*STOCK_KEYS, "customer_key", "equipment_key"],
+    by_month_of="order_date_key",
+    holds="demand_id IS NOT NULL OR NOT is_filled_from_stock",
+)
+
 FACTS = (
-    _fact("fact_sales_lines", facts.sales_fact, ORDER_LINE, "branch_key", "customer_key", "part_key", "equipment_key"),
-    _fact("fact_purchase_lines", facts.purchase_fact, PURCHASE_LINE, "branch_key", "part_key", "supplier_key"),
-    _fact("fact_receipt_lines", facts.receipt_fact, RECEIPT_LINE, "branch_key", "part_key", "supplier_key"),
-    _fact("fact_inventory_transactions", facts.posting_fact, ["txn_id"], "branch_key", "part_key", "txn_type_key"),
-    _fact("fact_economic_indicators", indicator_values, OBSERVATION, "indicator_key"),
+    SALES_FACT,
+    _fact(
+        "fact_purchase_lines",
+        facts.purchase_fact,
+        PURCHASE_LINE,
+        [*STOCK_KEYS, "supplier_key"],
+        by_month_of="po_date_key",
+        holds="qty_open >= 0 AND line_status IN ('Open', 'Partially Received', 'Closed')",
+    ),
+    _fact(
+        "fact_receipt_lines",
+        facts.receipt_fact,
+        RECEIPT_LINE,
+        [*STOCK_KEYS, "supplier_key"],
+        by_month_of="receipt_date_key",
+    ),
+    _fact(
+        "fact_inventory_transactions",
+        facts.detailed_posting_fact,
+        ["txn_id"],
+        [*STOCK_KEYS, "txn_type_key"],
+        by_month_of="txn_date_key",
+    ),
+    _fact("fact_economic_indicators", indicator_values, OBSERVATION, ["indicator_key"]),
     _fact("fact_weather_events", weather_events, ["event_id"]),
-    _fact("fact_supplier_exceptions", watched_suppliers, ["source_cell"], "supplier_key"),
-    _fact("fact_forecast_overrides", dated_overrides, ["source_cell"], "branch_key"),
+    _fact("fact_supplier_exceptions", watched_suppliers, ["source_cell"], ["supplier_key"]),
+    _fact("fact_forecast_overrides", dated_overrides, ["source_cell"], ["branch_key"]),
 )
 
 
 def build_star_schema(spark: SparkSession, project: Project | str) -> DataFrame:
     """Upsert the dimensions, replace the facts and the daily snapshot, and report each table's size.
 
-    A table with a repeated key, or a surrogate key that points nowhere, is not published and fails the
-    job. Loading the same input again changes no row count and no surrogate key.
+    A table with a repeated key, or a surrogate or calendar key that points nowhere, is not published and
+    fails the job. The snapshot is built from the facts once all of them are published, so it then stays as
+    it was. Loading the same input again changes no row count and no surrogate key.
     """
-    run = Run(spark, project)
-    tables = (*DIMENSIONS, *FACTS, keyed_snapshot)
-    run.publish(*tables, stock.stock_spans)
-    load_monitoring_tables(run.warehouse)
-    return row_counts({loaded.name: run.get(loaded) for loaded in tables}, "mart_table", "row_count")
+    run, stock_details = Run(spark, project), (parts.parts, planner_files.stock_targets)
+    published, _ = concurrently(spark, lambda: run.publish(*DIMENSIONS, *FACTS), lambda: run.get_all(*stock_details))
+    (snapshot, _), _ = concurrently(
+        spark,
+        lambda: run.reading("mart", *stock_details).publish(keyed_snapshot, stock.stock_spans),
+        lambda: load_monitoring_tables(run.warehouse),
+    )
+    names = [loaded.name for loaded in (*DIMENSIONS, *FACTS, keyed_snapshot)]
+    return row_counts(dict(zip(names, [*published, snapshot], strict=True)), "mart_table", "row_count")
+
+
+def stored_fact(run: Run, fact: Table) -> DataFrame:
+    """A fact as the mart holds it. Unless the mart is a stored layer, it is loaded first, with its dimensions."""
+    return run.get(fact) if "mart" in run.project.stored_layers else run.publish(fact, *fact.inputs[1:])[0]

@@ -30,6 +30,8 @@ BALANCES = ("on_hand", "on_order", "in_transit", "backorder")
 MOVEMENTS = (*BALANCES, "demand")
 TARGETS = ("safety_stock_qty", "reorder_point_qty", "max_qty")
 
+SPAN = (*STOCK_ITEM, "first_day")
+
 RECENT_DAYS = 90
 # Each trailing sum of demand, with its length in days.
 DEMAND_WINDOWS = {"demand_90d": RECENT_DAYS, "demand_365d": 365}
@@ -37,6 +39,7 @@ RUNNING_TOTALS = (*BALANCES, *DEMAND_WINDOWS)
 # Without a maximum, stock is in excess beyond this many times the recent demand.
 EXCESS_COVER = 2
 
+SNAPSHOT_MONTH = "snapshot_month_key"
 SNAPSHOT_COLUMNS = (
     "snapshot_date",
     *STOCK_ITEM,
@@ -170,9 +173,9 @@ def current_positions(events: DataFrame, items: DataFrame, known: Period, projec
     return positions_on(project.report_date, events, items, known)
 
 
-def _spread_by_item(rows: DataFrame) -> DataFrame:
-    """The items spread over all tasks. Spark would use few for so few rows, not knowing that they are to unfold."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *STOCK_ITEM)
+def _tasks(rows: DataFrame) -> int:
+    """The tasks to spread rows over. Spark would use few for so few rows, not knowing that they are to unfold."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _change(day: str, **amounts: str) -> str:
@@ -195,10 +198,10 @@ def _daily_changes(movements: DataFrame, items: DataFrame, known: Period) -> Dat
     openings = f"inline(array({_change(start)}, {_change(f'greatest(effective_date, {start})')}))"
     changes = moved.union(items.selectExpr(*STOCK_ITEM, openings)).where(F.col("first_day") <= known.last)
     sums = named(**{name: F.sum(name) for name in RUNNING_TOTALS}, demand_qty=F.sum("demand"))
-    return _spread_by_item(changes).groupBy(*STOCK_ITEM, "first_day").agg(*sums)
+    return changes.repartition(_tasks(changes), *STOCK_ITEM).groupBy(*STOCK_ITEM, "first_day").agg(*sums)
 
 
-@table(daily_movements, stocked_items, stock_period, stored_as="mart/inventory_spans", key=[*STOCK_ITEM, "first_day"])
+@table(daily_movements, stocked_items, stock_period, keep=True, stored_as="mart/inventory_spans", key=SPAN)
 def stock_spans(movements: DataFrame, items: DataFrame, known: Period) -> DataFrame:
     """Each item's position from `first_day` to `last_day`, for every stretch in which it stays the same.
 
@@ -224,20 +227,20 @@ def by_month(spans: DataFrame) -> DataFrame:
 
 
 def daily_rows(spans: DataFrame, *also: str) -> DataFrame:
-    """One snapshot row per day of each span, with the columns `also` carried along.
+    """One snapshot row per day of each span, with the columns `also` and the month to partition by.
 
-    The spans are ordered by month before they are unfolded. Written files then hold the months in
-    separate row groups and pages, which readers of other dates skip.
+    The spans are dealt out by ranges of months before they are unfolded, so each task writes to few months.
     """
-    spread = by_month(_spread_by_item(spans)).sortWithinPartitions("month")
+    months = by_month(spans).withColumn(SNAPSHOT_MONTH, F.year("month") * 100 + F.month("month"))
+    spread = months.repartitionByRange(_tasks(spans), SNAPSHOT_MONTH, *STOCK_ITEM).sortWithinPartitions(SNAPSHOT_MONTH)
     days = spread.withColumn("elapsed", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))))
     dated = days.withColumns(
         {"snapshot_date": F.date_add("first_day", "elapsed"), "demand_qty": F.expr("if(elapsed = 0, demand_qty, 0)")}
     )
-    return dated.select(*SNAPSHOT_COLUMNS, *also)
+    return dated.select(*SNAPSHOT_COLUMNS, *also, SNAPSHOT_MONTH)
 
 
-@table(stock_spans, stored_as="stock/inventory_snapshot_daily")
+@table(stock_spans, stored_as="stock/inventory_snapshot_daily", partition_by=SNAPSHOT_MONTH)
 def snapshot(spans: DataFrame) -> DataFrame:
     """One row per stocked item and day, by business ids. The mart load stores it with surrogate keys."""
     return daily_rows(spans)
@@ -252,4 +255,4 @@ def inventory_daily_movements(spark: SparkSession, project: Project | str) -> Da
 
 def inventory_snapshot_daily(spark: SparkSession, project: Project | str) -> DataFrame:
     """Rebuild what every branch had, awaited and owed of every part on every day, with cover and excess."""
-    return Run(spark, project).publish(snapshot)[0]
+    return Run(spark, project).publish(snapshot)[0].drop(SNAPSHOT_MONTH)
