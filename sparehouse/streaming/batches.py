@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,14 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparehouse.operators.duplicates import last_per_group, with_key
-from sparehouse.operators.frames import conformed, literal_frame, named
+from sparehouse.operators.frames import conformed, literal_frame, named, union_all
 from sparehouse.operators.joins import found_in
-from sparehouse.plans.scratch import materialize
+from sparehouse.plans.scratch import working_tables
+from sparehouse.session import apply_defaults
 from sparehouse.sources.layouts import Layout
 from sparehouse.sources.warehouse import Warehouse
 
-# A live table is rewritten in one piece once it consists of this many batches.
-COMPACT_AFTER_BATCHES = 16
+# State has a row for every key ever seen, so it belongs on the executors' disks and is checkpointed by its changes.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# This many pieces of a live table that cover equally many batches are merged into one.
+PIECES_PER_MERGE = 8
+# Keys that differ only in their last characters share a bucket. Numbers rise over time, so a batch touches few.
+BUCKETS, BUCKET_DIGITS = 1024, 4
 
 
 @dataclass(frozen=True)
@@ -32,20 +44,24 @@ class Inbox:
         return layout.typed(reader.parquet(self.folder))
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first row, passed on once, in the batch that brings it.
+def with_new_keys(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stream, and a further row with the `first_row_no` of each key in the batch that brings that key.
 
     `dropDuplicates` would keep any copy within a batch and send all copies of a key to one task. This
-    aggregation keeps the lowest `row_no` and combines on the map side; a key is new as long as all
-    its copies carry one batch's time. There is no watermark, because a repeat can come however late.
+    aggregation combines on the map side, and its state holds no more of a row than its key and number.
+    A key is new as long as all its copies carry one batch's time. There is no watermark, because a
+    repeat can come however late.
     """
     stamped = with_key(stream, key).withColumn("_batch_time", F.current_timestamp())
-    sightings = named(
-        row=F.min_by(F.struct(*stream.columns), "row_no"),
-        first_seen=F.min("_batch_time"),
-        last_seen=F.max("_batch_time"),
-    )
-    return stamped.groupBy(*key).agg(*sightings).where("first_seen = last_seen").select("row.*")
+    sightings = named(first_row_no=F.min("row_no"), first_seen=F.min("_batch_time"), last_seen=F.max("_batch_time"))
+    new_keys = stamped.groupBy(*key).agg(*sightings).where("first_seen = last_seen")
+    return union_all([stream, new_keys.select("first_row_no")])
+
+
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """The rows in a batch of `with_new_keys` that are the first ever with their key."""
+    firsts = batch.where("first_row_no IS NOT NULL").selectExpr("first_row_no AS row_no")
+    return batch.drop("first_row_no").join(firsts, "row_no")
 
 
 def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -55,49 +71,81 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(materialize(batch, "batch", reader=warehouse.spark), batch_id)
+        with working_tables(warehouse.spark, "batch") as keep:
+            apply(keep(batch), batch_id)
 
+    apply_defaults(stream.sparkSession, STREAM_DEFAULTS)
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start().awaitTermination()
 
 
-def _has_batch(warehouse: Warehouse, name: str, batch_id: int) -> bool:
-    return any(int(tag) >= batch_id for tag in warehouse.tags(name))
-
-
-def append_once(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows to a log, unless an interrupted attempt at that batch already has."""
-    if not _has_batch(warehouse, name, batch_id):
-        warehouse.append(name, rows, str(batch_id))
+def live_pieces(batches: int) -> list[int]:
+    """The batches whose pieces make up a table after so many: one for each unit in each digit of that number."""
+    pieces = []
+    while batches:
+        pieces.append(batches - 1)
+        covered = 1
+        while batches % (covered * PIECES_PER_MERGE) == 0:
+            covered *= PIECES_PER_MERGE
+        batches -= covered
+    return pieces
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table that batches upsert into. A batch writes only the rows it changes; the latest one counts."""
+    """A stored table that every batch upserts into, by publishing one piece with the rows that it changes.
+
+    Pieces are merged as the digits of a counter carry over. The number of pieces, and of times that a row is
+    written again, thus grows only with the logarithm of the batches, and no folder is listed to find them.
+    """
 
     warehouse: Warehouse
     name: str
     key: Sequence[str]
     schema: str
 
-    def rows(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in another table."""
-        stored = self.warehouse.read_if_present(self.name)
-        if stored is None:
-            return literal_frame(self.warehouse.spark, [], self.schema)
-        wanted = stored if touched_by is None else found_in(stored, touched_by, self.key)
-        return last_per_group(wanted, self.key, "batch_id").drop("batch_id")
+    def rows(self, touched_by: DataFrame | None = None, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or only those whose key, or its leading columns `on`, occurs in another table."""
+        stored = self._read(live_pieces(self._batches()))
+        if touched_by is not None:
+            buckets = [row[0] for row in touched_by.select(self._bucket()).distinct().collect()]
+            stored = found_in(stored.where(F.col("bucket").isin(buckets)), touched_by, on or self.key)
+        return last_per_group(stored, self.key, "batch_id").drop("batch_id", "bucket")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's new and changed rows, unless an interrupted attempt at that batch already has."""
-        if _has_batch(self.warehouse, self.name, batch_id):
+        if self._has(batch_id):
             return
-        rows, write = conformed(changed, self.schema), self.warehouse.append
-        if len(self.warehouse.tags(self.name)) >= COMPACT_AFTER_BATCHES:
-            rows, write = rows.unionByName(self.rows().join(rows, list(self.key), "left_anti")), self.warehouse.replace
-        write(self.name, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), str(batch_id))
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "bucket": self._bucket()}
+        rows = conformed(changed, self.schema).withColumns(stamps)
+        if absorbed := sorted(set(live_pieces(batch_id)) - set(live_pieces(batch_id + 1))):
+            merged = last_per_group(rows.unionByName(self._read(absorbed)), self.key, "batch_id")
+            rows = merged.hint("rebalance", "bucket")
+        self.warehouse.replace(self._piece(batch_id), rows.sortWithinPartitions("bucket"))
 
     def accumulate(self, rows: DataFrame, batch_id: int, **merge: Callable[[str], Column]) -> None:
         """Fold a batch's rows into the totals; the keywords give each column's aggregate, such as sum or max."""
         both = self.rows(touched_by=rows).unionByName(rows)
         self.upsert(both.groupBy(*self.key).agg(*[how(name).alias(name) for name, how in merge.items()]), batch_id)
+
+    def _piece(self, batch_id: int) -> str:
+        return f"{self.name}/{batch_id}"
+
+    def _has(self, batch_id: int) -> bool:
+        return bool(self.warehouse.tags(self._piece(batch_id)))
+
+    def _batches(self) -> int:
+        """How many batches are stored. They are numbered without gaps, so a binary search finds the end."""
+        beyond = 1
+        while self._has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda batch_id: not self._has(batch_id))
+
+    def _read(self, pieces: Sequence[int]) -> DataFrame:
+        spark, schema = self.warehouse.spark, f"{self.schema}, batch_id bigint, bucket bigint"
+        folders = [folder for batch_id in pieces for folder in self.warehouse.folders(self._piece(batch_id))]
+        return spark.read.schema(schema).parquet(*folders) if folders else literal_frame(spark, [], schema)
+
+    def _bucket(self) -> Column:
+        """Pieces are sorted by bucket, so that a lookup skips the files and pages of the others."""
+        return F.expr(f"pmod(xxhash64(left({self.key[0]}, length({self.key[0]}) - {BUCKET_DIGITS})), {BUCKETS})")

@@ -15,7 +15,7 @@ from sparehouse.operators.frames import named
 from sparehouse.operators.joins import resolve
 from sparehouse.plans.run import Run
 from sparehouse.sources import layouts
-from sparehouse.streaming.batches import Inbox, LiveTable, catch_up, first_arrivals
+from sparehouse.streaming.batches import Inbox, LiveTable, catch_up, first_arrivals, with_new_keys
 
 WEEKS = "live/weekly_fill_rate"
 SCHEMA = (
@@ -29,7 +29,7 @@ def update_weekly_fill_rate(run: Run, demand: Inbox) -> DataFrame:
     weeks = LiveTable(run.warehouse, WEEKS, ["branch_id", "week_start"], SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        placed = resolve(batch, "branch_id", run.get(branch_survivors))
+        placed = resolve(first_arrivals(batch), "branch_id", run.get(branch_survivors))
         counts = {
             "demand_lines": F.lit(1),
             "units_demanded": F.col("qty_demanded"),
@@ -43,5 +43,5 @@ def update_weekly_fill_rate(run: Run, demand: Inbox) -> DataFrame:
     quantities = ("qty_demanded", "qty_filled_from_stock", "qty_lost_sale")
     rows = demand.stream(run.spark, layouts.DEMAND)
     needed = rows.select("row_no", *ORDER_LINE, "branch_id", "demand_date", *quantities)
-    catch_up(first_arrivals(needed, ORDER_LINE), run.warehouse, WEEKS, apply)
+    catch_up(with_new_keys(needed, ORDER_LINE), run.warehouse, WEEKS, apply)
     return weeks.rows().withColumn("line_fill_rate", ratio("filled_lines", "demand_lines")).drop("filled_lines")

@@ -7,44 +7,37 @@ afresh the lines that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.clean.purchases import delivery_status
 from sparehouse.clean.receipts import DELIVERY, PURCHASE_LINE, RECEIPT_LINE, with_first_posting
+from sparehouse.functions.numbers import PRICE
 from sparehouse.functions.text import or_else
+from sparehouse.operators.duplicates import with_key
 from sparehouse.operators.frames import named, union_all
-from sparehouse.operators.joins import found_in
 from sparehouse.plans.run import Run
-from sparehouse.plans.scratch import materialize
+from sparehouse.plans.scratch import working_tables
 from sparehouse.sources import layouts
-from sparehouse.streaming.batches import Inbox, LiveTable, append_once, catch_up
+from sparehouse.streaming.batches import Inbox, LiveTable, catch_up, with_new_keys
 
 PROGRESS = "live/order_progress"
 JOURNAL = "live/order_journal"
+ENTRY = ["is_order", "row_no"]
+JOURNAL_SCHEMA = (
+    "po_number string, po_line bigint, is_order boolean, row_no bigint, qty_ordered bigint, gr_number string, "
+    "is_first_copy boolean, part_id string, qty_received bigint, qty_accepted bigint, qty_rejected bigint, "
+    f"unit_cost_usd {PRICE}, receipt_date date"
+)
 SCHEMA = (
     "po_number string, po_line bigint, qty_ordered bigint, receipts bigint, "
     "qty_received bigint, last_receipt_date date, line_status string"
 )
 
 
-def _entries_for(journal: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The journal's rows for some keys. Document numbers rise over time, so their range skips old files."""
-    lowest, highest = wanted.agg(F.min(key[0]), F.max(key[0])).first()
-    return found_in(journal.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest))), wanted, key)
-
-
-def line_progress(journal: DataFrame, touched: DataFrame) -> DataFrame:
-    """The state, by the whole journal, of those lines in `touched` whose order has arrived."""
-    entries = materialize(_entries_for(journal, touched, PURCHASE_LINE), "touched-lines")
-    receipts = entries.where("NOT is_order")
-    # A later copy of a receipt may name another order line, so first copies are sought in the whole journal.
-    copies = _entries_for(journal.where("NOT is_order"), receipts, RECEIPT_LINE)
-    first_rows = copies.groupBy(*RECEIPT_LINE).agg(F.min("row_no").alias("row_no"))
-    counted = found_in(with_first_posting(receipts).where("NOT is_posted_again"), first_rows, "row_no")
-
+def line_progress(entries: DataFrame) -> DataFrame:
+    """The state of the lines whose order has arrived, from all their entries in the journal."""
+    counted = with_first_posting(entries.where("NOT is_order")).where("is_first_copy AND NOT is_posted_again")
     is_order = F.col("is_order")
     state = named(
         is_ordered=F.bool_or(is_order),
@@ -60,16 +53,18 @@ def line_progress(journal: DataFrame, touched: DataFrame) -> DataFrame:
 def update_order_progress(run: Run, orders: Inbox, receipts: Inbox) -> DataFrame:
     """Take in the orders and receipts that have arrived, in any interleaving, and return all lines."""
     progress = LiveTable(run.warehouse, PROGRESS, PURCHASE_LINE, SCHEMA)
+    journal = LiveTable(run.warehouse, JOURNAL, [*PURCHASE_LINE, *ENTRY], JOURNAL_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_once(run.warehouse, JOURNAL, batch, batch_id)
-        progress.upsert(line_progress(run.warehouse.read(JOURNAL), batch), batch_id)
+        firsts = batch.where("first_row_no IS NOT NULL").selectExpr("first_row_no AS row_no", "true AS is_first_copy")
+        entries = with_key(batch, PURCHASE_LINE)
+        journal.upsert(entries.join(firsts.withColumn("is_order", F.lit(False)), ENTRY, "left"), batch_id)
+        with working_tables(run.spark, "touched-lines") as keep:
+            progress.upsert(line_progress(keep(journal.rows(touched_by=entries, on=PURCHASE_LINE))), batch_id)
 
     ordered = orders.stream(run.spark, layouts.PURCHASES)
     received = receipts.stream(run.spark, layouts.RECEIPTS)
-    entries = [
-        ordered.selectExpr("true AS is_order", "row_no", *PURCHASE_LINE, "qty_ordered"),
-        received.selectExpr("false AS is_order", "row_no", *RECEIPT_LINE, *DELIVERY, "qty_rejected"),
-    ]
-    catch_up(union_all(entries), run.warehouse, PROGRESS, apply)
+    deliveries = received.selectExpr("false AS is_order", "row_no", *RECEIPT_LINE, *DELIVERY, "qty_rejected")
+    lines = ordered.selectExpr("true AS is_order", "row_no", *PURCHASE_LINE, "qty_ordered")
+    catch_up(union_all([lines, with_new_keys(deliveries, RECEIPT_LINE)]), run.warehouse, PROGRESS, apply)
     return progress.rows()

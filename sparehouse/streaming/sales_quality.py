@@ -11,13 +11,15 @@ from sparehouse.functions.dates import date_key
 from sparehouse.functions.numbers import ratio
 from sparehouse.operators.frames import named
 from sparehouse.plans.run import Run
+from sparehouse.plans.scratch import working_tables
 from sparehouse.quality.document_rules import SALES
 from sparehouse.quality.rules import find_issues
 from sparehouse.sources import layouts
-from sparehouse.streaming.batches import Inbox, LiveTable, append_once, catch_up
+from sparehouse.streaming.batches import Inbox, LiveTable, catch_up
 
 SCORECARD = "live/sales_quality"
 REGISTER = "live/sales_issues"
+REGISTER_SCHEMA = "rule_id string, row_no bigint, order_date_key int, record_key string, failed_value string"
 SCHEMA = "order_date_key int, rows_checked bigint, rows_failed bigint, issues bigint"
 
 # These compare a sales line with all others, so only the nightly run can apply them.
@@ -27,15 +29,18 @@ NEEDS_WHOLE_TABLE = ("E-SO-01", "E-SO-11")
 def update_sales_quality(run: Run, sales: Inbox) -> DataFrame:
     """Apply the catalogue's sales rules to the rows that have arrived, and return the daily scorecard."""
     scorecard = LiveTable(run.warehouse, SCORECARD, ["order_date_key"], SCHEMA)
+    register = LiveTable(run.warehouse, REGISTER, ["row_no", "rule_id"], REGISTER_SCHEMA)
     source = replace(SALES, locators=["row_no", "order_date_key"])
     rules = [rule for rule in SALES.active_rules if rule.id not in NEEDS_WHOLE_TABLE]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_once(run.warehouse, REGISTER, find_issues(source, rules, batch, run.get), batch_id)
-        flagged = run.warehouse.read(REGISTER, str(batch_id)).groupBy("order_date_key", "row_no")
-        failed = flagged.agg(*named(rows_checked=F.lit(0), rows_failed=F.lit(1), issues=F.count("*"))).drop("row_no")
-        counts = failed.union(batch.selectExpr("order_date_key", "1", "0", "0"))
-        scorecard.accumulate(counts, batch_id, rows_checked=F.sum, rows_failed=F.sum, issues=F.sum)
+        with working_tables(run.spark, "issues") as keep:
+            issues = keep(find_issues(source, rules, batch, run.get))
+            flaws = named(rows_checked=F.lit(0), rows_failed=F.lit(1), issues=F.count("*"))
+            failed = issues.groupBy("order_date_key", "row_no").agg(*flaws).drop("row_no")
+            counts = failed.union(batch.selectExpr("order_date_key", "1", "0", "0"))
+            register.upsert(issues, batch_id)
+            scorecard.accumulate(counts, batch_id, rows_checked=F.sum, rows_failed=F.sum, issues=F.sum)
 
     rows = sales.stream(run.spark, layouts.SALES).drop("part_description", "raw_part_description")
     catch_up(rows.withColumn("order_date_key", date_key("order_timestamp")), run.warehouse, SCORECARD, apply)

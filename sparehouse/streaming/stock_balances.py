@@ -14,10 +14,11 @@ from sparehouse.operators.repairs import accepted
 from sparehouse.plans.run import Run
 from sparehouse.plans.threads import concurrently
 from sparehouse.sources import layouts
-from sparehouse.streaming.batches import Inbox, LiveTable, append_once, catch_up, first_arrivals
+from sparehouse.streaming.batches import Inbox, LiveTable, catch_up, first_arrivals, with_new_keys
 
 BALANCES = "live/stock_balances"
 QUARANTINE = "live/stock_balances_quarantine"
+QUARANTINE_SCHEMA = "clean_table string, record_key string, reason_rule_id string, reason string"
 SCHEMA = (
     "branch_id string, part_id string, on_hand_qty bigint, postings bigint, "
     "last_txn_id string, last_posted_at timestamp_ntz"
@@ -30,20 +31,21 @@ def update_stock_balances(run: Run, postings: Inbox) -> DataFrame:
     Postings without a known branch, part or quantity are quarantined; the nightly build may repair them.
     """
     balances = LiveTable(run.warehouse, BALANCES, STOCK_ITEM, SCHEMA)
+    held_back = LiveTable(run.warehouse, QUARANTINE, ["record_key"], QUARANTINE_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         branch_ids, part_ids = run.get_all(branch_survivors, part_survivors)
-        screened = screen_postings(resolve_stock_item(batch, branch_ids, part_ids))
+        screened = screen_postings(resolve_stock_item(first_arrivals(batch), branch_ids, part_ids))
         effect = named(on_hand_qty="qty", postings=F.lit(1), last_txn_id="txn_id", last_posted_at="txn_timestamp")
         changes = accepted(screened).select(*STOCK_ITEM, *effect)
         merge = {"on_hand_qty": F.sum, "postings": F.sum, "last_txn_id": F.max, "last_posted_at": F.max}
         concurrently(
             run.spark,
-            lambda: append_once(run.warehouse, QUARANTINE, quarantine_rows(screened, "stock_balances"), batch_id),
+            lambda: held_back.upsert(quarantine_rows(screened, "stock_balances"), batch_id),
             lambda: balances.accumulate(changes, batch_id, **merge),
         )
 
     rows = postings.stream(run.spark, layouts.POSTINGS)
     needed = rows.select("row_no", "txn_id", "txn_timestamp", *STOCK_ITEM, "part_number", "qty")
-    catch_up(first_arrivals(needed, ["txn_id"]), run.warehouse, BALANCES, apply)
+    catch_up(with_new_keys(needed, ["txn_id"]), run.warehouse, BALANCES, apply)
     return balances.rows().withColumn("is_stockout", F.col("on_hand_qty") <= 0)

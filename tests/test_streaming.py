@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,11 +49,18 @@ def test_a_crash_after_storing_a_batch_counts_nothing_twice(spark, data_dir, war
         if batch_id == 1:
             raise ConnectionError("made-up crash")
 
-    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(batches, "PIECES_PER_MERGE", 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(LiveTable, "upsert", crashing)
         update(run, *inboxes)
     assert_same_rows(update(run, *inboxes), run_sql(statement(name), raw_dir))
+    assert not list(Path(warehouse.root).rglob("*.delta")), "state must not be kept on the heap"
+
+
+def test_pieces_stay_few_and_a_merge_rewrites_only_recent_ones():
+    assert batches.live_pieces(8 * 8 + 8 + 2) == [73, 72, 71, 63]
+    assert max(len(batches.live_pieces(count)) for count in range(8**5)) == 5 * 7
+    assert set(batches.live_pieces(71)) - set(batches.live_pieces(72)) == set(range(64, 71))
 
 
 def test_a_later_receipt_can_unmask_an_earlier_double_posting(spark, data_dir, warehouse, tmp_path):
