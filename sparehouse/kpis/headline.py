@@ -69,7 +69,7 @@ def _measure_tables(run: Run, period: Period, scope: Column) -> list[DataFrame]:
     )
 
     def scoped(rows: DataFrame, day_key: str | None = None) -> DataFrame:
-        return (rows.where(period.holds_key(day_key)) if day_key else rows).withColumn("scope", scope)
+        return (period.rows_of(rows, day_key) if day_key else rows).withColumn("scope", scope)
 
     by = ["scope"]
     return [
@@ -102,14 +102,18 @@ def _per_kpi(kpis: Sequence[Kpi], treatment: Callable[[Kpi], Callable[[Column],
     return F.coalesce(*[F.when(F.col("kpi_id").isin(alike), treat(F.col("value"))) for treat, alike in ids.items()])
 
 
+def headline_kpis(run: Run, period: Period) -> DataFrame:
+    """Every KPI's value over the whole business, and how it is displayed."""
+    values = _values(_measure_tables(run, period, F.lit("all")), KPIS, lambda kpi: F.col(kpi.measure))
+    every_kpi = literal_frame(run.spark, [(kpi.id,) for kpi in KPIS], "kpi_id string")
+    display = F.coalesce(_per_kpi(KPIS, lambda kpi: kpi.display), F.lit("-"))
+    return every_kpi.join(values, "kpi_id", "left").select("kpi_id", "value", display.alias("display"))
+
+
 def kpi_report(spark: SparkSession, project: Project | str, period: Period | None = None) -> DataFrame:
     """The headline KPIs of the whole business, by default for the twelve months up to the report date."""
     run = Run(spark, project)
-    tables = _measure_tables(run, period or run.project.period, F.lit("all"))
-    values = _values(tables, KPIS, lambda kpi: F.col(kpi.measure))
-    every_kpi = literal_frame(spark, [(kpi.id,) for kpi in KPIS], "kpi_id string")
-    display = F.coalesce(_per_kpi(KPIS, lambda kpi: kpi.display), F.lit("-"))
-    return every_kpi.join(values, "kpi_id", "left").select("kpi_id", "value", display.alias("display"))
+    return headline_kpis(run, period or run.project.period)
 
 
 def kpi_status_by_branch(spark: SparkSession, project: Project | str, period: Period | None = None) -> DataFrame:

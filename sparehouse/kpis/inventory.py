@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparehouse.clean.ledger import STOCK_ITEM
+from sparehouse.clean.parts import parts
 from sparehouse.clean.planner_files import POLICY_KEY, inventory_policy
 from sparehouse.functions.dates import month_of_key
-from sparehouse.functions.numbers import ratio, share, total_amount, value_of
+from sparehouse.functions.numbers import AMOUNT, ratio, share, total_amount, value_of
 from sparehouse.functions.ratings import Limits
 from sparehouse.functions.text import or_else
 from sparehouse.mart import facts, stock
@@ -44,29 +45,30 @@ def stock_over_period(run: Run, period: Period) -> DataFrame:
     on_shelf = positions.drop(
         "on_order_qty", "in_transit_qty", "backorder_qty", "position_qty", "is_below_reorder_point"
     )
-    sold = postings.where(period.holds_key("txn_date_key")).groupBy(*STOCK_ITEM)
+    sold = period.rows_of(postings, "txn_date_key").groupBy(*STOCK_ITEM)
     costs = sold.agg(F.sum("cogs_value_usd").alias("cogs"))
     return on_shelf.join(costs, STOCK_ITEM, "left").withColumn("month_ends", F.lit(len(month_ends)))
 
 
-def inventory_measures(items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Value, stockouts, excess, dead stock and turns over the rows of `stock_over_period`.
+def _stock_measures() -> dict[str, Column]:
+    """Aggregates over the items' positions on one day. Excess has a value only where planners have set a maximum."""
+    value = total_amount("on_hand_value_usd")
+    return {
+        "stocked_parts": F.count("*"),
+        "stockout_rate": share(F.col("is_stockout")),
+        "inventory_value_usd": value,
+        "excess_parts": F.count_if(F.col("excess_qty") > 0),
+        "excess_value_usd": total_amount(F.when(F.isnotnull("max_qty"), F.col("excess_value_usd"))),
+        "non_moving_share": ratio(total_amount(F.when(F.col("is_non_moving"), F.col("on_hand_value_usd"))), value),
+    }
 
-    Excess counts only where planners have set a maximum.
-    """
+
+def inventory_measures(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Value, stockouts, excess, dead stock and turns over the rows of `stock_over_period`."""
     value, cogs = total_amount("on_hand_value_usd"), total_amount("cogs")
     average_value = ratio(total_amount(value_of("month_end_qty", "unit_cost_usd")), F.max("month_ends"))
-    measures = named(
-        stocked_parts=F.count("*"),
-        stockout_rate=share(F.col("is_stockout")),
-        inventory_value_usd=value,
-        excess_value_usd=total_amount(F.when(F.isnotnull("max_qty"), F.col("excess_value_usd"))),
-        non_moving_share=ratio(total_amount(F.when(F.col("is_non_moving"), F.col("on_hand_value_usd"))), value),
-        cogs_usd=cogs,
-        turns_ending=ratio(cogs, value),
-        turns_average=ratio(cogs, average_value),
-    )
-    return items.groupBy(*by).agg(*measures)
+    turns = {"cogs_usd": cogs, "turns_ending": ratio(cogs, value), "turns_average": ratio(cogs, average_value)}
+    return items.groupBy(*by).agg(*named(**_stock_measures(), **turns)).drop("excess_parts")
 
 
 def inventory_kpis(spark: SparkSession, project: Project | str) -> DataFrame:
@@ -76,6 +78,33 @@ def inventory_kpis(spark: SparkSession, project: Project | str) -> DataFrame:
     return inventory_measures(items, ["branch_id", "part_category"])
 
 
+def inventory_kpis_monthly(spark: SparkSession, project: Project | str) -> DataFrame:
+    """The trend of each branch's stock in each part category, at every month end.
+
+    Cost of goods and turns are over the twelve months up to that day. A shorter history is not scaled up.
+    """
+    spans, postings, catalogue = Run(spark, project).get_all(stock.stock_spans, facts.posting_fact, parts)
+    group, unknown = ["branch_id", "part_category"], {"part_category": UNKNOWN_LABEL}
+    closing = stock.by_month(spans).where("last_day = last_day(month)").fillna(unknown)
+    levels = closing.groupBy(*group, "month").agg(*named(**_stock_measures()))
+
+    dated = postings.where(f"txn_date_key != {UNKNOWN_KEY}").withColumn("month", month_of_key("txn_date_key"))
+    by_item = dated.groupBy(*STOCK_ITEM, "month").agg(F.sum("cogs_value_usd").alias("cogs"))
+    sold = lookup(by_item, catalogue.select("part_id", "part_category"), "part_id").fillna(unknown)
+    costs = sold.groupBy(*group, "month").agg(F.sum("cogs").alias("cogs"))
+
+    year = Window.partitionBy(group).orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-11, 0)
+    covered, cogs = F.count("stocked_parts").over(year), or_else(F.sum("cogs").over(year), 0).try_cast(AMOUNT)
+    trailing = named(
+        months_covered=covered.cast("int"),
+        cogs_usd=cogs,
+        turns_average=ratio(cogs, ratio(F.sum("inventory_value_usd").over(year), covered)),
+    )
+    months = levels.join(costs, [*group, "month"], "full")
+    trend = months.select(F.last_day("month").alias("month_end"), *group, *_stock_measures(), *trailing)
+    return trend.where("stocked_parts IS NOT NULL")
+
+
 def days_of_supply_bands(spark: SparkSession, project: Project | str) -> DataFrame:
     """At each month end and branch: the median days of supply, and how many parts are within their policy."""
     spans, policy = Run(spark, project).get_all(stock.stock_spans, inventory_policy)

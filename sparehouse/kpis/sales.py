@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from sparehouse.clean.parts import parts
 from sparehouse.clean.sales import ORDER_LINE, demand_lines, sales_lines
-from sparehouse.functions.dates import month_of_key
+from sparehouse.functions.dates import date_of_key, month_of_key
 from sparehouse.functions.numbers import ratio, share, total_amount, value_of
 from sparehouse.functions.ratings import Limits
+from sparehouse.functions.text import or_else
 from sparehouse.mart.facts import fulfilment, ordered_lines
+from sparehouse.mart.star import SALES_FACT, stored_fact
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup
 from sparehouse.plans.project import Project
@@ -70,15 +72,40 @@ def service_kpis_monthly(spark: SparkSession, project: Project | str) -> DataFra
     return service_measures(lines, ["branch_id", "month"]).drop("ordered_usd")
 
 
+def fulfilment_by_channel(spark: SparkSession, project: Project | str) -> DataFrame:
+    """How each order channel's lines end, month by month: filled, cancelled, still owed or caught up late.
+
+    The figures come from the stored sales fact. Statuses count as recorded, even where the quantities disagree.
+    """
+    lines = stored_fact(Run(spark, project), SALES_FACT).fillna({"order_channel": UNKNOWN_LABEL})
+    owed, caught_up = F.sum("qty_backordered"), F.sum(or_else("qty_backorder_filled", 0))
+    measures = named(
+        order_lines=F.count("*"),
+        line_fill_rate=share(F.col("is_filled_from_stock")),
+        cancelled_lines=F.count_if(F.col("line_status") == "Cancelled"),
+        open_backorder_lines=F.count_if(F.col("fill_status") == "Backorder Open"),
+        lines_without_demand=F.count_if(F.isnull("demand_id")),
+        backordered_qty=owed,
+        backorder_filled_qty=caught_up,
+        backorder_fill_rate=ratio(caught_up, owed),
+        late_backorder_lines=F.count_if(
+            (F.col("qty_backordered") > 0) & (F.col("last_fill_date") > date_of_key("requested_date_key"))
+        ),
+    )
+    return lines.groupBy("order_channel", month_of_key("order_date_key").alias("month")).agg(*measures)
+
+
 def open_backorder_aging(spark: SparkSession, project: Project | str) -> DataFrame:
     """Per branch, the backorders that customers are still waiting for, aged up to the report date.
 
     The backorder age KPI counts only those that were filled, so it does not show the longest waits.
+    A backorder whose last fill came after the report date was still open on it.
     """
     run = Run(spark, project)
     demand, sales = run.get_all(demand_lines, sales_lines)
-    owed = F.expr("qty_backordered - coalesce(qty_backorder_filled, 0)")
-    age = F.datediff(F.lit(run.project.report_date), "demand_date")
+    today = F.lit(run.project.report_date)
+    filled = F.when(F.col("last_fill_date") > today, 0).otherwise(or_else("qty_backorder_filled", 0))
+    owed, age = F.col("qty_backordered") - filled, F.datediff(today, "demand_date")
     waiting = demand.where((owed > 0) & (age >= 0))
     priced = lookup(waiting, sales.select(*ORDER_LINE, "customer_id", "unit_price_usd"), ORDER_LINE)
     measures = named(

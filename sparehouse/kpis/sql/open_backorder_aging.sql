@@ -3,7 +3,8 @@ SELECT d.branch_id, count(*) AS open_lines, count(DISTINCT customer_id) AS waiti
        avg(waited) AS avg_age_days, max(waited)::INT AS oldest_days,
        CASE WHEN avg_age_days <= 3 THEN 'Green' WHEN avg_age_days <= 7 THEN 'Amber' ELSE 'Red' END AS status
 FROM (
-    SELECT *, qty_backordered - coalesce(qty_backorder_filled, 0) AS owed, DATE '2026-09-30' - demand_date AS waited
+    SELECT *, qty_backordered - if(last_fill_date > '2026-09-30', 0, coalesce(qty_backorder_filled, 0)) AS owed,
+           DATE '2026-09-30' - demand_date AS waited
     FROM clean_demand_lines
 ) AS d
 LEFT JOIN clean_sales_lines USING (sales_order_id, so_line)

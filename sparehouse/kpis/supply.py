@@ -16,6 +16,7 @@ from sparehouse.operators.frames import named
 from sparehouse.operators.ordered import ranked_values, value_at
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
+from sparehouse.plans.tables import PROJECT, table
 from sparehouse.vocabulary import UNKNOWN_KEY
 
 ON_TIME_LIMITS = Limits(green=0.95, amber=0.85)
@@ -84,11 +85,10 @@ def replenishment_mix_monthly(spark: SparkSession, project: Project | str) -> Da
     return replenishment_measures(*monthly, ["branch_id", "month"])
 
 
-def supplier_scorecard(spark: SparkSession, project: Project | str) -> DataFrame:
-    """Rate each supplier on the last twelve months' orders and on all its rejections; its worst measure decides."""
-    run = Run(spark, project)
-    lines, receipts, exceptions = run.get_all(facts.purchase_fact, facts.receipt_fact, supplier_exceptions)
-    is_recent = run.project.period.holds_key("po_date_key")
+@table(facts.purchase_fact, facts.receipt_fact, supplier_exceptions, PROJECT)
+def supplier_ratings(lines: DataFrame, receipts: DataFrame, exceptions: DataFrame, project: Project) -> DataFrame:
+    """Each supplier's spend, punctuality, lead times, rejections and open exceptions, with its status."""
+    is_recent = project.period.holds_key("po_date_key")
     is_comparable = is_recent & _lead_time_gap().isNotNull()
     actual, planned = (F.sum(F.when(is_comparable, F.col(f"{kind}_lead_time_days"))) for kind in ("actual", "planned"))
     recent = named(
@@ -124,3 +124,8 @@ def lead_time_percentiles(spark: SparkSession, project: Project | str) -> DataFr
     percentiles = {f"p{p}_days": value_at("days", ceil_div(F.col("group_size") * p, 100)) for p in PERCENTILES}
     ranked = ranked_values(counts, ["supplier_id"], "days", "count")
     return ranked.groupBy("supplier_id").agg(*named(closed_lines=F.sum("count"), **percentiles))
+
+
+def supplier_scorecard(spark: SparkSession, project: Project | str) -> DataFrame:
+    """Rate each supplier on the last twelve months' orders and on all its rejections; its worst measure decides."""
+    return Run(spark, project).get(supplier_ratings)
