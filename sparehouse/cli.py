@@ -14,6 +14,9 @@ from sparehouse.planning.scenarios import Scenario
 from sparehouse.plans.project import DEFAULT_REPORT_DATE, LAYERS, Period, Project
 from sparehouse.session import build_session
 
+# The jobs that go on after a failed file or rule, and give the `status` of each in their result.
+REPORT_THEIR_STEPS = ("load_csv_extracts", "load_raw_files", "ingest_external_feeds", "run_quality_checks")
+
 
 def _period(text: str) -> Period:
     return Period(*map(date.fromisoformat, text.split("..")))
@@ -58,8 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _reports_failure(result: DataFrame) -> bool:
-    return "status" in result.columns and not result.where("status IN ('failed', 'error')").isEmpty()
+def _reports_failure(job: Job, result: DataFrame) -> bool:
+    return job.__name__ in REPORT_THEIR_STEPS and not result.where("status IN ('failed', 'error')").isEmpty()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -73,4 +76,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = spark.read.parquet(given.output)
     else:
         result.cache().show(40, truncate=60)
-    return int(_reports_failure(result))
+    return int(_reports_failure(given.job, result))

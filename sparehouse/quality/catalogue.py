@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparehouse.operators.constraints import assert_holds
 from sparehouse.operators.frames import literal_frame
 from sparehouse.quality import document_rules, feed_rules, master_rules, sheet_rules
-from sparehouse.quality.rules import Source
+from sparehouse.quality.rules import ACTIONS, DIMENSIONS, SEVERITIES, Source
 from sparehouse.sources.warehouse import Warehouse
 
 SOURCES = (*master_rules.SOURCES, *document_rules.SOURCES, *sheet_rules.SOURCES, *feed_rules.SOURCES)
@@ -32,10 +33,17 @@ def describe_rules(spark: SparkSession, sources: Sequence[Source] = SOURCES) ->
     return literal_frame(spark, rows, CATALOGUE_SCHEMA)
 
 
+def assert_known_labels(rules: DataFrame) -> None:
+    """Raise if any rule has a dimension, severity or action that reports do not know."""
+    allowed = {"dq_dimension": DIMENSIONS, "severity": SEVERITIES, "action": ACTIONS}
+    is_known = [F.isnotnull(column) & F.col(column).isin(*labels) for column, labels in allowed.items()]
+    assert_holds(rules, F.least(*is_known), CATALOGUE)
+
+
 def upsert_catalogue(warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
     """Store the rules as they now stand. Retired ones stay, inactive, because old results name them."""
     rules = describe_rules(warehouse.spark, sources)
     stored = warehouse.read_if_present(CATALOGUE)
     if stored is not None:
         rules = rules.unionByName(stored.join(rules, "rule_id", "left_anti").withColumn("is_active", F.lit(False)))
-    return warehouse.replace(CATALOGUE, rules.coalesce(1))
+    return warehouse.replace(CATALOGUE, rules.coalesce(1), check=assert_known_labels)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparehouse.clean.suppliers import suppliers_over_time
+from sparehouse.operators.duplicates import last_per_group
 from sparehouse.operators.frames import named, union_all
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
@@ -22,15 +23,21 @@ LIFETIME = ("load_day", "next_load_day")
 def dq_run_history(spark: SparkSession, project: Project | str) -> DataFrame:
     """Apply the supplier rules to the master as it stood after each load, and show the trend.
 
-    Load days that the stored history lacks are appended to it. Earlier runs keep the figures that they had.
+    Figures that are new or have changed, as after a second load on one day, are appended to the stored history
+    with the time of the check. The history keeps all of them, and the trend shows the newest for each day.
     """
     run = Run(spark, project)
     loaded, rows = run.get_all(staging.suppliers, suppliers_over_time)
     issues = find_issues(replace(SUPPLIERS, locators=LIFETIME), SUPPLIERS.active_rules, rows, run.get)
     runs = _counts_by_day(loaded.select(F.to_date("loaded_at").alias("load_day")).distinct(), rows, issues)
     stored = run.warehouse.read_if_present(HISTORY)
-    run.warehouse.append(HISTORY, runs if stored is None else runs.join(stored, "load_day", "left_anti"))
-    return _trend(run.warehouse.read(HISTORY))
+    news = runs if stored is None else runs.join(_newest(stored), runs.columns, "left_anti")
+    run.warehouse.append(HISTORY, news.withColumn("checked_at", F.current_timestamp()))
+    return _trend(_newest(run.warehouse.read(HISTORY)))
+
+
+def _newest(history: DataFrame) -> DataFrame:
+    return last_per_group(history, ["load_day", "rule_id"], "checked_at")
 
 
 def _counts_by_day(days: DataFrame, rows: DataFrame, issues: DataFrame) -> DataFrame:

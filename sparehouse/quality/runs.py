@@ -111,8 +111,11 @@ def quality_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def dq_run_log(spark: SparkSession, project: Project | str) -> DataFrame:
-    """List the quality runs in the project's warehouse with their status and totals, oldest first."""
-    return quality_runs(Run(spark, project).warehouse).orderBy("run_id")
+    """List the quality runs with their status and totals, oldest first. If there are none, a first one is made."""
+    run = Run(spark, project)
+    if not run.warehouse.tags(RUN_LOG):
+        run_quality_checks(spark, run.project_with_warehouse)
+    return quality_runs(run.warehouse).orderBy("run_id")
 
 
 def stored_findings(warehouse: Warehouse) -> Findings:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparehouse.functions.ratings import Limits
-from sparehouse.operators.frames import named
+from sparehouse.functions.text import or_else
+from sparehouse.operators.frames import literal_frame, named, union_all
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
-from sparehouse.quality.runs import Findings, latest_findings, passing_share
+from sparehouse.quality.catalogue import assert_known_labels
+from sparehouse.quality.rules import DIMENSIONS, HIGH
+from sparehouse.quality.runs import Findings, latest_findings, passing_share, run_quality_checks, stored_findings
 
 SCORE_LIMITS = Limits(green=0.98, amber=0.95)
 HIGH_ISSUE_LIMITS = Limits(green=0, amber=10)
 
 MAX_EXAMPLES = 50
-# Examples are for reading on a screen. The issue register keeps each value whole.
-EXAMPLE_LENGTH = 400
+# These lists are for reading on a screen. The stored register keeps each value whole.
+SHOWN_LENGTH = 400
+OVERALL = "Overall"
 
 
 def table_scores(findings: Findings) -> DataFrame:
@@ -48,6 +52,29 @@ def system_scores(findings: Findings) -> DataFrame:
     return totals.select("*", *ratings)
 
 
+def dimension_scores(findings: Findings) -> DataFrame:
+    """The records and issues under the rules of each quality dimension, and under all rules, rated."""
+    scope = F.explode(F.array("dq_dimension", F.lit(OVERALL))).alias("dq_dimension")
+    rules = findings.results.join(findings.rules.drop("source"), "rule_id")
+    covered = rules.select("rule_id", "source", "severity", "records_evaluated", scope)
+    sizes = named(rules=F.count("*"), records=F.max("records_evaluated"))
+    sources = covered.groupBy("dq_dimension", "source").agg(*sizes)
+    flaws = named(records_with_issues=F.lit(1), high_issues=F.count_if(F.col("severity") == HIGH))
+    records = findings.issues.join(covered, "rule_id").groupBy("dq_dimension", "source", "record_key").agg(*flaws)
+    every_scope = literal_frame(rules.sparkSession, [(name,) for name in (*DIMENSIONS, OVERALL)], "dq_dimension string")
+    counts = ("rules", "records", "records_with_issues", "high_issues")
+    sums = [or_else(F.sum(count), 0).alias(count) for count in counts]
+    score = passing_share("records_with_issues", "records")
+    ratings = named(
+        dq_score=score,
+        score_status=SCORE_LIMITS.status(score),
+        high_issues="high_issues",
+        high_issue_status=HIGH_ISSUE_LIMITS.status(F.col("high_issues")),
+    )
+    totals = union_all([every_scope, sources, records]).groupBy("dq_dimension").agg(*sums)
+    return totals.select("dq_dimension", *counts[:-1], *ratings)
+
+
 def failing_rules(findings: Findings) -> DataFrame:
     """The result and description of each rule that found something."""
     return findings.results.where("records_failed > 0").join(findings.rules.drop("source"), "rule_id")
@@ -63,12 +90,53 @@ def dq_system_scorecard(spark: SparkSession, project: Project | str) -> DataFram
     return system_scores(latest_findings(Run(spark, project)))
 
 
+def dq_dimension_scorecard(spark: SparkSession, project: Project | str) -> DataFrame:
+    """Rate the data overall and in each quality dimension, on its sound records and its open severe issues."""
+    return dimension_scores(latest_findings(Run(spark, project)))
+
+
 def dq_issue_matrix(spark: SparkSession, project: Project | str) -> DataFrame:
     """Count issues, and the rules behind them, by quality dimension and severity."""
     cells = failing_rules(latest_findings(Run(spark, project))).groupBy("dq_dimension", "severity")
     return cells.agg(*named(issues=F.sum("records_failed"), failing_rules=F.count("*")))
 
 
+def _chosen_rules(findings: Findings, system: str | None, severity: str | None, rule_id: str | None) -> DataFrame:
+    """The failing rules that pass the given filters."""
+    if rule_id and findings.rules.where(F.col("rule_id") == rule_id).isEmpty():
+        raise ValueError(f"there is no rule {rule_id}")
+    rules = failing_rules(findings)
+    for column, wanted in {"source_system": system, "severity": severity, "rule_id": rule_id}.items():
+        if wanted:
+            rules = rules.where(F.col(column) == wanted)
+    return rules
+
+
+def dq_issue_register(
+    spark: SparkSession,
+    project: Project | str,
+    source_system: str | None = None,
+    severity: str | None = None,
+    rule_id: str | None = None,
+) -> DataFrame:
+    """List the issues of the latest finished run, each with its rule's name, system, dimension, severity and action.
+
+    Unless the quality layer is stored, a new run is made and registered first.
+    """
+    run = Run(spark, project)
+    if "quality" not in run.project.stored_layers:
+        run_quality_checks(spark, run.project_with_warehouse)
+    findings = stored_findings(run.warehouse)
+    assert_known_labels(findings.rules)
+    labels = ("rule_id", "rule_name", "source_system", "dq_dimension", "severity", "action")
+    listed = findings.issues.join(_chosen_rules(findings, source_system, severity, rule_id).select(*labels), "rule_id")
+    return listed.select(*labels, "row_no", "record_key", "related_key", _shown_value())
+
+
+def _shown_value() -> Column:
+    return F.substring("failed_value", 1, SHOWN_LENGTH).alias("failed_value")
+
+
 def dq_rule_examples(
     spark: SparkSession,
     project: Project | str,
@@ -81,12 +149,7 @@ def dq_rule_examples(
     if not 1 <= examples <= MAX_EXAMPLES:
         raise ValueError(f"examples must be from 1 to {MAX_EXAMPLES}, not {examples}")
     findings = latest_findings(Run(spark, project))
-    if rule_id and findings.rules.where(F.col("rule_id") == rule_id).isEmpty():
-        raise ValueError(f"there is no rule {rule_id}")
-    rules = failing_rules(findings)
-    for column, wanted in {"source_system": source_system, "severity": severity, "rule_id": rule_id}.items():
-        if wanted:
-            rules = rules.where(F.col(column) == wanted)
+    rules = _chosen_rules(findings, source_system, severity, rule_id)
     rank = F.row_number().over(Window.orderBy(F.desc("records_failed"), "rule_id"))
     ranked = rules.select("rule_id", rank.alias("rule_rank"), "records_failed")
 
@@ -94,6 +157,5 @@ def dq_rule_examples(
     # billion issues sends only a few rows per partition to its task.
     place = F.row_number().over(Window.partitionBy("rule_id").orderBy("record_key", "related_key", "failed_value"))
     first_few = findings.issues.withColumn("example_no", place).where(F.col("example_no") <= examples)
-    shown = F.substring("failed_value", 1, EXAMPLE_LENGTH).alias("failed_value")
-    listed = first_few.join(ranked, "rule_id")
-    return listed.select("rule_id", "example_no", "rule_rank", "records_failed", "record_key", "related_key", shown)
+    columns = ("rule_id", "example_no", "rule_rank", "records_failed", "record_key", "related_key")
+    return first_few.join(ranked, "rule_id").select(*columns, _shown_value())

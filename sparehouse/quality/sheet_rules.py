@@ -44,7 +44,7 @@ from sparehouse.sources import sheets, staging
 from sparehouse.vocabulary import CRITICAL_SCOPES, EXCEPTION_STATUSES
 
 WORKBOOKS = "Business Files"
-LIST_EXPORT = "List Export"
+LIST_EXPORT = "SharePoint"
 
 # An exception that only sums up other entries has no dates of its own.
 HAS_OWN_DATES = where("issue NOT ILIKE '%combined%'")

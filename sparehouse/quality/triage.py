@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,15 +13,15 @@ from sparehouse.operators.frames import named
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.threads import concurrently
-from sparehouse.quality.impact import MEASURED_IN_UNITS, business_impact
+from sparehouse.quality.impact import DOLLAR_EXPOSURES, business_impact
 from sparehouse.quality.rules import FIX, FLAG, HIGH, LOW, MEDIUM, QUARANTINE
 from sparehouse.quality.runs import Findings, latest_findings
 from sparehouse.quality.scorecards import failing_rules, system_scores
-from sparehouse.sources.filesystem import Location
 from sparehouse.sources.freshness import freshness
 
 TRIAGE = "quality/triage"
 TOP_PRIORITIES = 5
+URGENCIES = FIX_FIRST, FIX_NEXT, CAN_WAIT = "fix first", "fix next", "can wait"
 
 # How much of the money that a rule's records touch is taken to be at stake. An untidy value on a
 # large order matters less than a wrong one, and one that is repaired downstream less than one that is not.
@@ -65,16 +64,22 @@ def _finding() -> Column:
 
 
 def prioritized(findings: Findings, impact: DataFrame) -> DataFrame:
-    """The failing rules by the money at stake. Rules without an amount follow, by severity and count."""
-    dollars = F.when(~F.col("source").isin(MEASURED_IN_UNITS), F.abs("amount"))
-    rules = failing_rules(findings).join(impact, "rule_id", "left").withColumn("impact_usd", dollars)
+    """The failing rules by the money at stake, and after all of them the cosmetic ones that can wait.
+
+    A rule without an amount is not taken to be harmless. It stands at the middle of the measured rules of its
+    severity. If there are none and it is severe, it stands above every milder rule.
+    """
+    rules = failing_rules(findings).join(impact, "rule_id", "left").withColumn("impact_usd", F.abs("amount"))
     weight = mapped("severity", SEVERITY_WEIGHTS) * mapped("action", ACTION_WEIGHTS)
     weighed = rules.withColumn("at_stake_usd", (F.col("impact_usd") * weight).try_cast(AMOUNT))
-    order = Window.orderBy(or_else("at_stake_usd", 0).desc(), weight.desc(), F.desc("records_failed"), "rule_id")
-    is_routine = (F.col("action") == FIX) & (F.col("severity") == LOW)
-    is_top = F.col("priority") <= TOP_PRIORITIES
-    urgency = F.when(is_top, "fix first").when(is_routine, "can wait").otherwise("fix next")
-    return weighed.withColumn("priority", F.row_number().over(order)).select(
+    is_routine, is_severe = (F.col("action") == FIX) & (F.col("severity") == LOW), F.col("severity") == HIGH
+    typical = F.median("at_stake_usd").over(Window.partitionBy("severity"))
+    milder = F.max(F.when(~is_severe & ~is_routine, F.col("at_stake_usd"))).over(Window.partitionBy())
+    standing = F.coalesce("at_stake_usd", typical, F.when(is_severe, milder), F.lit(0))
+    order = Window.orderBy(is_routine, F.desc("standing"), weight.desc(), F.desc("records_failed"), "rule_id")
+    urgency = F.when(is_routine, CAN_WAIT).when(F.col("priority") <= TOP_PRIORITIES, FIX_FIRST).otherwise(FIX_NEXT)
+    ranked = weighed.withColumn("standing", standing).withColumn("priority", F.row_number().over(order))
+    return ranked.select(
         "priority",
         urgency.alias("urgency"),
         *("rule_id", "rule_name", "source_system", "source_table", "severity", "action"),
@@ -83,6 +88,11 @@ def prioritized(findings: Findings, impact: DataFrame) -> DataFrame:
     )
 
 
+def ranked_rules(run: Run, findings: Findings) -> DataFrame:
+    """The failing rules in the order in which to fix them."""
+    return prioritized(findings, business_impact(run, findings, DOLLAR_EXPOSURES))
+
+
 def _lateness(datasets: DataFrame) -> DataFrame:
     counts = named(
         datasets=F.count("*"),
@@ -105,7 +115,8 @@ def as_markdown(project: Project, rules: Sequence[Row], systems: Sequence[Row],
         "Fix first": [
             f"{rule.priority}. **{rule.rule_id}**, {rule.severity}, {rule.source_system}. "
             f"{rule.finding} {rule.recommendation}"
-            for rule in rules[:TOP_PRIORITIES]
+            for rule in rules
+            if rule.urgency == FIX_FIRST
         ],
         "Source systems": [
             f"- {system.source_system}: {system.status}, {system.dq_score:.1%} of records are free of issues. "
@@ -116,7 +127,7 @@ def as_markdown(project: Project, rules: Sequence[Row], systems: Sequence[Row],
         "Can wait": [
             f"- {rule.rule_id} ({rule.rule_name}): {rule.records_failed:,}, tidied up by the clean layer."
             for rule in rules
-            if rule.urgency == "can wait"
+            if rule.urgency == CAN_WAIT
         ],
         "Late or failed deliveries": [
             f"- {feed.feed}: of {feed.datasets:,} datasets, {feed.overdue:,} are overdue and {feed.failed:,} "
@@ -137,10 +148,9 @@ def quality_triage_report(spark: SparkSession, project: Project | str) -> DataFr
     findings, feeds = concurrently(spark, lambda: latest_findings(run), lambda: _lateness(run.get(freshness)).collect())
     ranking, systems = concurrently(
         spark,
-        lambda: run.warehouse.replace(TRIAGE, prioritized(findings, business_impact(run, findings))),
+        lambda: run.warehouse.replace(TRIAGE, ranked_rules(run, findings)),
         lambda: system_scores(findings).collect(),
     )
     text = as_markdown(run.project, sorted(ranking.collect()), sorted(systems), sorted(feeds))
-    name = f"quality-briefing-{datetime.now(UTC):%Y%m%dT%H%M%S%f}.md"
-    Location(spark, f"{run.warehouse.root}/reports/{name}").create_file(text)
+    run.warehouse.write_report("quality-briefing", text)
     return ranking.orderBy("priority")

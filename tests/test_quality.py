@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from sparehouse import Project, Run
+from sparehouse.cli import main
+from sparehouse.operators.constraints import ConstraintViolation
 from sparehouse.operators.frames import literal_frame
+from sparehouse.plans.plain_sql import statement
 from sparehouse.quality import accuracy
 from sparehouse.quality.catalogue import CATALOGUE, SOURCES
 from sparehouse.quality.checks import SetCheck, where
@@ -18,8 +22,9 @@ from sparehouse.quality.impact import dq_business_impact
 from sparehouse.quality.master_rules import BRANCHES
 from sparehouse.quality.profile import raw_column_profile
 from sparehouse.quality.runs import REGISTER, check_sources, dq_run_log, run_quality_checks, stored_findings
-from sparehouse.quality.scorecards import dq_rule_examples
+from sparehouse.quality.scorecards import dq_issue_register, dq_rule_examples
 from sparehouse.quality.triage import quality_triage_report
+from tests.comparison import assert_same_rows, run_sql
 from tests.raw_data import raw_folder
 
 # Made-up branches: the second is the first again, and neither has a region.
@@ -62,6 +67,7 @@ def test_broken_rules_stop_no_others_and_stopped_runs_are_ignored(spark, warehou
 
     statuses = dict(dq_run_log(spark, project).select("run_id", "status").collect())
     assert statuses == {1: "failed", 2: "ok", 3: "running"}
+    assert main(["dq_run_log", "--raw", project.raw_dir, "--warehouse", warehouse.root]) == 0
     assert warehouse.read(REGISTER).count() == 3
     assert [(row.record_key, row.related_key) for row in stored_findings(warehouse).issues.collect()] == [("B2", "B1")]
 
@@ -76,20 +82,63 @@ def test_examples_can_be_narrowed_down(spark, checked):
             dq_rule_examples(spark, checked, **wrong)
 
 
-def test_the_briefing_ranks_every_failing_rule_by_money(spark, checked):
+def test_the_briefing_ranks_every_failing_rule_and_puts_what_can_wait_last(spark, checked):
     ranking = quality_triage_report(spark, checked).collect()
     failing = stored_findings(Run(spark, checked).warehouse).results.where("records_failed > 0")
     assert [row.priority for row in ranking] == list(range(1, failing.count() + 1))
-    stakes = [row.at_stake_usd or 0 for row in ranking]
+    stakes = [row.at_stake_usd for row in ranking if row.at_stake_usd is not None and row.urgency != "can wait"]
     assert stakes == sorted(stakes, reverse=True)
+    assert [urgency for urgency, _ in groupby(row.urgency for row in ranking)] == ["fix first", "fix next", "can wait"]
 
-    top = ranking[0]
-    [impact] = dq_business_impact(spark, checked).where(f"rule_id = '{top.rule_id}'").collect()
-    assert f"${impact.amount:,.0f}" in top.finding
+    top, sales = ranking[0], next(row for row in ranking if row.rule_id.startswith("E-SO"))
+    [impact] = dq_business_impact(spark, checked).where(f"rule_id = '{sales.rule_id}'").collect()
+    assert f"${impact.amount:,.0f}" in sales.finding
     [briefing] = Path(checked.warehouse_dir, "reports").glob("quality-briefing-*.md")
     assert f"1. **{top.rule_id}**" in briefing.read_text() and top.finding in briefing.read_text()
 
 
+def test_a_severe_demand_defect_comes_before_a_date_format_on_a_large_branch(spark, tmp_path):
+    branches = [{"branch_id": "B1", "branch_name": "Osk", "region": "East", "open_date": "3/2/26"}]
+    line = {"sales_order_id": "O1", "so_line": "1", "branch_id": "B1"}
+    sales = [{**line, "unit_price_usd": "7"}, {**line, "so_line": "2", "extended_price_usd": "1000000"}]
+    demand = [{**line, "demand_id": "D1", "demand_date": "1900-01-01", "qty_demanded": "3"}]
+    overrides = [{"workbook": "forecast_overrides", "sheet_name": "List", "excel_row": 2}]
+    tables = {"branch_master": branches, "sales_orders": sales, "demand_transactions": demand}
+    ranking = quality_triage_report(spark, raw_folder(tmp_path, planner_sheets=overrides, **tables))
+    rules = {row.rule_id: row for row in ranking.collect()}
+    assert (rules["E-DM-04"].impact_usd, rules["M-BR-06"].impact_usd, rules["S-FO-01"].impact_usd) == (21, 10**6, None)
+    assert max(rules["E-DM-04"].priority, rules["S-FO-01"].priority) < rules["M-BR-06"].priority
+    assert rules["M-BR-06"].urgency == "can wait"
+
+
+def test_the_register_lists_each_issue_with_its_rule(spark, checked):
+    register = dq_issue_register(spark, checked)
+    columns = "rule_id, dq_dimension, severity, row_no, record_key, related_key"
+    issues = statement("dq_issue_matrix").replace(
+        "SELECT * FROM dq_issue_matrix", f"SELECT {columns} FROM all_issues JOIN rule_list USING (rule_id)"
+    )
+    assert_same_rows(register.select(columns.split(", ")), run_sql(issues, checked.raw_dir))
+    chosen = dq_issue_register(spark, checked, source_system="ERP", severity="High")
+    assert chosen.count() == register.where("rule_id LIKE 'E%' AND severity = 'High'").count() > 0
+
+
+def test_a_catalogue_with_an_unknown_severity_is_refused(spark, warehouse, tmp_path):
+    project = Project(raw_folder(tmp_path / "raw", branch_master=TWINS), warehouse.root, ("quality",))
+    run_quality_checks(spark, project, [BRANCHES])
+    warehouse.replace(CATALOGUE, warehouse.read(CATALOGUE).replace("Low", "Tiny"))
+    with pytest.raises(ConstraintViolation):
+        dq_issue_register(spark, project)
+
+
+def test_a_second_supplier_load_on_one_day_shows_in_the_history(spark, warehouse, tmp_path):
+    for size in (1, 2):
+        suppliers = [{"supplier_id": f"S{number}"} for number in range(size)]
+        project = Project(raw_folder(tmp_path / str(size), supplier_master=suppliers), warehouse.root)
+        [run] = dq_run_history(spark, project).where("rule_id = 'M-SU-02'").collect()
+        assert (run.run_no, run.records_failed) == (1, size)
+    assert warehouse.read(HISTORY).where("rule_id = 'M-SU-02'").count() == 2
+
+
 def test_the_supplier_history_adds_no_run_twice(spark, data_dir, warehouse):
     project = Project(str(data_dir / "sf0.001"), warehouse.root)
     first = sorted(dq_run_history(spark, project).collect())
