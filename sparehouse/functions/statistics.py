@@ -2,15 +2,48 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparehouse.functions.text import using
+
+# Coefficients of the tail's polynomial, highest power first (Abramowitz and Stegun, formula 26.2.17).
+TAIL_SCALE = 0.2316419
+TAIL = (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530, 0.0)
+# Numerator and denominator of a first guess at the quantile (the same book, formula 26.2.23).
+GUESS = (0.010328, 0.802853, 2.515517), (0.001308, 0.189269, 1.432788, 1.0)
+
 
 def normal_cdf(z: Column) -> Column:
-    """The probability below `z`, to within 0.0002 (the cubic logistic fit of Bowling et al., 2009)."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * F.pow(z, 3)))
+    """The probability below `z`, to within 1e-7."""
+    return using(z, lambda value: F.when(value < 0, _upper_tail(-value)).otherwise(1 - _upper_tail(value)))
 
 
 def normal_quantile(probability: Column) -> Column:
-    """The value below which that probability lies, to within 0.02 up to 0.995 (Schmeiser, 1979)."""
-    return (F.pow(probability, 0.135) - F.pow(1 - probability, 0.135)) / 0.1975
+    """The value below which that probability lies, to within 0.0001 from 0.0001 to 0.9999. Null for 0 and 1.
+
+    It is a rational first guess, improved by one step of Newton's method.
+    """
+
+    def from_tail(tail: Column) -> Column:
+        root = F.sqrt(-2 * F.log(tail))
+        guess = F.abs(root - _polynomial(GUESS[0], root) / _polynomial(GUESS[1], root))
+        return using(guess, lambda z: z + (_upper_tail(z) - tail) / _density(z))
+
+    return F.signum(probability - 0.5) * using(F.least(probability, 1 - probability), from_tail)
+
+
+def _density(z: Column) -> Column:
+    return F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+
+
+def _upper_tail(z: Column) -> Column:
+    return _density(z) * _polynomial(TAIL, 1 / (1 + TAIL_SCALE * z))
+
+
+def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
+    return reduce(lambda so_far, coefficient: so_far * x + coefficient, coefficients[1:], F.lit(coefficients[0]))

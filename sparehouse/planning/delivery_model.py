@@ -24,9 +24,8 @@ from sparehouse.plans.scratch import materialize
 QUARTER_DAYS = 91
 # A supplier's own late share is believed by half once it rests on this many lines.
 CREDIBILITY_LINES = 20
-# With fewer lines than this there is too little to fit, and the smoothed record is used as it is.
-MIN_TRAINING_LINES = 200
-REGULARIZATION = 0.001
+# The weights are pulled towards zero as if by this many lines, so a short history gives a cautious model.
+PRIOR_LINES = 10
 
 
 def _smoothed(late: Column | str, lines: Column | str, prior: Column) -> Column:
@@ -75,10 +74,11 @@ def late_delivery_model(spark: SparkSession, project: Project | str, scored_mont
         *[F.expr(f"sum(if(quarter = -1, {count}, 0)) AS {count}_lately") for count in ("late", "lines")],
     )
     new_lines = lookup(lines.where(F.col("po_date_key") >= key_of(cutoff)), records, "supplier_id")
-    if total < MIN_TRAINING_LINES or late in (0, total):
+    if late in (0, total):
+        # Without both outcomes there is nothing to fit.
         scored = new_lines.withColumn("late_probability", _long_run_share(overall))
     else:
-        learner = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-4)
+        learner = LogisticRegression(weightCol="weight", regParam=PRIOR_LINES / total, tol=1e-4)
         predicted = learner.fit(_training_set(cells, overall)).transform(new_lines.select("*", _features(overall)))
         scored = predicted.withColumn("late_probability", vector_to_array("probability")[1])
     return scored.select(*PURCHASE_LINE, "supplier_id", "late_probability", (~F.col("is_on_time")).alias("was_late"))

@@ -88,14 +88,18 @@ def excess_stock_actions(spark: SparkSession, project: Project | str) -> DataFra
         .when(F.col("is_non_moving"), "return or write off")
         .otherwise("sell down")
     )
-    advice = named(surplus_qty=surplus, surplus_value_usd=value_of(surplus, or_else("unit_cost_usd", 0)), action=action)
+    advice = named(
+        surplus_qty=surplus,
+        surplus_value_usd=value_of(surplus, or_else("unit_cost_usd", 0)),
+        action=action,
+        cancel_qty=F.least(surplus, "on_order_qty"),
+    )
     return items.select(*STOCK_ITEM, "excess_qty", "on_order_qty", "transfer_qty", *advice)
 
 
-def transfer_opportunities(spark: SparkSession, project: Project | str) -> DataFrame:
-    """Per part, how much excess could cover needs elsewhere and what that is worth. The moves are published."""
-    run = Run(spark, project)
-    run.publish(moves)
+@table(imbalances)
+def opportunities(items: DataFrame) -> DataFrame:
+    """Each part that some branches have too much of while others need it."""
     excess, need = (F.expr(f"sum(if({side}, qty, 0))") for side in ("is_donor", "NOT is_donor"))
     totals = named(
         donor_branches=F.count_if("is_donor"),
@@ -105,4 +109,11 @@ def transfer_opportunities(spark: SparkSession, project: Project | str) -> DataF
         movable_qty=F.least(excess, need),
         opportunity_usd=value_of(F.least(excess, need), or_else(F.max("unit_cost_usd"), 0)),
     )
-    return run.get(imbalances).groupBy("part_id").agg(*totals).where("movable_qty > 0")
+    return items.groupBy("part_id").agg(*totals).where("movable_qty > 0")
+
+
+def transfer_opportunities(spark: SparkSession, project: Project | str) -> DataFrame:
+    """Per part, how much excess could cover needs elsewhere and what that is worth. The moves are published."""
+    run = Run(spark, project)
+    run.publish(moves)
+    return run.get(opportunities)

@@ -17,9 +17,9 @@ from sparehouse.mart import facts
 from sparehouse.mart.stock import RECENT_DAYS, current_positions
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup, matched
-from sparehouse.plans.project import Project
+from sparehouse.plans.project import Project, key_of
 from sparehouse.plans.run import Run
-from sparehouse.plans.tables import PROJECT, table
+from sparehouse.plans.tables import PROJECT, RUN, Table, table
 from sparehouse.vocabulary import UNKNOWN_KEY, UNKNOWN_LABEL
 
 
@@ -30,13 +30,32 @@ def part_lead_times(catalogue: DataFrame, firms: DataFrame) -> DataFrame:
     return matched(catalogue, known, {"supplier_id": "primary_supplier_id"}).select("part_id", "lead_time_days")
 
 
+def _as_of_report_date(orders: Table) -> Table:
+    """Purchase lines as they stood on the report date: without later orders, and with later receipts undone."""
+
+    def rewound(lines: DataFrame, run: Run) -> DataFrame:
+        if not run.project.looks_back:
+            return lines
+        today = key_of(run.project.report_date)
+        since = run.get(facts.deliveries).where(F.col("receipt_date_key") > today).groupBy(PURCHASE_LINE)
+        placed = lines.where(F.col("po_date_key") <= today)
+        undone = placed.join(since.agg(F.sum("qty_received").alias("later_qty")), PURCHASE_LINE, "left")
+        missing = F.expr("qty_ordered - qty_received + later_qty")
+        was_open = (F.col("later_qty") > 0) & (missing > 0)
+        status = F.when(F.col("qty_received") > F.col("later_qty"), "Partially Received").otherwise("Open")
+        then = {"qty_open": missing, "line_status": status}
+        return undone.withColumns({name: F.when(was_open, then[name]).otherwise(F.col(name)) for name in then})
+
+    return Table(rewound, (orders, RUN))
+
+
 def _awaited(orders: DataFrame) -> DataFrame:
     """The purchase lines that are promised for a known day and not yet complete."""
     promised = orders.where(f"line_status != 'Closed' AND promised_date_key != {UNKNOWN_KEY}")
     return promised.withColumn("promised_date", date_of_key("promised_date_key"))
 
 
-@table(current_positions, part_lead_times, facts.order_progress, PROJECT)
+@table(current_positions, part_lead_times, _as_of_report_date(facts.order_progress), PROJECT)
 def supply_outlook(positions: DataFrame, lead_times: DataFrame, orders: DataFrame, project: Project) -> DataFrame:
     """For each item with a lead time: what it can count on, and what it will need, until a new order arrives."""
     is_due = F.datediff("promised_date", F.lit(project.report_date)) <= F.col("lead_time_days")
@@ -63,7 +82,7 @@ def shortage_costs(lines: DataFrame, catalogue: DataFrame, project: Project) ->
         lost=F.sum("qty_lost_sale"),
         short=F.expr("sum(qty_lost_sale + qty_backordered)"),
     )
-    sold = lines.where(project.period.holds_key("order_date_key")).groupBy("part_id").agg(*sums)
+    sold = project.period.rows_of(lines, "order_date_key").groupBy("part_id").agg(*sums)
     ranked = catalogue.select("part_id", or_else("criticality", UNKNOWN_LABEL).alias("criticality"))
     by_part = ranked.join(sold, "part_id", "left")
     rates = by_part.groupBy("criticality").agg(ratio(F.sum("lost"), F.sum("short")).alias("lost_sale_rate"))
@@ -94,9 +113,9 @@ def stock_at_risk(spark: SparkSession, project: Project | str) -> DataFrame:
     return _with_critical_flag(listed, critical)
 
 
-def revenue_at_risk(spark: SparkSession, project: Project | str) -> DataFrame:
-    """Estimate the sales that each item at risk will lose while it is out of stock."""
-    outlook, costs = Run(spark, project).get_all(supply_outlook, shortage_costs)
+@table(supply_outlook, shortage_costs)
+def endangered_revenue(outlook: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each item at risk, with the demand that it will not meet and the revenue that this loses."""
     unmet = unmet_demand(F.col("lead_demand_qty"), F.col("supply_qty"))
     short = outlook.where("shortage_qty > 0").select(*STOCK_ITEM, unmet.alias("unmet_qty"))
     value = lost_revenue(F.col("unmet_qty")).alias("revenue_at_risk_usd")
@@ -104,11 +123,10 @@ def revenue_at_risk(spark: SparkSession, project: Project | str) -> DataFrame:
     return priced.select(*STOCK_ITEM, "criticality", "unmet_qty", "avg_price_usd", "lost_sale_rate", value)
 
 
-def purchase_orders_at_risk(spark: SparkSession, project: Project | str) -> DataFrame:
-    """List the open purchase lines that are overdue, or due only after the branch's stock is gone."""
-    run = Run(spark, project)
-    orders, positions, critical = run.get_all(facts.purchase_fact, current_positions, planner_files.critical_parts)
-    today = run.project.report_date
+@table(_as_of_report_date(facts.purchase_fact), current_positions, PROJECT)
+def endangered_orders(orders: DataFrame, positions: DataFrame, project: Project) -> DataFrame:
+    """The open purchase lines that will come too late, each with its `risk`."""
+    today = project.report_date
     days_left = floor_div(F.greatest("on_hand_qty", F.lit(0)) * RECENT_DAYS, F.col("demand_90d"))
     runs_out = F.when(days_left <= (date.max - today).days, F.date_add(F.lit(today), days_left.try_cast("int")))
     stockouts = positions.where("demand_90d > 0").select(*STOCK_ITEM, runs_out.alias("stockout_date"))
@@ -117,4 +135,14 @@ def purchase_orders_at_risk(spark: SparkSession, project: Project | str) -> Data
     lines = lookup(_awaited(orders), stockouts, STOCK_ITEM).select(
         *PURCHASE_LINE, *STOCK_ITEM, "supplier_id", "qty_open", "promised_date", "stockout_date", risk.alias("risk")
     )
-    return _with_critical_flag(lines.where("risk IS NOT NULL"), critical)
+    return lines.where("risk IS NOT NULL")
+
+
+def revenue_at_risk(spark: SparkSession, project: Project | str) -> DataFrame:
+    """Estimate the sales that each item at risk will lose while it is out of stock."""
+    return Run(spark, project).get(endangered_revenue)
+
+
+def purchase_orders_at_risk(spark: SparkSession, project: Project | str) -> DataFrame:
+    """List the open purchase lines that are overdue, or due only after the branch's stock is gone."""
+    return _with_critical_flag(*Run(spark, project).get_all(endangered_orders, planner_files.critical_parts))

@@ -13,6 +13,7 @@ from sparehouse.clean.planner_files import POLICY_KEY, inventory_policy
 from sparehouse.functions.numbers import ratio
 from sparehouse.functions.statistics import normal_cdf, normal_quantile
 from sparehouse.functions.text import mapped, or_else
+from sparehouse.mart.stock import current_positions
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup
 from sparehouse.planning.policy import BASE_SERVICE_LEVELS, ORDINARY, demand_statistics
@@ -21,7 +22,8 @@ from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import table
 
-SERVICE_RANGE = (0.5, 0.995)
+# No stock serves all demand, so a target of 100% or more is counted, and planned as this one.
+NEAR_CERTAINTY = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,14 @@ STANDARD_SCENARIOS = (
 )
 
 
-@table(supply_outlook, demand_statistics, inventory_policy, shortage_costs)
-def planning_items(outlook: DataFrame, demand: DataFrame, policy: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each item with its supply, demand, prices and policy. House defaults fill gaps in the planners' policy."""
-    items = lookup(outlook.join(demand, STOCK_ITEM, "left"), costs.drop("criticality"), "part_id")
+@table(current_positions, supply_outlook, demand_statistics, inventory_policy, shortage_costs)
+def planning_items(
+    positions: DataFrame, outlook: DataFrame, demand: DataFrame, policy: DataFrame, costs: DataFrame
+) -> DataFrame:
+    """Every stocked item with its supply, demand, prices and policy. House defaults fill gaps in the policy."""
+    supply = outlook.select(*STOCK_ITEM, "lead_time_days", "supply_qty", "lead_demand_qty")
+    stocked = positions.join(supply, STOCK_ITEM, "left").join(demand, STOCK_ITEM, "left")
+    items = lookup(stocked, costs.drop("criticality"), "part_id")
     by_criticality = mapped(or_else("criticality", "Low"), BASE_SERVICE_LEVELS)
     planned = lookup(items, policy, POLICY_KEY).withColumn(
         "service_level_target", F.coalesce("service_level_target", by_criticality).cast("double")
@@ -77,8 +83,9 @@ def _outcomes(items: DataFrame) -> DataFrame:
     real_spread = spread * F.sqrt(more_demand * (lead * more_time + review))
 
     def safety_factor(shift: Column | float) -> Column:
-        lowest, highest = map(F.lit, SERVICE_RANGE)
-        return normal_quantile(F.least(F.greatest(F.col("service_level_target") + shift, lowest), highest))
+        """A target of a half or less is met without any safety stock."""
+        target = F.col("service_level_target") + shift
+        return F.when(target <= 0.5, 0.0).otherwise(normal_quantile(F.least(target, F.lit(NEAR_CERTAINTY))))
 
     factor = F.col("factor")
     margin = factor * planned_spread - mean * lead * (more_demand * more_time - 1)
@@ -90,6 +97,7 @@ def _outcomes(items: DataFrame) -> DataFrame:
             "safety_stock": factor * real_spread,
             "pipeline_stock": mean * more_demand * lead * more_time,
             "service": or_else(normal_cdf(ratio(margin, real_spread)), 1.0),
+            "weight": F.when(F.isnotnull("lead_time_days"), F.abs(mean)),
             "is_at_risk": supply < lead_demand,
             "lost_revenue": lost_revenue(unmet_demand(lead_demand, supply)),
         }
@@ -102,6 +110,7 @@ def scenario_planning(
     """Per scenario and branch: the stock called for, the service to expect and the revenue at risk.
 
     The baseline is always included; its risk figures are those of the stock and revenue at risk reports.
+    `items` counts every stocked item. Those without a lead time cannot be planned and add to no other figure.
     """
     if len({each.scenario for each in (BASELINE, *scenarios)}) <= len(scenarios):
         raise ValueError(f"scenarios need names of their own, other than {BASELINE.scenario!r}")
@@ -111,12 +120,17 @@ def scenario_planning(
     measures = {
         "safety_stock_usd": F.round(F.sum(F.col("safety_stock") * cost), 2),
         "required_stock_usd": F.round(F.sum((F.col("safety_stock") + F.col("pipeline_stock")) * cost), 2),
-        "expected_service_level": ratio(F.sum(F.col("service") * F.abs("mean_weekly")), F.sum(F.abs("mean_weekly"))),
+        "expected_service_level": ratio(F.sum(F.col("service") * F.col("weight")), F.sum("weight")),
         "items_at_risk": F.count_if("is_at_risk"),
         "revenue_at_risk_usd": F.round(F.sum("lost_revenue"), 2),
     }
     settings = [setting.name for setting in fields(Scenario)]
-    totals = outcomes.groupBy(*settings, "branch_id").agg(*named(items=F.count("*"), **measures))
+    counts = {
+        "items": F.count("*"),
+        "items_without_lead_time": F.count_if(F.isnull("lead_time_days")),
+        "items_with_unreachable_target": F.count_if(F.expr("service_level_target + service_shift") > NEAR_CERTAINTY),
+    }
+    totals = outcomes.groupBy(*settings, "branch_id").agg(*named(**counts, **measures))
 
     def change(measure: str) -> Column:
         baseline = F.max(F.when(F.col("scenario") == BASELINE.scenario, F.col(measure)))

@@ -122,11 +122,11 @@ def test_limits_work_in_both_directions(spark):
 
 
 def test_normal_approximations_keep_their_stated_precision(spark):
-    scores, levels = [z / 4 for z in range(-16, 17)], [0.5, 0.85, 0.9, 0.97, 0.99, 0.995]
+    scores, levels = [z / 4 for z in range(-16, 17)], [0.0001, 0.3, 0.5, 0.85, 0.97, 0.995, 0.999, 0.9999]
     exact = NormalDist()
-    assert apply(spark, statistics.normal_cdf, scores, "double") == pytest.approx([*map(exact.cdf, scores)], abs=2e-4)
+    assert apply(spark, statistics.normal_cdf, scores, "double") == pytest.approx([*map(exact.cdf, scores)], abs=1e-7)
     quantiles = apply(spark, statistics.normal_quantile, levels, "double")
-    assert quantiles == pytest.approx([*map(exact.inv_cdf, levels)], abs=0.02)
+    assert quantiles == pytest.approx([*map(exact.inv_cdf, levels)], abs=1e-4)
 
 
 def test_csv_text_round_trip(spark):

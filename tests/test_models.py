@@ -11,6 +11,7 @@ from sparehouse import Period, Project, Run
 from sparehouse.clean.sales import demand_lines
 from sparehouse.kpis.headline import kpi_report
 from sparehouse.mart.facts import purchase_fact
+from sparehouse.operators.frames import literal_frame
 from sparehouse.planning.delivery_model import late_delivery_model
 from sparehouse.planning.demand_model import demand_forecast_model, expected_volumes
 from sparehouse.planning.scenarios import Scenario, scenario_planning
@@ -96,3 +97,17 @@ def test_the_kpi_report_covers_any_period(spark, data_dir):
         sql = sql.replace(usual, other).replace(usual.replace("-", ""), other.replace("-", ""))
     report = kpi_report(spark, project, Period(date(2025, 2, 1), date(2025, 6, 15)))
     assert_same_rows(report, run_sql(sql, project.raw_dir))
+
+
+@pytest.mark.parametrize("size", [30, 199, 201])
+def test_the_delivery_model_is_fitted_however_short_the_history(spark, warehouse, size):
+    # Made-up lines of one supplier, of which just the emergency orders were late.
+    past = [(f"P{n}", 1, "S1", "Emergency" if n % 2 else "Stock", 20260105, 20260120, not n % 2) for n in range(size)]
+    new = [(kind, 1, "S1", kind, 20260501, -1, None) for kind in ("Emergency", "Stock")]
+    schema = (
+        "po_number string, po_line long, supplier_id string, order_type string, po_date_key int, "
+        "last_receipt_date_key int, is_on_time boolean"
+    )
+    scored = late_delivery_model(spark, stored_as(warehouse, purchase_fact, literal_frame(spark, past + new, schema)))
+    chances = dict(scored.select("po_number", "late_probability").collect())
+    assert chances["Stock"] < 0.35 < 0.65 < chances["Emergency"]
