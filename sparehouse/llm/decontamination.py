@@ -19,10 +19,10 @@ from sparehouse.llm.documents import (
     without_documents,
     words,
 )
-from sparehouse.llm.runtime import prepare
+from sparehouse.llm.runtime import prepare, workspace
 from sparehouse.operators.frames import union_all
 from sparehouse.operators.joins import matched
-from sparehouse.plans.scratch import Keep, materialize, working_tables
+from sparehouse.plans.scratch import Keep, materialize
 
 # A term is a run of ASCII letters, digits and anything beyond ASCII. Java matches listed characters faster than ranges.
 TERM = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
@@ -40,7 +40,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
     Case of A to Z and ASCII punctuation are ignored. An item shorter than a window is one window, and a null text
     has no words. An item with a null id hits words but is not listed; rows with one id are one item.
     """
-    with working_tables(docs.sparkSession, "index") as keep:
+    with workspace(docs.sparkSession, "index") as keep:
         windows, postings, matches = _search(docs, benchmark, window, slop, keep)
         lengths = postings.where(F.col("term") == _term(F.lit(END_MARK)))
         lengths = lengths.groupBy(DOCUMENT).agg(F.max("position").cast("long").alias("n_words"))
@@ -58,7 +58,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows in which no window of the benchmark occurs: exactly, or within `slop` if that is positive."""
-    with working_tables(docs.sparkSession, "index") as keep:
+    with workspace(docs.sparkSession, "index") as keep:
         *_, matches = _search(docs, benchmark, window, slop, keep)
         return without_documents(docs, materialize(matches.select(DOCUMENT).distinct(), "contaminated"))
 
@@ -111,7 +111,6 @@ def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, slop: int, keep: Keep
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The windows, postings and matches. An index that serves one benchmark needs only the lists of its terms."""
-    prepare(docs.sparkSession)
     windows = keep(windows_of(benchmark, window))
     end = docs.sparkSession.range(1).select(_term(F.lit(END_MARK)).alias("term"))
     vocabulary = keep(windows.select(F.explode("terms").alias("term")).union(end).distinct())

@@ -34,10 +34,10 @@ from sparehouse.llm.parcels import (
     to_batches,
     unpack,
 )
-from sparehouse.llm.runtime import prepare_workers
+from sparehouse.llm.runtime import prepare_workers, workspace
 from sparehouse.llm.seating import PitmanYor
 from sparehouse.operators.frames import union_all
-from sparehouse.plans.scratch import Keep, materialize, working_tables
+from sparehouse.plans.scratch import Keep, materialize
 
 ROWS_BEFORE_CONDENSING = 1_000_000
 
@@ -87,7 +87,7 @@ def train_language_model(docs: DataFrame, training: Training | None = None) -> L
         raise ValueError("the chain needs a sample, and a burn-in that is not negative")
     prepare_workers(docs.sparkSession)
     texts = docs.select("text")
-    with working_tables(docs.sparkSession, "seating") as keep:
+    with workspace(docs.sparkSession, "seating") as keep:
         words = keep(_count_words(texts))
         tokens, vocabulary = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         often = max(training.min_frequent_count, tokens * training.frequent_share)

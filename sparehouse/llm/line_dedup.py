@@ -15,9 +15,9 @@ from sparehouse.llm.documents import (
     spans_or_none,
     with_findings,
 )
-from sparehouse.llm.runtime import prepare
+from sparehouse.llm.runtime import workspace
 from sparehouse.operators.joins import matched
-from sparehouse.plans.scratch import materialize, working_tables
+from sparehouse.plans.scratch import materialize
 
 PADDING = " \t\v\f\r"
 
@@ -48,9 +48,8 @@ def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be positive")
-    prepare(docs.sparkSession)
     place = F.struct(*DOCUMENT, "start")
-    with working_tables(docs.sparkSession, "line_windows") as keep:
+    with workspace(docs.sparkSession, "line_windows") as keep:
         windows = keep(keyed_texts(docs).select(*DOCUMENT, F.inline(_windows(F.col("text"), window))))
         firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         repeats = matched(windows, firsts.where("occurrences > 1"), "digest").where(place != F.col("first"))

@@ -26,9 +26,9 @@ from sparehouse.llm.documents import (
 )
 from sparehouse.llm.label_model import estimate_accuracies, fit_logistic, posteriors
 from sparehouse.llm.personal_data_kinds import COUNTER_CUES, DETECTORS, KINDS, Detector
-from sparehouse.llm.runtime import prepare
+from sparehouse.llm.runtime import workspace
 from sparehouse.operators.frames import named
-from sparehouse.plans.scratch import Keep, materialize, working_tables
+from sparehouse.plans.scratch import Keep, materialize
 
 CONTEXT_CHARS = 40
 # What a candidate is taken to be worth if no labeler has anything to say about it.
@@ -62,7 +62,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     span = F.struct("start", _kind_number().alias("order"), "kind", "end", "is_base", "probability")
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda found: found.dropFields("order"))
-    with working_tables(docs.sparkSession, "candidates") as keep:
+    with workspace(docs.sparkSession, "candidates") as keep:
         listed = materialize(_accepted_spans(docs, threshold, keep).groupBy(DOCUMENT).agg(spans.alias("spans")))
     return with_findings(docs, listed, lambda found: {"personal_data": spans_or_none(found["spans"])})
 
@@ -74,7 +74,7 @@ def redact_personal_data(docs: DataFrame, mark: str = "[REDACTED]", threshold: f
         gaps = F.transform(between_spans(F.split("text", ""), found["spans"]), lambda gap: F.array_join(gap, ""))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(gaps, mark))}
 
-    with working_tables(docs.sparkSession, "candidates") as keep:
+    with workspace(docs.sparkSession, "candidates") as keep:
         return with_findings(docs, materialize(merge_spans(_accepted_spans(docs, threshold, keep))), redacted)
 
 
@@ -120,7 +120,6 @@ def train_span_classifier(candidates: DataFrame) -> SpanClassifier:
 
 
 def _accepted_spans(docs: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    prepare(docs.sparkSession)
     candidates = keep(voted_candidates(docs))
     scored = candidates.withColumn("probability", train_span_classifier(candidates).probability())
     document, is_base = Window.partitionBy(DOCUMENT), F.col("is_base")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -14,16 +15,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sparehouse.llm.arrays import chunks
-from sparehouse.plans.scratch import scratch_path
+from sparehouse.plans.scratch import Keep, scratch_path, working_tables
 from sparehouse.session import apply_defaults
 from sparehouse.sources.filesystem import Location
 
-SESSION_DEFAULTS = {
-    # Documents are large rows, so the memory of a Python worker must be bounded in bytes and not in rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # Every step ends in a written table, after which its shuffle files only take up the executors' disks.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Documents are large rows, so the memory of a Python worker must be bounded in bytes and not in rows.
+SESSION_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
@@ -33,6 +31,24 @@ def prepare(spark: SparkSession) -> None:
     apply_defaults(spark, SESSION_DEFAULTS)
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Room for an operator's intermediate tables, on shared storage so that they outlive any executor.
+
+    Every step ends in a written table, after which its shuffle files would only fill the executors' disks. So within
+    the block Spark removes them as each step ends.
+    """
+    prepare(spark)
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    apply_defaults(spark, {SHUFFLE_CLEANUP: "true"})
+    try:
+        with working_tables(spark, label) as keep:
+            yield keep
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Like `prepare`, and send the library to the executors so that it need not be installed on them."""
     prepare(spark)

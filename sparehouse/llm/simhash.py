@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from sparehouse.llm.arrays import Words, expand
 from sparehouse.llm.components import LINKS, connected_components, stars
 from sparehouse.llm.documents import DOCUMENT, document_key, one_row_of_each
-from sparehouse.llm.runtime import over_texts, prepare_workers
+from sparehouse.llm.runtime import over_texts, prepare_workers, workspace
 from sparehouse.operators.joins import lookup, matched
-from sparehouse.plans.scratch import Keep, materialize, working_tables
+from sparehouse.plans.scratch import Keep, materialize
 
 BITS = 64
 SHINGLE_SEED = 42
@@ -41,7 +41,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     one shingle. A null text, or one without words, has the fingerprint zero and links like any other.
     `component_id` is null only in a group whose ids all are.
     """
-    with working_tables(docs.sparkSession, "fingerprints") as keep:
+    with workspace(docs.sparkSession, "fingerprints") as keep:
         members = _members(docs, shingle_words, radius, keep)
         names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
         return materialize(matched(members, names, "root").select("doc_id", "fingerprint", "component_id"), "groups")
@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`: one with the smallest id."""
-    with working_tables(docs.sparkSession, "fingerprints") as keep:
+    with workspace(docs.sparkSession, "fingerprints") as keep:
         firsts = _members(docs, shingle_words, radius, keep).groupBy("root").agg(F.min(F.struct(DOCUMENT)).alias("key"))
         return one_row_of_each(docs, materialize(firsts.select("key.*"), "survivors"))
 

@@ -31,9 +31,9 @@ from sparehouse.llm.documents import (
     words,
 )
 from sparehouse.llm.lempel_ziv import ReferenceBlock
-from sparehouse.llm.runtime import prepare_workers
+from sparehouse.llm.runtime import prepare_workers, workspace
 from sparehouse.operators.joins import matched
-from sparehouse.plans.scratch import Keep, materialize, working_tables
+from sparehouse.plans.scratch import Keep, materialize
 
 PASSAGE = "start int, length int, anchor long, digest long"
 REPEATED_PARTS = "anchor long, digest long, id_key long, part_start long, part_end long"
@@ -69,7 +69,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, block_passages: int = 4
         raise ValueError("min_words and block_passages must be positive")
     prepare_workers(docs.sparkSession)
     texts = keyed_texts(docs)
-    with working_tables(docs.sparkSession, "passages") as keep:
+    with workspace(docs.sparkSession, "passages") as keep:
         passages = keep(_passages(texts, min_words, anchor_words=max(1, min_words // 3)))
         shared = keep(matched(passages, _anchors_of_several_documents(passages), "anchor"))
         originals = keep(_originals(shared))

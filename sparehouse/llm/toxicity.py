@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.llm.runtime import over_texts, prepare_workers, valid_text
+from sparehouse.llm.runtime import over_texts, prepare_workers, valid_text, workspace
 from sparehouse.llm.toxicity_network import Architecture, Schedule, ToxicityNetwork, train_network
 from sparehouse.operators.frames import literal_frame, union_all
 from sparehouse.operators.joins import matched
-from sparehouse.plans.scratch import working_tables
 
 
 def train_toxicity_model(
@@ -43,7 +42,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().distinct()
     digested = docs.withColumns({"digest": F.xxhash64("text"), "size": F.octet_length("text")})
     labelled = matched(digested.drop("text").where(F.col("size") <= max_bytes), verdicts, "doc_id")
-    with working_tables(docs.sparkSession, "labelled") as keep:
+    with workspace(docs.sparkSession, "labelled") as keep:
         distinct = keep(labelled.groupBy("digest", "size").agg(F.bool_or("toxic").alias("toxic")))
         classes = (distinct.where(wanted).orderBy("digest").limit(max_documents) for wanted in ("toxic", "NOT toxic"))
         firsts = union_all(classes).collect()
