@@ -14,8 +14,9 @@ from sparehouse.llm.documents import WORD
 from sparehouse.llm.language_id import identify_languages, train_identifier
 from sparehouse.llm.line_dedup import remove_repeated_lines
 from sparehouse.llm.queries import encoded_with_digests, read_documents, read_table
+from sparehouse.llm.runtime import workspace
 from sparehouse.llm.simhash import drop_near_duplicates
-from sparehouse.plans.scratch import materialize, working_tables
+from sparehouse.plans.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -73,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet, and the next stage reads that."""
     *filters, (last_name, last_stage) = STAGES
     docs = read_documents(spark, sf_dir)
-    with working_tables(spark, "corpus") as keep:
+    with workspace(spark, "corpus") as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
