@@ -21,6 +21,7 @@ from sparehouse.llm.recurrent import Adam, Reading, Weights, initial_weights, si
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 PADDING = -1
 WINDOWS_PER_PASS = 512
+STUTTERING_WINDOWS = 3
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,13 @@ class Architecture:
 class Schedule:
     """How long and how fast the network learns."""
 
-    epochs: int = 4
-    steps_per_epoch: int = 100
+    epochs: int = 6
+    steps_per_epoch: int = 70
     batch: int = 64
     network_rate: float = 0.01
     embedding_rate: float = 4.0
     # The share of words that a step knows only by their characters.
-    word_dropout: float = 0.2
+    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -143,14 +144,21 @@ def train_network(texts: pa.Array, is_toxic: np.ndarray, shape: Architecture, sc
         ranking = network.window_logits(encoded) if epoch else ranking
         deciding = np.lexsort([ranking, encoded.window_texts])[np.cumsum(window_counts) - 1]
         pace = 1 - epoch / schedule.epochs
+        hardness = sigmoid(ranking[deciding[clean]].astype(np.float64)) + 0.02
         for _ in range(schedule.steps_per_epoch):
-            drawn = np.concatenate([rng.choice(toxic, half, p=trust / trust.sum()), rng.choice(clean, half // 2)])
+            drawn = np.append(_draw(toxic, trust, half, rng), _draw(clean, hardness, half // 2, rng))
             tokens = encoded.window_tokens(np.append(deciding[drawn], rng.choice(clean_windows, half - half // 2)))
+            # A harmless word stays harmless however often it is repeated, which the network would not guess.
+            tokens[:, -STUTTERING_WINDOWS:] = tokens[0, -STUTTERING_WINDOWS:]
             gradients = _learn_embeddings(network, encoded, tokens, targets, schedule, pace, rng)
             optimiser.step(gradients, pace * schedule.network_rate)
     return network
 
 
+def _draw(texts: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    return rng.choice(texts, count, p=weights / weights.sum())
+
+
 def _learn_embeddings(
     network: ToxicityNetwork,
     encoded: Encoded,
