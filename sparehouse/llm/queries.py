@@ -6,11 +6,9 @@ The folder holds `documents.parquet` (doc_id, text, lang), `benchmark.parquet` (
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from sparehouse.llm.personal_data_kinds import BASE_KINDS
 from sparehouse.llm.quality_rules import RULES, clean_lines, with_text_statistics
 from sparehouse.llm.simhash import near_duplicate_groups
 from sparehouse.llm.substring_dedup import remove_repeated_passages
-from sparehouse.llm.tokenization import Tokenizer, decode_documents, encode_documents, id_sequences
+from sparehouse.llm.tokenization import Tokenizer, round_trip
 from sparehouse.llm.toxicity import score_toxicity, train_toxicity_model
 from sparehouse.sources.filesystem import Location
 
@@ -146,15 +144,10 @@ def decontamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's `token_ids` in the multilingual vocabulary, their number, and the digests of a round trip."""
-
-    def digests(sequences: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in id_sequences(sequences)], pa.string())
-
-    tokenizer = multilingual_tokenizer(tokenizer_dir)
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    return round_trip(docs.select("doc_id", "text"), multilingual_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

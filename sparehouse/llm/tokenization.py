@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.llm.arrays import offsets_of
+from sparehouse.llm.documents import with_fields
 from sparehouse.llm.runtime import over_texts, prepare_workers
 from sparehouse.llm.transducer import MergeTransducer, StreamingDecoder, spellings_of
 
@@ -57,7 +58,7 @@ class Tokenizer:
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each sequence of ids, which is fed to the decoder a stretch at a time."""
         decoder, texts = self.decoder(), []
-        for ids in id_sequences(sequences):
+        for ids in _id_sequences(sequences):
             stretches = [decoder.feed(ids[at : at + DECODE_STEP]) for at in range(0, len(ids), DECODE_STEP)]
             texts.append("".join(stretches) + decoder.finish())
         return pa.array(texts, pa.string())
@@ -98,7 +99,24 @@ def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
-def id_sequences(sequences: pa.ListArray) -> list[np.ndarray]:
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode_documents` and `decode_documents` in one pass, which needs half as many Python workers.
+
+    It also adds `token_bytes`: the ids as little-endian 32-bit numbers, as training files hold them.
+    """
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        buffers = [None, pa.py_buffer(ids.offsets.to_numpy() * 4), ids.values.buffers()[1]]
+        columns = [ids, pa.Array.from_buffers(pa.binary(), len(ids), buffers), shared.value.decode(ids)]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "token_bytes", "decoded"])
+
+    return with_fields(docs, over_texts(there_and_back, "token_ids array<int>, token_bytes binary, decoded string"))
+
+
+def _id_sequences(sequences: pa.ListArray) -> list[np.ndarray]:
     """Each list of ids as an array: empty for a null list, and with -1 for a null id."""
     ids = sequences.flatten().fill_null(-1).to_numpy()
     offsets = offsets_of(pc.list_value_length(sequences).fill_null(0).to_numpy())

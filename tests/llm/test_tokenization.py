@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparehouse.llm.queries import multilingual_tokenizer
-from sparehouse.llm.tokenization import SPLIT_PATTERN, Tokenizer, decode_documents, encode_documents
+from sparehouse.llm.tokenization import SPLIT_PATTERN, Tokenizer, decode_documents, encode_documents, round_trip
 from sparehouse.llm.transducer import MergeTransducer
 from sparehouse.operators.frames import literal_frame
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, rows_of, with_clashing_columns
@@ -73,6 +73,13 @@ def test_documents_make_the_round_trip(spark, tokenizer, library):
     assert rows_of(result, "doc_id", "token_ids", "decoded") == expected
 
 
+def test_one_pass_gives_the_same_and_the_packed_ids(spark, tokenizer, library):
+    result = round_trip(with_clashing_columns(frame(spark, ODD_DOCUMENTS, partitions=11), "token_bytes"), tokenizer)
+    encoded = [(text or "", library.encode_ordinary(text or "")) for _, text in ODD_DOCUMENTS]
+    expected = in_order((text, ids, struct.pack(f"<{len(ids)}I", *ids)) for text, ids in encoded)
+    assert rows_of(result, "decoded", "token_ids", "token_bytes") == expected
+
+
 def test_missing_and_unknown_ids_decode_to_a_defined_text(spark):
     rows = literal_frame(spark, [(1, None), (2, []), (3, [97, None, -7, 10**6, 0xC3])], "n int, token_ids array<int>")
     assert rows_of(decode_documents(rows, Tokenizer(SINGLE_BYTES)), "n", "decoded") == [(1, ""), (2, ""), (3, "a����")]
