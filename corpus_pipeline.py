@@ -18,11 +18,11 @@ from sparehouse.llm.runtime import workspace
 from sparehouse.llm.simhash import drop_near_duplicates
 from sparehouse.plans.scratch import materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no language is likelier than all others together.
+    """Drop the documents without a letter, and those whose likeliest language stays below `MIN_LANGUAGE_SCORE`.
 
     The languages are learned from the documents that have a `lang`. If none has, only the first kind goes.
     """
