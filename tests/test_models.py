@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from sparehouse.clean.sales import demand_lines
 from sparehouse.kpis.headline import kpi_report
 from sparehouse.mart.facts import purchase_fact
 from sparehouse.operators.frames import literal_frame
-from sparehouse.planning.delivery_model import late_delivery_model
+from sparehouse.planning.delivery_model import PRIOR_LINES, late_delivery_model
 from sparehouse.planning.demand_model import demand_forecast_model, expected_volumes
 from sparehouse.planning.scenarios import Scenario, scenario_planning
 from sparehouse.plans.plain_sql import statement
@@ -110,4 +111,6 @@ def test_the_delivery_model_is_fitted_however_short_the_history(spark, warehouse
     )
     scored = late_delivery_model(spark, stored_as(warehouse, purchase_fact, literal_frame(spark, past + new, schema)))
     chances = dict(scored.select("po_number", "late_probability").collect())
-    assert chances["Stock"] < 0.35 < 0.65 < chances["Emergency"]
+    # At the optimum, what is left of the error balances the penalty on the weight, which is the gap in log odds.
+    gap = math.log(chances["Emergency"] / (1 - chances["Emergency"]) * (1 - chances["Stock"]) / chances["Stock"])
+    assert [chances["Stock"], 1 - chances["Emergency"]] == pytest.approx([PRIOR_LINES / size * gap] * 2, abs=0.003)
