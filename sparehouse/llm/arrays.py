@@ -151,8 +151,8 @@ class Words:
     def hash_runs(self, firsts: np.ndarray, lengths: np.ndarray | int, seed: int = 0) -> np.ndarray:
         """The XXH64 of each run of words, joined by single spaces."""
         data, starts, ends = self.data, self.word_offsets[firsts], self.word_offsets[firsts + lengths] - 1
-        bounds = zip(starts.tolist(), ends.tolist(), strict=True)
-        return np.array([xxh64_intdigest(data[start:end], seed) for start, end in bounds], np.uint64)
+        bounds = zip(memoryview(starts), memoryview(ends), strict=True)
+        return np.fromiter((xxh64_intdigest(data[start:end], seed) for start, end in bounds), np.uint64, len(starts))
 
 
 def hash_each(values: np.ndarray) -> np.ndarray:

@@ -13,15 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.llm.arrays import SPACE, chunks, code_points, offsets_of, segment_sums
+from sparehouse.llm.arrays import SPACE, code_points, offsets_of, segment_sums
 from sparehouse.llm.documents import with_fields
 from sparehouse.llm.runtime import over_texts, prepare_workers, valid_text
 
 UNDETERMINED = "und"
 # The bound on languages times buckets, and so on what is collected and broadcast: 64 MB of log probabilities.
 MAX_MODEL_CELLS = 1 << 24
-# Small enough for the n-grams of a chunk to stay in the processor's cache.
-NGRAM_CHUNK_BYTES = 1 << 17
+# Small enough for the n-grams of a stretch to stay in the processor's cache, however long a text is.
+STRETCH_CHARS = 1 << 17
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -37,26 +37,35 @@ class NgramHasher:
         """The number of columns. One more, with this very number, takes the n-grams that do not count."""
         return 1 << self.bucket_bits
 
-    def sparse_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bucket of the n-gram of each order that starts at each character, and the offsets of the texts.
+    def sparse_blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one stretch of characters after another: the buckets of their n-grams, and the texts' offsets in it.
 
         Letters are lower-cased and whatever is no part of a word becomes a space. An n-gram counts if it has a
-        letter and lies within one text, so no text's row depends on its neighbours.
+        letter and lies within one text, so no text's row depends on its neighbours or on where a stretch ends.
         """
         padded = [f" {text} " for text in texts.to_pylist()]
         offsets = offsets_of(np.fromiter(map(len, padded), np.int64))
+        joined = "".join(padded) + " " * self.max_order
+        for first in range(0, offsets[-1], STRETCH_CHARS):
+            size = min(STRETCH_CHARS, offsets[-1] - first)
+            starts = offsets[(offsets > first) & (offsets < first + size + self.max_order)] - first
+            columns = self._buckets(code_points(joined[first : first + size + self.max_order]), starts)
+            yield columns, np.clip(offsets - first, 0, size)
+
+    def _buckets(self, points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """A row per order, with the bucket of the n-gram that starts at each character but the last few."""
         folded, is_letter = _character_tables()
-        points = code_points("".join(padded) + " " * self.max_order)
-        characters, letters, size = folded.take(points), is_letter.take(points), offsets[-1]
-
+        characters, letters, size = folded.take(points), is_letter.take(points), len(points) - self.max_order
+        continues = np.ones(len(points), bool)
+        continues[text_starts] = False
         columns = np.empty((self.max_order, size), np.intp)
         hashes, has_letter, is_inside = np.zeros(size, np.uint32), np.zeros(size, bool), np.ones(size, bool)
-        for back in range(self.max_order):
-            hashes = ((hashes ^ (hashes >> 15)) + characters[back : back + size]) * MULTIPLIER
-            has_letter |= letters[back : back + size]
-            columns[back] = np.where(has_letter & is_inside, hashes >> (32 - self.bucket_bits), self.buckets)
-            is_inside[np.maximum(offsets[1:] - 1 - back, offsets[:-1])] = False
-        return columns, offsets
+        for ahead in range(self.max_order):
+            hashes = ((hashes ^ (hashes >> 15)) + characters[ahead : ahead + size]) * MULTIPLIER
+            has_letter |= letters[ahead : ahead + size]
+            columns[ahead] = np.where(has_letter & is_inside, hashes >> (32 - self.bucket_bits), self.buckets)
+            is_inside &= continues[ahead + 1 : ahead + 1 + size]
+        return columns
 
 
 @dataclass(frozen=True)
@@ -70,17 +79,15 @@ class LanguageIdentifier:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, and its posterior probability."""
-        return pa.concat_arrays([self._predict(texts[rows]) for rows in chunks(texts, NGRAM_CHUNK_BYTES)])
-
-    def _predict(self, texts: pa.Array) -> pa.StructArray:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        likelihoods, has_letter = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
+        for columns, offsets in self.hasher.sparse_blocks(texts):
+            has_letter |= segment_sums(columns[0] < self.hasher.buckets, offsets)
+            for language, row in enumerate(self.log_probabilities):
+                likelihoods[:, language] += segment_sums(row.take(columns).sum(axis=0).astype(np.float64), offsets)
         if self.languages:
-            columns, offsets = self.hasher.sparse_rows(texts)
-            by_character = (row.take(columns).sum(axis=0).astype(np.float64) for row in self.log_probabilities)
-            likelihoods = np.column_stack([segment_sums(values, offsets) for values in by_character])
             # The orders all read the same characters, so together they count as one witness.
             joint = self.log_priors + likelihoods / self.hasher.max_order
-            has_letter = np.logical_or.reduceat(columns[0] < self.hasher.buckets, offsets[:-1])
             best[has_letter] = joint.argmax(axis=1)[has_letter]
             score[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)[has_letter]
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
@@ -106,9 +113,9 @@ def train_identifier(docs: DataFrame, hasher: NgramHasher | None = None, smoothi
         for batch in batches:
             for language in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for rows in chunks(texts, NGRAM_CHUNK_BYTES):
-                    columns = hasher.sparse_rows(texts[rows])[0].ravel()
-                    counts[languages.index(language)] += np.bincount(columns, minlength=hasher.buckets + 1)[:-1]
+                own = counts[languages.index(language)]
+                for columns, _ in hasher.sparse_blocks(texts):
+                    own += np.bincount(columns.ravel(), minlength=hasher.buckets + 1)[:-1]
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "ngrams": counts.ravel()[cells]})
 

@@ -3,7 +3,7 @@
 Patterns propose candidate spans. Labelers that look at a candidate's form, at gazetteers and at the words before it
 vote on each. Expectation-maximisation learns from their agreements how far to trust each labeler, and the resulting
 probabilities train a classifier that also weighs cues on which nobody votes. All work on texts and candidates is done
-by Spark's own functions; the driver sees only how many candidates have each combination of signals.
+by Spark's own functions; all that is collected is how many candidates have each combination of signals.
 """
 
 from __future__ import annotations

@@ -38,7 +38,9 @@ def test_held_out_texts_are_identified(spark, identifier):
     assert result.where("lang_pred != lang OR score NOT BETWEEN 0.9 AND 1").collect() == []
 
 
-def test_the_score_is_the_naive_bayes_posterior(spark):
+@pytest.mark.parametrize("stretch", [3, 1000])
+def test_the_score_is_the_naive_bayes_posterior(spark, monkeypatch, stretch):
+    monkeypatch.setattr("sparehouse.llm.language_id.STRETCH_CHARS", stretch)
     training = {"x": ["ab ab", "b"], "y": ["ba bb"]}
     rows = [(0, text, language) for language, texts in training.items() for text in texts]
     identifier = train_identifier(labelled(spark, rows), NgramHasher(max_order=2), smoothing=0.5)
