@@ -22,6 +22,7 @@ from sparehouse.sources.layouts import CELLS
 from sparehouse.sources.load_log import Load
 from sparehouse.sources.warehouse import Warehouse
 
+MAX_COLUMNS = 10_000
 SHEET_ROW = ("workbook", "sheet_name", "excel_row")
 
 
@@ -78,7 +79,9 @@ def promote_list_headers(
     numbered = number_rows(listed, ["sheet_name"], F.struct("excel_row", "row_no"), "record_number")
     records = materialize(matched(numbered, headers, "sheet_name"), "list-records")
 
-    places = dict(headers.select(F.posexplode("names")).groupBy("col").min("pos").collect())
+    places = dict(headers.select(F.posexplode("names")).groupBy("col").min("pos").limit(MAX_COLUMNS + 1).collect())
+    if len(places) > MAX_COLUMNS:
+        raise ValueError(f"{workbook} has over {MAX_COLUMNS} different headers, so its sheets are not one list")
     names = sorted(places, key=lambda name: (places[name], name))
     columns = [f"get(values, int(array_position(names, '{name}')) - 1) AS `{name}`" for name in names]
     table = records.selectExpr(*columns, "sheet_name AS _source_file", "record_number AS _row_number")
