@@ -69,7 +69,10 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     """A column computed from `text`, in chunks of bounded size that hold only valid UTF-8 and no nulls."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
+        # Workers outlive their tasks, and Arrow would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Marked so that the optimiser does not run the function a second time inside a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(valid_text())
