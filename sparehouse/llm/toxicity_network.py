@@ -23,6 +23,12 @@ PADDING = -1
 WINDOWS_PER_PASS = 512
 STUTTERING_WINDOWS = 3
 
+# What counting assumes: the odds that a word is abusive, how much such a word raises the odds that its text is toxic,
+# and how many of them explain a text so well that it says less about its other words.
+ABUSIVE_ODDS = 0.01
+ABUSIVE_LIFT = 200
+EXPLAINING_WORDS = 3
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -49,6 +55,8 @@ class Schedule:
     embedding_rate: float = 4.0
     # The share of words that a step knows only by their characters.
     word_dropout: float = 0.1
+    # The share of a toxic window's harmless words that a step replaces by words of a clean text.
+    context_swap: float = 0.5
     seed: int = 0
 
 
@@ -127,7 +135,8 @@ class ToxicityNetwork:
 def train_network(texts: pa.Array, is_toxic: np.ndarray, shape: Architecture, schedule: Schedule) -> ToxicityNetwork:
     """Fit a network to labelled texts. Without examples of both classes it calls nothing toxic."""
     rng, encoded = np.random.default_rng(schedule.seed), Encoded.of(texts, shape)
-    network = _initial_network(encoded, is_toxic, shape, rng)
+    in_texts, suspicion = _count_words(encoded, is_toxic)
+    network = _initial_network(encoded.word_hashes, in_texts, suspicion, shape, rng)
     window_counts = np.bincount(encoded.window_texts, minlength=len(texts))
     toxic, clean = (np.flatnonzero(wanted & (window_counts > 0)) for wanted in (is_toxic, ~is_toxic))
     if not (len(toxic) and len(clean)):
@@ -138,8 +147,8 @@ def train_network(texts: pa.Array, is_toxic: np.ndarray, shape: Architecture, sc
     clean_windows, targets = np.flatnonzero(~is_toxic[encoded.window_texts]), np.repeat(np.float32([1, 0]), half)
     # Before the network knows anything, windows are ranked by their most suspect word. A toxic text without such a
     # word is probably mislabelled, and is drawn less often.
-    ranking = np.append(network.word_vectors[rows, 0], 0)[encoded.window_tokens(slice(None))].max(axis=0)
-    trust = np.maximum.reduceat(np.append(ranking, 0), offsets_of(window_counts))[toxic].astype(np.float64) ** 4 + 1e-3
+    ranking = suspicion[encoded.window_tokens(slice(None))].max(axis=0)
+    trust = np.maximum.reduceat(np.append(ranking, 0), offsets_of(window_counts))[toxic] ** 4 + 1e-6
     for epoch in range(schedule.epochs):
         ranking = network.window_logits(encoded) if epoch else ranking
         deciding = np.lexsort([ranking, encoded.window_texts])[np.cumsum(window_counts) - 1]
@@ -148,6 +157,8 @@ def train_network(texts: pa.Array, is_toxic: np.ndarray, shape: Architecture, sc
         for _ in range(schedule.steps_per_epoch):
             drawn = np.append(_draw(toxic, trust, half, rng), _draw(clean, hardness, half // 2, rng))
             tokens = encoded.window_tokens(np.append(deciding[drawn], rng.choice(clean_windows, half - half // 2)))
+            contexts = encoded.window_tokens(rng.choice(clean_windows, half))
+            tokens[:, :half] = _in_other_contexts(tokens[:, :half], contexts, suspicion, schedule.context_swap, rng)
             # A harmless word stays harmless however often it is repeated, which the network would not guess.
             tokens[:, -STUTTERING_WINDOWS:] = tokens[0, -STUTTERING_WINDOWS:]
             gradients = _learn_embeddings(network, encoded, tokens, targets, schedule, pace, rng)
@@ -159,6 +170,15 @@ def _draw(texts: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Gen
     return rng.choice(texts, count, p=weights / weights.sum())
 
 
+def _in_other_contexts(
+    tokens: np.ndarray, contexts: np.ndarray, suspicion: np.ndarray, share: float, rng: np.random.Generator
+) -> np.ndarray:
+    """Toxic windows whose suspect words stand among other neighbours, so that a few cannot be learned by heart."""
+    suspect = suspicion[tokens]
+    is_drawn = (rng.random(tokens.shape) < share * (1 - np.sqrt(suspect))) & (suspect < suspect.max(axis=0))
+    return np.where(is_drawn & (tokens != PADDING) & (contexts != PADDING), contexts, tokens)
+
+
 def _learn_embeddings(
     network: ToxicityNetwork,
     encoded: Encoded,
@@ -192,33 +212,38 @@ def _learn_embeddings(
 
 
 def _initial_network(
-    encoded: Encoded, is_toxic: np.ndarray, shape: Architecture, rng: np.random.Generator
+    word_hashes: np.ndarray, in_texts: np.ndarray, suspicion: np.ndarray, shape: Architecture, rng: np.random.Generator
 ) -> ToxicityNetwork:
     """An untrained network for the commonest words. Their first feature starts as what counting says of them."""
-    size = max(1, len(encoded.word_hashes))
-    texts, words = np.divmod(np.unique(expand(np.diff(encoded.text_offsets))[0] * size + encoded.tokens), size)
-    in_texts = np.bincount(words, minlength=len(encoded.word_hashes))
     chosen = np.argsort(-in_texts, kind="stable")[: min(shape.max_vocabulary, np.count_nonzero(in_texts > 1))]
-    chosen = chosen[np.argsort(encoded.word_hashes[chosen])]
+    chosen = chosen[np.argsort(word_hashes[chosen])]
     word_vectors = np.zeros((len(chosen) + 1, shape.embedding), np.float32)
-    word_vectors[:-1, 0] = 3 * _suspicion(texts, words, is_toxic, in_texts)[chosen]
+    word_vectors[:-1, 0] = 3 * suspicion[chosen]
     ngram_vectors = np.zeros((1 << shape.ngram_bits, shape.embedding), np.float32)
     weights = initial_weights(2 * shape.embedding, shape.hidden, shape.attention, rng)
-    return ToxicityNetwork(shape, encoded.word_hashes[chosen], word_vectors, ngram_vectors, weights)
+    return ToxicityNetwork(shape, word_hashes[chosen], word_vectors, ngram_vectors, weights)
 
 
-def _suspicion(texts: np.ndarray, words: np.ndarray, is_toxic: np.ndarray, in_texts: np.ndarray) -> np.ndarray:
-    """For each word, the share of its texts that are toxic because of it, from the distinct pairs of text and word.
+def _count_words(encoded: Encoded, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts each word stands, and the probability that it is abusive, with a last zero for `PADDING`.
 
-    The blame for a toxic text is shared among its words by their suspicion, again and again. Words that only keep
-    bad company lose it that way.
+    Every toxic text with the word is evidence for that, and every clean one against. A toxic text counts for less
+    the better other words explain it, so words that only keep bad company lose their suspicion round by round.
     """
-    texts, words = texts[is_toxic[texts]], words[is_toxic[texts]]
-    suspicion = np.ones(len(in_texts))
-    for _ in range(12):
-        blame = suspicion[words] / np.bincount(texts, suspicion[words])[texts]
-        suspicion = np.bincount(words, blame, len(in_texts)) / (in_texts + 3)
-    return np.sqrt(suspicion)
+    size = len(encoded.word_hashes) + 1
+    texts, words = np.divmod(np.unique(expand(np.diff(encoded.text_offsets))[0] * size + encoded.tokens), size)
+    in_texts, in_toxic = np.bincount(words, minlength=size - 1), is_toxic[texts]
+    of_clean_text = -np.log1p((ABUSIVE_LIFT - 1) * in_toxic.sum() / max(1, len(in_toxic)))
+    of_toxic_text = of_clean_text + np.log(ABUSIVE_LIFT)
+    log_odds = np.log(ABUSIVE_ODDS) + of_clean_text * np.bincount(words[~in_toxic], minlength=size)
+
+    texts, words = texts[in_toxic], words[in_toxic]
+    suspicion = sigmoid(log_odds + of_toxic_text * np.bincount(words, minlength=size))
+    for _ in range(11):
+        by_others = np.bincount(texts, suspicion[words])[texts] - suspicion[words]
+        witnesses = np.bincount(words, EXPLAINING_WORDS / np.maximum(by_others, EXPLAINING_WORDS), size)
+        suspicion = (suspicion + sigmoid(log_odds + of_toxic_text * witnesses)) / 2
+    return in_texts, suspicion
 
 
 def _character_ngrams(distinct: np.ndarray, shape: Architecture) -> tuple[np.ndarray, np.ndarray]:

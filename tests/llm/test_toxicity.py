@@ -8,7 +8,7 @@ import pytest
 
 from sparehouse.llm.recurrent import Reading, initial_weights
 from sparehouse.llm.toxicity import score_toxicity, train_toxicity_model
-from sparehouse.llm.toxicity_network import PADDING, Architecture, Encoded, Schedule
+from sparehouse.llm.toxicity_network import PADDING, Architecture, Encoded, Schedule, train_network
 from sparehouse.operators.frames import literal_frame
 from tests.llm.corpus import ODD_DOCUMENTS, frame, random_words, rows_of, with_clashing_columns
 
@@ -49,6 +49,17 @@ def test_one_insult_is_found_anywhere_in_a_long_text_and_in_a_new_spelling(model
     assert min(toxic) >= 0.7 > clean
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_twenty_toxic_examples_and_a_wrong_label_are_enough(seed):
+    texts = pa.array([text for _, text in labelled_documents(seed, 500)])
+    is_toxic = np.arange(500) % 5 == 0
+    given = is_toxic[:100] | (np.arange(100) == 1)
+    network = train_network(texts[:100], given, Architecture(), Schedule(seed=seed))
+    flagged = network.scores(texts[100:]).to_numpy() >= 0.7
+    assert flagged[is_toxic[100:]].mean() >= 0.9
+    assert flagged[~is_toxic[100:]].mean() <= 0.02
+
+
 @pytest.mark.parametrize("length", [1, 31, 32, 33, 56, 57, 1000])
 def test_the_windows_cover_every_word(length):
     encoded = Encoded.of(pa.array(["", " ".join(map(str, range(length))), "?"]), Architecture())
