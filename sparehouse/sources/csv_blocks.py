@@ -23,15 +23,14 @@ SLICE = ["file_path", "block", "part"]
 LINES_PER_SLICE = 1_000_000
 
 
-def read_lines(spark: SparkSession, path: str, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The lines of a folder's files, which are read once, and the slices that they were cut into.
+def read_lines(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
+    """The lines of a folder's files, which are read once.
 
     A line has `file_path`, `line_number`, `value`, `starts_inside`, `ends_inside` and its record's `number` in the
-    file. A slice has `file_path`, the `records` that start in it, and whether it `ends_file_inside` quotes.
+    file.
     """
     lines = keep(_lines_for_both_starts(spark, path))
-    slices = keep(_settled_slices(lines))
-    placed = matched(lines, slices, SLICE).selectExpr(
+    return matched(lines, keep(_settled_slices(lines)), SLICE).selectExpr(
         "file_path",
         "lines_before + place AS line_number",
         "value",
@@ -39,23 +38,42 @@ def read_lines(spark: SparkSession, path: str, keep: Keep) -> tuple[DataFrame, D
         "ends[int(starts[start])] AS ends_inside",
         "records_before + numbers[start] AS number",
     )
-    return placed, slices
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """Each `record` with its `file_path` and `number`. Lines may end in LF or CRLF, and empty ones are skipped."""
-    is_piece = F.expr("starts_inside OR ends_inside")
-    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "value")))["value"], "\n")
-    whole = lines.where(~is_piece & _is_filled()).select("file_path", "number", "value")
-    records = whole.union(lines.where(is_piece).groupBy("file_path", "number").agg(rejoined))
-    record = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return records.select("file_path", "number", record.alias("record"))
+    whole = lines.where(~_is_piece() & _is_filled()).select("file_path", "number", "value")
+    records = whole.union(lines.where(_is_piece()).groupBy("file_path", "number").agg(_rejoined(F.lit(True))))
+    return records.select("file_path", "number", _without_line_end("value").alias("record"))
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Each file's `file_sha256`: a digest of the hashes of its numbered lines, so that no task needs the whole file."""
+def files_of_lines(lines: DataFrame) -> DataFrame:
+    """Each file's number of `records`, its `header`, whether it `ends_inside` quotes, and `file_sha256`, in one pass.
+
+    The fingerprint is a digest of the hashes of the numbered lines, so that no task needs the whole file.
+    """
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_number", "value")) for half in (0, 1)]
-    return lines.groupBy("file_path").agg(F.sha2(F.concat_ws(",", F.count("*"), *halves), 256).alias("file_sha256"))
+    summary = named(
+        records=F.max("number"),
+        header=_rejoined((F.col("number") == 1) & (_is_piece() | _is_filled())),
+        ends_inside=F.max_by("ends_inside", "line_number"),
+        file_sha256=F.sha2(F.concat_ws(",", F.count("*"), *halves), 256),
+    )
+    header = F.when(F.col("records") > 0, _without_line_end("header"))
+    return lines.groupBy("file_path").agg(*summary).withColumn("header", header)
+
+
+def _rejoined(is_wanted: Column) -> Column:
+    pieces = F.collect_list(F.when(is_wanted, F.struct("line_number", "value")))
+    return F.array_join(F.sort_array(pieces)["value"], "\n")
+
+
+def _without_line_end(record: str) -> Column:
+    return F.expr(rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})")
+
+
+def _is_piece() -> Column:
+    return F.expr("starts_inside OR ends_inside")
 
 
 def _is_filled() -> Column:
@@ -99,11 +117,8 @@ def _settled_slices(lines: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("file_path").orderBy("block", "part")
     slices = _with_starts(lines.groupBy(SLICE).agg(*summary), order).withColumn("start", F.expr("int(starts[0])"))
-    records = F.expr("counts[start]")
     settled = named(
-        records=records,
-        records_before=or_else(F.sum(records).over(_before(order)), 0),
+        records_before=or_else(F.expr("sum(counts[start])").over(_before(order)), 0),
         lines_before=or_else(F.sum("lines").over(_before(order)), 0),
-        ends_file_inside=F.expr("ends[start]") & F.lead("block").over(order).isNull(),
     )
     return slices.select(*SLICE, "start", *settled)

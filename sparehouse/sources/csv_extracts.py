@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparehouse.functions.csv_text import column_names, csv_fields, csv_records
 from sparehouse.functions.text import or_else
-from sparehouse.operators.constraints import ConstraintViolation, assert_none
+from sparehouse.operators.constraints import ConstraintViolation
 from sparehouse.operators.frames import named, union_all
 from sparehouse.operators.joins import matched
 from sparehouse.operators.ordered import running_total, slices_by_rank
@@ -21,7 +21,7 @@ from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.scratch import Keep, materialize, working_tables
 from sparehouse.plans.threads import concurrently, map_concurrently
-from sparehouse.sources.csv_blocks import FILE_PATTERN, fingerprints, read_lines, records_of_lines
+from sparehouse.sources.csv_blocks import FILE_PATTERN, files_of_lines, read_lines, records_of_lines
 from sparehouse.sources.filesystem import Location
 from sparehouse.sources.load_log import Load, file_columns
 from sparehouse.sources.registry import FOLDER_DELIVERIES, Delivery, in_group
@@ -34,40 +34,31 @@ def read_text_csv(spark: SparkSession, path: str, keep: Keep = materialize) -> t
     Records have `_source_file` and a gapless `_row_number`; short ones are padded and long ones cut. It is an
     error if a file ends inside quotes or if the headers differ.
     """
-    lines, slices = read_lines(spark, path, keep)
-    records = records_of_lines(lines)
-    files = keep(_describe_files(lines, slices, records.where("number = 1")))
-    order = F.col("file_path")
-    names, by_rank, _ = concurrently(
-        spark,
-        lambda: _common_names(files),
-        lambda: slices_by_rank(files, order),
-        lambda: assert_none(files.where("problem IS NOT NULL").select("file_path", "problem"), "a file is damaged"),
-    )
+    lines = read_lines(spark, path, keep)
+    files, order = keep(_described(files_of_lines(lines))), F.col("file_path")
+    names, by_rank = concurrently(spark, lambda: _checked_names(files), lambda: slices_by_rank(files, order))
     ends = running_total(files, [], order, "rows_read", "last_row", by_rank)
     starts = ends.selectExpr("file_path", "last_row - rows_read AS rows_before")
-    split = matched(records.where("number > 1"), starts, "file_path").withColumn("fields", csv_fields("record"))
+    records = records_of_lines(lines.where("number > 1"))
+    split = matched(records, starts, "file_path").withColumn("fields", csv_fields("record"))
     values = [f"nullif(get(fields, {place}), '') AS `{name}`" for place, name in enumerate(names)]
     return split.selectExpr(*values, "file_path AS _source_file", "rows_before + number - 1 AS _row_number"), files
 
 
-def _describe_files(lines: DataFrame, slices: DataFrame, headers: DataFrame) -> DataFrame:
-    header = F.max("record")
-    problem = F.when(F.bool_or("ends_file_inside"), "it ends inside quotes").when(
-        F.array_size(csv_records(header)) > 1, "its lines end in neither LF nor CRLF"
-    )
-    findings = named(
-        rows_read=F.greatest(F.sum("records") - 1, F.lit(0)),
-        source_headers=csv_fields(header),
-        file_sha256=F.max("file_sha256"),
-        problem=problem,
+def _described(files: DataFrame) -> DataFrame:
+    problem = F.when(F.col("ends_inside"), "it ends inside quotes").when(
+        F.array_size(csv_records("header")) > 1, "its lines end in neither LF nor CRLF"
     )
-    return union_all([slices, headers, fingerprints(lines)]).groupBy("file_path").agg(*findings)
+    findings = named(rows_read=F.expr("greatest(records - 1, 0)"), source_headers=csv_fields("header"), problem=problem)
+    return files.select("file_path", "file_sha256", *findings)
 
 
-def _common_names(files: DataFrame) -> list[str]:
-    names = column_names(F.col("source_headers"))
-    lowest, highest = files.agg(F.min(names), F.max(names)).first()
+def _checked_names(files: DataFrame) -> list[str]:
+    """The column names of files that are all sound and have one header."""
+    names, damage = column_names(F.col("source_headers")), F.concat("file_path", F.lit(": "), "problem")
+    lowest, highest, first_damage = files.agg(F.min(names), F.max(names), F.min(damage)).first()
+    if first_damage:
+        raise ConstraintViolation(f"a file is damaged, such as {first_damage}")
     if lowest is None or lowest != highest:
         raise ConstraintViolation(f"the files need one header, but have {lowest} and {highest}")
     return lowest

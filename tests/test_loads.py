@@ -154,6 +154,15 @@ def test_mixed_line_ends_lose_no_row_and_a_damaged_file_leaves_the_table(warehou
         assert records_of(warehouse.read("raw/notes")) == [["1", "2"], ["3", "4"], ["5", "6"]]
 
 
+def test_a_header_may_span_lines_among_blank_ones_and_a_blank_file_adds_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\r\n\n"Part\n\nNo",Qty\r\n\r\n\n7,2\n')
+    (tmp_path / "b.csv").write_bytes(b"\n\r\n")
+    records, files = read_text_csv(spark, str(tmp_path))
+    assert records.select("part_no", "qty", "_row_number").collect() == [("7", "2", 1)]
+    described = files.orderBy("file_path").select("rows_read", "source_headers").collect()
+    assert described == [(1, ["Part\n\nNo", "Qty"]), (0, None)]
+
+
 def test_an_export_with_mixed_headers_fails_and_leaves_the_table(warehouse, tmp_path):
     write_csv(tmp_path / "notes" / "a.csv", [["x", "y"], ["1", "2"]])
     land_exports(str(tmp_path), warehouse, deliveries=NOTES)
