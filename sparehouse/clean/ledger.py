@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparehouse.clean.branches import branch_survivors
-from sparehouse.clean.parts import part_survivors, resolve_part_or_number
+from sparehouse.clean.parts import part_survivors, resolve_part_or_number, resolve_parts_in_place
 from sparehouse.clean.quarantine import quarantine_of
 from sparehouse.clean.receipts import receipt_lines
 from sparehouse.clean.sales import ORDER_LINE, sales_lines
 from sparehouse.functions.text import joined_key
-from sparehouse.operators.duplicates import first_copies, with_key
+from sparehouse.operators.duplicates import first_copies_in_place, with_key
 from sparehouse.operators.frames import named
-from sparehouse.operators.joins import found_in, lookup, resolve
+from sparehouse.operators.joins import found_in_few, lookup, resolve
 from sparehouse.operators.ordered import running_total, slices_by_rank
 from sparehouse.operators.repairs import accepted, lacks, repair_where, screen
 from sparehouse.plans.project import Project
@@ -34,7 +34,8 @@ def resolve_stock_item(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFra
 def posting_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
     """The first copy of each posting. The source's own balance is often wrong and is left behind."""
     needed = rows.select("row_no", *layouts.POSTINGS.readers).drop("balance_after")
-    return resolve_stock_item(first_copies(needed, ["txn_id"]).drop("row_no"), branch_ids, part_ids)
+    placed = resolve(first_copies_in_place(needed, ["txn_id"]).drop("row_no"), "branch_id", branch_ids)
+    return resolve_parts_in_place(placed, rows, part_ids)
 
 
 @table(posting_records, staging.postings, branch_survivors, part_survivors, keep=True)
@@ -46,7 +47,7 @@ def sibling_branches(records: DataFrame, all_rows: DataFrame, branch_ids: DataFr
     """
     subject = ["part_id", "reference_id"]
     narrow = all_rows.select("txn_id", "branch_id", "part_number", *subject)
-    related = found_in(narrow, records.where(lacks("branch_id")), "reference_id")
+    related = found_in_few(narrow, records.where(lacks("branch_id")), "reference_id")
     placed = resolve_stock_item(related, branch_ids, part_ids).groupBy(*subject, "branch_id")
     ranges = with_key(placed.agg(*named(first_id=F.min("txn_id"), last_id=F.max("txn_id"))), ["branch_id", "first_id"])
     entry = F.expr("struct(branch_id, if(first_id = last_id, first_id, NULL) AS only_txn_id)")
@@ -76,7 +77,8 @@ def _document_branches(damaged: DataFrame, sales: DataFrame, receipts: DataFrame
     document = ["reference_type", "reference_id"]
     sold = sales.select(*named(reference_type=F.lit("SO"), reference_id=joined_key(*ORDER_LINE)), "branch_id")
     documents = sold.union(receipts.selectExpr("'GR'", "gr_number", "branch_id"))
-    return found_in(documents, damaged, document).groupBy(*document).agg(F.min("branch_id").alias("document_branch"))
+    posted = found_in_few(documents, damaged, document)
+    return posted.groupBy(*document).agg(F.min("branch_id").alias("document_branch"))
 
 
 @table(screened_postings, stored_as="clean/clean_inventory_transactions")

@@ -14,6 +14,7 @@ from sparehouse.operators.duplicates import first_copies, most_frequent, with_lo
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import lookup, resolve
 from sparehouse.operators.links import follow_links
+from sparehouse.operators.repairs import correct_in_place
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import PROJECT, table
@@ -73,6 +74,13 @@ def resolve_part_or_number(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return found.withColumn("part_id", F.coalesce("part_id", "numbered_part")).drop("part_number", "numbered_part")
 
 
+def resolve_parts_in_place(rows: DataFrame, source: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """`resolve_part_or_number` for the many wide rows that come from the written table `source`."""
+    named_by = ["part_id", "part_number"]
+    ids = crosswalk.select("source_part_id", *named_by)
+    return correct_in_place(rows, source, "part_id", named_by, ids, resolve_part_or_number).drop("part_number")
+
+
 @table(
     linked_parts,
     part_survivors,

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparehouse.clean.branches import branch_survivors
-from sparehouse.clean.parts import part_survivors, resolve_part_or_number
+from sparehouse.clean.parts import part_survivors, resolve_part_or_number, resolve_parts_in_place
 from sparehouse.clean.quarantine import quarantine_of
 from sparehouse.functions.numbers import value_of
 from sparehouse.functions.text import record_key
-from sparehouse.operators.duplicates import first_copies, first_per_group, most_frequent
-from sparehouse.operators.joins import found_in, lookup, resolve
-from sparehouse.operators.repairs import accepted, lacks, repair_where, screen
+from sparehouse.operators.duplicates import (
+    first_copies,
+    first_copies_in_place,
+    first_per_group,
+    most_frequent,
+    only_copies,
+    split_repeats,
+)
+from sparehouse.operators.joins import found_in_few, lookup, resolve
+from sparehouse.operators.repairs import accepted, correct_in_place, lacks, repair_where, resolve_in_place, screen
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import table
@@ -27,8 +34,18 @@ def customer_names(sales: DataFrame) -> DataFrame:
     return most_frequent(sales, ["customer_id"], "customer_name", "customer_name")
 
 
-@table(staging.sales, branch_survivors, part_survivors, keep=True)
-def sales_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
+@table(staging.sales, keep=True)
+def usual_names(rows: DataFrame) -> DataFrame:
+    """Each customer's most frequent name over all sales rows."""
+    return customer_names(rows)
+
+
+def _with_usual_name(rows: DataFrame, names: DataFrame) -> DataFrame:
+    return lookup(rows.drop("customer_name"), names, "customer_id")
+
+
+@table(staging.sales, branch_survivors, part_survivors, usual_names, keep=True)
+def sales_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame, names: DataFrame) -> DataFrame:
     """The first copy of each order line. A time after its own load and a price of zero count as missing."""
     trusted = rows.withColumns(
         {
@@ -36,18 +53,21 @@ def sales_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -
             "unit_price_usd": F.expr("if(unit_price_usd != 0, unit_price_usd, NULL)"),
         }
     )
-    needed = trusted.select("row_no", "part_number", *LINE_COLUMNS).drop("customer_name", "extended_price_usd")
-    records = resolve_part_or_number(resolve(first_copies(needed, ORDER_LINE), "branch_id", branch_ids), part_ids)
-    return lookup(records, customer_names(rows), "customer_id").drop("row_no")
+    needed = trusted.select("row_no", "part_number", *LINE_COLUMNS).drop("extended_price_usd")
+    placed = resolve(first_copies_in_place(needed, ORDER_LINE).drop("row_no"), "branch_id", branch_ids)
+    records = resolve_parts_in_place(placed, rows, part_ids)
+    return correct_in_place(records, rows, "customer_name", ["customer_id"], names, _with_usual_name)
 
 
 @table(staging.demand, branch_survivors, part_survivors, keep=True)
 def demand_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
     """One demand record per order line, the one with the lowest id. Records that name no line all stay."""
-    records = first_copies(rows.select("row_no", *layouts.DEMAND.readers), ["demand_id"])
+    alone, others = split_repeats(rows.select("row_no", *layouts.DEMAND.readers), ["demand_id"], ORDER_LINE)
+    records = first_copies(others, ["demand_id"])
     apart = records.withColumn("lineless_id", F.when(lacks(*ORDER_LINE), F.col("demand_id")))
-    single = first_per_group(apart, [*ORDER_LINE, "lineless_id"], "demand_id").drop("row_no", "lineless_id")
-    return resolve(resolve(single, "branch_id", branch_ids), "part_id", part_ids)
+    chosen = first_per_group(apart, [*ORDER_LINE, "lineless_id"], "demand_id").drop("lineless_id")
+    single = only_copies(alone, ["demand_id"]).union(chosen).drop("row_no")
+    return resolve_in_place(resolve(single, "branch_id", branch_ids), rows, "part_id", part_ids)
 
 
 @table(staging.sales, part_survivors, keep=True)
@@ -68,12 +88,13 @@ def screened_sales(
     """
 
     def repair(lines: DataFrame) -> DataFrame:
-        same_orders = found_in(all_rows, lines.where(lacks("branch_id")), "sales_order_id")
+        same_orders = found_in_few(all_rows, lines.where(lacks("branch_id")), "sales_order_id")
         placed = resolve(same_orders.select("sales_order_id", "branch_id"), "branch_id", branch_ids)
         order_branches = placed.groupBy("sales_order_id").agg(F.min("branch_id").alias("order_branch"))
         served = F.struct("demand_date", "branch_id", "part_id", "qty_demanded").alias("demand")
         related = lookup(lines, order_branches, "sales_order_id")
-        filled = lookup(related, demand.select(*ORDER_LINE, served), ORDER_LINE).withColumns(
+        own_demand = found_in_few(demand, lines, ORDER_LINE).select(*ORDER_LINE, served)
+        filled = lookup(related, own_demand, ORDER_LINE).withColumns(
             {
                 "order_timestamp": F.coalesce("order_timestamp", F.col("demand.demand_date").cast("timestamp_ntz")),
                 "branch_id": F.coalesce("branch_id", "order_branch", "demand.branch_id"),
@@ -105,7 +126,8 @@ def screened_demand(records: DataFrame, sales: DataFrame) -> DataFrame:
     def repair(damaged: DataFrame) -> DataFrame:
         sale = F.struct("order_timestamp", "branch_id", "part_id", "qty_ordered").alias("sale")
         outcomes = F.expr("qty_filled_from_stock + qty_backordered + qty_lost_sale")
-        return lookup(damaged, sales.select(*ORDER_LINE, sale), ORDER_LINE).withColumns(
+        own_sales = found_in_few(sales, damaged, ORDER_LINE).select(*ORDER_LINE, sale)
+        return lookup(damaged, own_sales, ORDER_LINE).withColumns(
             {
                 "branch_id": F.coalesce("branch_id", "sale.branch_id"),
                 "part_id": F.coalesce("part_id", "sale.part_id"),

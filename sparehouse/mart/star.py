@@ -16,9 +16,10 @@ from sparehouse.mart.calendar import CALENDAR, date_dimension
 from sparehouse.mart.monitoring import load_monitoring_tables
 from sparehouse.operators.constraints import assert_foreign_keys, assert_holds
 from sparehouse.operators.frames import row_counts
-from sparehouse.operators.joins import lookup
+from sparehouse.operators.joins import is_small, lookup
 from sparehouse.plans.project import Project, month_column
 from sparehouse.plans.run import Run
+from sparehouse.plans.scratch import materialize
 from sparehouse.plans.tables import Table, table
 from sparehouse.plans.threads import concurrently
 from sparehouse.vocabulary import UNKNOWN_KEY
@@ -36,14 +37,34 @@ DIMENSION_OF = {
     "indicator_key": (dimensions.indicator_dimension, {"series_id": "series_id"}),
 }
 
+# For some surrogate keys: the columns to match and the key, for each member of the dimension.
+Members = dict[str, DataFrame]
+
 # Two fuel regions can share a series id, so an observation is identified by what it was reported as.
 OBSERVATION = ["is_fuel", "reported_as", "observation_date"]
 
 
-def _with_surrogate(rows: DataFrame, dimension: DataFrame, surrogate: str) -> DataFrame:
+def _members(dimension: DataFrame, surrogate: str) -> DataFrame:
     _, match = DIMENSION_OF[surrogate]
-    members = dimension.where(f"{surrogate} != {UNKNOWN_KEY}").select(*match, surrogate)
-    return lookup(rows, members, match).fillna({surrogate: UNKNOWN_KEY})
+    return dimension.where(f"{surrogate} != {UNKNOWN_KEY}").select(*match, surrogate)
+
+
+def _by_size(surrogates: Sequence[str], tables: Sequence[DataFrame]) -> tuple[Members, Members]:
+    """The members of the dimensions that can be broadcast, and those of the larger ones."""
+    small, large = {}, {}
+    for surrogate, dimension in zip(surrogates, tables, strict=True):
+        members = _members(dimension, surrogate)
+        if is_small(members):
+            small[surrogate] = F.broadcast(members)
+        else:
+            large[surrogate] = members
+    return small, large
+
+
+def _with_surrogates(rows: DataFrame, members: Members) -> DataFrame:
+    for surrogate, known in members.items():
+        rows = lookup(rows, known, DIMENSION_OF[surrogate][1]).fillna({surrogate: UNKNOWN_KEY})
+    return rows
 
 
 def _in_calendar(column: str) -> Column:
@@ -65,8 +86,8 @@ def _fact(
     """
 
     def load(rows: DataFrame, _days: DataFrame, *members: DataFrame) -> DataFrame:
-        for surrogate, dimension in zip(surrogates, members, strict=True):
-            rows = _with_surrogate(rows, dimension, surrogate)
+        small, large = _by_size(surrogates, members)
+        rows = _with_surrogates(rows, large | small).select(*rows.columns, *surrogates)
         date_keys = [column for column in rows.columns if column.endswith("date_key")]
         rows = rows.withColumns({day.replace("date_key", "calendar_key"): _in_calendar(day) for day in date_keys})
         if not by_month_of:
@@ -133,7 +154,9 @@ def keyed_snapshot(spans: DataFrame, branches: DataFrame, parts: DataFrame) -> D
     It needs no checks of its own: the spans are unique and lie within the calendar, and its branches and
     parts are those of the postings.
     """
-    keyed = _with_surrogate(_with_surrogate(spans, branches, "branch_key"), parts, "part_key")
+    small, large = _by_size(STOCK_KEYS, (branches, parts))
+    # The spans are scanned several times, and a join that shuffles them should not be repeated each time.
+    keyed = _with_surrogates(materialize(_with_surrogates(spans, large), "keyed-spans") if large else spans, small)
     days = stock.daily_rows(keyed, "branch_key", "part_key").withColumn("is_excess", F.col("excess_qty") > 0)
     return days.withColumns(dict.fromkeys(("snapshot_date_key", "snapshot_calendar_key"), date_key("snapshot_date")))
 

@@ -21,7 +21,7 @@ from sparehouse.mart import facts
 from sparehouse.mart.calendar import CALENDAR
 from sparehouse.operators.frames import named, union_all
 from sparehouse.operators.joins import lookup, matched
-from sparehouse.plans.project import Period, Project
+from sparehouse.plans.project import Period, Project, month_start
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import PROJECT, table
 from sparehouse.vocabulary import UNKNOWN_ID, UNKNOWN_KEY
@@ -39,6 +39,9 @@ RUNNING_TOTALS = (*BALANCES, *DEMAND_WINDOWS)
 # Without a maximum, stock is in excess beyond this many times the recent demand.
 EXCESS_COVER = 2
 
+# A task keeps a file open for each of its months, so they must be fewer than the session's concurrent writers.
+MONTHS_PER_TASK = 6
+
 SNAPSHOT_MONTH = "snapshot_month_key"
 SNAPSHOT_COLUMNS = (
     "snapshot_date",
@@ -214,26 +217,44 @@ def stock_spans(movements: DataFrame, items: DataFrame, known: Period) -> DataFr
     return _assessed(spans.join(items, STOCK_ITEM), F.col("first_day"))
 
 
-def by_month(spans: DataFrame) -> DataFrame:
-    """The spans cut at the ends of months, each with its `month`."""
-    months = F.sequence(month_of("first_day"), month_of("last_day"), F.expr("INTERVAL 1 MONTH"))
-    return spans.withColumn("month", F.explode(months)).withColumns(
+def _cut_to(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+    """What lies between two days of spans that touch those days."""
+    return spans.withColumns(
         {
-            "demand_qty": F.expr("if(first_day >= month, demand_qty, 0)"),
-            "first_day": F.greatest("first_day", "month"),
-            "last_day": F.least("last_day", F.last_day("month")),
+            "demand_qty": F.when(F.col("first_day") >= first, F.col("demand_qty")).otherwise(0),
+            "first_day": F.greatest("first_day", first),
+            "last_day": F.least("last_day", last),
         }
     )
 
 
+def by_month(spans: DataFrame) -> DataFrame:
+    """The spans cut at the ends of months, each with its `month`."""
+    months = F.sequence(month_of("first_day"), month_of("last_day"), F.expr("INTERVAL 1 MONTH"))
+    return _cut_to(spans.withColumn("month", F.explode(months)), F.col("month"), F.last_day("month"))
+
+
+def _in_stretches(spans: DataFrame) -> DataFrame:
+    """The spans cut into stretches of a few months. Each stretch is a scan of its own, so no task mixes two."""
+    first, last = spans.agg(F.min("first_day"), F.max("last_day")).first()
+    if first is None:
+        return spans
+
+    def stretch(start: date) -> DataFrame:
+        end = month_start(start, MONTHS_PER_TASK) - timedelta(days=1)
+        touching = spans.where((F.col("first_day") <= end) & (F.col("last_day") >= start))
+        return _cut_to(touching, F.lit(start), F.lit(end))
+
+    return union_all(map(stretch, Period(first, last).month_starts()[::MONTHS_PER_TASK]))
+
+
 def daily_rows(spans: DataFrame, *also: str) -> DataFrame:
     """One snapshot row per day of each span, with the columns `also` and the month to partition by.
 
-    The spans are dealt out by ranges of months before they are unfolded, so each task writes to few months.
+    Each task yields only a few months. The spans are scanned several times, so they should be a written table.
     """
-    months = by_month(spans).withColumn(SNAPSHOT_MONTH, F.year("month") * 100 + F.month("month"))
-    spread = months.repartitionByRange(_tasks(spans), SNAPSHOT_MONTH, *STOCK_ITEM).sortWithinPartitions(SNAPSHOT_MONTH)
-    days = spread.withColumn("elapsed", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))))
+    months = by_month(_in_stretches(spans)).withColumn(SNAPSHOT_MONTH, F.year("month") * 100 + F.month("month"))
+    days = months.withColumn("elapsed", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))))
     dated = days.withColumns(
         {"snapshot_date": F.date_add("first_day", "elapsed"), "demand_qty": F.expr("if(elapsed = 0, demand_qty, 0)")}
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparehouse.operators.joins import is_small, lookup, resolve
 from sparehouse.plans.scratch import materialize
 
 
@@ -24,6 +25,37 @@ def repair_where(rows: DataFrame, damaged: Column, repair: Callable[[DataFrame],
     return rows.where(~damaged.eqNullSafe(True)).union(repaired)
 
 
+def correct_in_place(
+    rows: DataFrame,
+    source: DataFrame,
+    column: str,
+    by: Sequence[str],
+    table: DataFrame,
+    correct: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Set `column` as `correct(rows, table)` does from the columns `by`, if possible without shuffling the rows.
+
+    Most values are right already. A table that is too large to broadcast is therefore joined to the distinct
+    values of `source`, the written table that the rows come from, and only the changes are joined to the rows.
+    """
+    if is_small(table):
+        return correct(rows, F.broadcast(table))
+    written = {f"_written_{name}": F.col(name) for name in by}
+    values = source.select(*dict.fromkeys([*by, column])).distinct().withColumns({**written, "_old": F.col(column)})
+    changed = correct(values, table).where(~F.col(column).eqNullSafe(F.col("_old")))
+    changes = materialize(changed.select(*written, F.col(column).alias("_new")).distinct(), "corrections")
+    keyed = changes.select(F.struct(*[F.col(f"_written_{name}").alias(name) for name in by]).alias("_values"), "_new")
+    marked = keyed.withColumn("_is_changed", F.lit(True))
+    found = lookup(rows, F.broadcast(marked) if is_small(changes) else marked, {"_values": F.struct(*by)})
+    return found.withColumn(column, F.expr(f"if(_is_changed, _new, `{column}`)")).drop("_new", "_is_changed")
+
+
+def resolve_in_place(rows: DataFrame, source: DataFrame, column: str, crosswalk: DataFrame) -> DataFrame:
+    """`resolve` for the many wide rows that come from the written table `source`."""
+    ids = crosswalk.select(f"source_{column}", column)
+    return correct_in_place(rows, source, column, [column], ids, lambda some, table: resolve(some, column, table))
+
+
 def screen(rows: DataFrame, key: Column, reasons: Mapping[str, Column]) -> DataFrame:
     """Mark the rows to hold back with the first reason that applies, and with the `key` that names them."""
     reason = F.coalesce(*[F.when(condition, rule_id) for rule_id, condition in reasons.items()])
