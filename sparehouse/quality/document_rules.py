@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.clean.receipts import PURCHASE_LINE, RECEIPT_LINE, with_first_posting
+from sparehouse.clean.receipts import DELIVERY, PURCHASE_LINE, RECEIPT_LINE, with_first_posting
 from sparehouse.clean.sales import ORDER_LINE
 from sparehouse.clean.suppliers import current_suppliers
 from sparehouse.functions.dates import leading_iso_date
 from sparehouse.functions.numbers import read_number
 from sparehouse.functions.text import joined_key
-from sparehouse.operators.duplicates import all_known
+from sparehouse.operators.duplicates import all_known, split_repeats
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import matched
 from sparehouse.plans.tables import table
@@ -69,7 +69,8 @@ def duplicate_suppliers(current: DataFrame) -> DataFrame:
 
 @set_check()
 def _posted_again(rows: DataFrame) -> DataFrame:
-    again = with_first_posting(rows).where("is_posted_again")
+    _, alike = split_repeats(rows, DELIVERY)
+    again = with_first_posting(alike).where("is_posted_again")
     return again.withColumn("related_key", joined_key("first_gr_number", "gr_line"))
 
 
@@ -82,7 +83,8 @@ def _received_before_ordered(rows: DataFrame, orders: DataFrame) -> DataFrame:
 @set_check(staging.purchases)
 def _over_received(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Of the receipts on an over-delivered line, the largest and any that is too large on its own."""
-    counted = with_first_posting(rows).where("NOT is_posted_again")
+    alone, alike = split_repeats(rows, DELIVERY)
+    counted = alone.union(with_first_posting(alike).where("NOT is_posted_again").select(rows.columns))
     received = counted.groupBy(*PURCHASE_LINE).agg(*named(total=F.sum("qty_received"), largest=F.max("qty_received")))
     ordered = orders.groupBy(*PURCHASE_LINE).agg(F.max("qty_ordered").alias("ordered"))
     lines = received.join(ordered, PURCHASE_LINE).where("ordered > 0 AND total > ordered")
