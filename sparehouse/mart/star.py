@@ -87,13 +87,15 @@ def _fact(
 
     def load(rows: DataFrame, _days: DataFrame, *members: DataFrame) -> DataFrame:
         small, large = _by_size(surrogates, members)
-        rows = _with_surrogates(rows, large | small).select(*rows.columns, *surrogates)
         date_keys = [column for column in rows.columns if column.endswith("date_key")]
-        rows = rows.withColumns({day.replace("date_key", "calendar_key"): _in_calendar(day) for day in date_keys})
+        calendar_keys = [_in_calendar(day).alias(day.replace("date_key", "calendar_key")) for day in date_keys]
+        stored = [*rows.columns, *surrogates, *calendar_keys]
         if not by_month_of:
-            return rows.sortWithinPartitions(date_keys[0])
-        rows = rows.withColumn(month, F.floor(_in_calendar(by_month_of) / 100).cast("int"))
-        return rows.hint("rebalance", month).sortWithinPartitions(month, by_month_of)
+            return _with_surrogates(rows, large | small).select(stored).sortWithinPartitions(date_keys[0])
+        dated = _with_surrogates(rows, large).withColumn(month, F.floor(_in_calendar(by_month_of) / 100).cast("int"))
+        # Keys that need no shuffle of their own are added after this one, so that it does not carry them.
+        keyed = _with_surrogates(dated.hint("rebalance", month), small)
+        return keyed.select(*stored, month).sortWithinPartitions(month, by_month_of)
 
     def check(written: DataFrame, _source: DataFrame, days: DataFrame, *members: DataFrame) -> None:
         keys = {surrogate: rows.select(surrogate) for surrogate, rows in zip(surrogates, members, strict=True)}
