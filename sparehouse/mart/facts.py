@@ -18,7 +18,7 @@ from sparehouse.functions.text import joined_key, mapped, or_else
 from sparehouse.mart.dimensions import COST_OF_GOODS_CATEGORIES, POSTING_KINDS, supplier_versions
 from sparehouse.operators.dimensions import valid_on
 from sparehouse.operators.frames import named
-from sparehouse.operators.joins import lookup
+from sparehouse.operators.joins import lookup, lookup_by_key
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import table
@@ -62,14 +62,34 @@ def fulfilment(lines: DataFrame, demand: DataFrame) -> DataFrame:
     return judged.fillna(0, outcomes).withColumn("lost_sale_value_usd", value_of("qty_lost_sale", "unit_price_usd"))
 
 
-@table(fulfilment, ledger.postings, parts.parts, equipment.known_machines, stored_as="mart/fact_sales_lines")
-def sales_fact(lines: DataFrame, postings: DataFrame, catalogue: DataFrame, machines: DataFrame) -> DataFrame:
-    """The served lines with their machine and their cost when the stock was issued, or else today's cost."""
+def issue_costs(postings: DataFrame) -> DataFrame:
+    """The highest cost at which stock was issued to each order line that a posting names, like 'SO17-2'.
+
+    'SO17--2' names both line 2 of 'SO17-' and line -2 of 'SO17', so each reference is read in both ways.
+    """
     issues = postings.where((mapped("txn_type", POSTING_CATEGORIES) == "Issue") & (F.col("reference_type") == "SO"))
-    issue_costs = issues.groupBy("reference_id").agg(F.max("unit_cost_usd").alias("issue_cost"))
-    costed = lines.join(issue_costs, joined_key(*ORDER_LINE) == F.col("reference_id"), "left")
-    costed = lookup(costed, catalogue.selectExpr("part_id", "unit_cost_usd AS current_cost"), "part_id")
-    placed = lookup(costed, machines.select("serial_number", "equipment_id"), {"serial_number": "equipment_serial"})
+    digits = F.substring_index("reference_id", "-", -1)
+    numbers = F.array(digits.try_cast("bigint"), F.concat(F.lit("-"), digits).try_cast("bigint"))
+    order = F.expr("left(reference_id, length(reference_id) - length(string(so_line)) - 1)")
+    readings = issues.withColumn("so_line", F.explode(numbers)).withColumn("sales_order_id", order)
+    lines = readings.where(joined_key(*ORDER_LINE) == F.col("reference_id"))
+    return lines.groupBy(*ORDER_LINE).agg(F.max("unit_cost_usd").alias("issue_cost"))
+
+
+@table(
+    fulfilment, ordered_lines, ledger.postings, parts.parts, equipment.known_machines, stored_as="mart/fact_sales_lines"
+)
+def sales_fact(
+    lines: DataFrame, ordered: DataFrame, postings: DataFrame, catalogue: DataFrame, machines: DataFrame
+) -> DataFrame:
+    """The served lines with their machine and their cost when the stock was issued, or else today's cost.
+
+    Everything is joined by order line, as the demand was, so the wide rows are shuffled only once.
+    """
+    costs = catalogue.selectExpr("part_id", "unit_cost_usd AS current_cost")
+    serials = machines.select("serial_number", "equipment_id")
+    costed = lookup_by_key(lines.join(issue_costs(postings), ORDER_LINE, "left"), ordered, ORDER_LINE, costs, "part_id")
+    placed = lookup_by_key(costed, ordered, ORDER_LINE, serials, {"serial_number": "equipment_serial"})
     cost = F.coalesce("issue_cost", "current_cost")
     return placed.select(
         *ORDER_LINE,
