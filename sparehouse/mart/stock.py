@@ -130,6 +130,19 @@ def stocked_items(postings: DataFrame, catalogue: DataFrame, targets: DataFrame)
     return lookup(targeted, details, "part_id")
 
 
+def days_of_supply(on_hand: Column, recent: Column) -> Column:
+    """How long stock lasts at the recent demand, rounded half away from zero to one decimal; null without demand.
+
+    Dividing decimals is slow, so it is left to quantities at which whole numbers could overflow.
+    """
+    half = F.when(on_hand < 0, -F.abs(recent)).otherwise(F.abs(recent))
+    tenths = F.call_function("div", on_hand * (20 * RECENT_DAYS) + half, F.nullif(2 * recent, F.lit(0)))
+    quotient = F.try_divide(on_hand.cast("decimal(19,0)") * RECENT_DAYS, recent.cast("decimal(19,0)"))
+    is_ordinary = on_hand.between(-(10**12), 10**12) & recent.between(-(10**12), 10**12)
+    rounded = (tenths.cast("decimal(18,0)") * F.expr("0.1BD")).cast("decimal(20,1)")
+    return F.when(is_ordinary, rounded).otherwise(quotient.try_cast("decimal(20,1)"))
+
+
 def _assessed(totals: DataFrame, day: Column) -> DataFrame:
     """From an item's running totals on a day to its position, cover, excess and flags."""
     shown = totals.withColumns(
@@ -143,12 +156,11 @@ def _assessed(totals: DataFrame, day: Column) -> DataFrame:
     on_hand, recent, cost = F.col("on_hand_qty"), F.col("demand_90d"), or_else("unit_cost_usd", 0)
     position = F.expr("on_hand_qty + on_order_qty + in_transit_qty - backorder_qty")
     excess = F.greatest(on_hand - F.coalesce("max_qty", F.when(recent > 0, EXCESS_COVER * recent)), F.lit(0))
-    cover = F.try_divide(on_hand.cast("decimal(19,0)") * RECENT_DAYS, recent.cast("decimal(19,0)"))
     return shown.drop(*BALANCES, "effective_date").withColumns(
         {
             "position_qty": position,
             "on_hand_value_usd": value_of(on_hand, cost),
-            "days_of_supply": cover.try_cast("decimal(20,1)"),
+            "days_of_supply": days_of_supply(on_hand, recent),
             "excess_qty": excess,
             "excess_value_usd": value_of(excess, cost),
             "is_stockout": on_hand <= 0,
@@ -196,12 +208,13 @@ def _daily_changes(movements: DataFrame, items: DataFrame, known: Period) -> Dat
     on_the_day = _change("day", **{name: name for name in MOVEMENTS}, **dict.fromkeys(DEMAND_WINDOWS, "demand"))
     expiries = ", ".join(_change(f"day + {length}", **{name: "-demand"}) for name, length in DEMAND_WINDOWS.items())
     effects = f"inline(if(demand = 0, array({on_the_day}), array({on_the_day}, {expiries})))"
-    moved = movements.where(known.holds_key("day_key")).selectExpr(*STOCK_ITEM, effects)
+    moved = movements.where(known.holds_key("day_key")).select(*STOCK_ITEM, "day", *MOVEMENTS)
     start = f"DATE '{known.first}'"
-    openings = f"inline(array({_change(start)}, {_change(f'greatest(effective_date, {start})')}))"
-    changes = moved.union(items.selectExpr(*STOCK_ITEM, openings)).where(F.col("first_day") <= known.last)
+    opening_days = f"explode(array({start}, greatest(effective_date, {start})))"
+    days = moved.union(items.selectExpr(*STOCK_ITEM, opening_days, *[f"0L AS {name}" for name in MOVEMENTS]))
+    changes = days.repartition(_tasks(days), *STOCK_ITEM).selectExpr(*STOCK_ITEM, effects)
     sums = named(**{name: F.sum(name) for name in RUNNING_TOTALS}, demand_qty=F.sum("demand"))
-    return changes.repartition(_tasks(changes), *STOCK_ITEM).groupBy(*STOCK_ITEM, "first_day").agg(*sums)
+    return changes.where(F.col("first_day") <= known.last).groupBy(*STOCK_ITEM, "first_day").agg(*sums)
 
 
 @table(daily_movements, stocked_items, stock_period, keep=True, stored_as="mart/inventory_spans", key=SPAN)
@@ -230,8 +243,11 @@ def _cut_to(spans: DataFrame, first: Column, last: Column) -> DataFrame:
 
 def by_month(spans: DataFrame) -> DataFrame:
     """The spans cut at the ends of months, each with its `month`."""
-    months = F.sequence(month_of("first_day"), month_of("last_day"), F.expr("INTERVAL 1 MONTH"))
-    return _cut_to(spans.withColumn("month", F.explode(months)), F.col("month"), F.last_day("month"))
+    # A sequence of dates would convert each to a time in the session's zone and back.
+    crossed = F.expr("(year(last_day) - year(first_day)) * 12 + month(last_day) - month(first_day)")
+    numbered = spans.withColumn("month", F.explode(F.sequence(F.lit(0), crossed)))
+    months = numbered.withColumn("month", F.add_months(month_of("first_day"), "month"))
+    return _cut_to(months, F.col("month"), F.last_day("month"))
 
 
 def _in_stretches(spans: DataFrame) -> DataFrame:
