@@ -6,7 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+)
 
 from sparehouse.functions.numbers import ratio, read_number
 from sparehouse.functions.text import or_else
@@ -80,21 +89,42 @@ def comparable(value: Column, data_type: DataType) -> Column:
     return or_else(text, "")
 
 
+def _written_alike(expected: Column, expected_type: DataType, found: Column, found_type: DataType) -> Column:
+    """A cheap test that is true for most cells that agree, and never for one whose comparable values differ."""
+    if expected_type == found_type:
+        return expected.eqNullSafe(found)
+    if not isinstance(found_type, StringType):
+        return F.lit(False)
+    same_text = expected.cast("string") == found
+    if isinstance(expected_type, IntegralType | DecimalType):
+        # Text with an exponent or more than twelve digits is not read as a number.
+        return same_text & (F.length(found) <= 12) & ~found.contains("E")
+    if isinstance(expected_type, TimestampNTZType):
+        return same_text & (F.length(found) == len("2026-03-14 09:30:00"))
+    return same_text if isinstance(expected_type, DateType) else F.lit(False)
+
+
 def compare_cells(trusted: DataFrame, candidate: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per column of a trusted table, the share of its cells that a candidate with the same unique key has right."""
     columns = [name for name in trusted.columns if name not in key]
 
-    def cells(rows: DataFrame, name: str) -> DataFrame:
-        values = [comparable(F.col(column), rows.schema[column].dataType) for column in columns]
-        return rows.select(*key, F.array(*values).alias(name))
-
-    pairs = cells(trusted, "expected").join(cells(candidate, "found"), list(key), "full")
-    agreeing = ", ".join(f"'{name}', count_if(expected[{i}] = found[{i}])" for i, name in enumerate(columns))
-    totals = pairs.selectExpr(
-        f"map({agreeing}) AS agreeing",
-        "count(expected) AS cells",
-        "count_if(found IS NULL) AS missing_keys",
-        "count_if(expected IS NULL) AS extra_keys",
+    def cells(rows: DataFrame, side: str) -> DataFrame:
+        values = [F.col(name).alias(f"{side}_{number}") for number, name in enumerate(columns)]
+        return rows.select(*key, *values, F.lit(True).alias(side))
+
+    def agreeing(number: int, name: str) -> Column:
+        expected = F.col(f"_expected_{number}"), trusted.schema[name].dataType
+        found = F.col(f"_found_{number}"), candidate.schema[name].dataType
+        agrees = F.when(_written_alike(*expected, *found), True).otherwise(comparable(*expected) == comparable(*found))
+        return F.count_if(F.col("_expected") & F.col("_found") & agrees)
+
+    pairs = cells(trusted, "_expected").join(cells(candidate, "_found"), list(key), "full")
+    counts = [entry for number, name in enumerate(columns) for entry in (F.lit(name), agreeing(number, name))]
+    totals = pairs.agg(
+        F.create_map(*counts).alias("agreeing"),
+        F.expr("count(_expected) AS cells"),
+        F.expr("count_if(_found IS NULL) AS missing_keys"),
+        F.expr("count_if(_expected IS NULL) AS extra_keys"),
     )
     by_column = totals.select("*", F.explode("agreeing").alias("column_name", "correct_cells"))
     accuracy = ratio("correct_cells", "cells").alias("accuracy")
