@@ -11,7 +11,7 @@ from sparehouse.clean.quarantine import quarantine_of
 from sparehouse.clean.receipts import receipt_lines
 from sparehouse.clean.sales import ORDER_LINE, sales_lines
 from sparehouse.functions.text import joined_key
-from sparehouse.operators.duplicates import first_copies_in_place, with_key
+from sparehouse.operators.duplicates import Split, first_copies_in_place, with_key
 from sparehouse.operators.frames import named
 from sparehouse.operators.joins import found_in_few, lookup, resolve
 from sparehouse.operators.ordered import running_total, slices_by_rank
@@ -30,11 +30,11 @@ def resolve_stock_item(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFra
     return resolve_part_or_number(resolve(rows, "branch_id", branch_ids), part_ids)
 
 
-@table(staging.postings, branch_survivors, part_survivors, keep=True)
-def posting_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
+@table(staging.postings, branch_survivors, part_survivors, staging.split_by(layouts.POSTINGS, ["txn_id"]), keep=True)
+def posting_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame, split: Split) -> DataFrame:
     """The first copy of each posting. The source's own balance is often wrong and is left behind."""
     needed = rows.select("row_no", *layouts.POSTINGS.readers).drop("balance_after")
-    placed = resolve(first_copies_in_place(needed, ["txn_id"]).drop("row_no"), "branch_id", branch_ids)
+    placed = resolve(first_copies_in_place(needed, ["txn_id"], split).drop("row_no"), "branch_id", branch_ids)
     return resolve_parts_in_place(placed, rows, part_ids)
 
 

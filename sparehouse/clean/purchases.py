@@ -13,7 +13,8 @@ from sparehouse.functions.numbers import value_of
 from sparehouse.functions.text import or_else
 from sparehouse.operators.duplicates import first_copies
 from sparehouse.operators.frames import named
-from sparehouse.operators.joins import lookup, resolve
+from sparehouse.operators.joins import broadcast_if_small, lookup, resolve
+from sparehouse.operators.repairs import resolve_in_place
 from sparehouse.plans.project import Project
 from sparehouse.plans.run import Run
 from sparehouse.plans.tables import table
@@ -52,11 +53,13 @@ def purchase_lines(
     totals = named(arrived=F.sum("qty_received"), arrived_on=F.max("receipt_date"))
     arrived = receipts.groupBy(*PURCHASE_LINE).agg(*totals)
     lines = first_copies(rows, PURCHASE_LINE).join(arrived, PURCHASE_LINE, "left")
-    for column, crosswalk in (("branch_id", branch_ids), ("supplier_id", supplier_ids), ("part_id", part_ids)):
-        lines = resolve(lines, column, crosswalk)
+    lines = resolve(lines, "branch_id", branch_ids)
+    for column, crosswalk in (("supplier_id", supplier_ids), ("part_id", part_ids)):
+        lines = resolve_in_place(lines, rows, column, crosswalk)
 
     implied_quantity = F.round(F.try_divide("line_value_usd", "unit_cost_usd")).try_cast("bigint")
-    lines = lookup(lines, catalogue.select("part_id", "primary_supplier_id"), "part_id").withColumns(
+    usual_suppliers = broadcast_if_small(catalogue.select("part_id", "primary_supplier_id"))
+    lines = lookup(lines, usual_suppliers, "part_id").withColumns(
         {
             "supplier_id": F.coalesce("supplier_id", "primary_supplier_id"),
             "qty_ordered": F.when(F.col("qty_ordered") > 0, F.col("qty_ordered")).otherwise(implied_quantity),
@@ -67,7 +70,8 @@ def purchase_lines(
 
     is_overnight = (F.col("order_type") == "Emergency") & F.upper("supplier_type").startswith(OVERNIGHT_SUPPLIER_TYPE)
     usual_promise = F.date_add("po_date", F.when(is_overnight, 1).otherwise(F.col("lead_time_days")))
-    lines = lookup(lines, firms.select("supplier_id", "supplier_type", "lead_time_days"), "supplier_id").withColumns(
+    terms = broadcast_if_small(firms.select("supplier_id", "supplier_type", "lead_time_days"))
+    lines = lookup(lines, terms, "supplier_id").withColumns(
         {
             "promised_date": F.coalesce(F.expr("if(promised_date >= po_date, promised_date, NULL)"), usual_promise),
             "line_value_usd": value_of("qty_ordered", "unit_cost_usd"),

@@ -11,12 +11,12 @@ from sparehouse.clean.quarantine import quarantine_of
 from sparehouse.functions.numbers import value_of
 from sparehouse.functions.text import record_key
 from sparehouse.operators.duplicates import (
+    Split,
     first_copies,
     first_copies_in_place,
     first_per_group,
     most_frequent,
     only_copies,
-    split_repeats,
 )
 from sparehouse.operators.joins import found_in_few, lookup, resolve
 from sparehouse.operators.repairs import accepted, correct_in_place, lacks, repair_where, resolve_in_place, screen
@@ -44,25 +44,32 @@ def _with_usual_name(rows: DataFrame, names: DataFrame) -> DataFrame:
     return lookup(rows.drop("customer_name"), names, "customer_id")
 
 
-@table(staging.sales, branch_survivors, part_survivors, usual_names, keep=True)
-def sales_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame, names: DataFrame) -> DataFrame:
+@table(
+    staging.sales, branch_survivors, part_survivors, usual_names, staging.split_by(layouts.SALES, ORDER_LINE), keep=True
+)
+def sales_records(
+    rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame, names: DataFrame, split: Split
+) -> DataFrame:
     """The first copy of each order line. A time after its own load and a price of zero count as missing."""
-    trusted = rows.withColumns(
+    needed = rows.select("row_no", "loaded_at", "part_number", *LINE_COLUMNS).drop("extended_price_usd")
+    trusted = first_copies_in_place(needed, ORDER_LINE, split).withColumns(
         {
             "order_timestamp": F.expr("if(order_timestamp <= loaded_at, order_timestamp, NULL)"),
             "unit_price_usd": F.expr("if(unit_price_usd != 0, unit_price_usd, NULL)"),
         }
     )
-    needed = trusted.select("row_no", "part_number", *LINE_COLUMNS).drop("extended_price_usd")
-    placed = resolve(first_copies_in_place(needed, ORDER_LINE).drop("row_no"), "branch_id", branch_ids)
+    placed = resolve(trusted.drop("row_no", "loaded_at"), "branch_id", branch_ids)
     records = resolve_parts_in_place(placed, rows, part_ids)
     return correct_in_place(records, rows, "customer_name", ["customer_id"], names, _with_usual_name)
 
 
-@table(staging.demand, branch_survivors, part_survivors, keep=True)
-def demand_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame) -> DataFrame:
+split_demand = staging.split_by(layouts.DEMAND, ["demand_id"], ORDER_LINE)
+
+
+@table(staging.demand, branch_survivors, part_survivors, split_demand, keep=True)
+def demand_records(rows: DataFrame, branch_ids: DataFrame, part_ids: DataFrame, split: Split) -> DataFrame:
     """One demand record per order line, the one with the lowest id. Records that name no line all stay."""
-    alone, others = split_repeats(rows.select("row_no", *layouts.DEMAND.readers), ["demand_id"], ORDER_LINE)
+    alone, others = (part.select("row_no", *layouts.DEMAND.readers) for part in split)
     records = first_copies(others, ["demand_id"])
     apart = records.withColumn("lineless_id", F.when(lacks(*ORDER_LINE), F.col("demand_id")))
     chosen = first_per_group(apart, [*ORDER_LINE, "lineless_id"], "demand_id").drop("lineless_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.clean.receipts import DELIVERY, PURCHASE_LINE, RECEIPT_LINE, with_first_posting
+from sparehouse.clean.receipts import DELIVERY_OUTLINE, PURCHASE_LINE, RECEIPT_LINE, with_first_posting
 from sparehouse.clean.sales import ORDER_LINE
 from sparehouse.clean.suppliers import current_suppliers
 from sparehouse.functions.dates import leading_iso_date
@@ -69,7 +69,7 @@ def duplicate_suppliers(current: DataFrame) -> DataFrame:
 
 @set_check()
 def _posted_again(rows: DataFrame) -> DataFrame:
-    _, alike = split_repeats(rows, DELIVERY)
+    _, alike = split_repeats(rows, DELIVERY_OUTLINE)
     again = with_first_posting(alike).where("is_posted_again")
     return again.withColumn("related_key", joined_key("first_gr_number", "gr_line"))
 
@@ -83,7 +83,7 @@ def _received_before_ordered(rows: DataFrame, orders: DataFrame) -> DataFrame:
 @set_check(staging.purchases)
 def _over_received(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Of the receipts on an over-delivered line, the largest and any that is too large on its own."""
-    alone, alike = split_repeats(rows, DELIVERY)
+    alone, alike = split_repeats(rows, DELIVERY_OUTLINE)
     counted = alone.union(with_first_posting(alike).where("NOT is_posted_again").select(rows.columns))
     received = counted.groupBy(*PURCHASE_LINE).agg(*named(total=F.sum("qty_received"), largest=F.max("qty_received")))
     ordered = orders.groupBy(*PURCHASE_LINE).agg(F.max("qty_ordered").alias("ordered"))
