@@ -7,7 +7,7 @@ urgency of the order. Each training quarter sees only the quarters before it, ju
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,11 +40,14 @@ def _long_run_share(overall: float) -> Column:
     return _smoothed("late_ever", "lines_ever", F.lit(overall))
 
 
-def _features(overall: float) -> Column:
+def _predictors(overall: float) -> list[Column]:
     usual = _long_run_share(overall)
     lately = _smoothed("late_lately", "lines_lately", usual)
-    values = (_log_odds(usual), _log_odds(lately) - _log_odds(usual), F.col("is_emergency").cast("double"))
-    return array_to_vector(F.array(*values)).alias("features")
+    return [_log_odds(usual), _log_odds(lately) - _log_odds(usual), F.col("is_emergency").cast("double")]
+
+
+def _features(overall: float) -> Column:
+    return array_to_vector(F.array(*_predictors(overall))).alias("features")
 
 
 def _training_set(cells: DataFrame, overall: float) -> DataFrame:
@@ -79,6 +82,10 @@ def late_delivery_model(spark: SparkSession, project: Project | str, scored_mont
         scored = new_lines.withColumn("late_probability", _long_run_share(overall))
     else:
         learner = LogisticRegression(weightCol="weight", regParam=PRIOR_LINES / total, tol=1e-4)
-        predicted = learner.fit(_training_set(cells, overall)).transform(new_lines.select("*", _features(overall)))
-        scored = predicted.withColumn("late_probability", vector_to_array("probability")[1])
+        model = learner.fit(_training_set(cells, overall))
+        # `model.transform` would send the training summary to the tasks, and with it the session, which
+        # cannot be serialized once any job has used an Observation in it.
+        weighted = zip(model.coefficients.toArray().tolist(), _predictors(overall), strict=True)
+        log_odds = sum((weight * value for weight, value in weighted), F.lit(model.intercept))
+        scored = new_lines.withColumn("late_probability", 1 / (1 + F.exp(-log_odds)))
     return scored.select(*PURCHASE_LINE, "supplier_id", "late_probability", (~F.col("is_on_time")).alias("was_late"))

@@ -6,6 +6,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sparehouse import Period, Project, Run
@@ -114,3 +115,8 @@ def test_the_delivery_model_is_fitted_however_short_the_history(spark, warehouse
     # At the optimum, what is left of the error balances the penalty on the weight, which is the gap in log odds.
     gap = math.log(chances["Emergency"] / (1 - chances["Emergency"]) * (1 - chances["Stock"]) / chances["Stock"])
     assert [chances["Stock"], 1 - chances["Emergency"]] == pytest.approx([PRIOR_LINES / size * gap] * 2, abs=0.003)
+
+
+def test_the_delivery_model_scores_in_a_session_that_has_observed_metrics(spark, warehouse):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    test_the_delivery_model_is_fitted_however_short_the_history(spark, warehouse, 30)
